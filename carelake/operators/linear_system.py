@@ -1,0 +1,71 @@
+"""Solving a symmetric, positive definite linear system that is given as a table."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carelake.storage.scratch import materialize
+
+# Up to this many unknowns the matrix takes at most 128 MB and is solved directly.
+MAX_DIRECT_UNKNOWNS = 4096
+
+# Iteration ends when the residual has shrunk to this share of the right-hand side.
+TOLERANCE = 1e-10
+
+
+def solve(entries: DataFrame, max_direct: int = MAX_DIRECT_UNKNOWNS) -> DataFrame:
+    """The `solution` for each unknown `i`.
+
+    `entries` has the non-zero `coefficient` of each pair `i`, `j` of named unknowns, and on the
+    diagonal also the equation's right-hand side `rhs`. It is read more than once.
+    """
+    diagonal = entries.where("i = j")
+    unknowns = dict(diagonal.select("i", "rhs").take(max_direct + 1))
+    if len(unknowns) > max_direct:
+        return _conjugate_gradients(entries, diagonal)
+    return _direct(entries, unknowns)
+
+
+def _direct(entries: DataFrame, rhs: dict[str, float]) -> DataFrame:
+    place = {name: number for number, name in enumerate(rhs)}
+    cells = entries.select("i", "j", "coefficient").toArrow().to_pandas()
+    matrix = np.zeros((len(place), len(place)))
+    matrix[cells.i.map(place).to_numpy(int), cells.j.map(place).to_numpy(int)] = cells.coefficient
+    solution = np.linalg.solve(matrix, np.array(list(rhs.values())))
+    table = pa.table({"i": pa.array(list(place), pa.string()), "solution": solution})
+    return entries.sparkSession.createDataFrame(table)
+
+
+def _conjugate_gradients(entries: DataFrame, diagonal: DataFrame) -> DataFrame:
+    """Conjugate gradients, preconditioned by the diagonal; only scalars leave the cluster."""
+    state = diagonal.selectExpr(
+        "i",
+        "coefficient AS scale",
+        "0D AS solution",
+        "rhs AS residual",
+        "rhs / coefficient AS direction",
+    )
+    error = first_error = _sum(state, "residual * residual / scale")
+    while error > TOLERANCE**2 * first_error:
+        image = (
+            entries.join(state.selectExpr("i AS j", "direction"), "j")
+            .groupBy("i")
+            .agg(F.expr("sum(coefficient * direction)").alias("image"))
+        )
+        state = materialize(state.join(image, "i"), "solver")
+        step = error / _sum(state, "direction * image")
+        state = state.withColumns(
+            {
+                "solution": F.col("solution") + step * F.col("direction"),
+                "residual": F.col("residual") - step * F.col("image"),
+            }
+        ).drop("image")
+        previous, error = error, _sum(state, "residual * residual / scale")
+        turn = F.col("residual") / F.col("scale") + error / previous * F.col("direction")
+        state = state.withColumn("direction", turn)
+    return state.select("i", "solution")
+
+
+def _sum(rows: DataFrame, expression: str) -> float:
+    return rows.selectExpr(f"sum({expression})").first()[0]
