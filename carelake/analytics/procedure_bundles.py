@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carelake.operators.cooccurrence import cooccurrences
 from carelake.operators.itemsets import frequent_itemsets
 from carelake.quality.cleaning import read_clean
 from carelake.storage.scratch import materialize
@@ -15,24 +16,19 @@ def code_affinities(procedures: DataFrame, min_visits: int = 5) -> DataFrame:
     """The pairs of codes that share at least `min_visits` visits, with their lift over chance.
 
     Procedure rows are never paired. A visit is reduced to its set of codes, which the code book
-    bounds, and equal sets are counted once. Each task adds its sets into the code-by-code
-    matrix, and only that matrix is shuffled.
+    bounds, and equal sets are counted once. The windows see one row of the code-by-code matrix.
     """
-    code_sets = (
+    code_sets = materialize(
         procedures.where("procedure_date IS NOT NULL")
         .groupBy("patient_id", "procedure_date")
-        .agg(F.sort_array(F.collect_set("procedure_code")).alias("codes"))
-        .groupBy("codes")
-        .agg(F.count("*").alias("visits"))
-    )
-    matrix = (
-        code_sets.select("*", F.posexplode_outer("codes").alias("place", "code_a"))
-        .withColumn("code_b", F.explode(F.expr("slice(codes, place + 1, size(codes))")))
-        .groupBy("code_a", "code_b")
-        .agg(F.sum("visits").alias("visits_both"))
+        .agg(F.sort_array(F.collect_set("procedure_code")).alias("items"))
+        .groupBy("items")
+        .agg(F.count("*").alias("copies")),
+        "code-sets",
     )
+    matrix = cooccurrences(code_sets).toDF("code_a", "code_b", "visits_both")
     on_diagonal = F.max(F.when(F.col("code_a") == F.col("code_b"), F.col("visits_both")))
-    all_visits = code_sets.agg(F.sum("visits")).scalar()
+    all_visits = code_sets.agg(F.sum("copies")).scalar()
     return (
         matrix.withColumn("visits_a", on_diagonal.over(Window.partitionBy("code_a")))
         .withColumn("visits_b", on_diagonal.over(Window.partitionBy("code_b")))

@@ -1,5 +1,7 @@
 """Calendar fields of dates."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,20 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def in_years(day: str, years: Iterable[int | None]) -> Column:
+    """Whether the day lies in one of the years, of which None stands for undated.
+
+    Unlike a test of `year(day)`, these date ranges let a Parquet scan skip rows.
+    """
+    ranges = [
+        f"{day} IS NULL"
+        if year is None
+        else f"{day} BETWEEN make_date({year}, 1, 1) AND make_date({year}, 12, 31)"
+        for year in years
+    ]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before the day."""
     return F.date_sub(day, F.weekday(day))

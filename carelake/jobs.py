@@ -17,6 +17,7 @@ from carelake.analytics import (
     procedure_bundles,
     procedure_use,
     revenue,
+    revenue_corrections,
 )
 from carelake.marts import publish
 from carelake.models import (
@@ -46,6 +47,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for job in (
         refresh.lake_refresh_from_csv,
         refresh.lake_refresh_restart,
+        refresh.lake_consistency_report,
         refresh.run_summary,
         refresh.catalog_register_outputs,
         publish.patients_clean,
@@ -93,6 +95,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         revenue.claims_kpi_cube,
         revenue.approx_unique_patients,
         revenue.enriched_partition_report,
+        revenue_corrections.net_monthly_revenue,
+        revenue_corrections.revenue_by_state_of_residence,
+        revenue_corrections.outstanding_claims_estimate,
         claim_amounts.claim_amount_outliers,
         claim_amounts.approx_claim_amount_quantiles,
         claim_amounts.claims_audit_sample,

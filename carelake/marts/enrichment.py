@@ -54,10 +54,10 @@ def summarize_histories(patients: DataFrame, *histories: DataFrame) -> DataFrame
     )
 
 
-def with_demographics(facts: DataFrame, patients: DataFrame, *columns: str) -> DataFrame:
-    """Pair claims or procedures with each row of their patient; unknown patients drop out."""
+def with_demographics(claims: DataFrame, patients: DataFrame, *columns: str) -> DataFrame:
+    """Pair claims with each row of their patient; unknown patients drop out."""
     demographics = patients.withColumn("age_group", age_group()).select("patient_id", *columns)
-    return lookup_join(facts, demographics, ["patient_id"])
+    return lookup_join(claims, demographics, ["patient_id"], spread_by=["claim_amount"])
 
 
 def enrich_claims(patients: DataFrame, claims: DataFrame, procedures: DataFrame) -> DataFrame:
@@ -65,23 +65,38 @@ def enrich_claims(patients: DataFrame, claims: DataFrame, procedures: DataFrame)
     same_day = procedures.groupBy("patient_id", F.col("procedure_date").alias("claim_date")).agg(
         F.count("*").alias("related_procedures")
     )
-    supported = lookup_join(claims, same_day, ["patient_id", "claim_date"], "left")
+    supported = lookup_join(
+        claims, same_day, ["patient_id", "claim_date"], "left", spread_by=["claim_amount"]
+    )
     demographics = patients.select("patient_id", "age", "gender", "city", "state", age_group())
-    enriched = lookup_join(supported, demographics, ["patient_id"], keyed_like=claims)
+    enriched = lookup_join(
+        supported, demographics, ["patient_id"], keyed_like=claims, spread_by=["claim_amount"]
+    )
     complexity = F.col("claim_amount") / DOLLARS_PER_COMPLEXITY_POINT + F.col("related_procedures")
     return enriched.fillna(0, ["related_procedures"]).withColumn("claim_complexity", complexity)
 
 
-def enrich_procedures(patients: DataFrame, claims: DataFrame, procedures: DataFrame) -> DataFrame:
-    """Procedures with calendar fields and the patient's age, gender and average claim.
-
-    The patient's side is put together first, so the largest table is joined only once.
-    """
+def patient_profiles(patients: DataFrame, claims: DataFrame) -> DataFrame:
+    """Each patient row's age, gender and average claim, which is null without claims."""
     averages = claims.groupBy("patient_id").agg(F.avg("claim_amount").alias("avg_patient_claim"))
-    profiles = lookup_join(
+    return lookup_join(
         patients.select("patient_id", "age", "gender"), averages, ["patient_id"], "left"
     )
-    return lookup_join(procedures, profiles, ["patient_id"]).withColumns(
+
+
+def profiles_in_summary(summary: DataFrame) -> DataFrame:
+    """The `patient_profiles` as the patient summary holds them, without reading any claims."""
+    average = F.when(F.col("total_claims") > 0, F.col("avg_claim_amount"))
+    return summary.select("patient_id", "age", "gender", average.alias("avg_patient_claim"))
+
+
+def enrich_procedures(procedures: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Procedures with calendar fields and each profile of their patient.
+
+    The patient's side is put together beforehand, so the largest table is joined only once.
+    """
+    paired = lookup_join(procedures, profiles, ["patient_id"], spread_by=["procedure_id"])
+    return paired.withColumns(
         {
             "procedure_month": month_label("procedure_date"),
             "procedure_year": F.year("procedure_date"),

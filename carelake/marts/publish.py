@@ -5,7 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.marts import tables
-from carelake.marts.enrichment import enrich_claims, enrich_procedures, summarize_patients
+from carelake.marts.enrichment import (
+    enrich_claims,
+    enrich_procedures,
+    patient_profiles,
+    summarize_patients,
+)
 from carelake.marts.metrics import monthly_figures, risk_figures, state_figures
 from carelake.marts.rollups import with_totals, with_valuation
 from carelake.quality.cleaning import read_clean
@@ -56,7 +61,7 @@ def claims_enriched(
 def procedure_analytics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the procedures with their patient's profile, partitioned by year."""
     clean = read_clean(spark, data_dir)
-    enriched = enrich_procedures(clean.patients, clean.claims, clean.procedures)
+    enriched = enrich_procedures(clean.procedures, patient_profiles(clean.patients, clean.claims))
     return Lake(spark, target).publish(tables.PROCEDURE_ANALYTICS, enriched)
 
 

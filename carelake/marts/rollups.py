@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from carelake.functions.bands import risk_band
 from carelake.functions.money import lifetime_value, total
 from carelake.operators.frames import union_all
+from carelake.operators.joins import lookup_join
 
 Dimensions = Sequence[Column | str]
 
@@ -68,7 +69,7 @@ def totals_by_patient(claims: DataFrame, procedures: DataFrame) -> DataFrame:
 def with_totals(patients: DataFrame, claims: DataFrame, procedures: DataFrame) -> DataFrame:
     """Add the ACTIVITY_TOTALS to each patient row, zeros for a patient without activity."""
     totals = totals_by_patient(claims, procedures)
-    return patients.join(totals, "patient_id", "left").fillna(0, ACTIVITY_TOTALS)
+    return lookup_join(patients, totals, ["patient_id"], "left").fillna(0, ACTIVITY_TOTALS)
 
 
 def with_valuation(totals: DataFrame) -> DataFrame:

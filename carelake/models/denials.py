@@ -1,5 +1,6 @@
 """How likely a claim is to be denied, learned from earlier decisions."""
 
+import operator
 from datetime import date
 
 from pyspark.ml.feature import FeatureHasher
@@ -23,31 +24,36 @@ TRAITS = {
 HASHED_FEATURES = 2**13
 
 
-def score_denials(enriched: DataFrame, score_from: date) -> DataFrame:
-    """Learn from the decided claims before `score_from` and score all claims from that day on.
+def score_denials(training: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Score enriched claims by a model of the decided enriched claims in `training`.
 
     Without both an approval and a denial to learn from, every probability is one half.
     """
-    described = enriched.selectExpr(
-        *CLAIMS.fields, *(f"{trait} AS {name}" for name, trait in TRAITS.items())
-    )
+    traits = [F.expr(trait).alias(name) for name, trait in TRAITS.items()]
     hasher = FeatureHasher(
         inputCols=list(TRAITS), outputCol="features", numFeatures=HASHED_FEATURES
     )
-    status, is_earlier = F.col("claim_status"), F.col("claim_date") < score_from
+    status = F.col("claim_status")
     examples = (
-        described.where(is_earlier & status.isin("APPROVED", "DENIED"))
-        .groupBy(*TRAITS, (status == "DENIED").alias("label"))
+        training.where(status.isin("APPROVED", "DENIED"))
+        .groupBy(*traits, (status == "DENIED").alias("label"))
         .agg(F.count("*").alias("weight"))
         .sortWithinPartitions(*TRAITS, "label")
     )
     score = learn_probability(hasher.transform(examples), "denial_probability", lambda *_: 0.5)
-    return score(hasher.transform(described.where(~is_earlier))).drop(*TRAITS)
+    return score(hasher.transform(enriched.select(*CLAIMS.fields, *traits))).drop(*TRAITS)
 
 
 def claim_denial_model(
     spark: SparkSession, data_dir: str, score_from: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Score the enriched claims from a given day on by their chance of being denied."""
+    """Learn from the claims before a day and score the later ones by their chance of denial."""
     clean = read_clean(spark, data_dir)
-    return score_denials(enrich_claims(clean.patients, clean.claims, clean.procedures), score_from)
+
+    def enriched(is_later: bool) -> DataFrame:
+        compare = operator.ge if is_later else operator.lt
+        claims = clean.claims.where(compare(F.col("claim_date"), score_from))
+        procedures = clean.procedures.where(compare(F.col("procedure_date"), score_from))
+        return enrich_claims(clean.patients, claims, procedures)
+
+    return score_denials(enriched(is_later=False), enriched(is_later=True))

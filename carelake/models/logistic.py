@@ -7,6 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.storage.scratch import materialize
+
 # No outcome is ever called certain or impossible.
 LEAST_PROBABILITY = 1e-6
 
@@ -19,19 +21,16 @@ def learn_probability(
     Returns a function that turns the `features` of other rows into a probability in `column`.
     If the examples lack an outcome, all rows get `one_sided(positives, negatives)`.
     """
-    examples = examples.select("features", F.col("label").cast("int"), "weight").persist()
-    try:
-        weights = dict(examples.groupBy("label").sum("weight").collect())
-        if len(weights) < 2:
-            constant = F.lit(one_sided(weights.get(1, 0), weights.get(0, 0)))
-            return lambda rows: rows.withColumn(column, constant).drop("features")
-        # The penalty is a standard normal prior on each coefficient, and fades with more data.
-        learner = LogisticRegression(
-            weightCol="weight", regParam=1 / sum(weights.values()), tol=1e-4
-        )
-        model = learner.fit(examples)
-    finally:
-        examples.unpersist()
+    examples = materialize(
+        examples.select("features", F.col("label").cast("int"), "weight"), "examples"
+    )
+    weights = dict(examples.groupBy("label").sum("weight").collect())
+    if len(weights) < 2:
+        constant = F.lit(one_sided(weights.get(1, 0), weights.get(0, 0)))
+        return lambda rows: rows.withColumn(column, constant).drop("features")
+    # The penalty is a standard normal prior on each coefficient, and fades with more data.
+    learner = LogisticRegression(weightCol="weight", regParam=1 / sum(weights.values()), tol=1e-4)
+    model = learner.fit(examples)
 
     def score(rows: DataFrame) -> DataFrame:
         chance = vector_to_array(F.col("probability"))[1]

@@ -2,69 +2,99 @@
 
 A visit is a patient's day with claims and n procedures. The prices minimise the sum over the
 visits of (bill - sum of prices)^2 / n plus the sum over the codes of (price - flat value)^2,
-so a code that is rarely billed stays near the flat value. The fit is exact and reads the data
-once: tasks add their visits into normal equations whose size depends only on the code book.
+so a code that is rarely billed stays near the flat value. That is a weighted linear regression
+for each code's premium over the flat value. Spark solves it exactly in one pass for up to 4096
+codes, and by iteration for more.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from carelake.functions.money import PROCEDURE_VALUE
 from carelake.marts.rollups import ACTIVITY_TOTALS, activity, activity_totals, sums
-from carelake.operators.linear_system import solve
+from carelake.operators.frames import union_all
+from carelake.operators.joins import lookup_join
 from carelake.quality.cleaning import read_clean
 from carelake.storage.scratch import materialize
 
 
-def fit_prices(claims: DataFrame, procedures: DataFrame) -> DataFrame:
+def fit_prices(claims: DataFrame, procedures: DataFrame, solver: str = "auto") -> DataFrame:
     """Each code with the number of its billed procedures and its fitted price."""
-    equations = materialize(_normal_equations(_visits(claims, procedures)), "equations")
-    fitted = (
-        equations.where("i = j")
-        .join(solve(equations), "i")
-        .selectExpr("i AS procedure_code", "billed_procedures", "solution AS premium")
+    code_no = F.row_number().over(Window.orderBy("procedure_code")) - 1
+    code_book = materialize(
+        procedures.select("procedure_code").distinct().withColumn("code_no", code_no), "code-book"
+    )
+    codes = code_book.count()
+    if not codes:
+        return code_book.selectExpr("procedure_code", "0L billed_procedures", "0D fitted_price")
+
+    visits = _visit_examples(activity(claims, procedures), code_book)
+    examples = _with_sparse_features(union_all([visits, _prior_examples(code_book)]), codes)
+    model = LinearRegression(
+        weightCol="weight", fitIntercept=False, solver=solver, maxIter=1000, tol=1e-14
+    ).fit(examples)
+
+    vector = F.unwrap_udt("features")
+    billed = (
+        examples.where("code_no IS NULL")
+        .select(F.inline(F.arrays_zip(vector.indices, vector.values)).alias("code_no", "times"))
+        .groupBy("code_no")
+        .agg(F.sum("times").cast("bigint").alias("billed_procedures"))
     )
     return (
-        procedures.select("procedure_code")
-        .distinct()
-        .join(fitted, "procedure_code", "left")
-        .fillna(0)
-        .withColumn("fitted_price", PROCEDURE_VALUE + F.col("premium"))
-        .drop("premium")
+        model.transform(examples.where("code_no IS NOT NULL"))
+        .join(billed, "code_no", "left")
+        .select(
+            "procedure_code",
+            F.coalesce("billed_procedures", F.lit(0)).alias("billed_procedures"),
+            (PROCEDURE_VALUE - F.col("prediction")).alias("fitted_price"),
+        )
     )
 
 
-def _visits(claims: DataFrame, procedures: DataFrame) -> DataFrame:
-    """Each visit's totals and its `lines`: one entry per distinct code, with its count."""
-    line = F.struct("procedure_code", F.col("total_procedures").alias("times"))
-    lines = F.collect_list(F.when(F.col("procedure_code").isNotNull(), line))
-    return (
-        activity(claims, procedures)
-        .where("day IS NOT NULL")
-        .groupBy("patient_id", "day", "procedure_code")
+def _visit_examples(events: DataFrame, code_book: DataFrame) -> DataFrame:
+    """Per visit, how often each code was performed and what was billed above the flat value."""
+    day_codes = (
+        lookup_join(events.where("day IS NOT NULL"), code_book, ["procedure_code"], "left")
+        .groupBy("patient_id", "day", "code_no")
         .agg(*activity_totals())
-        .groupBy("patient_id", "day")
+    )
+    line = F.struct("code_no", F.col("total_procedures").cast("double").alias("times"))
+    lines = F.sort_array(F.collect_list(F.when(F.col("code_no").isNotNull(), line)))
+    return (
+        day_codes.groupBy("patient_id", "day")
         .agg(lines.alias("lines"), *sums(*ACTIVITY_TOTALS))
         .where("total_claims > 0 AND total_procedures > 0")
+        .selectExpr(
+            "lines.code_no AS indices",
+            "lines.times AS values",
+            f"total_claim_amount - {PROCEDURE_VALUE}D * total_procedures AS label",
+            "1 / total_procedures AS weight",
+        )
     )
 
 
-def _normal_equations(visits: DataFrame) -> DataFrame:
-    """The equations for each code's premium over the flat value."""
-    excess_each = F.col("total_claim_amount") / F.col("total_procedures") - PROCEDURE_VALUE
-    overlap = F.expr("times_i / total_procedures * times_j")
-    return (
-        visits.select("*", F.inline("lines").alias("i", "times_i"))
-        .select("*", F.inline("lines").alias("j", "times_j"))
-        .groupBy("i", "j")
-        .agg(
-            (F.sum(overlap) + F.expr("IF(i = j, 1, 0)")).alias("coefficient"),
-            F.sum(F.col("times_i") * excess_each).alias("rhs"),
-            F.sum("times_i").alias("billed_procedures"),
-        )
+def _prior_examples(code_book: DataFrame) -> DataFrame:
+    """One example per code that pulls its premium to zero; the model predicts it as -premium.
+
+    It counts the code -1 times, as no visit does, because a constant feature would be ignored.
+    """
+    return code_book.selectExpr(
+        "*", "array(code_no) AS indices", "array(-1D) AS values", "0D AS label", "1D AS weight"
     )
 
 
+def _with_sparse_features(examples: DataFrame, size: int) -> DataFrame:
+    """Store `indices` and `values` as Parquet holds a sparse vector, and read them as one."""
+    vector = F.expr(f"struct(0Y AS type, {size} AS size, indices, values)")
+    others = examples.drop("indices", "values").schema
+    schema = StructType([*others, StructField("features", VectorUDT())])
+    return materialize(examples.select(*others.names, vector.alias("features")), "visits", schema)
+
+
 def procedure_price_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a price per code that could replace the flat value in the lifetime value."""
     clean = read_clean(spark, data_dir)

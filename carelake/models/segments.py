@@ -49,20 +49,16 @@ def _standardised_point(profiles: DataFrame) -> Column:
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
     """Train on distinct points with weights, which also keeps the first centres apart."""
-    distinct = points.groupBy("features").agg(F.count("*").alias("patients"))
+    distinct = materialize(points.groupBy("features").agg(F.count("*").alias("patients")), "points")
     learner = KMeans(
         k=segments, weightCol="patients", predictionCol="segment", tol=TOLERANCE, maxIter=MAX_PASSES
     )
-    distinct.persist()
-    try:
-        for attempt, start in enumerate(STARTS):
-            model = learner.setInitMode(start).setSeed(seed + attempt).fit(distinct)
-            sizes = model.summary.clusterSizes
-            if sum(size > 0 for size in sizes) == min(segments, sum(sizes)):
-                break
-        return model
-    finally:
-        distinct.unpersist()
+    for attempt, start in enumerate(STARTS):
+        model = learner.setInitMode(start).setSeed(seed + attempt).fit(distinct)
+        sizes = model.summary.clusterSizes
+        if sum(size > 0 for size in sizes) == min(segments, sum(sizes)):
+            break
+    return model
 
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:

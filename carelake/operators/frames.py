@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -11,6 +12,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def years_of(rows: DataFrame, day: str) -> list[int | None]:
+    """The years that a date column takes, with None if it has nulls."""
+    return [year for (year,) in rows.select(F.year(day)).distinct().collect()]
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the planner's size estimate lies within the session's broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -18,6 +18,10 @@ SLICE = "_slice"
 # Share of the rows that is counted to find hot keys. It steers placement, never results.
 PROBE_FRACTION = 0.01
 
+# A hot key is cut into this many slices per shuffle partition that it would fill. Slices land in
+# partitions at random, so only many small ones spread evenly.
+SLICES_PER_PARTITION = 16
+
 
 def lookup_join(
     facts: DataFrame,
@@ -27,19 +31,21 @@ def lookup_join(
     *,
     match_nulls: bool = False,
     keyed_like: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no key of `facts` overloads one task.
 
     If a side is small, this is a plain join and Spark broadcasts where it can. Otherwise the
     key columns of `facts` are scanned once, right away, to find the hot keys. If `facts` is
-    costly to compute, `keyed_like` names a cheaper frame with the same spread of keys.
+    costly to compute, `keyed_like` names a cheaper frame with the same spread of keys. A hot
+    key's rows are dealt out by their input partition and, more finely, by the columns `spread_by`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join keeps or drops fact rows; it cannot be {how!r}.")
     probe = facts if keyed_like is None else keyed_like
     keys = list(keys)
     if not (is_small(lookup) or is_small(probe)):
-        facts, lookup, keys = _split_hot_keys(facts, lookup, keys, probe)
+        facts, lookup, keys = _split_hot_keys(facts, lookup, keys, probe, spread_by)
     joined = (
         null_safe_join(facts, lookup, keys, how) if match_nulls else facts.join(lookup, keys, how)
     )
@@ -56,18 +62,25 @@ def null_safe_join(
 
 
 def asof_join(
-    events: DataFrame, history: DataFrame, key: str, event_day: str, history_day: str
+    events: DataFrame,
+    history: DataFrame,
+    key: str,
+    event_day: str,
+    history_day: str,
+    *,
+    split_hot_keys: bool = True,
 ) -> DataFrame:
     """Add to each event the latest history row of its key on or before its day, or nulls.
 
     `history` has at most one row per key and day. Both sides are sorted into one timeline, so
-    the cost is one shuffle and no event is ever paired with more than one history row.
+    the cost is one shuffle and no event is ever paired with more than one history row. Events
+    that are one row per key and day themselves need no search for hot keys.
     """
     details = [column for column in history.columns if column != key]
     own_columns, keys = events.columns, [key]
     history = history.dropna(subset=[key, history_day])
-    if not is_small(events):
-        events, history, keys = _split_hot_keys(events, history, keys, events)
+    if split_hot_keys and not is_small(events):
+        events, history, keys = _split_hot_keys(events, history, keys, events, [event_day])
     timeline = union_all(
         [
             events.withColumn("_day", F.col(event_day)),
@@ -92,33 +105,38 @@ def asof_join(
 def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For each hot key, by its hash, the number of slices to cut it into.
 
-    A slice is half of what a shuffle partition holds on average, and a key is hot if it needs
-    more than one. So there are fewer hot keys than slices, whatever the size of the data.
+    A key is hot if it would fill more than half of an average shuffle partition. So there are
+    fewer than two hot keys per partition, whatever the size of the data.
     """
-    slices = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = (
-        rows.sample(PROBE_FRACTION, seed=0)
+        rows.select(*keys)
+        .sample(PROBE_FRACTION, seed=0)
         .select(F.xxhash64(*keys).alias("key"))
         .rollup("key")
         .agg(F.count("*").alias("seen"))
         .orderBy(F.desc("seen"), F.asc_nulls_first("key"))
-        .take(slices + 1)
+        .take(2 * partitions + 1)
     )
-    needed = {row.key: math.ceil(slices * row.seen / counts[0].seen) for row in counts[1:]}
-    return {key: count for key, count in needed.items() if count > 1}
+    filled = {row.key: partitions * row.seen / counts[0].seen for row in counts[1:]}
+    return {
+        key: math.ceil(SLICES_PER_PARTITION * size) for key, size in filled.items() if size > 0.5
+    }
 
 
 def _split_hot_keys(
-    facts: DataFrame, lookup: DataFrame, keys: list[str], probe: DataFrame
+    facts: DataFrame, lookup: DataFrame, keys: list[str], probe: DataFrame, spread_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Deal each hot key's facts into slices and copy its lookup rows to all of them."""
     hot = hot_key_slices(probe, keys)
     if not hot:
         return facts, lookup, keys
     slices = _slice_count(keys, hot)
-    # Dealing by input partition also separates identical rows, and a retried task deals alike.
+    # The input partition separates identical rows too. Row order plays no part, so a task that
+    # is run again after a lost executor deals alike.
+    hand = F.xxhash64(F.spark_partition_id(), *spread_by)
     return (
-        facts.withColumn(SLICE, F.pmod(F.spark_partition_id(), slices)),
+        facts.withColumn(SLICE, F.pmod(hand, slices).cast("int")),
         lookup.withColumn(SLICE, F.explode(F.sequence(F.lit(0), slices - 1))),
         [*keys, SLICE],
     )

@@ -5,8 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.marts.enrichment import enrich_procedures
+from carelake.functions.dates import in_years
+from carelake.marts.enrichment import enrich_procedures, patient_profiles
+from carelake.marts.rollups import of_known_patients
 from carelake.marts.tables import PROCEDURE_ANALYTICS
+from carelake.operators.frames import years_of
 from carelake.operators.joins import null_safe_join
 from carelake.quality.cleaning import CleanTables
 from carelake.settings import CUTOFF
@@ -17,20 +20,28 @@ from carelake.storage.scratch import materialize
 
 
 def backfill_years(lake: Lake, feeds: Feeds, after: date) -> None:
-    """Rebuild the years that procedures delivered later than `after` fall in, and no others.
+    """Rebuild the years that gain procedures delivered later than `after`, and no others.
 
     `feeds` holds all deliveries so far. A year is derived from them alone and never from its
     stored rows, so a backfill that is repeated or retried doubles nothing.
     """
-    clean, year = CleanTables(feeds), F.year("procedure_date")
+    _backfill(lake, feeds, after, _profiles(feeds))
+
+
+def _profiles(feeds: Feeds) -> DataFrame:
+    clean = CleanTables(feeds)
+    return materialize(patient_profiles(clean.patients, clean.claims), "profiles")
+
+
+def _backfill(lake: Lake, feeds: Feeds, after: date, profiles: DataFrame) -> None:
     late = CleanTables(feeds.delivered_after(after)).procedures
-    years = {value for (value,) in late.select(year).distinct().collect()}
+    patient_years = late.select("patient_id", F.trunc("procedure_date", "year").alias("start"))
+    years = years_of(of_known_patients(patient_years.distinct(), profiles), "start")
     if not years:
         return
-    affected = year.isin(list(years - {None})) | (year.isNull() & F.lit(None in years))
-    rebuilt = enrich_procedures(clean.patients, clean.claims, clean.procedures.where(affected))
+    affected = CleanTables(feeds).procedures.where(in_years("procedure_date", years))
     finish_interrupted_merge(lake, PROCEDURE_ANALYTICS)
-    lake.write_partitions(PROCEDURE_ANALYTICS, rebuilt)
+    lake.write_partitions(PROCEDURE_ANALYTICS, enrich_procedures(affected, profiles))
 
 
 def procedure_year_backfill(
@@ -38,14 +49,12 @@ def procedure_year_backfill(
 ) -> DataFrame:
     """Store the procedures up to the cut-off, backfill the rest and show each year's change."""
     lake, feeds = Lake(spark, target), read_feeds(spark, data_dir)
-    clean, early = CleanTables(feeds), CleanTables(feeds.delivered_through(cutoff))
-    first_load = lake.publish(
-        PROCEDURE_ANALYTICS, enrich_procedures(clean.patients, clean.claims, early.procedures)
-    )
+    profiles, early = _profiles(feeds), CleanTables(feeds.delivered_through(cutoff))
+    first_load = lake.publish(PROCEDURE_ANALYTICS, enrich_procedures(early.procedures, profiles))
     before = materialize(
         first_load.groupBy("procedure_year").agg(F.count("*").alias("rows_before")), "years"
     )
-    backfill_years(lake, feeds, cutoff)
+    _backfill(lake, feeds, cutoff, profiles)
     return _compare_years(before, lake.read(PROCEDURE_ANALYTICS))
 
 

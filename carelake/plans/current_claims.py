@@ -23,9 +23,14 @@ CURRENT_CLAIMS = Table(
 TIE_BREAKERS = ("claim_status", "claim_amount", "claim_date", "patient_id")
 
 
+def current_versions(raw_claims: DataFrame) -> DataFrame:
+    """One row per claim id: its clean row that was delivered last."""
+    return _current(_versions(raw_claims))
+
+
 def load_claims(lake: Lake, feeds: Feeds) -> None:
     """Store the current version of every claim in `feeds`, replacing the table."""
-    lake.write(CURRENT_CLAIMS, _current(_versions(feeds.claims)))
+    lake.write(CURRENT_CLAIMS, current_versions(feeds.claims))
 
 
 def merge_claims(lake: Lake, feeds: Feeds, after: date) -> None:

@@ -1,6 +1,6 @@
 """Describing what a lake holds. Every figure is taken from the stored files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.money import total
@@ -29,6 +29,27 @@ CONTROL_VALUES = {
     tables.RISK_ANALYSIS: "total_value",
 }
 
+# What each output adds up to the measures that it shares with the patient summary.
+SHARED_MEASURES = {
+    tables.PATIENT_SUMMARY: {
+        "patients": "1",
+        "claims": "total_claims",
+        "revenue": "total_claim_amount",
+        "procedures": "total_procedures",
+        "value": "patient_lifetime_value",
+    },
+    tables.PATIENTS_CLEAN: {"patients": "1"},
+    tables.CLAIMS_ENRICHED: {"claims": "1", "revenue": "claim_amount"},
+    tables.PROCEDURE_ANALYTICS: {"procedures": "1"},
+    tables.MONTHLY_PERFORMANCE: {"claims": "total_claims", "revenue": "total_revenue"},
+    tables.STATE_ANALYSIS: {"patients": "patient_count", "value": "total_state_value"},
+    tables.RISK_ANALYSIS: {"patients": "patient_count", "value": "total_value"},
+}
+
+# Sums of money may differ by this share, as they are added in different orders. Counts may not.
+MONEY_MEASURES = ["revenue", "value"]
+MONEY_TOLERANCE = 1e-10
+
 
 def feed_counts(lake: Lake, feeds: Feeds) -> DataFrame:
     """Rows read, kept and rejected per feed. Counting Parquet rows reads only file footers."""
@@ -56,6 +77,24 @@ def control_totals(lake: Lake) -> DataFrame:
     )
 
 
+def consistency(lake: Lake) -> DataFrame:
+    """Each output's `total` of each shared measure, and whether it `agrees` with the summary's.
+
+    An output that is stale, half written or doubled disagrees.
+    """
+    totals = union_all(
+        lake.scan(table)
+        .agg(*(total(F.expr(value)).cast("double").alias(name) for name, value in measures.items()))
+        .withColumn("output_name", F.lit(table.name))
+        .unpivot("output_name", list(measures), "measure", "total")
+        for table, measures in SHARED_MEASURES.items()
+    )
+    of_summary = F.when(F.col("output_name") == tables.PATIENT_SUMMARY.name, F.col("total"))
+    expected = F.max(of_summary).over(Window.partitionBy("measure"))
+    allowed = F.when(F.col("measure").isin(MONEY_MEASURES), MONEY_TOLERANCE * expected).otherwise(0)
+    return totals.withColumn("agrees", F.abs(F.col("total") - expected) <= allowed)
+
+
 def partition_counts(lake: Lake) -> DataFrame:
     """The row count of every partition that holds rows, with its values as text."""
     places = union_all(

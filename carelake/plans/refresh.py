@@ -8,9 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.marts import tables
-from carelake.marts.enrichment import enrich_claims, enrich_procedures, summarize_patients
+from carelake.marts.enrichment import (
+    enrich_claims,
+    enrich_procedures,
+    profiles_in_summary,
+    summarize_patients,
+)
 from carelake.marts.metrics import monthly_figures, risk_figures, state_figures
-from carelake.plans.inventory import CLEAN_TABLES, control_totals, feed_counts, partition_counts
+from carelake.plans import inventory
 from carelake.quality.cleaning import CleanTables
 from carelake.session import side_by_side
 from carelake.settings import RUN_DATE
@@ -57,27 +62,26 @@ class Refresh:
     def _stages(self) -> list[dict[Table, Callable[[], DataFrame]]]:
         """The outputs of a stage depend only on earlier stages and are written side by side."""
         clean, stored = self._clean, self.lake.read
-
-        def inputs() -> tuple[DataFrame, DataFrame, DataFrame]:
-            # Stored claims no longer tell an empty status from a missing one, so claims are
-            # filtered from their feed again, which costs the same scan.
-            return stored(tables.PATIENTS_CLEAN), clean.claims, stored(tables.PROCEDURES_CLEAN)
-
         return [
             {
                 tables.PATIENTS_CLEAN: lambda: clean.patients,
                 tables.CLAIMS_CLEAN: lambda: clean.claims,
                 tables.PROCEDURES_CLEAN: lambda: clean.procedures,
-            },
-            {
-                tables.PATIENT_SUMMARY: lambda: summarize_patients(*inputs()),
-                tables.CLAIMS_ENRICHED: lambda: enrich_claims(*inputs()),
-                tables.PROCEDURE_ANALYTICS: lambda: enrich_procedures(*inputs()),
-                tables.MONTHLY_PERFORMANCE: lambda: monthly_figures(
-                    stored(tables.PATIENTS_CLEAN), clean.claims
+                tables.PATIENT_SUMMARY: lambda: summarize_patients(
+                    clean.patients, clean.claims, clean.procedures
                 ),
+                tables.MONTHLY_PERFORMANCE: lambda: monthly_figures(clean.patients, clean.claims),
             },
             {
+                # Stored claims no longer tell an empty status from a missing one, so claims are
+                # filtered from their feed again, which costs the same scan.
+                tables.CLAIMS_ENRICHED: lambda: enrich_claims(
+                    stored(tables.PATIENTS_CLEAN), clean.claims, stored(tables.PROCEDURES_CLEAN)
+                ),
+                tables.PROCEDURE_ANALYTICS: lambda: enrich_procedures(
+                    stored(tables.PROCEDURES_CLEAN),
+                    profiles_in_summary(stored(tables.PATIENT_SUMMARY)),
+                ),
                 tables.STATE_ANALYSIS: lambda: state_figures(stored(tables.PATIENT_SUMMARY)),
                 tables.RISK_ANALYSIS: lambda: risk_figures(stored(tables.PATIENT_SUMMARY)),
             },
@@ -109,7 +113,7 @@ def refresh_from_csv(
     lake = Lake(spark, target)
     feeds = ingest_feeds(lake, source)
     Refresh(lake, feeds, run_date, run_id).publish()
-    counts = feed_counts(lake, feeds)
+    counts = inventory.feed_counts(lake, feeds)
     for count in counts.collect():
         log.info("Kept %d of %d %s", count.rows_processed, count.rows_read, count.feed)
     return counts
@@ -123,7 +127,7 @@ def lake_refresh_from_csv(
     archive = read_archive(spark, data_dir)
     side_by_side(spark, lambda feed: restore_files(archive, source, feed), ALL_FEEDS)
     refresh_from_csv(spark, source, lake.root, run_date)
-    return control_totals(lake)
+    return inventory.control_totals(lake)
 
 
 def lake_refresh_restart(
@@ -134,7 +138,16 @@ def lake_refresh_restart(
     stopped = Refresh(lake, read_feeds(spark, data_dir))
     stopped.publish(tables.OUTPUTS[:stop_after])
     Refresh(lake, read_feeds(spark, data_dir), run_id=stopped.run_id).publish()
-    return partition_counts(lake)
+    return inventory.partition_counts(lake)
+
+
+def lake_consistency_report(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Publish the nine outputs and check that their stored totals agree with each other."""
+    lake = Lake(spark, target)
+    Refresh(lake, read_feeds(spark, data_dir), run_date).publish()
+    return inventory.consistency(lake)
 
 
 def run_summary(
@@ -142,8 +155,8 @@ def run_summary(
 ) -> DataFrame:
     """Publish the three clean tables and report the rows read, kept and rejected."""
     lake, feeds = Lake(spark, target), read_feeds(spark, data_dir)
-    Refresh(lake, feeds, run_date).publish(list(CLEAN_TABLES.values()))
-    return feed_counts(lake, feeds)
+    Refresh(lake, feeds, run_date).publish(list(inventory.CLEAN_TABLES.values()))
+    return inventory.feed_counts(lake, feeds)
 
 
 def catalog_register_outputs(

@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from carelake.functions.bands import risk_band
 from carelake.functions.money import to_cents
-from carelake.marts.metrics import monthly_figures
+from carelake.marts.metrics import monthly_figures, risk_figures, state_figures
 from carelake.marts.rollups import spend_by_patient, sums
-from carelake.marts.tables import MONTHLY_PERFORMANCE
+from carelake.marts.tables import (
+    MONTHLY_PERFORMANCE,
+    PATIENT_SUMMARY,
+    RISK_ANALYSIS,
+    STATE_ANALYSIS,
+)
 from carelake.operators.frames import union_all
 from carelake.quality.cleaning import CleanTables
 from carelake.settings import CUTOFF
@@ -51,6 +56,13 @@ def restate_months(lake: Lake, feeds: Feeds) -> DataFrame:
     return changes
 
 
+def restate_populations(lake: Lake) -> None:
+    """Derive the state and risk analyses again from the stored patient summary."""
+    finish_interrupted_merge(lake, PATIENT_SUMMARY)
+    summary = lake.read(PATIENT_SUMMARY)
+    lake.write_all({STATE_ANALYSIS: state_figures(summary), RISK_ANALYSIS: risk_figures(summary)})
+
+
 def compare_months(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two sets of monthly figures side by side, as NEW, REMOVED, SAME or RESTATED."""
     sides = union_all(

@@ -1,4 +1,4 @@
-"""Starting a Spark session, and running independent Spark actions side by side in it."""
+"""Session settings, and running independent Spark actions side by side."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -10,17 +10,37 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SESSION_SETTINGS = {
+# Settings that the jobs fill in on any session that leaves them unset.
+SQL_DEFAULTS = {
+    # The JVM's case mapping has a fast path for ASCII; with ICU's, names dominate the cleaning.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Ids share long prefixes and sort slowly, so join by hash if all partitions prove this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+# Settings of the sessions that the library starts itself.
+SESSION_DEFAULTS = SQL_DEFAULTS | {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.ui.enabled": "false",
+    # Stream state grows with the claims and patients, so it is kept off the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def session_builder(app_name: str = "carelake") -> SparkSession.Builder:
-    """A builder with the recommended settings; master and sizing are left to the caller."""
-    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
+def start_session(settings: dict[str, str] | None = None) -> SparkSession:
+    """A session for the jobs. Master and sizing come from `settings` or from spark-submit."""
+    builder = SparkSession.builder.appName("carelake").config("spark.ui.enabled", "false")
+    return with_defaults(builder.config(map=settings or {}).getOrCreate(), SESSION_DEFAULTS)
+
+
+def with_defaults(spark: SparkSession, defaults: dict[str, str] = SQL_DEFAULTS) -> SparkSession:
+    """Fill in the settings that neither the cluster nor the caller has chosen."""
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def side_by_side(

@@ -27,12 +27,7 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     `reason` is null for a well-formed line, FIELD_COUNT for one that does not split into the
     feed's fields (broken quoting included) and BAD_VALUE for one with an unreadable value.
     """
-    splits_evenly = _matches(F.col("line_text"), ",".join([FIELD_FORM] * len(feed.fields)))
-    as_text = ", ".join(f"{name} string" for name in feed.fields)
-    fields = F.when(splits_evenly, F.from_csv("line_text", as_text, CSV_OPTIONS))
-    # A filter cannot be pushed through a generator, so later filters do not parse a line again.
-    split = lines.withColumn("_fields", F.explode(F.array(fields)))
-
+    split = _with_fields(lines, list(feed.fields))
     reason = F.when(F.col("_fields").isNull(), "FIELD_COUNT")
     values = {}
     for name, kind in feed.fields.items():
@@ -43,5 +38,23 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     return split.withColumns(values | {"reason": reason}).drop("_fields")
 
 
+def _with_fields(lines: DataFrame, names: list[str]) -> DataFrame:
+    """Add `_fields`, a struct of the line's unquoted texts; null if their number is wrong."""
+    line, cuts = F.col("line_text"), F.col("_cuts")
+    has_quotes = line.contains('"')
+    plain = F.struct(*(F.nullif(cuts[at], F.lit("")).alias(name) for at, name in enumerate(names)))
+    quoted = F.from_csv(line, ", ".join(f"{name} string" for name in names), CSV_OPTIONS)
+    fields = F.when(F.array_size(cuts) == len(names), plain).when(
+        has_quotes & _matches(line, ",".join([FIELD_FORM] * len(names))), quoted
+    )
+    return (
+        # Cutting a line without quotes at its commas is far cheaper than parsing it.
+        lines.withColumn("_cuts", F.when(~has_quotes, F.split(line, ",")))
+        # A filter cannot be pushed through a generator, so later filters do not parse again.
+        .withColumn("_fields", F.explode(F.array(fields)))
+        .drop("_cuts")
+    )
+
+
 def _matches(text: Column, form: str) -> Column:
     return text.rlike(rf"\A{form}\z")

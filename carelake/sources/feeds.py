@@ -10,6 +10,8 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.session import with_defaults
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:
@@ -131,6 +133,7 @@ class Feeds:
 
 def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     """The feeds that are stored as `<table>.parquet` in `data_dir`."""
+    with_defaults(spark)
     return Feeds(
         lambda feed: spark.read.schema(feed.stored_schema).parquet(feed.table_path(data_dir))
     )

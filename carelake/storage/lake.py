@@ -6,10 +6,14 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from carelake.session import side_by_side
+from carelake.session import side_by_side, with_defaults
 from carelake.storage import files
 from carelake.storage.scratch import scratch_path
 
+# The markers in a merge's staging folder: its rows are all there, and they are no longer due.
+READY = "_READY"
+CLOSED = "_CLOSED"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -47,7 +51,7 @@ class Lake:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
+        self.spark = with_defaults(spark)
         self.root = root or scratch_path(spark, "lake")
 
     def path(self, table: Table) -> str:
@@ -69,7 +73,12 @@ class Lake:
         return self.scan(table).select(*table.columns)
 
     def write(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table's rows, so that a rerun doubles nothing."""
+        """Replace the table's rows, so that a rerun doubles nothing.
+
+        An unfinished merge is called off, or it would later bring the old rows back.
+        """
+        for stage in self.unfinished_merges(table):
+            files.write_text(self.spark, f"{stage}/{CLOSED}")
         self._overwrite(table, rows, "static")
 
     def write_all(self, contents: dict[Table, DataFrame]) -> None:
@@ -88,6 +97,19 @@ class Lake:
     def append(self, table: Table, rows: DataFrame) -> None:
         self._writer(table, rows).mode("append").parquet(self.path(table))
 
+    def staging_area(self, table: Table) -> str:
+        return f"{self.root}/staging/{table.name}"
+
+    def unfinished_merges(self, table: Table) -> list[str]:
+        """The staging folders whose rows are complete but may not have reached the table."""
+        area = self.staging_area(table)
+        stages = (f"{area}/{name}" for name in files.names_in(self.spark, area))
+        return [
+            stage
+            for stage in stages
+            if {READY, CLOSED}.intersection(files.names_in(self.spark, stage)) == {READY}
+        ]
+
     def _overwrite(self, table: Table, rows: DataFrame, scope: str) -> None:
         writer = self._writer(table, rows).option("partitionOverwriteMode", scope)
         writer.mode("overwrite").parquet(self.path(table))

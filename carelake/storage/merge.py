@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from carelake.operators.frames import union_all
 from carelake.operators.joins import lookup_join
 from carelake.storage import files
-from carelake.storage.lake import Lake, Table
+from carelake.storage.lake import CLOSED, READY, Lake, Table
 from carelake.storage.scratch import materialize
 
 Partition = dict[str, str | int | None]
@@ -52,15 +52,8 @@ def delete_rows(lake: Lake, table: Table, keys: DataFrame) -> None:
 
 def finish_interrupted_merge(lake: Lake, table: Table) -> None:
     """Complete a merge that was staged in full but died while copying into the table."""
-    for name in files.names_in(lake.spark, _staging_area(lake, table)):
-        stage = f"{_staging_area(lake, table)}/{name}"
-        markers = files.names_in(lake.spark, stage)
-        if "_READY" in markers and "_APPLIED" not in markers:
-            _apply(lake, table, stage)
-
-
-def _staging_area(lake: Lake, table: Table) -> str:
-    return f"{lake.root}/staging/{table.name}"
+    for stage in lake.unfinished_merges(table):
+        _apply(lake, table, stage)
 
 
 def _swap(
@@ -74,10 +67,10 @@ def _swap(
         affected = affected.where(reduce(operator.or_, map(_in_partition, touched)))
     staying = lookup_join(affected, keys, keys.columns, "left_anti", match_nulls=True)
 
-    stage = files.OwnFolder(lake.spark, _staging_area(lake, table), "merge")
+    stage = files.OwnFolder(lake.spark, lake.staging_area(table), "merge")
     Lake(lake.spark, stage.path).write(table.at("rows"), staying.unionByName(entering))
     files.write_text(lake.spark, f"{stage.path}/emptied.json", json.dumps(emptied))
-    files.write_text(lake.spark, f"{stage.path}/_READY")
+    files.write_text(lake.spark, f"{stage.path}/{READY}")
     _apply(lake, table, stage.path)
     stage.remove()
 
@@ -112,7 +105,7 @@ def _apply(lake: Lake, table: Table, stage: str) -> None:
     lake.write_partitions(replace(table, many_partitions=False), staged)
     for partition in json.loads(files.read_text(lake.spark, f"{stage}/emptied.json")):
         _overwrite_with_no_rows(lake, table, partition)
-    files.write_text(lake.spark, f"{stage}/_APPLIED")
+    files.write_text(lake.spark, f"{stage}/{CLOSED}")
 
 
 def _overwrite_with_no_rows(lake: Lake, table: Table, partition: Partition) -> None:

@@ -1,10 +1,9 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
-import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from carelake.storage.files import OwnFolder
 
@@ -21,25 +20,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _session_folder(spark: SparkSession) -> str:
-    folder = OwnFolder(spark, shared_folder(spark), "carelake")
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder whose contents last until the application ends."""
+    folder = OwnFolder(spark, shared_folder(spark), f"carelake-{purpose}")
     folder.remove_at_exit()
     return folder.path
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path whose contents last until the application ends."""
-    return f"{_session_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once, into a scratch table.
+def materialize(rows: DataFrame, purpose: str, schema: StructType | None = None) -> DataFrame:
+    """Compute `rows` once, into a scratch table, and read them back as they were or as `schema`.
 
     Unlike a cache, the table outlives a lost executor, cuts the lineage and tells the planner
     its real size, so that a small result is broadcast and a large one is not.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.parquet(path, mode="append")
+    return spark.read.schema(schema or rows.schema).parquet(path)

@@ -8,7 +8,8 @@ day and stored. Only the days that a batch touches are then matched again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators.frames import union_all
+from carelake.functions.dates import in_years
+from carelake.operators.frames import union_all, years_of
 from carelake.operators.joins import lookup_join
 from carelake.quality.cleaning import CleanTables
 from carelake.sources.feeds import CLAIMS, PROCEDURES, Feeds, read_feeds
@@ -55,7 +56,7 @@ def match_arrivals(lake: Lake, feeds: Feeds) -> DataFrame:
 
 
 def _entries(events: DataFrame) -> DataFrame:
-    """Sorted by date, so that a later search for some dates skips most of each file."""
+    """Sorted by date, so that a later search for some years skips most of each file."""
     return (
         events.groupBy(*DAY, "claim_id")
         .agg(
@@ -67,8 +68,7 @@ def _entries(events: DataFrame) -> DataFrame:
 
 
 def _matches_on_days_of(new: DataFrame, arrived: DataFrame) -> DataFrame:
-    dates = [day for (day,) in new.select("claim_date").distinct().collect()]
-    nearby = arrived.where(F.col("claim_date").isin(dates))
+    nearby = arrived.where(in_years("claim_date", years_of(new, "claim_date")))
     procedure_days = (
         nearby.where("claim_id IS NULL")
         .join(new.select(*DAY).distinct(), DAY, "left_semi")

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carelake.operators.joins import null_safe_join
 from carelake.operators.ranking import top_ranks
 from carelake.storage import files
 from carelake.storage.lake import Lake, Table
@@ -62,22 +61,30 @@ class KeyedTable(AppendedTable):
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace `rows`, of which there is at most one per key."""
-        if (batch_id + 1) % BATCHES_PER_SNAPSHOT:
-            self.append(rows, batch_id)
-            return
-        unchanged = null_safe_join(self.read(before=batch_id), rows, self.key, "left_anti")
-        self.append(unchanged.union(rows.select(*self.table.columns)), batch_id)
+        if _is_snapshot(batch_id):
+            changes = rows.select(*self.table.columns, F.lit(batch_id).alias("batch"))
+            rows = self._latest(self._versions(before=batch_id).union(changes))
+        self.append(rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a given batch."""
+        return self._latest(self._versions(before))
+
+    def _versions(self, before: int | None) -> DataFrame:
         batch_ids = [number for number in self._batch_ids() if before is None or number < before]
         # The newest batch may still be in the making, so it is not trusted as a snapshot.
-        snapshots = [number for number in batch_ids[:-1] if not (number + 1) % BATCHES_PER_SNAPSHOT]
-        live = [number for number in batch_ids if number >= max(snapshots, default=0)]
-        latest = top_ranks(self.read_batches(live), self.key, [F.desc("batch")], 1, "recency")
+        snapshot = max(filter(_is_snapshot, batch_ids[:-1]), default=0)
+        return self.read_batches([number for number in batch_ids if number >= snapshot])
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        latest = top_ranks(versions, self.key, [F.desc("batch")], 1, "recency")
         return latest.select(*self.table.columns)
 
 
+def _is_snapshot(batch_id: int) -> bool:
+    return (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0
+
+
 def checkpoints(lake: Lake) -> str:
     return f"{lake.root}/checkpoints"
 

@@ -1,6 +1,8 @@
 """Comparing results with each other and with the SQL specifications."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -31,6 +33,12 @@ def query(data_dir: str, sql: str):
     return connection.sql(sql)
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The same column names, types and rows, in any order of the rows."""
     expected = query(data_dir, sql)
