@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.money import settled
@@ -24,11 +24,17 @@ def segment_patients(
     """Each patient id with its greatest age, its totals and its k-means `segment`."""
     ages = patients.groupBy("patient_id").agg(F.max("age").alias("age"))
     profiles = materialize(with_totals(ages, claims, procedures), "profiles")
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("features", _standardised_point(profiles))
-    model = _fit(points.select("features"), segments, seed)
-    return model.transform(points).drop("features")
+    points = profiles.withColumn("point", _standardised_point(profiles))
+    # Training on distinct points with weights is cheaper and keeps the first centres apart.
+    distinct = materialize(points.groupBy("point").agg(F.count("*").alias("patients")), "points")
+    if distinct.count() <= segments:
+        own_segment = F.row_number().over(Window.orderBy("point")) - 1
+        assigned = points.join(distinct.withColumn("segment", own_segment), "point")
+    else:
+        features = array_to_vector(F.col("point"))
+        model = _fit(distinct.withColumn("features", features), segments, seed)
+        assigned = model.transform(points.withColumn("features", features))
+    return assigned.select(*profiles.columns, "segment")
 
 
 def _standardised_point(profiles: DataFrame) -> Column:
@@ -41,20 +47,18 @@ def _standardised_point(profiles: DataFrame) -> Column:
     ]
     moments = profiles.select(F.array(*(F.struct(F.avg(x), F.stddev_pop(x)) for x in measures)))
     coordinates = (
-        (measure - mean) / deviation if deviation > 0 else F.lit(0.0)
+        (measure - mean) / deviation if deviation else F.lit(0.0)
         for measure, (mean, deviation) in zip(measures, moments.first()[0])
     )
-    return array_to_vector(F.array(*coordinates))
+    return F.array(*coordinates)
 
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """Train on distinct points with weights, which also keeps the first centres apart."""
-    distinct = materialize(points.groupBy("features").agg(F.count("*").alias("patients")), "points")
     learner = KMeans(
         k=segments, weightCol="patients", predictionCol="segment", tol=TOLERANCE, maxIter=MAX_PASSES
     )
     for attempt, start in enumerate(STARTS):
-        model = learner.setInitMode(start).setSeed(seed + attempt).fit(distinct)
+        model = learner.setInitMode(start).setSeed(seed + attempt).fit(points)
         sizes = model.summary.clusterSizes
         if sum(size > 0 for size in sizes) == min(segments, sum(sizes)):
             break

@@ -8,7 +8,6 @@ from datetime import date
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carelake.session import with_defaults
 
@@ -120,11 +119,11 @@ class Feeds:
 
     def delivered_through(self, day: date) -> Feeds:
         """The rows that had arrived by the end of `day`."""
-        return Feeds(lambda feed: self[feed].where(F.col("delivery_date") <= day))
+        return Feeds(lambda feed: self[feed].where(f"delivery_date <= DATE '{day}'"))
 
     def delivered_after(self, day: date) -> Feeds:
         """The rows that arrived later than `day`."""
-        return Feeds(lambda feed: self[feed].where(F.col("delivery_date") > day))
+        return Feeds(lambda feed: self[feed].where(f"delivery_date > DATE '{day}'"))
 
     def replacing(self, replacements: dict[Feed, DataFrame]) -> Feeds:
         """The same feeds with other rows for some of them."""

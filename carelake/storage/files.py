@@ -35,11 +35,6 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-
-
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small file. An empty one is a marker: it is either there or not."""
     file_system, location = _locate(spark, path)

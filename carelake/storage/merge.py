@@ -111,7 +111,9 @@ def _apply(lake: Lake, table: Table, stage: str) -> None:
 def _overwrite_with_no_rows(lake: Lake, table: Table, partition: Partition) -> None:
     """A dynamic overwrite passes over a partition without new rows, so it has to be named."""
     view = f"{table.name}_{uuid.uuid4().hex}"
-    lake.scan(table).createTempView(view)
+    # Spark can name the null partition only of a text column.
+    as_text = replace(table, columns=table.columns | dict.fromkeys(partition, "string"))
+    lake.scan(as_text).createTempView(view)
     place = ", ".join(f"{column} = :{column}" for column in partition)
     values = ", ".join("NULL" for column in table.columns if column not in partition)
     try:
