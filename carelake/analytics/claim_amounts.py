@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.marts.enrichment import with_demographics
+from carelake.operators.frames import with_lane
 from carelake.operators.joins import lookup_join, null_safe_join
 from carelake.operators.ranking import top_ranks, value_at_percent, value_positions
 from carelake.quality.cleaning import read_clean
@@ -11,8 +12,8 @@ from carelake.storage.scratch import materialize
 
 PEERS = ["state", "age_group"]
 
-# An estimated quantile lies within one part in this many of the exact position.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size places a quantile within about 0.02% of its exact position.
+SKETCH_SIZE = 16_384
 
 
 def extreme_claims(enriched: DataFrame, spreads: float = 3) -> DataFrame:
@@ -36,12 +37,25 @@ def extreme_claims(enriched: DataFrame, spreads: float = 3) -> DataFrame:
 
 def amount_quantiles(enriched: DataFrame) -> DataFrame:
     """Exact count and range, and estimated median and tail, of each peer group's amounts."""
-    quantiles = F.percentile_approx("claim_amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return enriched.groupBy(*PEERS).agg(
-        F.count("*").alias("total_claims"),
-        F.min("claim_amount").alias("min_amount"),
-        *(quantiles[place].alias(name) for place, name in enumerate(("p50", "p90", "p99"))),
-        F.max("claim_amount").alias("max_amount"),
+    lanes = (
+        with_lane(enriched)
+        .groupBy(*PEERS, "lane")
+        .agg(
+            F.count("*").alias("claims"),
+            F.min("claim_amount").alias("least"),
+            F.max("claim_amount").alias("greatest"),
+            F.kll_sketch_agg_double("claim_amount", SKETCH_SIZE).alias("sketch"),
+        )
+    )
+    sketch = F.kll_merge_agg_double("sketch")
+    return lanes.groupBy(*PEERS).agg(
+        F.sum("claims").alias("total_claims"),
+        F.min("least").alias("min_amount"),
+        *(
+            F.kll_sketch_get_quantile_double(sketch, F.lit(percent / 100)).alias(f"p{percent}")
+            for percent in (50, 90, 99)
+        ),
+        F.max("greatest").alias("max_amount"),
     )
 
 

@@ -8,6 +8,7 @@ from carelake.marts.metrics import population_figures
 from carelake.marts.rollups import spend_by_patient, with_totals, with_valuation
 from carelake.operators.ranking import top_ranks, value_positions
 from carelake.quality.cleaning import read_clean
+from carelake.storage.scratch import materialize
 
 
 def city_figures(valued_patients: DataFrame) -> DataFrame:
@@ -48,7 +49,9 @@ def spend_buckets(patients: DataFrame, claims: DataFrame, buckets: int = 100) ->
     Patients of equal spend, such as the many without claims, are handled as one run of
     positions, which is then shared out among the buckets that it overlaps.
     """
-    runs = value_positions(spend_by_patient(patients, claims), [], "spend", descending=True)
+    # A sum that a retried task adds up in another order would be shuffled to another place.
+    spend = materialize(spend_by_patient(patients, claims).select("spend"), "spend")
+    runs = value_positions(spend, [], "spend", descending=True)
     overlaps = runs.selectExpr(
         "*",
         f"""explode(sequence(

@@ -5,7 +5,7 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -16,11 +16,11 @@ from carelake.plans.address_history import load_addresses, merge_addresses
 from carelake.plans.backfill import backfill_years
 from carelake.plans.current_claims import load_claims, merge_claims
 from carelake.plans.incremental_summary import load_summary, update_summary
-from carelake.plans.refresh import refresh_from_csv
+from carelake.plans.refresh import Refresh, refresh_from_csv
 from carelake.plans.restatement import restate_months, restate_populations
 from carelake.plans.retraction import retract_patients
 from carelake.session import start_session
-from carelake.sources.feeds import CLAIMS, PROCEDURES, read_feeds
+from carelake.sources.feeds import CLAIMS, PROCEDURES, Feeds, read_feeds
 from carelake.storage import catalog
 from carelake.storage.lake import Lake
 from carelake.streaming.arrivals import arriving
@@ -66,8 +66,14 @@ OPTIONS = {
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Ingest the CSV feeds and publish the nine outputs."""
     refresh_from_csv(spark, args.source, args.target, args.run_date, args.run_id).show()
-    if args.database:
-        catalog.register(Lake(spark, args.target), args.database, OUTPUTS)
+    _register(spark, args)
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the nine outputs from feed tables."""
+    feeds = _whole_days(spark, args)
+    Refresh(Lake(spark, args.target), feeds, args.run_date, args.run_id).publish()
+    _register(spark, args)
 
 
 def verify(spark: SparkSession, args: Namespace) -> None:
@@ -85,18 +91,18 @@ def land(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Store a table that later deliveries are merged into."""
-    _call(LOADS[args.name], args, Lake(spark, args.target), read_feeds(spark, args.data))
+    _call(LOADS[args.name], args, Lake(spark, args.target), _whole_days(spark, args))
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge new deliveries into stored tables."""
-    _call(MERGES[args.name], args, Lake(spark, args.target), read_feeds(spark, args.data))
+    _call(MERGES[args.name], args, Lake(spark, args.target), _whole_days(spark, args))
 
 
 def restate(spark: SparkSession, args: Namespace) -> None:
     """Bring the three metric tables up to date after merges."""
     lake = Lake(spark, args.target)
-    restate_months(lake, read_feeds(spark, args.data))
+    restate_months(lake, _whole_days(spark, args))
     restate_populations(lake)
 
 
@@ -116,6 +122,16 @@ def run(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
+def _whole_days(spark: SparkSession, args: Namespace) -> Feeds:
+    """The deliveries before the run date. More may still come on that day itself."""
+    return read_feeds(spark, args.data).delivered_through(args.run_date - timedelta(days=1))
+
+
+def _register(spark: SparkSession, args: Namespace) -> None:
+    if args.database:
+        catalog.register(Lake(spark, args.target), args.database, OUTPUTS)
+
+
 def _call(job: Callable, args: Namespace, *leading):
     """Call `job` with those options that it has further parameters for."""
     names = list(inspect.signature(job).parameters)[len(leading) :]
@@ -143,11 +159,12 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add(refresh, "source target", "run-date run-id database")
+    add(publish, "data target", "run-date run-id database")
     add(verify, "target")
     add(land, "source target")
     add(load, "data target", "run-date", LOADS)
     add(merge, "data target", "after run-date", MERGES)
-    add(restate, "data target")
+    add(restate, "data target", "run-date")
     add(stream, "data inbox target", names=STREAMS)
     any_job = add(run, "data", "target output run-date cutoff")
     any_job.add_argument("name", choices=JOBS, metavar="JOB", help="one of the jobs below")

@@ -25,6 +25,5 @@ def is_blank(text: Column | str) -> Column:
 
 
 def trigrams(text: Column) -> Column:
-    """The distinct runs of three characters in the text; shorter text is its own run."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, 3)))
+    """The distinct runs of three characters in the text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))")))

@@ -11,6 +11,7 @@ from carelake.functions.bands import age_group
 from carelake.functions.dates import month_label
 from carelake.marts.rollups import ACTIVITY_TOTALS, with_valuation
 from carelake.operators.joins import lookup_join
+from carelake.storage.scratch import materialize
 
 # Dollars of a claim that weigh as much in its complexity as one same-day procedure.
 DOLLARS_PER_COMPLEXITY_POINT = 1000
@@ -60,11 +61,15 @@ def with_demographics(claims: DataFrame, patients: DataFrame, *columns: str) ->
     return lookup_join(claims, demographics, ["patient_id"], spread_by=["claim_amount"])
 
 
-def enrich_claims(patients: DataFrame, claims: DataFrame, procedures: DataFrame) -> DataFrame:
-    """Claims with the patient's demographics, the same day's procedures and a complexity score."""
-    same_day = procedures.groupBy("patient_id", F.col("procedure_date").alias("claim_date")).agg(
+def same_day_counts(procedures: DataFrame) -> DataFrame:
+    """The `related_procedures` that a claim of each patient id and `claim_date` has."""
+    return procedures.groupBy("patient_id", F.col("procedure_date").alias("claim_date")).agg(
         F.count("*").alias("related_procedures")
     )
+
+
+def enrich_claims(patients: DataFrame, claims: DataFrame, same_day: DataFrame) -> DataFrame:
+    """Claims with the patient's demographics, their `same_day_counts` and a complexity score."""
     supported = lookup_join(
         claims, same_day, ["patient_id", "claim_date"], "left", spread_by=["claim_amount"]
     )
@@ -77,11 +82,13 @@ def enrich_claims(patients: DataFrame, claims: DataFrame, procedures: DataFrame)
 
 
 def patient_profiles(patients: DataFrame, claims: DataFrame) -> DataFrame:
-    """Each patient row's age, gender and average claim, which is null without claims."""
+    """Each patient row's age, gender and average claim, which is null without claims.
+
+    They are stored, as the planner would take this join for larger than the procedures.
+    """
     averages = claims.groupBy("patient_id").agg(F.avg("claim_amount").alias("avg_patient_claim"))
-    return lookup_join(
-        patients.select("patient_id", "age", "gender"), averages, ["patient_id"], "left"
-    )
+    people = patients.select("patient_id", "age", "gender")
+    return materialize(lookup_join(people, averages, ["patient_id"], "left"), "profiles")
 
 
 def profiles_in_summary(summary: DataFrame) -> DataFrame:

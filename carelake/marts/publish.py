@@ -5,85 +5,67 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.marts import tables
-from carelake.marts.enrichment import (
-    enrich_claims,
-    enrich_procedures,
-    patient_profiles,
-    summarize_patients,
-)
-from carelake.marts.metrics import monthly_figures, risk_figures, state_figures
-from carelake.marts.rollups import with_totals, with_valuation
+from carelake.marts.outputs import derive
 from carelake.quality.cleaning import read_clean
 from carelake.settings import RUN_DATE
-from carelake.storage.lake import Lake
+from carelake.storage.lake import Lake, Table
+
+
+def _publish(
+    table: Table, spark: SparkSession, data_dir: str, target: str | None, run_date: date = RUN_DATE
+) -> DataFrame:
+    rows = derive(table, read_clean(spark, data_dir, run_date), stored={})
+    return Lake(spark, target).publish(table, rows)
 
 
 def patients_clean(
     spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Publish the valid, unlisted patients with standardised names."""
-    clean = read_clean(spark, data_dir, run_date)
-    return Lake(spark, target).publish(tables.PATIENTS_CLEAN, clean.patients)
+    return _publish(tables.PATIENTS_CLEAN, spark, data_dir, target, run_date)
 
 
 def claims_clean(
     spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Publish the valid claims, partitioned by their standardised status."""
-    clean = read_clean(spark, data_dir, run_date)
-    return Lake(spark, target).publish(tables.CLAIMS_CLEAN, clean.claims)
+    return _publish(tables.CLAIMS_CLEAN, spark, data_dir, target, run_date)
 
 
 def procedures_clean(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the valid procedures with standardised names."""
-    clean = read_clean(spark, data_dir)
-    return Lake(spark, target).publish(tables.PROCEDURES_CLEAN, clean.procedures)
+    return _publish(tables.PROCEDURES_CLEAN, spark, data_dir, target)
 
 
 def patient_summary(
     spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Publish each patient's totals and lifetime value, partitioned by risk band."""
-    clean = read_clean(spark, data_dir, run_date)
-    summary = summarize_patients(clean.patients, clean.claims, clean.procedures)
-    return Lake(spark, target).publish(tables.PATIENT_SUMMARY, summary)
+    return _publish(tables.PATIENT_SUMMARY, spark, data_dir, target, run_date)
 
 
 def claims_enriched(
     spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Publish the claims with demographics and complexity, by age group and state."""
-    clean = read_clean(spark, data_dir, run_date)
-    enriched = enrich_claims(clean.patients, clean.claims, clean.procedures)
-    return Lake(spark, target).publish(tables.CLAIMS_ENRICHED, enriched)
+    return _publish(tables.CLAIMS_ENRICHED, spark, data_dir, target, run_date)
 
 
 def procedure_analytics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the procedures with their patient's profile, partitioned by year."""
-    clean = read_clean(spark, data_dir)
-    enriched = enrich_procedures(clean.procedures, patient_profiles(clean.patients, clean.claims))
-    return Lake(spark, target).publish(tables.PROCEDURE_ANALYTICS, enriched)
+    return _publish(tables.PROCEDURE_ANALYTICS, spark, data_dir, target)
 
 
 def monthly_performance(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish claim volume, revenue, distinct patients and approval rate per month."""
-    clean = read_clean(spark, data_dir)
-    months = monthly_figures(clean.patients, clean.claims)
-    return Lake(spark, target).publish(tables.MONTHLY_PERFORMANCE, months)
+    return _publish(tables.MONTHLY_PERFORMANCE, spark, data_dir, target)
 
 
 def state_analysis(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the states, ranked by the lifetime value of their patients."""
-    states = state_figures(_valued_patients(spark, data_dir))
-    return Lake(spark, target).publish(tables.STATE_ANALYSIS, states)
+    return _publish(tables.STATE_ANALYSIS, spark, data_dir, target)
 
 
 def risk_analysis(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the size, average use of care and total value of each risk band."""
-    bands = risk_figures(_valued_patients(spark, data_dir))
-    return Lake(spark, target).publish(tables.RISK_ANALYSIS, bands)
-
-
-def _valued_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = read_clean(spark, data_dir)
-    return with_valuation(with_totals(clean.patients, clean.claims, clean.procedures))
+    return _publish(tables.RISK_ANALYSIS, spark, data_dir, target)

@@ -95,9 +95,12 @@ def _signals(habits: DataFrame) -> dict[str, Column]:
     The ordinary comes from quantiles and from rates that weigh each patient once, so that a
     few huge accounts cannot define it.
     """
-    ordinary = habits.selectExpr(
-        *(f"percentile_approx({size}, array(0.5, 0.9)) AS {name}" for name, size in SIZES.items()),
-        *(f"avg(try_divide({count}, {cases})) AS {name}" for name, (count, cases) in RATES.items()),
+    ordinary = habits.select(
+        *(
+            F.percentile_approx(F.expr(size), [0.5, 0.9], accuracy=500).alias(name)
+            for name, size in SIZES.items()
+        ),
+        *(F.avg(F.try_divide(count, cases)).alias(name) for name, (count, cases) in RATES.items()),
     ).first()
     distances = {}
     for name, size in SIZES.items():

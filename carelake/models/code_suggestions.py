@@ -67,14 +67,8 @@ def _nearest_codes(names: DataFrame, known: DataFrame) -> DataFrame:
 def _by_trigram(named: DataFrame) -> DataFrame:
     """One row per trigram. Each word is padded on its own, so word order does not matter."""
     padded = F.concat(F.lit("  "), F.regexp_replace("name", r"\s+", "  "), F.lit("  "))
-    return (
-        named.withColumn("padded", padded)
-        .withColumn("parts", trigrams(F.col("padded")))
-        .select(
-            *named.columns,
-            F.size("parts").alias("trigrams"),
-            F.explode_outer("parts").alias("trigram"),
-        )
+    return named.withColumn("parts", trigrams(padded)).select(
+        *named.columns, F.size("parts").alias("trigrams"), F.explode_outer("parts").alias("trigram")
     )
 
 

@@ -1,13 +1,12 @@
 """How likely a claim is to be denied, learned from earlier decisions."""
 
-import operator
 from datetime import date
 
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.marts.enrichment import enrich_claims
+from carelake.marts.enrichment import enrich_claims, same_day_counts
 from carelake.models.logistic import learn_probability
 from carelake.quality.cleaning import read_clean
 from carelake.sources.feeds import CLAIMS
@@ -49,11 +48,9 @@ def claim_denial_model(
 ) -> DataFrame:
     """Learn from the claims before a day and score the later ones by their chance of denial."""
     clean = read_clean(spark, data_dir)
-
-    def enriched(is_later: bool) -> DataFrame:
-        compare = operator.ge if is_later else operator.lt
-        claims = clean.claims.where(compare(F.col("claim_date"), score_from))
-        procedures = clean.procedures.where(compare(F.col("procedure_date"), score_from))
-        return enrich_claims(clean.patients, claims, procedures)
-
-    return score_denials(enriched(is_later=False), enriched(is_later=True))
+    same_day, is_later = same_day_counts(clean.procedures), F.col("claim_date") >= score_from
+    earlier, later = (
+        enrich_claims(clean.patients, clean.claims.where(period), same_day.where(period))
+        for period in (~is_later, is_later)
+    )
+    return score_denials(earlier, later)

@@ -6,12 +6,23 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# About the square root of the number of tasks that scan a very large feed.
+LANES = 1024
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that one lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def with_lane(rows: DataFrame) -> DataFrame:
+    """Add a `lane` that all rows of a task share, to merge sketches by lane before merging lanes.
+
+    Without that step, one task would receive a group's sketch from every task of the scan.
+    """
+    return rows.withColumn("lane", F.spark_partition_id() % LANES)
+
+
 def years_of(rows: DataFrame, day: str) -> list[int | None]:
     """The years that a date column takes, with None if it has nulls."""
     return [year for (year,) in rows.select(F.year(day)).distinct().collect()]

@@ -30,7 +30,7 @@ def backfill_years(lake: Lake, feeds: Feeds, after: date) -> None:
 
 def _profiles(feeds: Feeds) -> DataFrame:
     clean = CleanTables(feeds)
-    return materialize(patient_profiles(clean.patients, clean.claims), "profiles")
+    return patient_profiles(clean.patients, clean.claims)
 
 
 def _backfill(lake: Lake, feeds: Feeds, after: date, profiles: DataFrame) -> None:

@@ -2,19 +2,13 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.marts import tables
-from carelake.marts.enrichment import (
-    enrich_claims,
-    enrich_procedures,
-    profiles_in_summary,
-    summarize_patients,
-)
-from carelake.marts.metrics import monthly_figures, risk_figures, state_figures
+from carelake.marts.outputs import DOWNSTREAM, REUSABLE, derive
 from carelake.plans import inventory
 from carelake.quality.cleaning import CleanTables
 from carelake.session import side_by_side
@@ -50,47 +44,24 @@ class Refresh:
     def publish(self, outputs: Sequence[Table] = tables.OUTPUTS) -> None:
         """Write those of `outputs` that this run has not written yet.
 
-        `outputs` must include what they are built from. The run is recorded as complete only
-        when all nine outputs bear its stamp.
+        The run is recorded as complete only when all nine outputs bear its stamp.
         """
-        for stage in self._stages():
-            due = [table for table in stage if table in outputs and not self._has_written(table)]
-            side_by_side(self.lake.spark, lambda table: self._write(table, stage[table]()), due)
+        due = [table for table in outputs if not self._has_written(table)]
+        self._write_all([table for table in due if table not in DOWNSTREAM])
+        self._write_all([table for table in due if table in DOWNSTREAM])
         if all(map(self._has_written, tables.OUTPUTS)):
             files.write_text(self.lake.spark, self._completion_record())
 
-    def _stages(self) -> list[dict[Table, Callable[[], DataFrame]]]:
-        """The outputs of a stage depend only on earlier stages and are written side by side."""
-        clean, stored = self._clean, self.lake.read
-        return [
-            {
-                tables.PATIENTS_CLEAN: lambda: clean.patients,
-                tables.CLAIMS_CLEAN: lambda: clean.claims,
-                tables.PROCEDURES_CLEAN: lambda: clean.procedures,
-                tables.PATIENT_SUMMARY: lambda: summarize_patients(
-                    clean.patients, clean.claims, clean.procedures
-                ),
-                tables.MONTHLY_PERFORMANCE: lambda: monthly_figures(clean.patients, clean.claims),
-            },
-            {
-                # Stored claims no longer tell an empty status from a missing one, so claims are
-                # filtered from their feed again, which costs the same scan.
-                tables.CLAIMS_ENRICHED: lambda: enrich_claims(
-                    stored(tables.PATIENTS_CLEAN), clean.claims, stored(tables.PROCEDURES_CLEAN)
-                ),
-                tables.PROCEDURE_ANALYTICS: lambda: enrich_procedures(
-                    stored(tables.PROCEDURES_CLEAN),
-                    profiles_in_summary(stored(tables.PATIENT_SUMMARY)),
-                ),
-                tables.STATE_ANALYSIS: lambda: state_figures(stored(tables.PATIENT_SUMMARY)),
-                tables.RISK_ANALYSIS: lambda: risk_figures(stored(tables.PATIENT_SUMMARY)),
-            },
-        ]
-
-    def _write(self, table: Table, rows: DataFrame) -> None:
-        self.lake.write(table, rows)
-        files.write_text(self.lake.spark, self._stamp(table))
-        log.info("Run %s wrote %s", self.run_id, self.lake.path(table))
+    def _write_all(self, outputs: Sequence[Table]) -> None:
+        """Write outputs side by side, building on what this run, and no other, has stored."""
+        stored = {table: self.lake.read(table) for table in REUSABLE if self._has_written(table)}
+
+        def write(table: Table) -> None:
+            self.lake.write(table, derive(table, self._clean, stored))
+            files.write_text(self.lake.spark, self._stamp(table))
+            log.info("Run %s wrote %s", self.run_id, self.lake.path(table))
+
+        side_by_side(self.lake.spark, write, outputs)
 
     def _has_written(self, table: Table) -> bool:
         return files.exists(self.lake.spark, self._stamp(table))

@@ -75,7 +75,6 @@ def excluded_patient_retraction(
     """Publish under the list as of the cut-off, apply the later entries and return the log."""
     lake, feeds = Lake(spark, target), read_feeds(spark, data_dir)
     earlier_list = {PROBLEM_LIST: feeds.delivered_through(cutoff).problem_list}
-    outputs = (tables.PROCEDURES_CLEAN, *PATIENT_LEVEL_OUTPUTS)
-    Refresh(lake, feeds.replacing(earlier_list)).publish(outputs)
+    Refresh(lake, feeds.replacing(earlier_list)).publish(PATIENT_LEVEL_OUTPUTS)
     retract_patients(lake, feeds, cutoff)
     return lake.read(REMOVAL_LOG)

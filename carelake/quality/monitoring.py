@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carelake.functions.dates import month_label, month_start
 from carelake.functions.money import total
 from carelake.functions.text import is_blank
-from carelake.operators.frames import union_all
+from carelake.operators.frames import union_all, with_lane
 from carelake.operators.ranking import histogram_positions, value_at_percent
 from carelake.quality.cleaning import read_clean
 from carelake.quality.rules import has_valid_fields
@@ -86,15 +86,25 @@ def dominant_values(rows: DataFrame, columns: list[str], share: float = 0.002) -
     which is less than a quarter of `share`; values are kept from three quarters of it.
     """
     counters, candidates = int(20 / share), int(2 / share)
-    sketches = (
+    lanes = (
+        with_lane(rows)
+        .groupBy("lane")
+        .agg(
+            F.count("*").alias("total_rows"),
+            *(F.expr(f"approx_top_k_accumulate({each}, {counters}) AS {each}") for each in columns),
+        )
+    )
+    merged = (
         F.struct(
-            F.lit(column).alias("key_column"),
-            F.expr(f"approx_top_k({column}, {candidates}, {counters})").alias("top"),
+            F.lit(each).alias("key_column"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine({each}), {candidates}) AS top"),
         )
-        for column in columns
+        for each in columns
     )
+    # Grouping by a constant gives no row without input, where there is no sketch to estimate from.
     return (
-        rows.agg(F.count("*").alias("total_rows"), F.array(*sketches).alias("sketches"))
+        lanes.groupBy(F.lit(True))
+        .agg(F.sum("total_rows").alias("total_rows"), F.array(*merged).alias("sketches"))
         .select("total_rows", F.inline("sketches"))
         .select("key_column", F.inline("top").alias("key_value", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))

@@ -13,7 +13,7 @@ REJECTED_ROWS = {
     feed: Table(
         f"rejected_{feed.name}",
         f"quarantine/rejected-rows/feed={feed.name}",
-        feed.fields | {"delivery_date": "date", "failed_rules": "array<string>"},
+        feed.stored_fields | {"failed_rules": "array<string>"},
     )
     for feed in RULES
 }

@@ -12,10 +12,14 @@ Result = TypeVar("Result")
 
 # Settings that the jobs fill in on any session that leaves them unset.
 SQL_DEFAULTS = {
-    # The JVM's case mapping has a fast path for ASCII; with ICU's, names dominate the cleaning.
+    # Use the JVM's case mapping; ICU's takes seconds to set up in every new executor.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Ids share long prefixes and sort slowly, so join by hash if all partitions prove this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # For the same reason, a task gathers this many sets of codes before it resorts to sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "50000",
+    # A task keeps a file open per status, band or year instead of sorting its rows by them.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
 
 # Settings of the sessions that the library starts itself.
@@ -28,11 +32,21 @@ SESSION_DEFAULTS = SQL_DEFAULTS | {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Settings that only count when the application starts.
+START_SETTINGS = {
+    "spark.app.name": "carelake",
+    "spark.ui.enabled": "false",
+    # A refresh generates several hundred classes, and many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master and sizing come from `settings` or from spark-submit."""
-    builder = SparkSession.builder.appName("carelake").config("spark.ui.enabled", "false")
-    return with_defaults(builder.config(map=settings or {}).getOrCreate(), SESSION_DEFAULTS)
+    builder = SparkSession.builder.config(map=START_SETTINGS | (settings or {}))
+    return with_defaults(builder.getOrCreate(), SESSION_DEFAULTS)
 
 
 def with_defaults(spark: SparkSession, defaults: dict[str, str] = SQL_DEFAULTS) -> SparkSession:

@@ -34,12 +34,12 @@ class Feed:
         return ",".join(self.fields)
 
     @property
-    def schema(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in self.fields.items())
+    def stored_fields(self) -> dict[str, str]:
+        return self.fields | {"delivery_date": "date"}
 
     @property
     def stored_schema(self) -> str:
-        return f"{self.schema}, delivery_date date"
+        return ", ".join(f"{name} {kind}" for name, kind in self.stored_fields.items())
 
     def table_path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.table}.parquet"
@@ -133,6 +133,9 @@ class Feeds:
 def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
     """The feeds that are stored as `<table>.parquet` in `data_dir`."""
     with_defaults(spark)
-    return Feeds(
-        lambda feed: spark.read.schema(feed.stored_schema).parquet(feed.table_path(data_dir))
-    )
+
+    def open_feed(feed: Feed) -> DataFrame:
+        rows = spark.read.schema(feed.stored_schema).parquet(feed.table_path(data_dir))
+        return rows.select(*feed.stored_fields)
+
+    return Feeds(open_feed)

@@ -13,7 +13,7 @@ from carelake.sources.feeds import (
     Feed,
     Feeds,
 )
-from carelake.sources.landing import land, scan_lines
+from carelake.sources.landing import Landing, scan_lines
 from carelake.storage.lake import Lake, Table
 from carelake.storage.scratch import scratch_path
 
@@ -33,14 +33,14 @@ REFUSED_FILES = Table(
 
 def ingest_feed(lake: Lake, source: str, feed: Feed) -> DataFrame:
     """The typed rows of one feed's files; bad lines and files go to the lake's quarantine."""
-    landing = land(scan_lines(lake.spark.read, source, feed), source, feed)
+    landing = Landing(scan_lines(lake.spark.read, source, feed), source, feed)
     lake.write_all(
         {
-            MALFORMED_LINES.partition(feed.name): landing.malformed,
-            REFUSED_FILES.partition(feed.name): landing.refused,
+            MALFORMED_LINES.partition(feed.name): landing.malformed_lines(),
+            REFUSED_FILES.partition(feed.name): landing.refused_files(),
         }
     )
-    return landing.rows.select(*feed.fields)
+    return landing.rows()
 
 
 def ingest_feeds(lake: Lake, source: str) -> Feeds:

@@ -5,63 +5,71 @@ are scanned as splittable text, so a very large one is parsed by many tasks and
 header is checked afterwards, and the parsed lines of a refused file are then left out.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from carelake.functions.text import is_blank
+from carelake.operators.frames import is_small
 from carelake.operators.joins import lookup_join
 from carelake.sources.csv_lines import parse_lines
 from carelake.sources.feeds import Feed
 from carelake.storage import files
 from carelake.storage.scratch import materialize
 
-# A file may also come in parts that each start with its header. The parts then lie below a
-# folder `file_path=<escaped path of the whole file>`, as Spark's partitioned writer names it.
+# A file may also come in parts that each start with its header. The parts then lie in folders
+# `file_path=<escaped path of the whole file>/part=<n>`, as Spark's partitioned writer names them.
 PARTS_FOLDER = "/file_path=([^/]+)/"
 LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "{*.csv,part-*.txt}"}
 
 
-@dataclass(frozen=True)
-class Landing:
-    """What a feed's files held.
-
-    `rows` are the typed fields with their `file_path`, `malformed` has `file_path`, `line_text`
-    and `reason`, and `refused` has the `file_path` of each file with a wrong header.
-    """
-
-    rows: DataFrame
-    malformed: DataFrame
-    refused: DataFrame
-
-
 def scan_lines(reader: DataFrameReader | DataStreamReader, source: str, feed: Feed) -> DataFrame:
-    """The lines of a feed's files, as a batch or as a stream. A missing folder is an error."""
+    """The lines of a feed's CSV files, as a batch or as a stream. A missing folder is an error."""
     lines = reader.options(**LISTING_OPTIONS).text(f"{source}/{feed.folder}", lineSep="\n")
-    return lines.selectExpr(
+    uri = F.col("_metadata.file_path")
+    return lines.where(uri.endswith(".csv") | uri.contains(".csv/part=")).selectExpr(
         "_metadata.file_path AS file_uri",
         "_metadata.file_block_start = 0 AS in_first_block",
+        "date(_metadata.file_modification_time) AS delivery_date",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
 
 
-def land(lines: DataFrame, source: str, feed: Feed) -> Landing:
-    """Parse a batch of `scan_lines` and sort it into rows, malformed lines and refused files."""
-    parsed = materialize(_parse(lines, feed), f"{feed.name}-lines")
-    root = files.absolute(lines.sparkSession, source)
-    manifest = materialize(_check_headers(parsed, root, feed), f"{feed.name}-files")
-
-    accepted = lookup_join(parsed, manifest.where("has_header"), ["file_uri"])
-    data = accepted.where("position IS DISTINCT FROM header_position")
-    return Landing(
-        rows=data.where("reason IS NULL").select(*feed.fields, "file_path"),
-        malformed=data.where(F.col("reason").isNotNull() & ~is_blank("line_text")).select(
-            "file_path", "line_text", "reason"
-        ),
-        refused=manifest.where("NOT has_header").select("file_path").distinct(),
-    )
+class Landing:
+    """A batch of `scan_lines`, parsed once: its rows, malformed lines and refused files."""
+
+    def __init__(self, lines: DataFrame, source: str, feed: Feed):
+        root = files.absolute(lines.sparkSession, source)
+        self._feed = feed
+        self._parsed = materialize(_parse(lines, feed), f"{feed.name}-lines")
+        self._manifest = materialize(_check_headers(self._parsed, root, feed), f"{feed.name}-files")
+
+    def rows(self) -> DataFrame:
+        """The typed fields of the well-formed lines."""
+        if is_small(self._manifest) or set(self._feed.fields.values()) == {"string"}:
+            return self.rows_with_origin().select(*self._feed.fields)
+        # Joining so many files would shuffle every row. A header cannot pass for a row that has
+        # a number or a date, so it is enough to leave out the few refused files.
+        refused = materialize(self._manifest.where("NOT has_header"), "refused-files")
+        rows = lookup_join(self._parsed.where("reason IS NULL"), refused, ["file_uri"], "left_anti")
+        return rows.select(*self._feed.fields)
+
+    def rows_with_origin(self) -> DataFrame:
+        """The `rows` with their `file_path` and `delivery_date`, the day the file was written."""
+        well_formed = self._data_lines(F.isnull("reason"))
+        return well_formed.select(*self._feed.fields, "delivery_date", "file_path")
+
+    def malformed_lines(self) -> DataFrame:
+        is_malformed = F.col("reason").isNotNull() & ~is_blank("line_text")
+        return self._data_lines(is_malformed).select("file_path", "line_text", "reason")
+
+    def refused_files(self) -> DataFrame:
+        return self._manifest.where("NOT has_header").select("file_path").distinct()
+
+    def _data_lines(self, condition: Column) -> DataFrame:
+        accepted = self._manifest.where("has_header")
+        lines = lookup_join(self._parsed.where(condition), accepted, ["file_uri"])
+        return lines.where("position IS DISTINCT FROM header_position")
 
 
 def _parse(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -87,7 +95,6 @@ def _check_headers(parsed: DataFrame, root: str, feed: Feed) -> DataFrame:
             header_position.eqNullSafe(F.min("position")).alias("has_header"),
         )
         .withColumn("file_path", _delivered_path(F.col("file_uri"), root))
-        .where(F.col("file_path").endswith(".csv"))
     )
 
 

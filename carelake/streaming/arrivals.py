@@ -13,8 +13,12 @@ from carelake.storage.lake import Lake
 from carelake.storage.scratch import scratch_path
 from carelake.streaming.sinks import checkpoints
 
-# A backlog is worked off in micro-batches of about this much input.
-BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 2**30)}
+STREAM_OPTIONS = {
+    # A backlog is worked off in micro-batches of about this much input.
+    "maxBytesPerTrigger": str(2**40),
+    # By default, a file that is copied in with a date a week before the newest one is skipped.
+    "maxFileAge": "36500d",
+}
 
 StreamJob = Callable[[Lake, Feeds], DataFrame]
 
@@ -24,7 +28,7 @@ def arriving(spark: SparkSession, feeds: Feeds, inbox: str, streamed: Sequence[F
     return feeds.replacing(
         {
             feed: spark.readStream.schema(feed.stored_schema)
-            .options(**BATCH_LIMIT)
+            .options(**STREAM_OPTIONS)
             .parquet(feed.table_path(inbox))
             for feed in streamed
         }

@@ -1,15 +1,17 @@
 """Row by row on the claim stream: enrichment, and dropping re-sent copies."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.marts.enrichment import enrich_claims
+from carelake.marts.enrichment import enrich_claims, same_day_counts
 from carelake.marts.tables import CLAIMS_ENRICHED
 from carelake.quality.cleaning import CleanTables
 from carelake.sources.feeds import CLAIMS, Feeds, read_feeds
 from carelake.storage.lake import Lake, Table
+from carelake.storage.scratch import materialize
 from carelake.streaming.arrivals import replay
 from carelake.streaming.sinks import AppendedTable, drain, start
 
@@ -45,11 +47,15 @@ def first_sightings(stream: DataFrame, key: Sequence[Column | str]) -> DataFrame
 
 
 def enrich_arrivals(lake: Lake, feeds: Feeds) -> DataFrame:
-    """Append the arriving claims, enriched from the stored patients and procedures."""
+    """Append the arriving claims, enriched from the stored patients and procedures.
+
+    The procedures are counted once per run, however many batches it has, and not in an idle run.
+    """
     clean, output = CleanTables(feeds), AppendedTable(lake, LIVE_ENRICHED)
+    same_day = cache(lambda: materialize(same_day_counts(clean.procedures), "same-day"))
 
     def write_batch(claims: DataFrame, batch_id: int) -> None:
-        output.append(enrich_claims(clean.patients, claims, clean.procedures), batch_id)
+        output.append(enrich_claims(clean.patients, claims, same_day()), batch_id)
 
     drain(start(clean.claims, lake, LIVE_ENRICHED.name, write_batch))
     return output.read()

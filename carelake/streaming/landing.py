@@ -8,30 +8,33 @@ from carelake.operators.frames import union_all
 from carelake.session import side_by_side
 from carelake.sources.archive import read_archive, restore_files
 from carelake.sources.feeds import ALL_FEEDS, Feed
-from carelake.sources.landing import land, scan_lines
+from carelake.sources.landing import Landing, scan_lines
 from carelake.storage.lake import Lake, Table
-from carelake.streaming.arrivals import BATCH_LIMIT, new_inbox
+from carelake.streaming.arrivals import STREAM_OPTIONS, new_inbox
 from carelake.streaming.sinks import AppendedTable, drain, start
 
+# The folder of a lake in which the rows land. Any job can read it as a folder of feed tables.
+LANDED = "landed"
+
 
 def landed_rows(lake: Lake, feed: Feed) -> AppendedTable:
-    """A feed's typed rows with the file that each came from."""
-    return _landing_table(lake, feed, "rows", feed.fields)
+    """A feed's typed rows with the day they arrived and the file that each came from."""
+    return _landing_table(lake, feed.table_path(LANDED), feed.stored_fields)
 
 
 def landed_malformed(lake: Lake, feed: Feed) -> AppendedTable:
     """A feed's malformed lines with their raw text."""
-    return _landing_table(lake, feed, "malformed", {"line_text": "string", "reason": "string"})
+    columns = {"line_text": "string", "reason": "string"}
+    return _landing_table(lake, f"{LANDED}/malformed-lines/{feed.name}", columns)
 
 
 def landed_refused(lake: Lake, feed: Feed) -> AppendedTable:
     """A feed's files that had a wrong header."""
-    return _landing_table(lake, feed, "refused", {})
+    return _landing_table(lake, f"{LANDED}/refused-files/{feed.name}", {})
 
 
-def _landing_table(lake: Lake, feed: Feed, kind: str, columns: dict[str, str]) -> AppendedTable:
-    name, folder = f"{feed.name}_{kind}", f"landed/{feed.name}/{kind}"
-    return AppendedTable(lake, Table(name, folder, columns | {"file_path": "string"}))
+def _landing_table(lake: Lake, folder: str, columns: dict[str, str]) -> AppendedTable:
+    return AppendedTable(lake, Table(LANDED, folder, columns | {"file_path": "string"}))
 
 
 def land_new_files(lake: Lake, source: str) -> DataFrame:
@@ -54,15 +57,15 @@ def land_new_files(lake: Lake, source: str) -> DataFrame:
 
 def _start_feed(lake: Lake, source: str, feed: Feed) -> StreamingQuery:
     def write_batch(lines: DataFrame, batch_id: int) -> None:
-        landing = land(lines, source, feed)
+        landing = Landing(lines, source, feed)
         contents = {
-            landed_rows(lake, feed): landing.rows,
-            landed_malformed(lake, feed): landing.malformed,
-            landed_refused(lake, feed): landing.refused,
+            landed_rows(lake, feed): landing.rows_with_origin(),
+            landed_malformed(lake, feed): landing.malformed_lines(),
+            landed_refused(lake, feed): landing.refused_files(),
         }
         side_by_side(lake.spark, lambda table: table.append(contents[table], batch_id), contents)
 
-    lines = scan_lines(lake.spark.readStream.options(**BATCH_LIMIT), source, feed)
+    lines = scan_lines(lake.spark.readStream.options(**STREAM_OPTIONS), source, feed)
     return start(lines, lake, f"landing-{feed.name}", write_batch)
 
 

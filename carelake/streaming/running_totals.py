@@ -55,9 +55,7 @@ LIVE_VOLUME = Table(
     },
 )
 MISDATED_PROCEDURES = Table(
-    "misdated_procedures",
-    "quarantine/misdated-procedures",
-    PROCEDURES.fields | {"delivery_date": "date"},
+    "misdated_procedures", "quarantine/misdated-procedures", PROCEDURES.stored_fields
 )
 
 WEEKS_PER_WINDOW = 4

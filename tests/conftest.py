@@ -30,7 +30,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "3g",
             # Tiny jobs spend their time compiling, so compile quickly and only once.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.artifact.isolation.enabled": "false",
         }
     )

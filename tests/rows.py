@@ -64,7 +64,7 @@ def write_tables(folder: Path, files: dict[str, list[str]] | None = None, **rows
     """Store the rows given by feed name, and `files` as the line archive; the rest is empty."""
     for feed in ALL_FEEDS:
         table = arrow_table(rows.get(feed.name, []), feed.stored_schema)
-        pq.write_table(table, feed.table_path(folder))
+        pq.write_table(table, feed.table_path(folder), row_group_size=10_000)
     lines = [
         (path, line_no, text)
         for path, texts in (files or {}).items()

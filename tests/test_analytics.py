@@ -8,7 +8,7 @@ from datetime import date, timedelta
 import pytest
 
 from carelake.analytics.billing import unbilled_procedure_days
-from carelake.analytics.claim_amounts import approx_claim_amount_quantiles
+from carelake.analytics.claim_amounts import amount_quantiles, approx_claim_amount_quantiles
 from carelake.analytics.patient_journeys import care_episodes
 from carelake.analytics.patient_value import spend_concentration
 from carelake.analytics.procedure_bundles import frequent_procedure_bundles
@@ -147,8 +147,20 @@ def test_estimated_quantiles_lie_near_their_position(spark, data_dir):
             assert first <= last and first - slack <= share * size <= last + slack
 
 
+def test_quantile_sketches_of_many_tasks_merge_within_the_bound(spark):
+    size = 2_000_000
+    claims = spark.range(1, size + 1, numPartitions=20).selectExpr(
+        "'VQ' AS state", "'ADULT' AS age_group", "double(id) AS claim_amount"
+    )
+    (row,) = amount_quantiles(claims).collect()
+    assert (row.total_claims, row.min_amount, row.max_amount) == (size, 1, size)
+    positions = [0.5 * size, 0.9 * size, 0.99 * size]
+    assert [row.p50, row.p90, row.p99] == pytest.approx(positions, abs=size / 1000)
+
+
 @pytest.mark.parametrize("frequent_first", [True, False])
-def test_frequent_keys_are_found_among_many_rare_ones(spark, tables, frequent_first):
+def test_frequent_keys_are_found_among_many_rare_ones(spark, tables, configure, frequent_first):
+    configure("spark.sql.files.maxPartitionBytes", 200_000)
     frequent = ["WALK-IN"] * 33_000 + [""] * 200 + ["JUST-RARE"] * 99
     rare = [f"P{number}" for number in range(100_000 - len(frequent))]
     ids = frequent + rare if frequent_first else rare + frequent

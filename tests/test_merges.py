@@ -150,8 +150,7 @@ def test_a_retried_retraction_removes_and_logs_a_patient_once(lake, feeds_of):
         procedures=[procedure("R1", "P1"), procedure("R2", "GONE", procedure_date=None)],
         problem_list=[listing(each, delivery_date=LATE) for each in ("GONE", "UNKNOWN", None)],
     )
-    outputs = [tables.PROCEDURES_CLEAN, *PATIENT_LEVEL_OUTPUTS]
-    Refresh(lake, feeds.delivered_through(CUTOFF)).publish(outputs)
+    Refresh(lake, feeds.delivered_through(CUTOFF)).publish(PATIENT_LEVEL_OUTPUTS)
     with crash_after(Lake, "write_partitions"):
         retract_patients(lake, feeds, CUTOFF)
     retract_patients(lake, feeds, CUTOFF)

@@ -1,6 +1,7 @@
 """Streams that are stopped, crash and resume."""
 
-from datetime import date
+import os
+from datetime import date, datetime, timezone
 
 import pytest
 
@@ -10,7 +11,7 @@ from carelake.storage.lake import Table
 from carelake.streaming import sinks
 from carelake.streaming.arrivals import arriving, replay
 from carelake.streaming.claims import drop_resent_claims, enrich_arrivals
-from carelake.streaming.landing import land_new_files, landed_malformed, landed_refused
+from carelake.streaming.landing import LANDED, land_new_files, landed_malformed, landed_refused
 from carelake.streaming.matching import match_arrivals
 from carelake.streaming.running_totals import (
     MISDATED_PROCEDURES,
@@ -73,6 +74,19 @@ def test_every_file_lands_once_across_crashes_and_idle_runs(lake, tmp_path):
     assert_same_rows(landed_refused(lake, CLAIMS).read(), [("raw-data/claims/bare.csv",)])
 
 
+def test_a_file_with_an_old_date_lands_and_keeps_that_date(spark, lake, tmp_path):
+    for year in (2024, 2022):
+        path = f"raw-data/claims/{year}.csv"
+        source = write_files(tmp_path / "in", {path: csv_lines(CLAIMS, [claim()])})
+        written = datetime(year, 5, 1, tzinfo=timezone.utc).timestamp()
+        os.utime(f"{source}/{path}", (written, written))
+        land_new_files(lake, source)
+    assert_same_rows(
+        read_feeds(spark, f"{lake.root}/{LANDED}").claims,
+        [claim(delivery_date=date(year, 5, 1)).values() for year in (2024, 2022)],
+    )
+
+
 def test_misdated_procedures_are_kept_aside(lake, feeds_of):
     sunday = date(2024, 3, 3)
     feeds = feeds_of(
