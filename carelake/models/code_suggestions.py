@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from carelake.functions.text import trigrams, upper_label
 from carelake.marts.rollups import sums
 from carelake.operators.joins import lookup_join
+from carelake.operators.similarity import nearest_entries
 from carelake.settings import CUTOFF
 from carelake.sources.feeds import read_feeds
 from carelake.storage.scratch import materialize
@@ -48,27 +49,14 @@ def _known_names(training: DataFrame) -> DataFrame:
 
 
 def _nearest_codes(names: DataFrame, known: DataFrame) -> DataFrame:
-    """For each name, the code whose usual name overlaps it most; ties go to the commoner code.
-
-    An index from trigram to codes yields the overlaps, so a name meets only the codes that it
-    has something in common with, and never another row's name.
-    """
-    usual = known.groupBy("code").agg(_most("uses", "name").alias("best")).select("code", "best.*")
-    index = _by_trigram(usual).selectExpr("trigram", "code", "uses", "trigrams AS code_trigrams")
-    return (
-        lookup_join(_by_trigram(names), index, ["trigram"])
-        .groupBy("name", "code", "uses")
-        .agg(F.expr("count(*) / max(trigrams + code_trigrams)").alias("overlap"))
-        .groupBy("name")
-        .agg(_most("overlap", "uses", "code")["code"].alias("code"))
-    )
-
-
-def _by_trigram(named: DataFrame) -> DataFrame:
-    """One row per trigram. Each word is padded on its own, so word order does not matter."""
+    """For each name, the code whose usual name overlaps it most; ties go to the commoner code."""
+    # Each word is padded on its own, so word order does not matter.
     padded = F.concat(F.lit("  "), F.regexp_replace("name", r"\s+", "  "), F.lit("  "))
-    return named.withColumn("parts", trigrams(padded)).select(
-        *named.columns, F.size("parts").alias("trigrams"), F.explode_outer("parts").alias("trigram")
+    tokens = trigrams(padded).alias("tokens")
+    usual = known.groupBy("code").agg(_most("uses", "name").alias("best")).select("code", "best.*")
+    return nearest_entries(
+        names.select(F.col("name").alias("key"), tokens),
+        usual.select(F.col("code").alias("entry"), F.col("uses").alias("weight"), tokens),
     )
 
 

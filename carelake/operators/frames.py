@@ -15,6 +15,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def with_lane(rows: DataFrame) -> DataFrame:
     """Add a `lane` that all rows of a task share, to merge sketches by lane before merging lanes.
 

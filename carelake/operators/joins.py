@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.operators.frames import is_small, union_all
+from carelake.operators.frames import is_small, shuffle_partitions, union_all
 
 SLICE = "_slice"
 
@@ -80,7 +80,7 @@ def asof_join(
     own_columns, keys = events.columns, [key]
     history = history.dropna(subset=[key, history_day])
     if split_hot_keys and not is_small(events):
-        events, history, keys = _split_hot_keys(events, history, keys, events, [event_day])
+        events, history, keys = _split_hot_keys(events, history, keys, events, own_columns)
     timeline = union_all(
         [
             events.withColumn("_day", F.col(event_day)),
@@ -108,7 +108,7 @@ def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     A key is hot if it would fill more than half of an average shuffle partition. So there are
     fewer than two hot keys per partition, whatever the size of the data.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
     counts = (
         rows.select(*keys)
         .sample(PROBE_FRACTION, seed=0)

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.frames import union_all
+from carelake.operators.frames import is_small, union_all
 from carelake.operators.joins import lookup_join
 from carelake.storage import files
 from carelake.storage.lake import CLOSED, READY, Lake, Table
@@ -34,20 +34,23 @@ def merge_rows(
     may return rows for new keys and for any partition. Only the partitions that lose or gain
     rows are rewritten.
     """
-    finish_interrupted_merge(lake, table)
-    stored = lake.read(table)
-    matched = lookup_join(stored, keys, keys.columns, "left_semi", match_nulls=True)
+    keys, matched = _match(lake, table, keys)
     if table.partition_by:
+        # Both are read once to find the partitions that change, and again to change them.
         matched = materialize(matched, "matched")
-    _swap(lake, table, keys, matched, revise(matched).select(*table.columns))
+        revised = materialize(revise(matched).select(*table.columns), "revised")
+    else:
+        revised = revise(matched).select(*table.columns)
+    _swap(lake, table, keys, matched, revised)
 
 
 def delete_rows(lake: Lake, table: Table, keys: DataFrame) -> None:
     """Remove the stored rows that match `keys`, rewriting only the partitions that hold some."""
-    finish_interrupted_merge(lake, table)
-    stored = lake.read(table)
-    matched = lookup_join(stored, keys, keys.columns, "left_semi", match_nulls=True)
-    _swap(lake, table, keys, matched, stored.where(F.lit(False)))
+    keys, matched = _match(lake, table, keys)
+    if is_small(keys):
+        # The other rows then pass straight from file to file and stay laid out by partition.
+        table = replace(table, many_partitions=False)
+    _swap(lake, table, keys, matched, lake.read(table).where(F.lit(False)))
 
 
 def finish_interrupted_merge(lake: Lake, table: Table) -> None:
@@ -56,6 +59,13 @@ def finish_interrupted_merge(lake: Lake, table: Table) -> None:
         _apply(lake, table, stage)
 
 
+def _match(lake: Lake, table: Table, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keys and their stored rows. With the keys' size known, few keys shuffle no table."""
+    finish_interrupted_merge(lake, table)
+    keys = materialize(keys, "keys")
+    return keys, lookup_join(lake.read(table), keys, keys.columns, "left_semi", match_nulls=True)
+
+
 def _swap(
     lake: Lake, table: Table, keys: DataFrame, leaving: DataFrame, entering: DataFrame
 ) -> None:

@@ -14,6 +14,7 @@ from carelake.operators.joins import lookup_join
 from carelake.quality.cleaning import CleanTables
 from carelake.sources.feeds import CLAIMS, PROCEDURES, Feeds, read_feeds
 from carelake.storage.lake import Lake, Table
+from carelake.storage.scratch import materialize
 from carelake.streaming.arrivals import replay
 from carelake.streaming.sinks import AppendedTable, KeyedTable, drain, start
 
@@ -69,11 +70,12 @@ def _entries(events: DataFrame) -> DataFrame:
 
 def _matches_on_days_of(new: DataFrame, arrived: DataFrame) -> DataFrame:
     nearby = arrived.where(in_years("claim_date", years_of(new, "claim_date")))
-    procedure_days = (
+    procedure_days = materialize(
         nearby.where("claim_id IS NULL")
         .join(new.select(*DAY).distinct(), DAY, "left_semi")
         .groupBy(*DAY)
-        .agg(F.sum("related_procedures").alias("related_procedures"))
+        .agg(F.sum("related_procedures").alias("related_procedures")),
+        "procedure-days",
     )
     claims = nearby.where("claim_id IS NOT NULL").drop("related_procedures")
     return (

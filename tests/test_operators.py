@@ -14,6 +14,7 @@ from carelake.operators.cooccurrence import cooccurrences
 from carelake.operators.itemsets import frequent_itemsets
 from carelake.operators.joins import asof_join, lookup_join
 from carelake.operators.ranking import top_ranks, value_positions
+from carelake.operators.similarity import nearest_entries
 from tests.brute_force import components, itemset_counts
 from tests.compare import assert_same_rows, plan_of
 from tests.rows import DAY, frame
@@ -132,6 +133,26 @@ def test_cooccurrences_are_exact_whichever_way_they_are_counted(spark, draw, den
     assert found == expected
 
 
+@pytest.mark.parametrize("max_shipped", [1_000_000, 0])
+def test_the_nearest_entry_is_the_same_whether_shipped_or_joined(spark, draw, max_shipped):
+    tokens = ["", "é", *"abcdefghij"]
+    dictionary = [(f"E{n}", draw.randrange(3), draw.sample(tokens, n % 5)) for n in range(40)]
+    sets = [(f"K{n}", draw.sample([*tokens, "new"], n % 6)) for n in range(200)]
+    expected = []
+    for key, ours in sets:
+        similarity, _, entry = max(
+            (len({*ours} & {*theirs}) / (len(ours + theirs) or 1), weight, entry)
+            for entry, weight, theirs in dictionary
+        )
+        expected += [(key, entry)] * (similarity > 0)
+    found = nearest_entries(
+        frame(spark, sets, "key string, tokens array<string>"),
+        frame(spark, dictionary, "entry string, weight int, tokens array<string>"),
+        max_shipped,
+    )
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize("max_candidates", [1_000_000, 5])
 def test_frequent_itemsets_are_exact_with_and_without_candidates(spark, draw, max_candidates):
     items = ["", "é", *"abcdef"]
