@@ -21,6 +21,7 @@ from carelake.plans.restatement import restate_months, restate_populations
 from carelake.plans.retraction import retract_patients
 from carelake.session import start_session
 from carelake.sources.feeds import CLAIMS, PROCEDURES, Feeds, read_feeds
+from carelake.sources.ingest import quarantine_counts
 from carelake.storage import catalog
 from carelake.storage.lake import Lake
 from carelake.streaming.arrivals import arriving
@@ -66,6 +67,7 @@ OPTIONS = {
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Ingest the CSV feeds and publish the nine outputs."""
     refresh_from_csv(spark, args.source, args.target, args.run_date, args.run_id).show()
+    quarantine_counts(Lake(spark, args.target)).sort("feed", "reason").show()
     _register(spark, args)
 
 

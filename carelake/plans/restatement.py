@@ -51,6 +51,8 @@ def restate_months(lake: Lake, feeds: Feeds) -> DataFrame:
     finish_interrupted_merge(lake, MONTHLY_PERFORMANCE)
     clean = CleanTables(feeds)
     restated = materialize(monthly_figures(clean.patients, clean.claims), "months")
+    if not lake.has(MONTHLY_PERFORMANCE):
+        lake.write(MONTHLY_PERFORMANCE, restated.where(F.lit(False)))
     changes = lake.publish(MONTH_CHANGES, compare_months(lake.read(MONTHLY_PERFORMANCE), restated))
     merge_rows(lake, MONTHLY_PERFORMANCE, changes.select("month"), lambda _: restated)
     return changes

@@ -16,10 +16,8 @@ SQL_DEFAULTS = {
     "spark.sql.icu.caseMappings.enabled": "false",
     # Ids share long prefixes and sort slowly, so join by hash if all partitions prove this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # For the same reason, a task gathers this many sets of codes before it resorts to sorting.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "50000",
-    # A task keeps a file open per status, band or year instead of sorting its rows by them.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # A task keeps a file open per status or risk band instead of sorting its rows by them.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 # Settings of the sessions that the library starts itself.

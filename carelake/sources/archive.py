@@ -41,7 +41,7 @@ def restore_files(
         heads.unionByName(lines.where("line_no > 1"))
         .repartition("file_path", "part")
         .sortWithinPartitions("file_path", "part", "line_no")
-        .drop("line_no")
+        .select("file_path", "part", _as_written().alias("line_text"))
         .write.mode("append")
         .partitionBy("file_path", "part")
         .text(f"{source}/{feed.folder}")
@@ -82,6 +82,13 @@ def malformed_lines(archive: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def _as_written() -> Column:
+    """A reader drops a file's byte order mark and a line's final CR, so archived ones double."""
+    text = F.col("line_text")
+    mark = F.when((F.col("line_no") == 1) & text.startswith("\ufeff"), "\ufeff")
+    return F.concat_ws("", mark, text, F.when(text.endswith("\r"), "\r"))
+
+
 def _in_folder_of(feed: Feed) -> Column:
     return F.col("file_path").startswith(f"{feed.folder}/")
 

@@ -49,6 +49,13 @@ def ingest_feeds(lake: Lake, source: str) -> Feeds:
     return Feeds(dict(zip(ALL_FEEDS, rows)).__getitem__)
 
 
+def quarantine_counts(lake: Lake) -> DataFrame:
+    """How many lines and files the last ingest set aside, by feed and reason."""
+    refused = lake.read(REFUSED_FILES).selectExpr("feed", "'BAD_HEADER' AS reason")
+    set_aside = lake.read(MALFORMED_LINES).select("feed", "reason").union(refused)
+    return set_aside.groupBy("feed", "reason").count()
+
+
 def _ingest_archived(
     spark: SparkSession, data_dir: str, target: str | None, feed: Feed
 ) -> DataFrame:

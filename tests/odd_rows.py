@@ -61,6 +61,8 @@ def odd_tables() -> dict:
         "raw-data/patients/a b+c/%41=1.csv": csv_lines(PATIENTS, patients) + ["", "  ", "x,y"],
         "raw-data/claims/_odd.csv": csv_lines(CLAIMS, claims) + [CLAIMS.header],
         "raw-data/claims/late-header.csv": ["", *csv_lines(CLAIMS, [claim()])],
+        "raw-data/claims/marked.csv": ["\ufeff" + CLAIMS.header, "M,P1,1,,"],
+        "raw-data/claims/returns.csv": [CLAIMS.header, "M,P1,1,,DENIED\r"],
         "raw-data/claims/LOUD.CSV": csv_lines(CLAIMS, [claim()]),
         "raw-data/claims-old/stray.csv": csv_lines(CLAIMS, [claim()]),
         "raw-data/procedures/odd.csv": csv_lines(PROCEDURES, procedures),

@@ -2,8 +2,9 @@
 
 import csv
 import io
+import os
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime, time, timezone
 from pathlib import Path
 
 import pyarrow as pa
@@ -93,6 +94,12 @@ def write_files(folder: Path, files: dict[str, list[str]], line_end: str = "\n")
     return str(folder)
 
 
+def set_arrival(path: str, day: date) -> None:
+    """Date a file as if it had been written on that day."""
+    written = datetime.combine(day, time(12), timezone.utc).timestamp()
+    os.utime(path, (written, written))
+
+
 def data_files(folder: str | Path) -> set[str]:
     """The Parquet files below a folder, as paths from it."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}

@@ -1,16 +1,27 @@
 """The command line, driven as an operator would drive it."""
 
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
 from carelake.cli import main
-from carelake.marts.tables import PATIENT_SUMMARY
-from carelake.plans.current_claims import CURRENT_CLAIMS
+from carelake.jobs import JOBS
+from carelake.marts.tables import MONTHLY_PERFORMANCE, PATIENT_SUMMARY
 from carelake.sources.feeds import ALL_FEEDS
 from carelake.streaming.claims import DISTINCT_CLAIMS
 from tests.compare import assert_same_rows
-from tests.rows import LATE, claim, csv_lines, listing, patient, procedure, write_files
+from tests.rows import (
+    EARLY,
+    LATE,
+    claim,
+    csv_lines,
+    listing,
+    patient,
+    procedure,
+    set_arrival,
+    write_files,
+)
 
 ROWS = {
     "patients": [patient("P1"), patient("P2", state="BZ"), patient("P3", age=130)],
@@ -38,11 +49,29 @@ def test_a_lake_is_refreshed_from_csv_and_kept_consistent(spark, lake, tables, t
     assert_same_rows(lake.read(PATIENT_SUMMARY).select("patient_id"), [("P1",)])
 
 
-def test_tables_are_loaded_and_streamed_into_a_lake(lake, tables):
-    folder, target = tables(**ROWS), f"--target={lake.root}"
-    main(["load", "claims", f"--data={folder}", target])
-    assert lake.read(CURRENT_CLAIMS).count() == 2
+def test_landed_files_are_merged_night_by_night(lake, tmp_path):
+    target, data = f"--target={lake.root}", f"--data={lake.root}/landed"
+
+    def land(day: date, rows: dict) -> None:
+        files = {f"{f.folder}/{day}.csv": csv_lines(f, rows.get(f.name, [])) for f in ALL_FEEDS}
+        source = write_files(tmp_path / "in", files)
+        for path in files:
+            set_arrival(f"{source}/{path}", day)
+        main(["land", f"--source={source}", target])
+
+    land(EARLY, ROWS)
+    main(["load", "summary", data, target])
+    land(LATE, {"claims": [claim("C3", "P2", 20_000.0)]})
+    for run_date, spend in ((LATE, 100.0), (LATE + timedelta(1), 20_100.0)):
+        main(["merge", "summary", data, target, f"--run-date={run_date}"])
+        stored = lake.read(PATIENT_SUMMARY).select("patient_id", "total_claim_amount")
+        assert_same_rows(stored, [("P1", 200.0), ("P2", spend)])
+    main(["restate", data, target])
+    assert_same_rows(lake.read(MONTHLY_PERFORMANCE).select("total_revenue"), [(20_300.0,)])
 
+
+def test_a_stream_takes_up_its_inbox(lake, tables):
+    folder, target = tables(**ROWS), f"--target={lake.root}"
     claims = lake.spark.read.parquet(f"{folder}/insurance_claims.parquet")
     claims.write.parquet(f"{folder}/inbox/insurance_claims.parquet")
     main(["stream", "distinct-claims", f"--data={folder}", f"--inbox={folder}/inbox", target])
@@ -57,6 +86,11 @@ def test_a_job_takes_the_options_that_it_has(spark, tables, tmp_path):
     assert_same_rows(spark.read.parquet(output), [("31-60", 1, 100.0, 31.0)])
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_an_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         main(["run", "no_such_job", "--data=anywhere"])

@@ -1,7 +1,6 @@
 """Streams that are stopped, crash and resume."""
 
-import os
-from datetime import date, datetime, timezone
+from datetime import date
 
 import pytest
 
@@ -22,7 +21,16 @@ from carelake.streaming.running_totals import (
 from carelake.streaming.sinks import AppendedTable, KeyedTable
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import crash_after
-from tests.rows import LATE, claim, csv_lines, data_files, frame, procedure, write_files
+from tests.rows import (
+    LATE,
+    claim,
+    csv_lines,
+    data_files,
+    frame,
+    procedure,
+    set_arrival,
+    write_files,
+)
 
 STREAM_JOBS = {
     "stream_claims_enriched": (enrich_arrivals, [CLAIMS]),
@@ -78,8 +86,7 @@ def test_a_file_with_an_old_date_lands_and_keeps_that_date(spark, lake, tmp_path
     for year in (2024, 2022):
         path = f"raw-data/claims/{year}.csv"
         source = write_files(tmp_path / "in", {path: csv_lines(CLAIMS, [claim()])})
-        written = datetime(year, 5, 1, tzinfo=timezone.utc).timestamp()
-        os.utime(f"{source}/{path}", (written, written))
+        set_arrival(f"{source}/{path}", date(year, 5, 1))
         land_new_files(lake, source)
     assert_same_rows(
         read_feeds(spark, f"{lake.root}/{LANDED}").claims,
