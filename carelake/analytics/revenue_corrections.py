@@ -19,6 +19,7 @@ from carelake.plans.current_claims import current_versions
 from carelake.quality.cleaning import CleanTables, read_clean
 from carelake.settings import CUTOFF
 from carelake.sources.feeds import read_feeds
+from carelake.storage.scratch import materialize
 
 # Service months that are still open to late claims; older dates are settled or placeholders.
 OPEN_MONTHS = 36
@@ -80,11 +81,12 @@ def outstanding_amounts(claims: DataFrame, last_month: date) -> DataFrame:
     after `last_month`; it is there for comparison and never used.
     """
     incurred = month_number("claim_date")
-    triangle = (
+    triangle = materialize(
         claims.withColumn("age", month_number(F.lit(last_month)) - incurred)
         .where(F.col("age").between(0, OPEN_MONTHS - 1))
         .groupBy("age", F.greatest(month_number("delivery_date") - incurred, F.lit(0)).alias("lag"))
-        .agg(F.sum("claim_amount").alias("amount"))
+        .agg(F.sum("claim_amount").alias("amount")),
+        "triangle",
     )
     months = triangle.groupBy("age").agg(
         F.expr("sum(IF(lag <= age, amount, 0))").alias("arrived_amount"),

@@ -19,6 +19,7 @@ from carelake.settings import CUTOFF, RUN_DATE
 from carelake.sources.feeds import Feeds, read_feeds
 from carelake.storage.lake import Lake, Table
 from carelake.storage.merge import finish_interrupted_merge, merge_rows
+from carelake.storage.scratch import materialize
 
 CARE_TOTALS = Table(
     "care_totals",
@@ -64,7 +65,7 @@ def update_summary(lake: Lake, feeds: Feeds, run_date: date = RUN_DATE) -> None:
     """
     finish_interrupted_merge(lake, CARE_TOTALS)
     counted_through = lake.read(CARE_TOTALS).agg(F.max("counted_through")).first()[0]
-    new = _contributions(feeds.delivered_after(counted_through) if counted_through else feeds)
+    new = materialize(_contributions(feeds.delivered_after(counted_through or date.min)), "new")
     merge_rows(
         lake,
         CARE_TOTALS,

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from carelake.functions.text import is_blank
-from carelake.operators.frames import is_small
 from carelake.operators.joins import lookup_join
 from carelake.sources.csv_lines import parse_lines
 from carelake.sources.feeds import Feed
@@ -22,6 +21,9 @@ from carelake.storage.scratch import materialize
 PARTS_FOLDER = "/file_path=([^/]+)/"
 LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "{*.csv,part-*.txt}"}
 
+# Up to this many refused files are left out by a filter, and more by a join.
+MAX_LISTED_FILES = 1000
+
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, source: str, feed: Feed) -> DataFrame:
     """The lines of a feed's CSV files, as a batch or as a stream. A missing folder is an error."""
@@ -46,12 +48,17 @@ class Landing:
 
     def rows(self) -> DataFrame:
         """The typed fields of the well-formed lines."""
-        if is_small(self._manifest) or set(self._feed.fields.values()) == {"string"}:
+        if set(self._feed.fields.values()) == {"string"}:
             return self.rows_with_origin().select(*self._feed.fields)
-        # Joining so many files would shuffle every row. A header cannot pass for a row that has
-        # a number or a date, so it is enough to leave out the few refused files.
-        refused = materialize(self._manifest.where("NOT has_header"), "refused-files")
-        rows = lookup_join(self._parsed.where("reason IS NULL"), refused, ["file_uri"], "left_anti")
+        # A header cannot pass for a row that has a number or a date. So instead of joining every
+        # row to its file, it is enough to leave out the refused files.
+        rows = self._parsed.where("reason IS NULL")
+        refused = self._manifest.where("NOT has_header").select("file_uri")
+        listed = [uri for (uri,) in refused.take(MAX_LISTED_FILES + 1)]
+        if len(listed) > MAX_LISTED_FILES:
+            rows = lookup_join(rows, materialize(refused, "refused"), ["file_uri"], "left_anti")
+        elif listed:
+            rows = rows.where(~F.col("file_uri").isin(listed))
         return rows.select(*self._feed.fields)
 
     def rows_with_origin(self) -> DataFrame:

@@ -38,7 +38,9 @@ def merge_rows(
     if table.partition_by:
         # Both are read once to find the partitions that change, and again to change them.
         matched = materialize(matched, "matched")
-        revised = materialize(revise(matched).select(*table.columns), "revised")
+        # An empty value is stored in the null partition, so that is the one that it changes.
+        revised = revise(matched).replace("", None, list(table.partition_by))
+        revised = materialize(revised.select(*table.columns), "revised")
     else:
         revised = revise(matched).select(*table.columns)
     _swap(lake, table, keys, matched, revised)

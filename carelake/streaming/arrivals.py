@@ -29,7 +29,7 @@ def arriving(spark: SparkSession, feeds: Feeds, inbox: str, streamed: Sequence[F
         {
             feed: spark.readStream.schema(feed.stored_schema)
             .options(**STREAM_OPTIONS)
-            .parquet(feed.table_path(inbox))
+            .parquet(feed.table_path(inbox), recursiveFileLookup=True)
             for feed in streamed
         }
     )

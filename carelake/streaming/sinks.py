@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carelake.operators.joins import null_safe_join
 from carelake.operators.ranking import top_ranks
 from carelake.storage import files
 from carelake.storage.lake import Lake, Table
@@ -63,18 +64,24 @@ class KeyedTable(AppendedTable):
         """Insert or replace `rows`, of which there is at most one per key."""
         if _is_snapshot(batch_id):
             changes = rows.select(*self.table.columns, F.lit(batch_id).alias("batch"))
-            rows = self._latest(self._versions(before=batch_id).union(changes))
+            rows = self._latest(self.read_batches(self._live_batches(batch_id)).union(changes))
         self.append(rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before a given batch."""
-        return self._latest(self._versions(before))
+        """The current rows, or those that were current before a given batch.
 
-    def _versions(self, before: int | None) -> DataFrame:
+        The oldest batch holds most rows, and is not shuffled as long as the later ones are small.
+        """
+        live = self._live_batches(before)
+        base, later = self.read_batches(live[:1]), self.read_batches(live[1:])
+        unchanged = null_safe_join(base, later.select(*self.key), self.key, "left_anti")
+        return unchanged.drop("batch").union(self._latest(later))
+
+    def _live_batches(self, before: int | None) -> list[int]:
         batch_ids = [number for number in self._batch_ids() if before is None or number < before]
         # The newest batch may still be in the making, so it is not trusted as a snapshot.
         snapshot = max(filter(_is_snapshot, batch_ids[:-1]), default=0)
-        return self.read_batches([number for number in batch_ids if number >= snapshot])
+        return [number for number in batch_ids if number >= snapshot]
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         latest = top_ranks(versions, self.key, [F.desc("batch")], 1, "recency")

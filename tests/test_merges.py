@@ -14,7 +14,7 @@ from carelake.plans.restatement import restate_months
 from carelake.plans.retraction import PATIENT_LEVEL_OUTPUTS, REMOVAL_LOG, retract_patients
 from carelake.settings import CUTOFF
 from carelake.storage.lake import Lake, Table
-from carelake.storage.merge import delete_rows, finish_interrupted_merge
+from carelake.storage.merge import delete_rows, finish_interrupted_merge, merge_rows
 from tests.compare import assert_same_rows
 from tests.faults import crash_after
 from tests.rows import (
@@ -41,6 +41,13 @@ def test_a_partition_that_loses_its_last_row_is_emptied(spark, lake, colour):
     assert kept <= data_files(lake.path(COLOURS))
 
 
+def test_a_row_with_an_empty_value_joins_the_rows_of_the_null_partition(spark, lake):
+    lake.write(COLOURS, frame(spark, [(1, None)], COLOURS.schema))
+    new = frame(spark, [(2, "")], COLOURS.schema)
+    merge_rows(lake, COLOURS, new.select("id"), lambda known: new)
+    assert_same_rows(lake.read(COLOURS), [(1, None), (2, None)])
+
+
 def test_an_interrupted_merge_does_not_undo_a_later_rewrite(spark, lake):
     lake.write(COLOURS, frame(spark, [(1, "red"), (2, "red")], COLOURS.schema))
     with crash_after(Lake, "write_partitions"):

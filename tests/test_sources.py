@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 from pyspark.errors import AnalysisException
 
+from carelake.sources import landing
 from carelake.sources.archive import read_archive, restore_files
 from carelake.sources.csv_lines import parse_lines
 from carelake.sources.feeds import CLAIMS, PATIENTS, PROBLEM_LIST
@@ -55,8 +56,12 @@ def test_any_text_that_a_csv_writer_wrote_is_read_back(spark):
     assert_same_rows(parse(spark, lines[1:], PROBLEM_LIST).select(*PROBLEM_LIST.fields), rows)
 
 
+@pytest.mark.parametrize("max_listed", [landing.MAX_LISTED_FILES, 1])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_only_csv_files_that_start_with_the_header_are_loaded(lake, tmp_path, line_end):
+def test_only_csv_files_that_start_with_the_header_are_loaded(
+    lake, tmp_path, monkeypatch, line_end, max_listed
+):
+    monkeypatch.setattr(landing, "MAX_LISTED_FILES", max_listed)
     good = csv_lines(CLAIMS, [claim("GOOD")])
     files = {
         "raw-data/claims/2024/h 1/a+b.csv": [*good, "", "   ", "too,few", CLAIMS.header, good[1]],
