@@ -88,7 +88,7 @@ def verify(spark: SparkSession, args: Namespace) -> None:
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Load the CSV files that no earlier run has loaded."""
-    land_new_files(Lake(spark, args.target), args.source)
+    land_new_files(Lake(spark, args.target), args.source, args.run_date)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -163,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     add(refresh, "source target", "run-date run-id database")
     add(publish, "data target", "run-date run-id database")
     add(verify, "target")
-    add(land, "source target")
+    add(land, "source target", "run-date")
     add(load, "data target", "run-date", LOADS)
     add(merge, "data target", "after run-date", MERGES)
     add(restate, "data target", "run-date")

@@ -32,7 +32,6 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, source: str, feed: Fe
     return lines.where(uri.endswith(".csv") | uri.contains(".csv/part=")).selectExpr(
         "_metadata.file_path AS file_uri",
         "_metadata.file_block_start = 0 AS in_first_block",
-        "date(_metadata.file_modification_time) AS delivery_date",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
 
@@ -49,7 +48,7 @@ class Landing:
     def rows(self) -> DataFrame:
         """The typed fields of the well-formed lines."""
         if set(self._feed.fields.values()) == {"string"}:
-            return self.rows_with_origin().select(*self._feed.fields)
+            return self.rows_with_paths().drop("file_path")
         # A header cannot pass for a row that has a number or a date. So instead of joining every
         # row to its file, it is enough to leave out the refused files.
         rows = self._parsed.where("reason IS NULL")
@@ -61,10 +60,9 @@ class Landing:
             rows = rows.where(~F.col("file_uri").isin(listed))
         return rows.select(*self._feed.fields)
 
-    def rows_with_origin(self) -> DataFrame:
-        """The `rows` with their `file_path` and `delivery_date`, the day the file was written."""
-        well_formed = self._data_lines(F.isnull("reason"))
-        return well_formed.select(*self._feed.fields, "delivery_date", "file_path")
+    def rows_with_paths(self) -> DataFrame:
+        """The `rows` with the `file_path` that each came from."""
+        return self._data_lines(F.isnull("reason")).select(*self._feed.fields, "file_path")
 
     def malformed_lines(self) -> DataFrame:
         is_malformed = F.col("reason").isNotNull() & ~is_blank("line_text")

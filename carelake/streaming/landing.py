@@ -1,11 +1,14 @@
 """Incremental ingest: each run loads the CSV files that no earlier run has loaded."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelake.operators.frames import union_all
 from carelake.session import side_by_side
+from carelake.settings import RUN_DATE
 from carelake.sources.archive import read_archive, restore_files
 from carelake.sources.feeds import ALL_FEEDS, Feed
 from carelake.sources.landing import Landing, scan_lines
@@ -37,9 +40,13 @@ def _landing_table(lake: Lake, folder: str, columns: dict[str, str]) -> Appended
     return AppendedTable(lake, Table(LANDED, folder, columns | {"file_path": "string"}))
 
 
-def land_new_files(lake: Lake, source: str) -> DataFrame:
-    """Load the new files of all feeds in `source`; return what has landed so far, per file."""
-    drain(*(_start_feed(lake, source, feed) for feed in ALL_FEEDS))
+def land_new_files(lake: Lake, source: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Load the new files of all feeds in `source`; return what has landed so far, per file.
+
+    Rows count as delivered on the run date. A file's own date may lie before the last merge,
+    which would then pass its rows over.
+    """
+    drain(*(_start_feed(lake, source, feed, run_date) for feed in ALL_FEEDS))
     lines = union_all(
         rows.withColumns({"feed": F.lit(feed.name), "has_landed": F.lit(has_landed)})
         for feed in ALL_FEEDS
@@ -55,11 +62,12 @@ def land_new_files(lake: Lake, source: str) -> DataFrame:
     )
 
 
-def _start_feed(lake: Lake, source: str, feed: Feed) -> StreamingQuery:
+def _start_feed(lake: Lake, source: str, feed: Feed, run_date: date) -> StreamingQuery:
     def write_batch(lines: DataFrame, batch_id: int) -> None:
         landing = Landing(lines, source, feed)
+        rows = landing.rows_with_paths().withColumn("delivery_date", F.lit(run_date))
         contents = {
-            landed_rows(lake, feed): landing.rows_with_origin(),
+            landed_rows(lake, feed): rows,
             landed_malformed(lake, feed): landing.malformed_lines(),
             landed_refused(lake, feed): landing.refused_files(),
         }

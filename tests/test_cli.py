@@ -11,17 +11,7 @@ from carelake.marts.tables import MONTHLY_PERFORMANCE, PATIENT_SUMMARY
 from carelake.sources.feeds import ALL_FEEDS
 from carelake.streaming.claims import DISTINCT_CLAIMS
 from tests.compare import assert_same_rows
-from tests.rows import (
-    EARLY,
-    LATE,
-    claim,
-    csv_lines,
-    listing,
-    patient,
-    procedure,
-    set_arrival,
-    write_files,
-)
+from tests.rows import EARLY, LATE, claim, csv_lines, listing, patient, procedure, write_files
 
 ROWS = {
     "patients": [patient("P1"), patient("P2", state="BZ"), patient("P3", age=130)],
@@ -55,9 +45,7 @@ def test_landed_files_are_merged_night_by_night(lake, tmp_path):
     def land(day: date, rows: dict) -> None:
         files = {f"{f.folder}/{day}.csv": csv_lines(f, rows.get(f.name, [])) for f in ALL_FEEDS}
         source = write_files(tmp_path / "in", files)
-        for path in files:
-            set_arrival(f"{source}/{path}", day)
-        main(["land", f"--source={source}", target])
+        main(["land", f"--source={source}", target, f"--run-date={day}"])
 
     land(EARLY, ROWS)
     main(["load", "summary", data, target])

@@ -1,6 +1,7 @@
 """Streams that are stopped, crash and resume."""
 
-from datetime import date
+import os
+from datetime import date, datetime
 
 import pytest
 
@@ -21,16 +22,7 @@ from carelake.streaming.running_totals import (
 from carelake.streaming.sinks import AppendedTable, KeyedTable
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import crash_after
-from tests.rows import (
-    LATE,
-    claim,
-    csv_lines,
-    data_files,
-    frame,
-    procedure,
-    set_arrival,
-    write_files,
-)
+from tests.rows import EARLY, LATE, claim, csv_lines, data_files, frame, procedure, write_files
 
 STREAM_JOBS = {
     "stream_claims_enriched": (enrich_arrivals, [CLAIMS]),
@@ -82,15 +74,15 @@ def test_every_file_lands_once_across_crashes_and_idle_runs(lake, tmp_path):
     assert_same_rows(landed_refused(lake, CLAIMS).read(), [("raw-data/claims/bare.csv",)])
 
 
-def test_a_file_with_an_old_date_lands_and_keeps_that_date(spark, lake, tmp_path):
-    for year in (2024, 2022):
-        path = f"raw-data/claims/{year}.csv"
+def test_a_file_with_an_old_date_is_delivered_on_the_day_it_lands(spark, lake, tmp_path):
+    for run_date, written in ((EARLY, datetime(2024, 3, 5)), (LATE, datetime(2022, 5, 1))):
+        path = f"raw-data/claims/{run_date}.csv"
         source = write_files(tmp_path / "in", {path: csv_lines(CLAIMS, [claim()])})
-        set_arrival(f"{source}/{path}", date(year, 5, 1))
-        land_new_files(lake, source)
+        os.utime(f"{source}/{path}", (written.timestamp(), written.timestamp()))
+        land_new_files(lake, source, run_date)
     assert_same_rows(
         read_feeds(spark, f"{lake.root}/{LANDED}").claims,
-        [claim(delivery_date=date(year, 5, 1)).values() for year in (2024, 2022)],
+        [claim(delivery_date=day).values() for day in (EARLY, LATE)],
     )
 
 
