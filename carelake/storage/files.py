@@ -35,6 +35,22 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the files of a folder that end in `old` so that they end in `new`."""
+    for name in names_in(spark, folder):
+        if name.endswith(old):
+            move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix(old)}{new}")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which there is nothing yet."""
+    file_system, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Cannot move {source} to {target}.")
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small file. An empty one is a marker: it is either there or not."""
     file_system, location = _locate(spark, path)

@@ -1,6 +1,9 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,6 +11,34 @@ from pyspark.sql.types import StructType
 from carelake.storage.files import OwnFolder
 
 
+class Scope:
+    """The scratch tables that were made within one `scratch_scope`."""
+
+    def __init__(self, outer: "Scope | None"):
+        self.outer = outer
+        self.folders: list[OwnFolder] = []
+
+    def keep(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Materialize a result that outlasts this scope, as if it were made just outside."""
+        return _stored(rows, purpose, rows.schema, self.outer)
+
+
+_current_scope: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Scope]:
+    """Remove, when the block ends, the tables that were materialized within it."""
+    scope = Scope(_current_scope.get())
+    token = _current_scope.set(scope)
+    try:
+        yield scope
+    finally:
+        _current_scope.reset(token)
+        for folder in scope.folders:
+            folder.remove()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -31,9 +62,18 @@ def materialize(rows: DataFrame, purpose: str, schema: StructType | None = None)
     """Compute `rows` once, into a scratch table, and read them back as they were or as `schema`.
 
     Unlike a cache, the table outlives a lost executor, cuts the lineage and tells the planner
-    its real size, so that a small result is broadcast and a large one is not.
+    its real size, so that a small result is broadcast and a large one is not. It lasts until the
+    enclosing `scratch_scope` ends, or else the application.
     """
+    return _stored(rows, purpose, schema or rows.schema, _current_scope.get())
+
+
+def _stored(rows: DataFrame, purpose: str, schema: StructType, scope: Scope | None) -> DataFrame:
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path, mode="append")
-    return spark.read.schema(schema or rows.schema).parquet(path)
+    folder = OwnFolder(spark, shared_folder(spark), f"carelake-{purpose}")
+    if scope is None:
+        folder.remove_at_exit()
+    else:
+        scope.folders.append(folder)
+    rows.write.parquet(folder.path, mode="append")
+    return spark.read.schema(schema).parquet(folder.path)
