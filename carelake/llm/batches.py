@@ -1,5 +1,6 @@
 """Arrow batches inside a task: bounding their size and cutting their texts into words."""
 
+import string
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from typing import NamedTuple
@@ -51,6 +52,12 @@ def bounded_by(
         yield full
 
 
+def in_slices(work: Callable[[pa.Array], pa.Array], column: pa.Array) -> pa.Array:
+    """Apply `work` to bounded slices of a string or binary column, and join the results."""
+    slices = bounded([pa.record_batch({"text": column})])
+    return pa.concat_arrays([work(batch["text"]) for batch in slices])
+
+
 def groups(batches: Batches, *keys: str) -> Iterator[tuple[tuple, Batches]]:
     """Each value of the integer columns `keys`, by which the rows are sorted, with its rows."""
 
@@ -62,9 +69,25 @@ def groups(batches: Batches, *keys: str) -> Iterator[tuple[tuple, Batches]]:
     return groupby(runs(), lambda run: tuple(run[key][0].as_py() for key in keys))
 
 
+def whole_groups(batches: Batches, key: str) -> Batches:
+    """Rows that are sorted by the integer column `key`, in slices that split none of its runs."""
+    held = []
+    for batch in bounded(batches):
+        if held and held[-1][key][-1] != batch[key][0] == batch[key][-1]:
+            full, held = pa.concat_batches(held), []
+            yield full
+        if last := run_offsets(batch[key].to_numpy())[-2]:
+            full, held = pa.concat_batches([*held, batch[:last]]), []
+            yield full
+        held.append(batch[last:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def unpacked(column: pa.Array, dtype=np.uint8) -> Ragged:
     """The rows of a string or binary column as numbers, without copying them."""
-    _, offsets, data = column.cast(pa.large_binary()).buffers()
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset :][: len(column) + 1]
     values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return Ragged(values, (offsets - offsets[0]) // values.itemsize)
@@ -101,6 +124,22 @@ class Words(NamedTuple):
         """The runs of characters other than space and U+0009 to U+000D."""
         return cls.from_lists(pc.ascii_split_whitespace(texts))
 
+    @classmethod
+    def lower_case_terms(cls, texts: pa.Array, with_digits: bool) -> "Words":
+        """The runs of letters and marks, and of digits if asked for, in lower case."""
+        # ASCII is cut by a table; only distinct words with other separators need a pattern.
+        kept = (string.ascii_letters + string.digits * with_digits).encode()
+        blanking = bytes(byte if byte in kept or byte >= 0x80 else 0x20 for byte in range(256))
+        data = unpacked(texts)
+        spaced = np.frombuffer(data.values.tobytes().translate(blanking.lower()), np.uint8)
+        words = cls.between_spaces(packed(Ragged(spaced, data.offsets), pa.string()))
+        lowered = pc.utf8_lower(words.vocabulary)
+        is_mixed = pc.invert(pc.utf8_is_alpha(lowered))
+        separators = r"[^\pL\pM\pN]+" if with_digits else r"[^\pL\pM]+"
+        respaced = pc.replace_substring_regex(lowered.filter(is_mixed), separators, " ")
+        terms = cls.between_spaces(pc.replace_with_mask(lowered, is_mixed, respaced))
+        return cls(terms.vocabulary, words.texts.substitute(terms.texts))
+
     @classmethod
     def cut(cls, texts: Ragged, is_start: np.ndarray) -> "Words":
         """UTF-8 texts cut before every byte that `is_start` marks; no byte is left out."""

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.batches import Batches, bounded, groups, packed, unpacked
+from carelake.llm.batches import Batches, bounded, groups, in_slices, packed, unpacked
 from carelake.llm.frames import id_and_text
 from carelake.llm.tokenizer import TOKEN, ByteBpe
 from carelake.operators.frames import shuffle_partitions
@@ -76,15 +76,14 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     spellings = ByteBpe(tokenizer_path).spellings
 
-    def decode_slice(batch: pa.RecordBatch) -> list[str]:
-        ids = unpacked(batch["ids"], TOKEN)
+    def decode_slice(column: pa.Array) -> pa.Array:
+        ids = unpacked(column, TOKEN)
         spelled = packed(ids.keep(ids.values < spellings.rows).substitute(spellings))
-        return [text.decode(errors="replace") for text in spelled.to_pylist()]
+        return pa.array([text.decode(errors="replace") for text in spelled.to_pylist()])
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        slices = bounded([pa.record_batch({"ids": ids})], column="ids")
-        return pa.concat_arrays([pa.array(decode_slice(batch)) for batch in slices])
+        return in_slices(decode_slice, ids)
 
     return encoded.withColumn("text", decode(F.coalesce("ids", F.lit(b""))))
 

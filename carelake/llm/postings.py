@@ -15,16 +15,14 @@ therefore split by term frequency, documents are numbered by length, and a block
 length has grown by a few per cent (Kane and Tompa, 2018; Mallia et al., 2017).
 """
 
-import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from carelake.llm.arrays import Ragged, counted, narrowed, offsets_of, run_offsets, spans, stacked
-from carelake.llm.batches import Words, bounded, packed, unpacked
+from carelake.llm.batches import Words, bounded
 from carelake.llm.hits import BestHits
 
 SEGMENT_DOCUMENTS = 1024
@@ -41,7 +39,6 @@ QUERIES_PER_STEP = 256
 SCORE_DECIMALS = 6
 
 TERM_COUNT = np.dtype([("term", np.int32), ("count", np.int32)])
-NOT_IN_TERMS = r"[^\pL\pM\pN]+"
 
 
 class Saturation(NamedTuple):
@@ -79,22 +76,11 @@ def count_terms(rows: pa.RecordBatch) -> Words:
 
 
 def _count_slice(texts: pa.Array) -> Words:
-    # ASCII is cut by a table; only distinct words with other separators need the pattern.
-    in_terms = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
-    blanked = bytes(byte if byte in in_terms else 0x20 for byte in range(256)).lower()
-    data = unpacked(texts)
-    spaced = np.frombuffer(data.values.tobytes().translate(blanked), np.uint8)
-    words = Words.between_spaces(packed(Ragged(spaced, data.offsets), pa.string()))
-    lowered = pc.utf8_lower(words.vocabulary)
-    is_mixed = pc.invert(pc.utf8_is_alnum(lowered))
-    respaced = pc.replace_substring_regex(lowered.filter(is_mixed), NOT_IN_TERMS, " ")
-    terms = Words.between_spaces(pc.replace_with_mask(lowered, is_mixed, respaced))
-
-    occurrences = words.texts.substitute(terms.texts)
+    terms, occurrences = Words.lower_case_terms(texts, with_digits=True)
     keys, counts = counted(occurrences.owners << 32 | occurrences.values)
     entries = np.empty(len(keys), TERM_COUNT)
     entries["term"], entries["count"] = keys & 0xFFFFFFFF, counts
-    return Words(terms.vocabulary, Ragged.from_owners(entries, keys >> 32, len(texts)))
+    return Words(terms, Ragged.from_owners(entries, keys >> 32, len(texts)))
 
 
 def invert(doc_ids: np.ndarray, texts: Ragged) -> Iterator[Segment]:

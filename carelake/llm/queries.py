@@ -1,22 +1,44 @@
-"""The corpus operators applied to the tables of one folder, each as a function of (spark, folder)."""
+"""The corpus operators applied to the tables of a folder, each as a function of (spark, folder)."""
+
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bm25, bpe, neighbours, packing, sharding
+from carelake.llm import (
+    bm25,
+    bpe,
+    capture_index,
+    jaccard,
+    language,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    sharding,
+    warc,
+)
 from carelake.llm.tokenizer import TOKEN, vocabulary_file
+from carelake.session import with_defaults
 from carelake.storage.scratch import scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
+LANGUAGE_PIECES = "byte_bpe_multi_50k.tiktoken"
 END_OF_DOCUMENT = 1
 SHARDS = 40
 
+# The pages carry no time of their own.
+CRAWL_TIME = datetime(2025, 1, 1, tzinfo=timezone.utc)
+
+# The setting that holds the key of the surrogates. The fallback is public, and fit for trials only.
+SURROGATE_KEY, TRIAL_KEY = "spark.carelake.surrogate.secret", "trial"
+
 # Searches take every row whose id is a multiple of this as a query.
 QUERY_STRIDE = 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return with_defaults(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,6 +69,25 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(neighbours.build_forests(vectors), queries)
 
 
+def archived_captures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to archives, read those back, and list the captures in index order."""
+    folder = f"{scratch_path(spark, 'crawl')}/archives"
+    warc.write_archives(read_table(spark, sf_dir, "pages"), folder, CRAWL_TIME)
+    records = warc.read_archives(spark, folder, with_payloads=False)
+    return capture_index.capture_histories(records).select(
+        *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
+        *("url_key", "warc_date", "line", "capture_number"),
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality, by a model that has not seen the labels of a held-out third."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(1, of=3)
+    model = quality.train_quality_model(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    scored = quality.score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the number and digest of its ids and the digest of what they decode to."""
     path = vocabulary_file(TOKENIZER)
@@ -59,6 +100,29 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def surrogate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text with surrogates for its personal data, and how many it got."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return pii.replace_personal_data(docs, surrogate_key(spark), count_as="n_replaced")
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    return spark.conf.get(SURROGATE_KEY, TRIAL_KEY)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language, by a model that has not seen a held-out quarter of them."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(2, of=4)
+    model = language.train_language_model(docs.where(~held_out), vocabulary_file(LANGUAGE_PIECES))
+    found = language.identify_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class under a Jaccard similarity of 0.75 on five-word shingles."""
+    return jaccard.jaccard_components(read_table(spark, sf_dir, "documents"))
+
+
 def shard_assignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's shard, of forty with nearly equal bytes, and its place there as `slot`."""
     docs = read_table(spark, sf_dir, "documents")
@@ -68,3 +132,7 @@ def shard_assignment(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         *("virtual_slot", "map_version"),
     )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
