@@ -101,6 +101,13 @@ class Ragged(NamedTuple):
         """The same rows with only the wanted values."""
         return Ragged(self.values[wanted], offsets_of(wanted)[self.offsets])
 
+    def squeezed(self) -> "Ragged":
+        """The same rows with each run of equal values cut down to one."""
+        is_new = np.ones(len(self.values) + 1, bool)
+        is_new[1:-1] = self.values[1:] != self.values[:-1]
+        is_new[self.offsets] = True
+        return self.keep(is_new[:-1])
+
     def substitute(self, table: "Ragged") -> "Ragged":
         """Replace each value v by all values of the table's row v."""
         values, offsets = table.take(self.values)

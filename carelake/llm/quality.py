@@ -170,9 +170,7 @@ def _shapes(words: pa.Array) -> pa.Array:
     )
     data = unpacked(words)
     shapes = np.frombuffer(data.values.tobytes().translate(classes), np.uint8)
-    is_new = shapes != np.roll(shapes, 1)
-    is_new[data.offsets[:-1]] = True
-    return packed(Ragged(shapes, data.offsets).keep(is_new))
+    return packed(Ragged(shapes, data.offsets).squeezed())
 
 
 def _score(model: QualityModel) -> Column:

@@ -29,10 +29,7 @@ def as_sets(rows: Ragged) -> Ragged:
     """Each row's distinct values in rising order. The rows are sorted in place."""
     for row in range(rows.rows):
         rows.row(row).sort()
-    is_new = np.ones(len(rows.values) + 1, bool)
-    is_new[1:-1] = rows.values[1:] != rows.values[:-1]
-    is_new[rows.offsets] = True
-    return rows.keep(is_new[:-1])
+    return rows.squeezed()
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
