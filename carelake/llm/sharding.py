@@ -114,10 +114,10 @@ def rebalanced(
     """Edit a map as little as it takes to even the shards out.
 
     Slots without a valid shard go, the largest first, to the lightest shard. Then the heaviest
-    shard that can hands the lightest the largest slot that does not turn their order around.
+    shard that can hands the lightest its largest slot that takes neither of them across the mean.
     """
     held: list[list[tuple[int, int]]] = [[] for _ in range(shards)]
-    loads, edited = [0] * shards, list(shard_of_slot)
+    loads, mean, edited = [0] * shards, sum(sizes) // shards, list(shard_of_slot)
 
     def place(slot: int, shard: int) -> None:
         edited[slot] = shard
@@ -128,9 +128,9 @@ def rebalanced(
     def hand_over() -> bool:
         lightest, *others = sorted(range(shards), key=loads.__getitem__)
         for shard in reversed(others):
-            gap = loads[shard] - loads[lightest]
-            fitting = bisect_left(held[shard], (gap // 2 + 1,))
-            if fitting and gap * shards > tolerance * sum(loads):
+            room = min(loads[shard] - mean, mean - loads[lightest])
+            fitting = bisect_left(held[shard], (room + 1,))
+            if fitting and loads[shard] - loads[lightest] > tolerance * mean:
                 size, slot = held[shard].pop(fitting - 1)
                 loads[shard] -= size
                 place(slot, lightest)
