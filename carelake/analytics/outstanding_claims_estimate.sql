@@ -1,18 +1,32 @@
 -- uses: valid_claims
 WITH aged AS (
-    SELECT strftime(claim_date, '%Y-%m') AS month, claim_amount,
-        date_diff('month', claim_date, DATE '2024-06-30') AS age,
-        greatest(date_diff('month', claim_date, delivery_date), 0) AS delay
-    FROM valid_claims WHERE age BETWEEN 0 AND 35
+    SELECT date_diff('month', claim_date, DATE '2024-06-30') AS age,
+        greatest(date_diff('month', claim_date, delivery_date), 0) AS delay, claim_amount AS amount
+    FROM valid_claims WHERE age >= 0
+), followed AS (
+    SELECT unnest(range(max(age - delay) + 1)) AS age FROM aged WHERE delay <= age
+), observed AS (
+    SELECT * FROM aged SEMI JOIN followed USING (age) WHERE delay <= age
+), typical AS (
+    SELECT sum(total * total) / sum(total)
+    FROM (SELECT sum(amount) AS total FROM observed GROUP BY age)
 ), steps AS (
-    SELECT step, sum(IF(delay < step, claim_amount, 0)) / sum(claim_amount) AS known_before
-    FROM aged JOIN range(36) every(step) ON step BETWEEN delay AND age GROUP BY step
+    SELECT step, 1 - sum(IF(delay = step, amount, 0))
+        / greatest(sum(amount), 0.1 * (FROM typical)) AS known_before
+    FROM observed JOIN followed every(step) ON step BETWEEN delay AND age GROUP BY step
 ), months AS (
-    SELECT month, age, sum(IF(delay <= age, claim_amount, 0)) AS arrived_amount,
-        sum(IF(delay > age, claim_amount, 0)) AS arrived_later
-    FROM aged GROUP BY month, age
+    SELECT age, sum(IF(delay <= age, amount, 0)) AS arrived_amount,
+        sum(IF(delay > age, amount, 0)) AS arrived_later
+    FROM (FROM aged UNION ALL SELECT age, 0, 0 FROM followed) GROUP BY age
+), completed AS (
+    SELECT months.*, coalesce(product(known_before), 1) AS completion
+    FROM months LEFT JOIN steps ON step > age GROUP BY ALL
+), average AS (
+    SELECT coalesce(sum(arrived_amount) / sum(completion), 0)
+    FROM completed SEMI JOIN followed USING (age) WHERE arrived_amount > 0 AND completion > 0
 )
-SELECT month, arrived_amount, coalesce(product(known_before), 1) AS completion,
-    arrived_amount / nullif(completion, 0) - arrived_amount AS outstanding_amount, arrived_later
-FROM months LEFT JOIN steps ON step > age
-WHERE arrived_amount > 0 GROUP BY month, arrived_amount, arrived_later
+SELECT strftime(DATE '2024-06-01' - to_months(age), '%Y-%m') AS month, arrived_amount, completion,
+    IF(arrived_amount > 0 AND completion > 0, arrived_amount / completion, (FROM average))
+        * (1 - completion) AS outstanding_amount,
+    arrived_later
+FROM completed

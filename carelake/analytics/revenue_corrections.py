@@ -21,8 +21,8 @@ from carelake.settings import CUTOFF
 from carelake.sources.feeds import read_feeds
 from carelake.storage.scratch import materialize
 
-# Service months that are still open to late claims; older dates are settled or placeholders.
-OPEN_MONTHS = 36
+# A delay counts in full only if the months that have reached it hold this share of a typical month.
+ENOUGH_EVIDENCE = 0.1
 
 
 def net_revenue(patients: DataFrame, claims: DataFrame, current: DataFrame) -> DataFrame:
@@ -77,44 +77,63 @@ def outstanding_amounts(claims: DataFrame, last_month: date) -> DataFrame:
     """Per service month, the amount still to arrive after `last_month`, by the chain ladder.
 
     Earlier months show how much of their amount had arrived after each number of months, and a
-    recent month is taken to be just as complete at the same age. `arrived_later` is what came
-    after `last_month`; it is there for comparison and never used.
+    recent month is taken to be just as complete at the same age. Months before the first
+    delivery were not followed from their start, so they are reported but teach nothing. A month
+    of which nothing has arrived is expected to end like the average one. `arrived_later` is what
+    came after `last_month`; it is there for comparison and never used.
     """
     incurred = month_number("claim_date")
     triangle = materialize(
         claims.withColumn("age", month_number(F.lit(last_month)) - incurred)
-        .where(F.col("age").between(0, OPEN_MONTHS - 1))
+        .where("age >= 0")
         .groupBy("age", F.greatest(month_number("delivery_date") - incurred, F.lit(0)).alias("lag"))
         .agg(F.sum("claim_amount").alias("amount")),
         "triangle",
     )
-    months = triangle.groupBy("age").agg(
-        F.expr("sum(IF(lag <= age, amount, 0))").alias("arrived_amount"),
-        F.expr("sum(IF(lag > age, amount, 0))").alias("arrived_later"),
-    )
-    final = F.try_divide("arrived_amount", "completion")
-    return (
-        months.where("arrived_amount > 0")
-        .join(_completion_by_age(triangle.where("lag <= age")), "age")
-        .select(
-            month_label(F.add_months(F.lit(last_month), -F.col("age"))).alias("month"),
-            "arrived_amount",
-            "completion",
-            (final - F.col("arrived_amount")).alias("outstanding_amount"),
-            "arrived_later",
+    arrived = triangle.where("lag <= age")
+    followed = arrived.agg(F.max(F.col("age") - F.col("lag") + 1)).first()[0] or 0
+    calendar = claims.sparkSession.range(followed).selectExpr("int(id) age", "0 lag", "0D amount")
+    observed = arrived.where(F.col("age") < followed).union(calendar)
+    months = (
+        triangle.union(calendar)
+        .groupBy("age")
+        .agg(
+            F.expr("sum(IF(lag <= age, amount, 0))").alias("arrived_amount"),
+            F.expr("sum(IF(lag > age, amount, 0))").alias("arrived_later"),
         )
+        .join(_completion_by_age(observed), "age", "left")
+        .fillna(1.0, ["completion"])
+    )
+    so_far, completion = F.col("arrived_amount"), F.col("completion")
+    is_known, all_months = (so_far > 0) & (completion > 0), Window.partitionBy()
+    sums_of_known = (
+        F.sum(F.when(is_known & (F.col("age") < followed), figure)).over(all_months)
+        for figure in (so_far, completion)
+    )
+    average = F.zeroifnull(F.try_divide(*sums_of_known))
+    final = F.when(is_known, so_far / completion).otherwise(average)
+    return months.select(
+        month_label(F.add_months(F.lit(last_month), -F.col("age"))).alias("month"),
+        so_far,
+        completion,
+        (final * (1 - completion)).alias("outstanding_amount"),
+        "arrived_later",
     )
 
 
 def _completion_by_age(triangle: DataFrame) -> DataFrame:
     """The share of a month's final amount that has arrived at each age, in months."""
+    months = triangle.groupBy("age").agg(F.sum("amount").alias("amount"))
+    typical = months.agg(F.expr("try_divide(sum(amount * amount), sum(amount))")).scalar()
     steps = (
         triangle.selectExpr("explode(sequence(lag, age)) AS age", "lag", "amount")
         .groupBy("age")
-        .agg(F.expr("sum(IF(lag < age, amount, 0)) / sum(amount)").alias("known_before"))
+        .agg(F.expr("sum(IF(lag = age, amount, 0)) AS new"), F.sum("amount").alias("reached"))
     )
+    known_before = 1 - F.try_divide("new", F.greatest("reached", ENOUGH_EVIDENCE * typical))
     later_steps = Window.orderBy(F.desc("age")).rowsBetween(Window.unboundedPreceding, -1)
     completion = F.coalesce(F.product("known_before").over(later_steps), F.lit(1.0))
+    steps = steps.withColumn("known_before", known_before)
     return steps.select("age", completion.alias("completion"))
 
 
@@ -129,7 +148,7 @@ def revenue_by_state_of_residence(spark: SparkSession, data_dir: str) -> DataFra
     """Book each claim once, in the state where its patient lived on the day of the claim."""
     feeds = read_feeds(spark, data_dir)
     addresses = address_versions(sightings(feeds.patients, feeds.problem_list))
-    return revenue_by_residence(addresses, CleanTables(feeds).claims)
+    return revenue_by_residence(addresses, current_versions(feeds.claims))
 
 
 def outstanding_claims_estimate(

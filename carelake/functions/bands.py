@@ -15,12 +15,12 @@ SENIOR_FROM = 65
 
 
 def risk_band(spend: Column | str) -> Column:
-    """LOW, MEDIUM or HIGH; spend that lies exactly on a threshold stays in the lower band."""
+    """LOW, MEDIUM or HIGH. Spend exactly on a threshold stays in the lower band; none is LOW."""
     spend = settled(spend)
     return (
-        F.when(spend <= MEDIUM_RISK_ABOVE, "LOW")
-        .when(spend <= HIGH_RISK_ABOVE, "MEDIUM")
-        .otherwise("HIGH")
+        F.when(spend > HIGH_RISK_ABOVE, "HIGH")
+        .when(spend > MEDIUM_RISK_ABOVE, "MEDIUM")
+        .otherwise("LOW")
     )
 
 

@@ -4,9 +4,10 @@ Most states have too few claims to show a season of their own. So growth and sea
 from all states together, and each state gets its recent share of the common forecast.
 """
 
+import math
 from datetime import date
-from statistics import fmean
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +17,12 @@ from carelake.marts.rollups import claim_figures, sums
 from carelake.quality.cleaning import read_clean
 from carelake.storage.scratch import materialize
 
-# Months of history that the model uses; older dates are stale or mere placeholders.
-HISTORY_MONTHS = 60
-
-# A month's weight in a state's share halves after this many months.
+# A month's weight, in the season and in a state's share, halves after this many months.
 HALF_LIFE_MONTHS = 24
 
+# A calendar month is trusted to show its season once it has this share of the most weight of any.
+ENOUGH_EVIDENCE = 0.1
+
 
 def forecast_claims(
     patients: DataFrame, claims: DataFrame, first_month: date, horizon: int = 6
@@ -35,11 +36,11 @@ def forecast_claims(
         "state-months",
     )
     month, claimed = F.col("offset"), F.col("total_claims")
-    is_recent = month.between(-HISTORY_MONTHS, -1)
-    history = dict(counts.where(is_recent).groupBy("offset").agg(F.sum(claimed)).collect())
+    history = dict(counts.where(month < 0).groupBy("offset").agg(F.sum(claimed)).collect())
 
-    all_weight = sum(count * _recency(past) for past, count in history.items())
-    share = total(F.when(is_recent, claimed * _recency(month))) / (all_weight or 1)
+    latest = max(history, default=-1)
+    all_weight = sum(count * _recency(past - latest) for past, count in history.items())
+    share = total(F.when(month < 0, claimed * _recency(month - latest))) / (all_weight or 1)
     months = (
         F.struct(
             month_label(F.add_months(F.lit(first_month), ahead)).alias("month"),
@@ -60,26 +61,41 @@ def project_volume(history: dict[int, int], horizon: int) -> list[float]:
     """Project claims per month, keyed by months before the forecast (-1 is the last).
 
     A month is forecast as the mean of the same month in earlier years, each grown by the yearly
-    growth since. Without such a month, it gets the mean of all months.
+    growth since. All history counts, but each month by its claims and its age, so that stray and
+    placeholder dates count for next to nothing. A month that earlier years say little about
+    leans on the mean of all months.
     """
     if not history:
         return [0.0] * horizon
-    volume = {month: history.get(month, 0) for month in range(min(history), 0)}
-    comparable = [month for month in range(-12, 0) if month - 12 in volume]
-    year_before = sum(volume[month - 12] for month in comparable)
-    growth = sum(volume[month] for month in comparable) / year_before if year_before else 1.0
+    months, counts = np.array(sorted(history.items())).T
+    log_growth = _yearly_log_growth(history)
+    # Older years are scaled up the more the faster the growth, and lose as much weight for it.
+    fading = math.log(2) / HALF_LIFE_MONTHS + max(log_growth, 0) / 12
+    log_weights = np.log(counts) + fading * (months - months.max())
+    weights = np.exp(log_weights)
+    level = np.average(counts, weights=weights)
 
     def project(ahead: int) -> float:
-        same_month = [
-            count * growth ** ((ahead - month) // 12)
-            for month, count in volume.items()
-            if (ahead - month) % 12 == 0
-        ]
-        return fmean(same_month or volume.values())
+        same = (ahead - months) % 12 == 0
+        grown = counts[same] @ np.exp((log_weights + log_growth * (ahead - months) / 12)[same])
+        lacking = max(ENOUGH_EVIDENCE * weights.max() - weights[same].sum(), 0)
+        return float((grown + lacking * level) / (weights[same].sum() + lacking))
 
     return [project(ahead) for ahead in range(horizon)]
 
 
+def _yearly_log_growth(history: dict[int, int]) -> float:
+    """The mean over all months that lie a year apart, weighted by their precision and their age."""
+    latest, growth, evidence = max(history), 0.0, 0.0
+    for month, count in history.items():
+        if before := history.get(month - 12):
+            weight = _recency(month - latest) * count * before / (count + before)
+            growth += weight * math.log(count / before)
+            evidence += weight
+    most = max(count * _recency(month - latest) for month, count in history.items())
+    return growth / max(evidence, ENOUGH_EVIDENCE * most)
+
+
 def _recency(offset):
     return 2 ** (offset / HALF_LIFE_MONTHS)
 

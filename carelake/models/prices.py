@@ -4,7 +4,7 @@ A visit is a patient's day with claims and n procedures. The prices minimise the
 visits of (bill - sum of prices)^2 / n plus the sum over the codes of (price - flat value)^2,
 so a code that is rarely billed stays near the flat value. That is a weighted linear regression
 for each code's premium over the flat value. Spark solves it exactly in one pass for up to 4096
-codes, and by iteration for more.
+codes, and by iteration for more. Either way, the result is held against the optimum's condition.
 """
 
 from pyspark.ml.linalg import VectorUDT
@@ -13,16 +13,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from carelake.functions.money import PROCEDURE_VALUE
+from carelake.functions.money import PROCEDURE_VALUE, total
 from carelake.marts.rollups import ACTIVITY_TOTALS, activity, activity_totals, sums
 from carelake.operators.frames import union_all
 from carelake.operators.joins import lookup_join
 from carelake.quality.cleaning import read_clean
 from carelake.storage.scratch import materialize
 
+# The correction that a price may still call for, as a share of it or of a dollar if it is less.
+TOLERANCE = 1e-4
 
-def fit_prices(claims: DataFrame, procedures: DataFrame, solver: str = "auto") -> DataFrame:
-    """Each code with the number of its billed procedures and its fitted price."""
+
+def fit_prices(
+    claims: DataFrame, procedures: DataFrame, solver: str = "auto", max_passes: int = 1000
+) -> DataFrame:
+    """Each code with the number of its billed procedures and its fitted price.
+
+    Raises ArithmeticError if the prices have not converged.
+    """
     code_no = F.row_number().over(Window.orderBy("procedure_code")) - 1
     code_book = materialize(
         procedures.select("procedure_code").distinct().withColumn("code_no", code_no), "code-book"
@@ -34,23 +42,31 @@ def fit_prices(claims: DataFrame, procedures: DataFrame, solver: str = "auto") -
     visits = _visit_examples(activity(claims, procedures), code_book)
     examples = _with_sparse_features(union_all([visits, _prior_examples(code_book)]), codes)
     model = LinearRegression(
-        weightCol="weight", fitIntercept=False, solver=solver, maxIter=1000, tol=1e-14
+        weightCol="weight", fitIntercept=False, solver=solver, maxIter=max_passes, tol=1e-14
     ).fit(examples)
 
-    vector = F.unwrap_udt("features")
-    billed = (
-        examples.where("code_no IS NULL")
-        .select(F.inline(F.arrays_zip(vector.indices, vector.values)).alias("code_no", "times"))
-        .groupBy("code_no")
-        .agg(F.sum("times").cast("bigint").alias("billed_procedures"))
-    )
+    prices = materialize(_by_code(model.transform(examples)).join(code_book, "code_no"), "prices")
+    allowed = TOLERANCE * F.greatest(F.abs("fitted_price"), F.lit(1))
+    if unsettled := prices.where(F.abs("correction") > allowed).count():
+        raise ArithmeticError(f"{unsettled} prices have not converged in {max_passes} passes.")
+    return prices.select("procedure_code", "billed_procedures", "fitted_price")
+
+
+def _by_code(fitted: DataFrame) -> DataFrame:
+    """Each code's price, and the `correction` that would be best if all other prices stayed."""
+    vector, is_prior = F.unwrap_udt("features"), F.col("is_prior")
     return (
-        model.transform(examples.where("code_no IS NOT NULL"))
-        .join(billed, "code_no", "left")
-        .select(
-            "procedure_code",
-            F.coalesce("billed_procedures", F.lit(0)).alias("billed_procedures"),
-            (PROCEDURE_VALUE - F.col("prediction")).alias("fitted_price"),
+        fitted.select(
+            F.isnotnull("code_no").alias("is_prior"),
+            "weight",
+            F.expr("label - prediction").alias("residual"),
+            F.inline(F.arrays_zip(vector.indices, vector.values)).alias("code_no", "times"),
+        )
+        .groupBy("code_no")
+        .agg(
+            total(F.when(~is_prior, F.col("times"))).cast("bigint").alias("billed_procedures"),
+            (PROCEDURE_VALUE + F.max(F.when(is_prior, F.col("residual")))).alias("fitted_price"),
+            F.expr("sum(weight * times * residual) / sum(weight * times * times) AS correction"),
         )
     )
 

@@ -10,12 +10,12 @@ from carelake.marts.rollups import with_totals
 from carelake.quality.cleaning import read_clean
 from carelake.storage.scratch import materialize
 
-# Ways to place the first centres; the next is tried only if a segment comes out empty.
+# Ways to place the first centres; the next is tried only if a segment is empty or unsettled.
 STARTS = ("k-means||", *["random"] * 4)
 
 # Training ends when no centre moves further than this, in standard deviations.
 TOLERANCE = 0.02
-MAX_PASSES = 100
+MAX_PASSES = 300
 
 
 def segment_patients(
@@ -60,9 +60,9 @@ def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
     for attempt, start in enumerate(STARTS):
         model = learner.setInitMode(start).setSeed(seed + attempt).fit(points)
         sizes = model.summary.clusterSizes
-        if sum(size > 0 for size in sizes) == min(segments, sum(sizes)):
-            break
-    return model
+        if sum(size > 0 for size in sizes) == segments and model.summary.numIter < MAX_PASSES:
+            return model
+    raise ArithmeticError(f"None of {len(STARTS)} starts settled on {segments} segments.")
 
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:

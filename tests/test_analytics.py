@@ -78,7 +78,7 @@ def test_a_claim_is_booked_where_the_patient_lived_that_day(spark, tables):
     days = [date(2023, 1, 1), LATE - timedelta(1), LATE]
     folder = tables(
         patients=[patient(state="VQ"), patient(state=None, delivery_date=LATE)],
-        claims=[claim(claim_date=day) for day in days] + [claim(patient_id="UNKNOWN")],
+        claims=[claim(f"C{day}", claim_date=day) for day in days] + [claim(patient_id="UNKNOWN")],
     )
     assert_same_rows(
         revenue_by_state_of_residence(spark, folder),
@@ -86,6 +86,42 @@ def test_a_claim_is_booked_where_the_patient_lived_that_day(spark, tables):
     )
 
 
+def test_a_resent_or_corrected_claim_is_booked_once(spark, tables):
+    claims = [claim("RESENT"), claim("RESENT", delivery_date=LATE)]
+    claims += [claim("CORRECTED"), claim("CORRECTED", claim_amount=30.0, delivery_date=LATE)]
+    folder = tables(patients=[patient(), patient()], claims=claims)
+    assert_same_rows(revenue_by_state_of_residence(spark, folder), [("VQ", 2024, 2, 130.0, 0)])
+
+
+def test_the_states_add_up_to_the_dated_net_revenue(spark, dirty_dir):
+    states = revenue_by_state_of_residence(spark, dirty_dir)
+    months = net_monthly_revenue(spark, dirty_dir).where("month IS NOT NULL")
+    assert_same_rows(
+        states.groupBy().sum("total_claims", "total_revenue"),
+        months.groupBy().sum("net_claims", "net_revenue"),
+    )
+
+
+def test_old_months_and_months_without_arrivals_are_estimated_too(spark, tables):
+    april, may = date(2024, 4, 10), date(2024, 5, 10)
+    deliveries = [(april, april, 150.0), (april, may, 50.0), (date(2024, 6, 1), LATE, 90.0)]
+    deliveries += [(date(2019, 1, 1), LATE, 7.0), (date(1900, 1, 1), may, 500.0)]
+    claims = [
+        claim(claim_amount=amount, claim_date=served, delivery_date=delivered)
+        for served, delivered, amount in deliveries
+    ]
+    assert_same_rows(
+        outstanding_claims_estimate(spark, tables(claims=claims)),
+        [
+            ("1900-01", 500.0, 1.0, 0.0, 0.0),
+            ("2019-01", 0.0, 1.0, 0.0, 7.0),
+            ("2024-04", 200.0, 1.0, 0.0, 0.0),
+            ("2024-05", 0.0, 1.0, 0.0, 0.0),
+            ("2024-06", 0.0, 0.75, 50.0, 90.0),
+        ],
+    )
+
+
 def test_a_recent_month_is_completed_like_the_earlier_ones(spark, tables):
     may, june = date(2024, 5, 10), date(2024, 6, 10)
     deliveries = [(may, may, 75.0), (may, june, 25.0), (june, june, 300.0), (june, LATE, 90.0)]

@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 from carelake.analytics.revenue import status_report
+from carelake.functions.bands import risk_band
 from carelake.marts import publish
 from carelake.marts.enrichment import summarize_patients
 from carelake.marts.metrics import monthly_figures
@@ -89,6 +90,10 @@ def test_undecided_claims_count_against_the_approval_rate(spark, tables):
     )
 
 
+def test_unknown_spend_is_of_low_risk(spark):
+    assert spark.sql("SELECT double(NULL) AS spend").select(risk_band("spend")).first() == ("LOW",)
+
+
 def test_states_of_equal_value_rank_by_name(spark, tables):
     idle = [patient("IDLE", state=state) for state in ("B", "A", "", None)]
     folder = tables(patients=[*idle, patient("P1", state="Z")], claims=[claim()])

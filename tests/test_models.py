@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from carelake.models import segments
 from carelake.models.anomalies import patient_anomaly_scores
 from carelake.models.code_suggestions import procedure_code_suggestion
 from carelake.models.denials import claim_denial_model
@@ -57,6 +58,18 @@ def test_prices_are_the_least_squares_optimum(spark, dirty_dir, solver):
         assert (billed, price) == (exact[code][0], pytest.approx(exact[code][1], rel=1e-3))
 
 
+def test_prices_that_have_not_converged_are_refused(spark, dirty_dir):
+    clean = read_clean(spark, dirty_dir)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_prices(clean.claims, clean.procedures, "l-bfgs", max_passes=1)
+
+
+def test_segments_that_have_not_settled_are_refused(spark, dirty_dir, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="settled"):
+        patient_segments(spark, dirty_dir)
+
+
 def test_a_code_on_every_visit_is_priced_too(spark, tables):
     folder = tables(claims=[claim(claim_amount=900.0)], procedures=[procedure()])
     assert_same_rows(procedure_price_fit(spark, folder), [("X", 1, 700.0)])
@@ -157,7 +170,23 @@ def test_the_forecast_months_do_not_affect_the_forecast(spark, dirty_dir):
 def test_a_projection_carries_on_season_and_growth():
     history = {month: (10 + month % 12) * 2 ** (month // 12 + 2) for month in range(-24, 0)}
     assert project_volume(history, 3) == pytest.approx([40, 44, 48])
-    assert project_volume({-1: 6, -2: 4}, 1) == [5]
+    assert project_volume({-1: 5, -2: 5}, 1) == pytest.approx([5])
+
+
+def test_a_stray_date_hardly_moves_the_forecast(large_dir):
+    sql = f"""
+        SELECT date_diff('month', DATE '2024-07-01', claim_date) AS past, count(*)
+        FROM ({spec_sql("enriched_pairs")}) WHERE past < 0 GROUP BY past"""
+    history = Counter(dict(query(large_dir, sql).fetchall()))
+    for year in (1, 1900, 2019, 2021):
+        moved = project_volume(history + Counter([12 * (year - 2024) + 1]), 6)
+        assert moved == pytest.approx(project_volume(history, 6), rel=0.01)
+
+
+def test_history_counts_however_old_it_is(spark, tables):
+    claims = [claim(claim_date=date(2019, month, 1)) for month in (1, 2, 3)] * 4
+    forecast = monthly_claims_forecast(spark, tables(patients=[patient()], claims=claims))
+    assert_same_rows(forecast.select("forecast_claims"), [(4.0,)] * 6)
 
 
 def test_codes_are_recovered_even_from_new_spellings(spark, large_dir):
