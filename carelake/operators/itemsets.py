@@ -1,105 +1,20 @@
-"""Exact frequent itemsets, counted where the baskets lie.
+"""Exact frequent itemsets by Spark's parallel FP-growth, which needs no list of candidates."""
 
-This is count distribution (Agrawal and Shafer, "Parallel Mining of Association Rules", 1996):
-for each set size, every task counts the candidate sets in its own baskets and only counts are
-shuffled. The memory needed depends on the number of candidates and never on that of baskets.
-"""
-
-import math
-from collections.abc import Iterator
-from itertools import combinations, groupby, islice
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Itemset = tuple[str, ...]
-
-# The most candidates of one size that are sent to the tasks. Data that needs more is mined by
-# FP-growth, which needs no candidates but shuffles the baskets and builds trees of them.
-MAX_CANDIDATES = 1_000_000
-
-# Candidates that a task intersects at a time, which bounds its working memory.
-CANDIDATES_PER_STEP = 4096
+from carelake.operators.frames import shuffle_partitions
 
-RESULT_SCHEMA = pa.schema([("items", pa.list_(pa.string())), ("freq", pa.int64())])
 
-
-def frequent_itemsets(
-    baskets: DataFrame, min_count: int, max_candidates: int = MAX_CANDIDATES
-) -> DataFrame:
+def frequent_itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
     """All sets of two or more items that at least `min_count` baskets contain.
 
-    `baskets` has a column `items` of distinct strings and is scanned once per set size. The
-    result has the sorted `items` and their `freq`.
+    `baskets` has a column `items` of distinct strings. The result has the sorted `items` and
+    their `freq`.
     """
-    # If more items than these are frequent, their pairs alone are too many candidates.
-    enough_items = math.isqrt(2 * max_candidates) + 2
-    singles = (
-        baskets.select(F.explode("items").alias("item"))
-        .groupBy("item")
-        .count()
-        .where(F.col("count") >= min_count)
-        .take(enough_items)
-    )
-    found: dict[Itemset, int] = {}
-    level = {(item,): count for item, count in singles}
-    while candidates := list(islice(_one_larger(level), max_candidates + 1)):
-        if len(candidates) > max_candidates:
-            return _grow_patterns(baskets, min_count)
-        level = _frequent_among(candidates, baskets, min_count)
-        found |= level
-    table = pa.table([list(found), list(found.values())], schema=RESULT_SCHEMA)
-    return baskets.sparkSession.createDataFrame(table)
-
-
-def _one_larger(frequent: dict[Itemset, int]) -> Iterator[Itemset]:
-    """The sets with one more item, all of whose subsets are frequent."""
-    for _, siblings in groupby(sorted(frequent), key=lambda itemset: itemset[:-1]):
-        for first, second in combinations(siblings, 2):
-            candidate = (*first, second[-1])
-            if all(subset in frequent for subset in combinations(candidate, len(first))):
-                yield candidate
-
-
-def _frequent_among(
-    candidates: list[Itemset], baskets: DataFrame, min_count: int
-) -> dict[Itemset, int]:
-    """Count by intersecting, for each batch of baskets, one bitmap per item."""
-    items = sorted({item for candidate in candidates for item in candidate})
-    number_of = {item: number for number, item in enumerate(items)}
-    members = np.array([[number_of[item] for item in each] for each in candidates], np.int32)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(members), np.int64)
-        for batch in batches:
-            contents = batch.column("items")
-            numbers = pc.index_in(pc.list_flatten(contents), pa.array(items))
-            holders = pc.list_parent_indices(contents).filter(numbers.is_valid())
-            present = np.zeros((len(items), -(-len(batch) // 64) * 64), bool)
-            present[numbers.drop_null().to_numpy(), holders.to_numpy()] = True
-            bitmaps = np.packbits(present, axis=1).view(np.uint64)
-            for start in range(0, len(members), CANDIDATES_PER_STEP):
-                step = slice(start, start + CANDIDATES_PER_STEP)
-                shared = np.bitwise_and.reduce(bitmaps[members[step]], axis=1)
-                counts[step] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
-        (seen,) = counts.nonzero()
-        yield pa.record_batch({"candidate": seen, "freq": counts[seen]})
-
-    totals = (
-        baskets.select("items")
-        .mapInArrow(count, "candidate bigint, freq bigint")
-        .groupBy("candidate")
-        .agg(F.sum("freq").alias("freq"))
-        .where(F.col("freq") >= min_count)
-    )
-    return {candidates[number]: freq for number, freq in totals.collect()}
-
-
-def _grow_patterns(baskets: DataFrame, min_count: int) -> DataFrame:
     # FP-growth takes a share and raises it to the next whole count.
-    model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / baskets.count()).fit(baskets)
-    return model.freqItemsets.where("size(items) > 1").withColumn("items", F.sort_array("items"))
+    share = (min_count - 0.5) / max(baskets.count(), min_count)
+    miner = FPGrowth(itemsCol="items", minSupport=share, numPartitions=shuffle_partitions(baskets))
+    found = miner.fit(baskets).freqItemsets.where(F.col("freq") >= min_count)
+    return found.where("size(items) > 1").withColumn("items", F.sort_array("items"))

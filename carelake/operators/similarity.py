@@ -1,75 +1,66 @@
 """Finding the most similar entry of a dictionary for each of many sets of tokens.
 
-Similarity is the Dice coefficient. An index from token to entries yields the overlaps, so a set
-meets only the entries that it has a token in common with, and never another set.
+Similarity is the Dice coefficient. A set first meets only the entries that hold one of its rarest
+tokens. The best of them shows how many tokens an entry must share to do as well, and such an entry
+cannot lack all of a few more of the rarest. So the search is exact, and common tokens, which would
+pair a set with most of the dictionary, are looked up only for sets that resemble no entry.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.operators.frames import shuffle_partitions
 from carelake.operators.joins import lookup_join
-from carelake.storage.scratch import materialize
+from carelake.operators.ranking import top_ranks
+from carelake.storage.scratch import materialize, scratch_scope
 
-# A dictionary of up to this many tokens in all is sent to the tasks. A larger one is joined.
-MAX_SHIPPED_TOKENS = 5_000_000
+FIRST_TOKENS = 3
 
 
-def nearest_entries(
-    sets: DataFrame, dictionary: DataFrame, max_shipped: int = MAX_SHIPPED_TOKENS
-) -> DataFrame:
+def nearest_entries(sets: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each `key` of `sets` with the most similar `entry`, unless it shares no token with any.
 
-    Keys and entries are unique strings with distinct, short `tokens`. Ties go to the entry with
-    the greatest `weight`, and then to the greatest entry.
+    Keys and entries are unique strings with distinct `tokens`, which are compared by their 64-bit
+    hashes. Ties go to the entry with the greatest `weight`, and then to the greatest entry.
     """
-    dictionary = materialize(dictionary, "dictionary")
-    (tokens,) = dictionary.agg(F.sum(F.greatest(F.size("tokens"), F.lit(1)))).first()
+    hashed = F.transform("tokens", lambda token: F.xxhash64(token))
     # Sets are small but costly to look up, so Spark must not pack them into few tasks.
-    sets = sets.repartition(shuffle_partitions(sets), F.xxhash64("key"))
-    search = _search_in_tasks if (tokens or 0) <= max_shipped else _search_by_join
-    return search(sets.select("key", "tokens"), dictionary)
-
-
-def _search_in_tasks(sets: DataFrame, dictionary: DataFrame) -> DataFrame:
-    ranked = dictionary.toArrow().sort_by([("weight", "descending"), ("entry", "descending")])
-    entries, contents = (ranked[column].combine_chunks() for column in ("entry", "tokens"))
-    sizes = pc.list_value_length(contents).to_numpy()
-    encoded = pc.list_flatten(contents).dictionary_encode()
-    vocabulary, token_numbers = encoded.dictionary, encoded.indices.to_numpy()
-    # The entries that hold token t are holders[starts[t] : starts[t + 1]].
-    holders = np.repeat(np.arange(len(entries), dtype=np.int32), sizes)[token_numbers.argsort()]
-    starts = np.concatenate([[0], np.bincount(token_numbers).cumsum()])
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = dict(zip(vocabulary.to_pylist(), np.split(holders, starts[1:-1])))
-
-        def nearest(tokens: list[str]) -> int | None:
-            hits = [index[token] for token in tokens if token in index]
-            if not hits:
-                return None
-            shared = np.bincount(np.concatenate(hits), minlength=len(entries))
-            return (shared / (sizes + len(tokens))).argmax()
-
-        for batch in batches:
-            found = pa.array([nearest(each) for each in batch["tokens"].to_pylist()], pa.int64())
-            yield pa.record_batch({"key": batch["key"], "entry": entries.take(found)})
-
-    return sets.mapInArrow(search, "key string, entry string").where("entry IS NOT NULL")
+    sets = sets.select("key", hashed.alias("ours")).repartition(shuffle_partitions(sets), "key")
+    with scratch_scope() as scope:
+        entries = materialize(dictionary.withColumn("theirs", hashed).drop("tokens"), "entries")
+        index = entries.select("entry", F.explode("theirs").alias("token"))
+        sets = materialize(_rarest_first(sets, index), "sets")
+        first = _best_among(sets, F.slice("ours", 1, FIRST_TOKENS), index, entries)
+        sets = materialize(sets.join(first, "key"), "first-matches")
+
+        # With a shared tokens, an entry reaches a / (size + a) at most.
+        needed = F.ceil(F.expr("best.shared * size / (size + best.size - best.shared)"))
+        rarest = F.slice("ours", 1, F.size("ours") - needed.cast("int") + 1)
+        further = F.slice(rarest, FIRST_TOKENS + 1, F.size("ours"))
+        rivals = _best_among(sets, further, index, entries).withColumnRenamed("best", "rival")
+        winner = F.greatest("best", "rival")["entry"].alias("entry")
+        return scope.keep(sets.join(rivals, "key", "left").select("key", winner), "nearest")
+
+
+def _rarest_first(sets: DataFrame, index: DataFrame) -> DataFrame:
+    """Each set's `size`, and as `ours` those of its tokens that some entry holds."""
+    holders = materialize(index.groupBy("token").count(), "tokens")
+    tokens = sets.select("key", F.size("ours").alias("size"), F.explode("ours").alias("token"))
+    return (
+        lookup_join(tokens, holders, ["token"], spread_by=["key"])
+        .groupBy("key", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("ours"))
+    )
 
 
-def _search_by_join(sets: DataFrame, dictionary: DataFrame) -> DataFrame:
-    index = dictionary.selectExpr("entry", "weight", "size(tokens) theirs", "explode(tokens) token")
-    tokens = sets.selectExpr("key", "size(tokens) ours", "explode(tokens) token")
-    return (
-        lookup_join(tokens, index, ["token"], spread_by=["key"])
-        .groupBy("key", "entry", "weight")
-        .agg(F.expr("count(*) / max(ours + theirs)").alias("similarity"))
-        .groupBy("key")
-        .agg(F.max(F.struct("similarity", "weight", "entry"))["entry"].alias("entry"))
+def _best_among(sets: DataFrame, probes: Column, index: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each set's `best` among the entries that hold one of its tokens `probes`."""
+    tokens = sets.select("key", F.explode(probes).alias("token"))
+    pairs = lookup_join(tokens, index, ["token"], spread_by=["key"]).drop("token").distinct()
+    pairs = lookup_join(pairs.join(sets, "key"), entries, ["entry"], spread_by=["key"])
+    ranked = F.expr(
+        "struct(shared / (size + size(theirs)) score, weight, entry, shared, size(theirs) size)"
     )
+    scored = pairs.withColumn("shared", F.size(F.array_intersect("ours", "theirs")))
+    scored = scored.select("key", ranked.alias("best"))
+    return top_ranks(scored, ["key"], [F.desc("best")], 1, "rank").drop("rank")

@@ -133,11 +133,11 @@ def test_cooccurrences_are_exact_whichever_way_they_are_counted(spark, draw, den
     assert found == expected
 
 
-@pytest.mark.parametrize("max_shipped", [1_000_000, 0])
-def test_the_nearest_entry_is_the_same_whether_shipped_or_joined(spark, draw, max_shipped):
-    tokens = ["", "é", *"abcdefghij"]
-    dictionary = [(f"E{n}", draw.randrange(3), draw.sample(tokens, n % 5)) for n in range(40)]
-    sets = [(f"K{n}", draw.sample([*tokens, "new"], n % 6)) for n in range(200)]
+@pytest.mark.parametrize("most", [5, 12])
+def test_rare_tokens_lead_to_the_nearest_entry(spark, draw, most):
+    tokens = ["", "é", *"abcdefghij", *map(str, range(most - 5))]
+    dictionary = [(f"E{n}", draw.randrange(3), draw.sample(tokens, n % most)) for n in range(40)]
+    sets = [(f"K{n}", draw.sample([*tokens, "new"], n % (most + 1))) for n in range(200)]
     expected = []
     for key, ours in sets:
         similarity, _, entry = max(
@@ -148,17 +148,15 @@ def test_the_nearest_entry_is_the_same_whether_shipped_or_joined(spark, draw, ma
     found = nearest_entries(
         frame(spark, sets, "key string, tokens array<string>"),
         frame(spark, dictionary, "entry string, weight int, tokens array<string>"),
-        max_shipped,
     )
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("max_candidates", [1_000_000, 5])
-def test_frequent_itemsets_are_exact_with_and_without_candidates(spark, draw, max_candidates):
+def test_frequent_itemsets_are_exact(spark, draw):
     items = ["", "é", *"abcdef"]
     baskets = [draw.sample(items, draw.randrange(1, 8)) for _ in range(150)] + [["rare", *items]]
     rows = frame(spark, zip(baskets), "items array<string>")
     expected = itemset_counts(map(set, baskets), 12)
     assert max(map(len, expected)) >= 4
-    found = frequent_itemsets(rows, 12, max_candidates).collect()
+    found = frequent_itemsets(rows, 12).collect()
     assert {tuple(itemset): count for itemset, count in found} == expected
