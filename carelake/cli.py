@@ -6,10 +6,12 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from carelake.jobs import JOBS
+from carelake.marts.release import MIN_GROUP, release_claims
 from carelake.marts.tables import OUTPUTS
 from carelake.plans import inventory
 from carelake.plans.address_history import load_addresses, merge_addresses
@@ -19,10 +21,13 @@ from carelake.plans.incremental_summary import load_summary, update_summary
 from carelake.plans.refresh import Refresh, refresh_from_csv
 from carelake.plans.restatement import restate_months, restate_populations
 from carelake.plans.retraction import retract_patients
+from carelake.quality.cleaning import CleanTables
 from carelake.session import start_session
+from carelake.sources.audit import audit_folder
 from carelake.sources.feeds import CLAIMS, PROCEDURES, Feeds, read_feeds
 from carelake.sources.ingest import quarantine_counts
-from carelake.storage import catalog
+from carelake.sources.preflight import preflight_folder
+from carelake.storage import catalog, compaction
 from carelake.storage.lake import Lake
 from carelake.streaming.arrivals import arriving
 from carelake.streaming.claims import drop_resent_claims, enrich_arrivals
@@ -61,9 +66,27 @@ OPTIONS = {
     "run-date": DAY | {"help": "day that the run counts as (default: today)"},
     "after": DAY | {"help": "last delivery day that is already merged", "default": date.min},
     "cutoff": DAY | {"help": "last delivery day of the first load, for jobs that have one"},
+    "folder": {"help": "folder of a stored Parquet table"},
+    "file-mib": {"help": "target size of a file", "type": int, "default": 128},
+    "key-file": {"help": "local file with the secret key of the patient tokens", "type": Path},
+    "min-group": {"help": "fewest patients who may be alike", "type": int, "default": MIN_GROUP},
 }
 
 
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """List every file of a landing folder with its feed and whether it will be loaded."""
+    _hand_over(audit_folder(spark, args.source), args)
+
+
+def preflight(spark: SparkSession, args: Namespace) -> None:
+    """List a landing folder's files, and fail unless each feed is ready for a run."""
+    feeds, listed = preflight_folder(spark, args.source)
+    _hand_over(listed, args)
+    feeds.show()
+    if waiting := sorted(row.feed for row in feeds.where("NOT ready").collect()):
+        raise SystemExit(f"These feeds are not ready: {', '.join(waiting)}")
+
+
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Ingest the CSV feeds and publish the nine outputs."""
     refresh_from_csv(spark, args.source, args.target, args.run_date, args.run_id).show()
@@ -115,9 +138,23 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job(Lake(spark, args.target), feeds)
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a stored table."""
+    compaction.compact(spark, args.folder, args.file_mib << 20)
+
+
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Publish pseudonymised claims for outside analysts."""
+    clean, key = CleanTables(_whole_days(spark, args)), args.key_file.read_text("utf-8").strip()
+    release_claims(Lake(spark, args.target), clean, key, args.min_group)
+
+
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run one job on a folder of feed tables."""
-    result = _call(JOBS[args.name], args, spark, args.data)
+    _hand_over(_call(JOBS[args.name], args, spark, args.data), args)
+
+
+def _hand_over(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -160,6 +197,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(action=action, run_date=date.today())
         return command
 
+    add(audit, "source", "output")
+    add(preflight, "source", "output")
     add(refresh, "source target", "run-date run-id database")
     add(publish, "data target", "run-date run-id database")
     add(verify, "target")
@@ -168,6 +207,8 @@ def _parser() -> argparse.ArgumentParser:
     add(merge, "data target", "after run-date", MERGES)
     add(restate, "data target", "run-date")
     add(stream, "data inbox target", names=STREAMS)
+    add(compact, "folder", "file-mib")
+    add(release, "data target key-file", "min-group run-date")
     any_job = add(run, "data", "target output run-date cutoff")
     any_job.add_argument("name", choices=JOBS, metavar="JOB", help="one of the jobs below")
     any_job.epilog = "\n".join(

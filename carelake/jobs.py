@@ -19,7 +19,7 @@ from carelake.analytics import (
     revenue,
     revenue_corrections,
 )
-from carelake.marts import publish
+from carelake.marts import publish, release
 from carelake.models import (
     anomalies,
     code_suggestions,
@@ -37,9 +37,10 @@ from carelake.plans import (
     refresh,
     restatement,
     retraction,
+    upkeep,
 )
 from carelake.quality import identity, integrity, monitoring, rejects
-from carelake.sources import ingest
+from carelake.sources import ingest, preflight
 from carelake.streaming import claims, landing, matching, running_totals
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -50,6 +51,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         refresh.lake_consistency_report,
         refresh.run_summary,
         refresh.catalog_register_outputs,
+        upkeep.lake_compaction,
         publish.patients_clean,
         publish.claims_clean,
         publish.procedures_clean,
@@ -59,11 +61,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         publish.monthly_performance,
         publish.state_analysis,
         publish.risk_analysis,
+        release.pseudonymised_claims_release,
         ingest.ingest_patients_csv,
         ingest.ingest_claims_csv,
         ingest.ingest_procedures_csv,
         ingest.ingest_problem_list_csv,
         ingest.landing_file_audit,
+        preflight.landing_folder_preflight,
         ingest.csv_malformed_lines,
         rejects.patient_quality_scores,
         rejects.rejected_records,

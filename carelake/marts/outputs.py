@@ -9,21 +9,20 @@ from carelake.marts.rollups import with_totals, with_valuation
 from carelake.quality.cleaning import CleanTables
 from carelake.storage.lake import Table
 
-# The outputs that others can be derived from more cheaply than from the feeds. The clean claims
-# are not among them: once stored, they no longer tell an empty status from a missing one.
-REUSABLE = (tables.PATIENTS_CLEAN, tables.PROCEDURES_CLEAN, tables.PATIENT_SUMMARY)
-
-# The outputs that gain most from waiting for those.
-DOWNSTREAM = (
-    tables.CLAIMS_ENRICHED,
-    tables.PROCEDURE_ANALYTICS,
-    tables.STATE_ANALYSIS,
-    tables.RISK_ANALYSIS,
-)
+# The stored outputs that each one is derived from, more cheaply than from the feeds. The clean
+# claims are not among them: once stored, they no longer tell an empty status from a missing one.
+BUILT_ON = {
+    tables.PATIENT_SUMMARY: (tables.PATIENTS_CLEAN, tables.PROCEDURES_CLEAN),
+    tables.CLAIMS_ENRICHED: (tables.PATIENTS_CLEAN, tables.PROCEDURES_CLEAN),
+    tables.MONTHLY_PERFORMANCE: (tables.PATIENTS_CLEAN,),
+    tables.PROCEDURE_ANALYTICS: (tables.PROCEDURES_CLEAN, tables.PATIENT_SUMMARY),
+    tables.STATE_ANALYSIS: (tables.PATIENT_SUMMARY,),
+    tables.RISK_ANALYSIS: (tables.PATIENT_SUMMARY,),
+}
 
 
 def derive(table: Table, clean: CleanTables, stored: Mapping[Table, DataFrame]) -> DataFrame:
-    """The rows of an output. `stored` holds the REUSABLE outputs already written from `clean`."""
+    """The rows of an output. `stored` holds outputs that are already written from `clean`."""
 
     def patients() -> DataFrame:
         has_them = tables.PATIENTS_CLEAN in stored

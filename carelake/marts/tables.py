@@ -13,6 +13,7 @@ CLAIMS_CLEAN = Table(
     "processed-data/claims",
     CLAIMS.fields | {"days_since_claim": "int"},
     partition_by=("claim_status",),
+    free_text="claim_status",
 )
 PROCEDURES_CLEAN = Table("procedures_clean", "processed-data/procedures", PROCEDURES.fields)
 
@@ -49,6 +50,7 @@ CLAIMS_ENRICHED = Table(
     },
     partition_by=("age_group", "state"),
     many_partitions=True,
+    free_text="state",
 )
 PROCEDURE_ANALYTICS = Table(
     "procedure_analytics",

@@ -6,7 +6,10 @@ aggregate, nor for a window. These joins therefore salt hot keys themselves.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from concurrent.futures import Future
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +25,18 @@ PROBE_FRACTION = 0.01
 # partitions at random, so only many small ones spread evenly.
 SLICES_PER_PARTITION = 16
 
+_probes: ContextVar[dict[int, Future] | None] = ContextVar("probes", default=None)
+
+
+@contextmanager
+def shared_probes() -> Iterator[None]:
+    """Within the block, all joins of the same rows on the same key share one probe."""
+    token = _probes.set({})
+    try:
+        yield
+    finally:
+        _probes.reset(token)
+
 
 def lookup_join(
     facts: DataFrame,
@@ -124,11 +139,22 @@ def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     }
 
 
+def _probe_once(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    probes, ours = _probes.get(), Future()
+    first = ours if probes is None else probes.setdefault(rows.select(*keys).semanticHash(), ours)
+    if first is ours:
+        try:
+            ours.set_result(hot_key_slices(rows, keys))
+        except Exception as error:
+            ours.set_exception(error)
+    return first.result()
+
+
 def _split_hot_keys(
     facts: DataFrame, lookup: DataFrame, keys: list[str], probe: DataFrame, spread_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Deal each hot key's facts into slices and copy its lookup rows to all of them."""
-    hot = hot_key_slices(probe, keys)
+    hot = _probe_once(probe, keys)
     if not hot:
         return facts, lookup, keys
     slices = _slice_count(keys, hot)

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from carelake.functions.ordering import nulls_last
 from carelake.quality.cleaning import clean_patients
+from carelake.quality.rules import listed_ids
 from carelake.settings import CUTOFF
-from carelake.sources.feeds import PROBLEM_LIST, Feeds, read_feeds
+from carelake.sources.feeds import Feeds, read_feeds
+from carelake.storage.increments import KeyedTable
 from carelake.storage.lake import Lake, Table
-from carelake.storage.merge import merge_rows
+from carelake.storage.scratch import materialize, scratch_scope
 
 ADDRESS_HISTORY = Table(
     "address_history",
@@ -27,24 +29,31 @@ ADDRESS_HISTORY = Table(
 )
 
 
+def stored_addresses(lake: Lake) -> KeyedTable:
+    """The address history. A merge appends the versions of the patients that it concerns."""
+    return KeyedTable(lake, ADDRESS_HISTORY, ["patient_id", "version_no"])
+
+
 def load_addresses(lake: Lake, feeds: Feeds) -> None:
     """Store the address history of the patients in `feeds`, replacing the table."""
-    lake.write(ADDRESS_HISTORY, address_versions(sightings(feeds.patients, feeds.problem_list)))
+    stored_addresses(lake).replace(address_versions(sightings(feeds.patients, feeds.problem_list)))
 
 
 def merge_addresses(lake: Lake, feeds: Feeds, after: date) -> None:
-    """Merge the patients delivered later than `after`: close changed versions, open new ones.
+    """Merge what was delivered later than `after`: new addresses, and newly listed patients.
 
     A stored version counts as a sighting on the day it opened, so the versions of the patients
-    concerned are simply derived again, and a repeated merge derives the same ones.
+    concerned are simply derived again, and a repeated merge derives the same ones. A listed
+    patient loses all versions.
     """
-    arrivals = sightings(feeds.delivered_after(after).patients, feeds.problem_list)
-    merge_rows(
-        lake,
-        ADDRESS_HISTORY,
-        arrivals.select("patient_id").distinct(),
-        lambda known: address_versions(known.select(*arrivals.columns).union(arrivals)),
-    )
+    history, later = stored_addresses(lake), feeds.delivered_after(after)
+    arrivals, listed = sightings(later.patients, feeds.problem_list), listed_ids(later.problem_list)
+    with scratch_scope():
+        concerned = materialize(arrivals.select("patient_id").union(listed).distinct(), "keys")
+        known = materialize(history.read().join(concerned, "patient_id", "left_semi"), "known")
+        staying = known.join(listed, "patient_id", "left_anti").select(*arrivals.columns)
+        revised = materialize(address_versions(staying.union(arrivals)), "revised")
+        history.upsert(revised, history.next_batch(), known.join(revised, history.key, "left_anti"))
 
 
 def sightings(patients: DataFrame, problem_list: DataFrame) -> DataFrame:
@@ -83,7 +92,6 @@ def patient_address_history(
 ) -> DataFrame:
     """Load the addresses up to the cut-off, merge the later ones and return the history."""
     lake, feeds = Lake(spark, target), read_feeds(spark, data_dir)
-    whole_list = {PROBLEM_LIST: feeds.problem_list}
-    load_addresses(lake, feeds.delivered_through(cutoff).replacing(whole_list))
+    load_addresses(lake, feeds.delivered_through(cutoff))
     merge_addresses(lake, feeds, cutoff)
-    return lake.read(ADDRESS_HISTORY)
+    return stored_addresses(lake).read()

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions.dates import month_start
 from carelake.functions.ordering import nulls_last
 from carelake.quality.cleaning import clean_claims
 from carelake.settings import CUTOFF
@@ -12,11 +13,16 @@ from carelake.sources.feeds import CLAIMS, Feeds, read_feeds
 from carelake.storage.lake import Lake, Table
 from carelake.storage.merge import merge_rows
 
+VERSION_FIELDS = CLAIMS.stored_fields | {"first_delivery": "date"}
+
+# A claim changes soon after it first arrives, so a day's changes fall into few of these months.
 CURRENT_CLAIMS = Table(
     "current_claims",
     "processed-data/current-claims",
-    CLAIMS.fields | {"delivery_date": "date", "first_delivery": "date"},
-    partition_by=("claim_status",),
+    VERSION_FIELDS | {"first_month": "date"},
+    partition_by=("claim_status", "first_month"),
+    many_partitions=True,
+    free_text="claim_status",
 )
 
 # Among versions that were delivered on the same day, the smallest in these columns wins.
@@ -44,7 +50,7 @@ def merge_claims(lake: Lake, feeds: Feeds, after: date) -> None:
         lake,
         CURRENT_CLAIMS,
         arrivals.select("claim_id").distinct(),
-        lambda known: _current(known.unionByName(arrivals)),
+        lambda known: _current(known.select(*VERSION_FIELDS).union(arrivals)),
     )
 
 
@@ -53,7 +59,7 @@ def _versions(claims: DataFrame) -> DataFrame:
         "claim_status": F.nullif("claim_status", F.lit("")),
         "first_delivery": F.col("delivery_date"),
     }
-    return clean_claims(claims).withColumns(columns).select(*CURRENT_CLAIMS.columns)
+    return clean_claims(claims).withColumns(columns).select(*VERSION_FIELDS)
 
 
 def _current(versions: DataFrame) -> DataFrame:
@@ -64,6 +70,7 @@ def _current(versions: DataFrame) -> DataFrame:
         versions.groupBy("claim_id")
         .agg(winner.alias("winner"), F.min("first_delivery").alias("first_delivery"))
         .select("claim_id", "winner.*", "first_delivery")
+        .withColumn("first_month", month_start("first_delivery"))
     )
 
 
@@ -74,4 +81,4 @@ def claims_upsert(
     lake, feeds = Lake(spark, target), read_feeds(spark, data_dir)
     load_claims(lake, feeds.delivered_through(cutoff))
     merge_claims(lake, feeds, cutoff)
-    return lake.read(CURRENT_CLAIMS)
+    return lake.read(CURRENT_CLAIMS).select(*VERSION_FIELDS)

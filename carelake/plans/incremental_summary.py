@@ -17,9 +17,9 @@ from carelake.operators.frames import union_all
 from carelake.quality.cleaning import CleanTables
 from carelake.settings import CUTOFF, RUN_DATE
 from carelake.sources.feeds import Feeds, read_feeds
+from carelake.storage.increments import KeyedTable
 from carelake.storage.lake import Lake, Table
-from carelake.storage.merge import finish_interrupted_merge, merge_rows
-from carelake.storage.scratch import materialize
+from carelake.storage.scratch import materialize, scratch_scope
 
 CARE_TOTALS = Table(
     "care_totals",
@@ -52,26 +52,30 @@ REPORTED_COLUMNS = (
 )
 
 
+def care_totals(lake: Lake) -> KeyedTable:
+    """The running totals. An update appends those of the ids that it changes."""
+    return KeyedTable(lake, CARE_TOTALS, ["patient_id"])
+
+
 def load_summary(lake: Lake, feeds: Feeds, run_date: date = RUN_DATE) -> None:
     """Store the running totals and the summary of `feeds`, replacing both."""
-    lake.write(CARE_TOTALS, _added_up(_contributions(feeds)))
+    care_totals(lake).replace(_added_up(_contributions(feeds)))
     _publish_summary(lake, feeds, run_date)
 
 
 def update_summary(lake: Lake, feeds: Feeds, run_date: date = RUN_DATE) -> None:
     """Add the deliveries that the totals lack, then derive the summary from the totals.
 
-    `feeds` holds whole delivery days, and all patients and exclusions so far.
+    `feeds` holds whole delivery days, and all patients and exclusions so far. Every row of the
+    summary bears the run date, so it is the one table that is written in full.
     """
-    finish_interrupted_merge(lake, CARE_TOTALS)
-    counted_through = lake.read(CARE_TOTALS).agg(F.max("counted_through")).first()[0]
-    new = materialize(_contributions(feeds.delivered_after(counted_through or date.min)), "new")
-    merge_rows(
-        lake,
-        CARE_TOTALS,
-        new.select("patient_id").distinct(),
-        lambda known: _added_up(known.unionByName(new)),
-    )
+    totals = care_totals(lake)
+    stored = totals.read()
+    counted_through = stored.agg(F.max("counted_through")).first()[0] or date.min
+    with scratch_scope():
+        new = materialize(_contributions(feeds.delivered_after(counted_through)), "new")
+        known = stored.join(new.select("patient_id"), "patient_id", "left_semi")
+        totals.upsert(_added_up(known.unionByName(new)), totals.next_batch())
     _publish_summary(lake, feeds, run_date)
 
 
@@ -98,7 +102,7 @@ def _added_up(contributions: DataFrame) -> DataFrame:
 
 def _publish_summary(lake: Lake, feeds: Feeds, run_date: date) -> None:
     patients = CleanTables(feeds, run_date).patients
-    lake.write(PATIENT_SUMMARY, summarize_histories(patients, lake.read(CARE_TOTALS)))
+    lake.write(PATIENT_SUMMARY, summarize_histories(patients, care_totals(lake).read()))
 
 
 def patient_summary_incremental(

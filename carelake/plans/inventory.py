@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.money import total
 from carelake.marts import tables
-from carelake.marts.rollups import sums
+from carelake.marts.rollups import claim_figures, procedure_figures, sums
 from carelake.operators.frames import union_all
 from carelake.sources.feeds import CLAIMS, PATIENTS, PROCEDURES, Feeds
 from carelake.storage.lake import Lake
@@ -39,6 +39,8 @@ SHARED_MEASURES = {
         "value": "patient_lifetime_value",
     },
     tables.PATIENTS_CLEAN: {"patients": "1"},
+    tables.CLAIMS_CLEAN: {"claims": "total_claims", "revenue": "total_revenue"},
+    tables.PROCEDURES_CLEAN: {"procedures": "total_procedures"},
     tables.CLAIMS_ENRICHED: {"claims": "1", "revenue": "claim_amount"},
     tables.PROCEDURE_ANALYTICS: {"procedures": "1"},
     tables.MONTHLY_PERFORMANCE: {"claims": "total_claims", "revenue": "total_revenue"},
@@ -80,10 +82,20 @@ def control_totals(lake: Lake) -> DataFrame:
 def consistency(lake: Lake) -> DataFrame:
     """Each output's `total` of each shared measure, and whether it `agrees` with the summary's.
 
-    An output that is stale, half written or doubled disagrees.
+    An output that is missing, stale, half written or doubled disagrees. Clean claims and
+    procedures count as they do in the summary: once for each clean row of their patient.
     """
+    if not any(map(lake.has, tables.OUTPUTS)):
+        raise ValueError(f"Nothing has been published in {lake.root}.")
+    stored = {
+        table: lake.read(table) if lake.has(table) else lake.no_rows(table)
+        for table in tables.OUTPUTS
+    }
+    patients = stored[tables.PATIENTS_CLEAN]
+    stored[tables.CLAIMS_CLEAN] = claim_figures(patients, stored[tables.CLAIMS_CLEAN])
+    stored[tables.PROCEDURES_CLEAN] = procedure_figures(patients, stored[tables.PROCEDURES_CLEAN])
     totals = union_all(
-        lake.scan(table)
+        stored[table]
         .agg(*(total(F.expr(value)).cast("double").alias(name) for name, value in measures.items()))
         .withColumn("output_name", F.lit(table.name))
         .unpivot("output_name", list(measures), "measure", "total")

@@ -9,6 +9,8 @@ WITH totals AS (
 ), shown(output_name, measures) AS (VALUES
     ('patient_summary', ['patients', 'claims', 'revenue', 'procedures', 'value']),
     ('patients_clean', ['patients']),
+    ('claims_clean', ['claims', 'revenue']),
+    ('procedures_clean', ['procedures']),
     ('claims_enriched', ['claims', 'revenue']),
     ('procedure_analytics', ['procedures']),
     ('monthly_performance', ['claims', 'revenue']),

@@ -2,13 +2,16 @@
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import cache
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.marts import tables
-from carelake.marts.outputs import DOWNSTREAM, REUSABLE, derive
+from carelake.marts.outputs import BUILT_ON, derive
+from carelake.operators.joins import shared_probes
 from carelake.plans import inventory
 from carelake.quality.cleaning import CleanTables
 from carelake.session import side_by_side
@@ -18,7 +21,8 @@ from carelake.sources.feeds import ALL_FEEDS, Feeds, read_feeds
 from carelake.sources.ingest import ingest_feeds
 from carelake.storage import catalog, files
 from carelake.storage.lake import Lake, Table
-from carelake.storage.scratch import scratch_path
+from carelake.storage.runs import RunRecord
+from carelake.storage.scratch import scratch_path, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +32,7 @@ class Refresh:
 
     An output is stamped with the run's id once it is written in full, and a retry skips stamped
     outputs. The stamp lies in the output's folder, so whatever replaces the output removes it.
+    The first attempt records its run date and its last delivery day, and a retry keeps to both.
     """
 
     def __init__(
@@ -35,43 +40,54 @@ class Refresh:
     ):
         self.lake = lake
         self.run_id = run_id or uuid.uuid4().hex
-        self._clean = CleanTables(feeds, run_date)
+        self._record = RunRecord(lake, self.run_id)
+        self._feeds, self._run_date = feeds, run_date
 
     @property
     def is_complete(self) -> bool:
-        return files.exists(self.lake.spark, self._completion_record())
+        return self._record.has("complete")
 
     def publish(self, outputs: Sequence[Table] = tables.OUTPUTS) -> None:
-        """Write those of `outputs` that this run has not written yet.
+        """Write those of `outputs` that this run has not written yet, each as soon as it can.
 
         The run is recorded as complete only when all nine outputs bear its stamp.
         """
-        due = [table for table in outputs if not self._has_written(table)]
-        self._write_all([table for table in due if table not in DOWNSTREAM])
-        self._write_all([table for table in due if table in DOWNSTREAM])
-        if all(map(self._has_written, tables.OUTPUTS)):
-            files.write_text(self.lake.spark, self._completion_record())
-
-    def _write_all(self, outputs: Sequence[Table]) -> None:
-        """Write outputs side by side, building on what this run, and no other, has stored."""
-        stored = {table: self.lake.read(table) for table in REUSABLE if self._has_written(table)}
+        clean = self._inputs_of_first_attempt()
+        due = [table for table in tables.OUTPUTS if table in outputs and not self._wrote(table)]
+        ended, read = {table: Event() for table in due}, cache(self.lake.read)
 
         def write(table: Table) -> None:
-            self.lake.write(table, derive(table, self._clean, stored))
-            files.write_text(self.lake.spark, self._stamp(table))
-            log.info("Run %s wrote %s", self.run_id, self.lake.path(table))
-
-        side_by_side(self.lake.spark, write, outputs)
-
-    def _has_written(self, table: Table) -> bool:
+            try:
+                sources = BUILT_ON.get(table, ())
+                for source in ended.keys() & sources:
+                    ended[source].wait()
+                stored = {source: read(source) for source in sources if self._wrote(source)}
+                self.lake.write(table, derive(table, clean, stored))
+                files.write_text(self.lake.spark, self._stamp(table))
+                log.info("Run %s wrote %s", self.run_id, self.lake.path(table))
+            finally:
+                ended[table].set()
+
+        with scratch_scope(), shared_probes():
+            side_by_side(self.lake.spark, write, due)
+        if all(map(self._wrote, tables.OUTPUTS)):
+            self._record.first("complete", str)
+
+    def _inputs_of_first_attempt(self) -> CleanTables:
+        def recorded(name: str, day: Callable[[], date]) -> date:
+            return date.fromisoformat(self._record.first(name, lambda: day().isoformat()))
+
+        feeds, run_date = self._feeds, recorded("run-date", lambda: self._run_date)
+        if feeds.are_dated:
+            feeds = feeds.delivered_through(recorded("last-delivery", feeds.last_delivery))
+        return CleanTables(feeds, run_date)
+
+    def _wrote(self, table: Table) -> bool:
         return files.exists(self.lake.spark, self._stamp(table))
 
     def _stamp(self, table: Table) -> str:
         return f"{self.lake.path(table)}/_run-{self.run_id}"
 
-    def _completion_record(self) -> str:
-        return f"{self.lake.root}/runs/{self.run_id}.complete"
-
 
 def refresh_from_csv(
     spark: SparkSession, source: str, target: str, run_date: date, run_id: str | None = None
@@ -79,15 +95,17 @@ def refresh_from_csv(
     """Ingest the landing folder `source` and publish the nine outputs below `target`.
 
     Returns, and logs, how many patients, claims and procedures were read, kept and rejected.
-    A feed that cannot be read or an output that cannot be written fails the run.
+    A feed that cannot be read or an output that cannot be written fails the run. The parsed
+    files stay with the run until then, so a retry neither parses them again nor sees newer ones.
     """
-    lake = Lake(spark, target)
-    feeds = ingest_feeds(lake, source)
-    Refresh(lake, feeds, run_date, run_id).publish()
-    counts = inventory.feed_counts(lake, feeds)
-    for count in counts.collect():
-        log.info("Kept %d of %d %s", count.rows_processed, count.rows_read, count.feed)
-    return counts
+    lake, run_id = Lake(spark, target), run_id or uuid.uuid4().hex
+    with scratch_scope(), RunRecord(lake, run_id).working_tables() as store:
+        feeds = ingest_feeds(lake, source, store)
+        Refresh(lake, feeds, run_date, run_id).publish()
+        counts = inventory.feed_counts(lake, feeds).toArrow()
+    for count in counts.to_pylist():
+        log.info("Kept %(rows_processed)d of %(rows_read)d %(feed)s", count)
+    return spark.createDataFrame(counts)
 
 
 def lake_refresh_from_csv(
@@ -95,8 +113,7 @@ def lake_refresh_from_csv(
 ) -> DataFrame:
     """Run the whole refresh on the archived CSV files; return each output's control total."""
     lake, source = Lake(spark, target), scratch_path(spark, "landing")
-    archive = read_archive(spark, data_dir)
-    side_by_side(spark, lambda feed: restore_files(archive, source, feed), ALL_FEEDS)
+    restore_files(read_archive(spark, data_dir), source, *ALL_FEEDS)
     refresh_from_csv(spark, source, lake.root, run_date)
     return inventory.control_totals(lake)
 
@@ -115,9 +132,13 @@ def lake_refresh_restart(
 def lake_consistency_report(
     spark: SparkSession, data_dir: str, target: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Publish the nine outputs and check that their stored totals agree with each other."""
+    """Check that the stored totals of the nine outputs agree with each other.
+
+    The lake in `target` is only read. Without one, the feeds are published to scratch space first.
+    """
     lake = Lake(spark, target)
-    Refresh(lake, read_feeds(spark, data_dir), run_date).publish()
+    if target is None:
+        Refresh(lake, read_feeds(spark, data_dir), run_date).publish()
     return inventory.consistency(lake)
 
 

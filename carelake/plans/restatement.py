@@ -1,5 +1,7 @@
 """What late claims, late patients and new exclusions do to figures that were already reported."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +21,10 @@ from carelake.operators.frames import union_all
 from carelake.quality.cleaning import CleanTables
 from carelake.settings import CUTOFF
 from carelake.sources.feeds import Feeds, read_feeds
-from carelake.storage.lake import Lake, Table
+from carelake.storage import files
+from carelake.storage.lake import CLOSED, READY, Lake, Table
 from carelake.storage.merge import finish_interrupted_merge, merge_rows
-from carelake.storage.scratch import materialize
+from carelake.storage.scratch import materialize, scratch_scope
 
 MONTH_CHANGES = Table(
     "month_changes",
@@ -38,6 +41,8 @@ MONTH_CHANGES = Table(
     },
 )
 
+EARLIER_MONTHS = MONTHLY_PERFORMANCE.at("earlier-months")
+
 # The monthly figures that decide whether a month counts as restated, by their short names.
 COMPARED = {"claims": "total_claims", "revenue": "total_revenue", "patients": "unique_patients"}
 
@@ -46,16 +51,33 @@ def restate_months(lake: Lake, feeds: Feeds) -> DataFrame:
     """Upsert the monthly figures of all deliveries so far and delete months that are gone.
 
     A late patient or an exclusion can reach into any month, so all months are recomputed.
-    Returns how each one changed, which is also stored as the latest restatement's log.
+    Returns how each one changed, which is also stored as the latest restatement's log. The
+    earlier figures are kept until all is done, so that a retry still compares with them.
     """
     finish_interrupted_merge(lake, MONTHLY_PERFORMANCE)
-    clean = CleanTables(feeds)
-    restated = materialize(monthly_figures(clean.patients, clean.claims), "months")
     if not lake.has(MONTHLY_PERFORMANCE):
-        lake.write(MONTHLY_PERFORMANCE, restated.where(F.lit(False)))
-    changes = lake.publish(MONTH_CHANGES, compare_months(lake.read(MONTHLY_PERFORMANCE), restated))
-    merge_rows(lake, MONTHLY_PERFORMANCE, changes.select("month"), lambda _: restated)
-    return changes
+        lake.write(MONTHLY_PERFORMANCE, lake.no_rows(MONTHLY_PERFORMANCE))
+    clean = CleanTables(feeds)
+    with scratch_scope(), _figures_before_restatement(lake) as before:
+        restated = materialize(monthly_figures(clean.patients, clean.claims), "months")
+        months = lake.read(MONTHLY_PERFORMANCE).select("month").union(restated.select("month"))
+        merge_rows(lake, MONTHLY_PERFORMANCE, months.distinct(), lambda _: restated)
+        return lake.publish(MONTH_CHANGES, compare_months(before, restated))
+
+
+@contextmanager
+def _figures_before_restatement(lake: Lake) -> Iterator[DataFrame]:
+    """The published months as the first attempt found them, until an attempt succeeds."""
+    own = None
+    if not lake.open_stages(EARLIER_MONTHS):
+        own = files.OwnFolder(lake.spark, lake.staging_area(EARLIER_MONTHS), "restatement")
+        Lake(lake.spark, own.path).write(EARLIER_MONTHS, lake.read(MONTHLY_PERFORMANCE))
+        lake.mark(own.path, READY)
+    (stage,) = lake.open_stages(EARLIER_MONTHS)
+    yield Lake(lake.spark, stage).read(EARLIER_MONTHS)
+    lake.mark(stage, CLOSED)
+    if own:
+        own.remove()
 
 
 def restate_populations(lake: Lake) -> None:

@@ -12,7 +12,7 @@ from carelake.settings import CUTOFF
 from carelake.sources.feeds import PROBLEM_LIST, Feeds, read_feeds
 from carelake.storage.lake import Lake, Table
 from carelake.storage.merge import delete_rows, finish_interrupted_merge
-from carelake.storage.scratch import materialize
+from carelake.storage.scratch import materialize, scratch_scope
 
 # The outputs that show only admitted patients, row by row.
 PATIENT_LEVEL_OUTPUTS = (
@@ -43,12 +43,12 @@ def retract_patients(lake: Lake, feeds: Feeds, after: date) -> None:
     completes the deletion without losing or doubling an entry.
     """
     entries = feeds.delivered_after(after).problem_list.dropna(subset=["patient_id"])
-    listed = materialize(
-        entries.groupBy("patient_id").agg(F.min("delivery_date").alias("listed_on")), "listed"
-    )
-    lake.append(REMOVAL_LOG, _unlogged_removals(lake, listed))
-    ids = listed.select("patient_id")
-    side_by_side(lake.spark, lambda table: delete_rows(lake, table, ids), PATIENT_LEVEL_OUTPUTS)
+    listed = entries.groupBy("patient_id").agg(F.min("delivery_date").alias("listed_on"))
+    with scratch_scope():
+        listed = materialize(listed, "listed")
+        lake.append(REMOVAL_LOG, _unlogged_removals(lake, listed))
+        ids = listed.select("patient_id")
+        side_by_side(lake.spark, lambda table: delete_rows(lake, table, ids), PATIENT_LEVEL_OUTPUTS)
 
 
 def _unlogged_removals(lake: Lake, listed: DataFrame) -> DataFrame:

@@ -1,12 +1,18 @@
 """The line archive: a landing folder kept as one table with a row for each line of each file."""
 
+from functools import partial, reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.text import is_blank
 from carelake.operators.joins import lookup_join
+from carelake.session import side_by_side
+from carelake.sources.audit import in_folder_of, of_feed, with_file_status
 from carelake.sources.csv_lines import parse_lines
-from carelake.sources.feeds import ALL_FEEDS, Feed
+from carelake.sources.feeds import Feed
+from carelake.sources.folders import record_paths, stand_in
 
 ARCHIVE_TABLE = "landing_lines"
 ARCHIVE_SCHEMA = "file_path string, line_no bigint, line_text string"
@@ -20,13 +26,21 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restore_files(
-    archive: DataFrame, source: str, feed: Feed, lines_per_part: int = LINES_PER_PART
+    archive: DataFrame, source: str, *feeds: Feed, lines_per_part: int = LINES_PER_PART
 ) -> None:
-    """Add a feed's archived files to the landing folder `source`, good and bad ones alike.
+    """Add the archived files of feeds to the landing folder `source`, good and bad ones alike.
 
-    Each part starts with its file's first line, or with an empty line if that is missing.
+    A path can be of any length, so each file gets a folder that is named by the path's digest.
     """
-    lines = archive.where(_in_folder_of(feed)).withColumn(
+    paths = archive.where(reduce(or_, map(in_folder_of, feeds))).select("file_path").distinct()
+    steps = [partial(_restore_parts, archive, source, feed, lines_per_part) for feed in feeds]
+    steps.append(partial(record_paths, paths, source))
+    side_by_side(archive.sparkSession, lambda step: step(), steps)
+
+
+def _restore_parts(archive: DataFrame, source: str, feed: Feed, lines_per_part: int) -> None:
+    """Each part starts with its file's first line, or with an empty line if that is missing."""
+    lines = archive.where(in_folder_of(feed)).withColumn(
         "part", F.floor(F.col("line_no") / lines_per_part)
     )
     first_lines = lines.where("line_no = 1").drop("part", "line_no")
@@ -39,38 +53,28 @@ def restore_files(
     )
     (
         heads.unionByName(lines.where("line_no > 1"))
-        .repartition("file_path", "part")
-        .sortWithinPartitions("file_path", "part", "line_no")
-        .select("file_path", "part", _as_written().alias("line_text"))
+        .withColumn("file", stand_in(F.col("file_path")))
+        .repartition("file", "part")
+        .sortWithinPartitions("file", "part", "line_no")
+        .select("file", "part", _as_written().alias("line_text"))
         .write.mode("append")
-        .partitionBy("file_path", "part")
+        .partitionBy("file", "part")
         .text(f"{source}/{feed.folder}")
     )
 
 
 def audit_files(archive: DataFrame) -> DataFrame:
     """Each archived file with its feed, its number of data lines and whether it will load."""
-    feed_name = F.coalesce(*(F.when(_in_folder_of(feed), feed.name) for feed in ALL_FEEDS))
-    header = F.coalesce(*(F.when(_in_folder_of(feed), feed.header) for feed in ALL_FEEDS))
-    status = (
-        F.when(feed_name.isNull() | ~F.col("file_path").endswith(".csv"), "IGNORED")
-        .when(~F.col("has_header"), "BAD_HEADER")
-        .when(F.col("data_lines") == 0, "EMPTY")
-        .otherwise("ACCEPTED")
-    )
-    return (
-        archive.groupBy("file_path")
-        .agg(
-            F.count_if(_is_data_line()).alias("data_lines"),
-            F.bool_or(_is_header(header)).alias("has_header"),
-        )
-        .select("file_path", feed_name.alias("feed"), "data_lines", status.alias("file_status"))
+    counts = archive.groupBy("file_path").agg(
+        F.count_if(_is_data_line()).alias("data_lines"),
+        F.bool_or(_is_header(of_feed(lambda feed: feed.header))).alias("has_header"),
     )
+    return with_file_status(counts)
 
 
 def malformed_lines(archive: DataFrame, feed: Feed) -> DataFrame:
     """The lines that loading a feed's archived files sets aside, with the reason."""
-    lines = archive.where(_in_folder_of(feed) & F.col("file_path").endswith(".csv"))
+    lines = archive.where(in_folder_of(feed) & F.col("file_path").endswith(".csv"))
     accepted = lines.where(_is_header(feed.header)).select("file_path")
     malformed = parse_lines(lines.where(_is_data_line()), feed).where("reason IS NOT NULL")
     return lookup_join(
@@ -89,10 +93,6 @@ def _as_written() -> Column:
     return F.concat_ws("", mark, text, F.when(text.endswith("\r"), "\r"))
 
 
-def _in_folder_of(feed: Feed) -> Column:
-    return F.col("file_path").startswith(f"{feed.folder}/")
-
-
 def _is_header(header: Column | str) -> Column:
     return (F.col("line_no") == 1) & F.col("line_text").eqNullSafe(header)
 

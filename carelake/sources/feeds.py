@@ -8,7 +8,9 @@ from datetime import date
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carelake.operators.frames import union_all
 from carelake.session import with_defaults
 
 
@@ -117,6 +119,15 @@ class Feeds:
     def problem_list(self) -> DataFrame:
         return self[PROBLEM_LIST]
 
+    @property
+    def are_dated(self) -> bool:
+        """Whether rows have a `delivery_date`. Those that come straight from CSV have none."""
+        return "delivery_date" in self.patients.columns
+
+    def last_delivery(self) -> date:
+        days = union_all(self[feed].select("delivery_date") for feed in ALL_FEEDS)
+        return days.agg(F.max("delivery_date")).first()[0] or date.min
+
     def delivered_through(self, day: date) -> Feeds:
         """The rows that had arrived by the end of `day`."""
         return Feeds(lambda feed: self[feed].where(f"delivery_date <= DATE '{day}'"))

@@ -13,9 +13,10 @@ from carelake.sources.feeds import (
     Feed,
     Feeds,
 )
-from carelake.sources.landing import Landing, scan_lines
+from carelake.sources.folders import TextFolder
+from carelake.sources.landing import Landing, Store
 from carelake.storage.lake import Lake, Table
-from carelake.storage.scratch import scratch_path
+from carelake.storage.scratch import materialize, scratch_path
 
 MALFORMED_LINES = Table(
     "malformed_lines",
@@ -31,9 +32,15 @@ REFUSED_FILES = Table(
 )
 
 
-def ingest_feed(lake: Lake, source: str, feed: Feed) -> DataFrame:
+def parse_feed(spark: SparkSession, source: str, feed: Feed, store: Store = materialize) -> Landing:
+    """Parse all CSV files of one feed in the landing folder `source`."""
+    folder = TextFolder(spark, source, feed.folder)
+    return Landing(folder.lines(spark.read), folder, feed, store)
+
+
+def ingest_feed(lake: Lake, source: str, feed: Feed, store: Store = materialize) -> DataFrame:
     """The typed rows of one feed's files; bad lines and files go to the lake's quarantine."""
-    landing = Landing(scan_lines(lake.spark.read, source, feed), source, feed)
+    landing = parse_feed(lake.spark, source, feed, store)
     lake.write_all(
         {
             MALFORMED_LINES.partition(feed.name): landing.malformed_lines(),
@@ -43,9 +50,9 @@ def ingest_feed(lake: Lake, source: str, feed: Feed) -> DataFrame:
     return landing.rows()
 
 
-def ingest_feeds(lake: Lake, source: str) -> Feeds:
+def ingest_feeds(lake: Lake, source: str, store: Store = materialize) -> Feeds:
     """Ingest all four feeds from the landing folder `source`."""
-    rows = side_by_side(lake.spark, lambda feed: ingest_feed(lake, source, feed), ALL_FEEDS)
+    rows = side_by_side(lake.spark, lambda feed: ingest_feed(lake, source, feed, store), ALL_FEEDS)
     return Feeds(dict(zip(ALL_FEEDS, rows)).__getitem__)
 
 

@@ -5,45 +5,32 @@ are scanned as splittable text, so a very large one is parsed by many tasks and
 header is checked afterwards, and the parsed lines of a refused file are then left out.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from carelake.functions.text import is_blank
 from carelake.operators.joins import lookup_join
 from carelake.sources.csv_lines import parse_lines
 from carelake.sources.feeds import Feed
-from carelake.storage import files
+from carelake.sources.folders import TextFolder, first_block_position
 from carelake.storage.scratch import materialize
 
-# A file may also come in parts that each start with its header. The parts then lie in folders
-# `file_path=<escaped path of the whole file>/part=<n>`, as Spark's partitioned writer names them.
-PARTS_FOLDER = "/file_path=([^/]+)/"
-LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "{*.csv,part-*.txt}"}
-
-# Up to this many refused files are left out by a filter, and more by a join.
-MAX_LISTED_FILES = 1000
-
-
-def scan_lines(reader: DataFrameReader | DataStreamReader, source: str, feed: Feed) -> DataFrame:
-    """The lines of a feed's CSV files, as a batch or as a stream. A missing folder is an error."""
-    lines = reader.options(**LISTING_OPTIONS).text(f"{source}/{feed.folder}", lineSep="\n")
-    uri = F.col("_metadata.file_path")
-    return lines.where(uri.endswith(".csv") | uri.contains(".csv/part=")).selectExpr(
-        "_metadata.file_path AS file_uri",
-        "_metadata.file_block_start = 0 AS in_first_block",
-        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-    )
+# Stores rows under a name and reads them back.
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 class Landing:
-    """A batch of `scan_lines`, parsed once: its rows, malformed lines and refused files."""
+    """A batch of a folder's lines, parsed once: its rows, malformed lines and refused files."""
 
-    def __init__(self, lines: DataFrame, source: str, feed: Feed):
-        root = files.absolute(lines.sparkSession, source)
+    def __init__(
+        self, lines: DataFrame, folder: TextFolder, feed: Feed, store: Store = materialize
+    ):
         self._feed = feed
-        self._parsed = materialize(_parse(lines, feed), f"{feed.name}-lines")
-        self._manifest = materialize(_check_headers(self._parsed, root, feed), f"{feed.name}-files")
+        self._parsed = store(_parse(lines, feed), f"{feed.name}-lines")
+        checked = folder.with_paths(_check_headers(self._parsed, feed))
+        self._manifest = store(checked, f"{feed.name}-files")
 
     def rows(self) -> DataFrame:
         """The typed fields of the well-formed lines."""
@@ -51,13 +38,8 @@ class Landing:
             return self.rows_with_paths().drop("file_path")
         # A header cannot pass for a row that has a number or a date. So instead of joining every
         # row to its file, it is enough to leave out the refused files.
-        rows = self._parsed.where("reason IS NULL")
-        refused = self._manifest.where("NOT has_header").select("file_uri")
-        listed = [uri for (uri,) in refused.take(MAX_LISTED_FILES + 1)]
-        if len(listed) > MAX_LISTED_FILES:
-            rows = lookup_join(rows, materialize(refused, "refused"), ["file_uri"], "left_anti")
-        elif listed:
-            rows = rows.where(~F.col("file_uri").isin(listed))
+        refused = materialize(self._manifest.where("NOT has_header").select("file_uri"), "refused")
+        rows = lookup_join(self._parsed.where("reason IS NULL"), refused, ["file_uri"], "left_anti")
         return rows.select(*self._feed.fields)
 
     def rows_with_paths(self) -> DataFrame:
@@ -82,15 +64,14 @@ def _parse(lines: DataFrame, feed: Feed) -> DataFrame:
 
     The raw text is kept only where it will be needed: on headers and malformed lines.
     """
-    position = F.when(F.col("in_first_block"), F.monotonically_increasing_id())
-    parsed = parse_lines(lines.withColumn("position", position), feed)
+    parsed = parse_lines(lines.withColumn("position", first_block_position()), feed)
     text = F.col("line_text")
     needed = F.col("reason").isNotNull() | (text == feed.header)
     return parsed.withColumn("line_text", F.when(needed, text)).drop("in_first_block")
 
 
-def _check_headers(parsed: DataFrame, root: str, feed: Feed) -> DataFrame:
-    """One row per CSV file, with its path below `root` and the verdict on its first line."""
+def _check_headers(parsed: DataFrame, feed: Feed) -> DataFrame:
+    """One row per CSV file, with the verdict on its first line."""
     header_position = F.min(F.when(F.col("line_text") == feed.header, F.col("position")))
     return (
         parsed.where("position IS NOT NULL")
@@ -99,18 +80,4 @@ def _check_headers(parsed: DataFrame, root: str, feed: Feed) -> DataFrame:
             header_position.alias("header_position"),
             header_position.eqNullSafe(F.min("position")).alias("has_header"),
         )
-        .withColumn("file_path", _delivered_path(F.col("file_uri"), root))
     )
-
-
-def _delivered_path(uri: Column, root: str) -> Column:
-    """A file's path below the landing folder; for a part, the path of the whole file."""
-    path = _unescape(F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", ""))
-    below_root = F.substr(path, F.lit(len(root.rstrip("/")) + 2))
-    whole_file = F.regexp_extract(below_root, PARTS_FOLDER, 1)
-    return F.when(whole_file == "", below_root).otherwise(_unescape(whole_file))
-
-
-def _unescape(text: Column) -> Column:
-    """Undo percent-escapes. In a path, unlike in a web form, a plus sign is itself."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -35,6 +35,40 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def sizes_below(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Every file at any depth, hidden or not, by its path from the folder, with its bytes."""
+    file_system, root = _locate(spark, folder)
+    sizes, waiting = {}, [("", root)]
+    while waiting:
+        prefix, location = waiting.pop()
+        for entry in file_system.listStatus(location):
+            path = entry.getPath()
+            if entry.isDirectory():
+                waiting.append((f"{prefix}{path.getName()}/", path))
+            else:
+                sizes[prefix + path.getName()] = entry.getLen()
+    return sizes
+
+
+def is_hidden(path: str) -> bool:
+    """Whether a name on the path starts as those of markers and unfinished files do."""
+    return any(name.startswith(("_", ".")) for name in path.split("/"))
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new path, at which it appears only when it is whole."""
+    folder, _, name = target.rpartition("/")
+    unfinished, settings = f"{folder}/.{name}.part", spark._jsc.hadoopConfiguration()
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    utilities.copy(*_locate(spark, source), *_locate(spark, unfinished), False, settings)
+    move(spark, unfinished, target)
+
+
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Rename the files of a folder that end in `old` so that they end in `new`."""
     for name in names_in(spark, folder):

@@ -5,15 +5,26 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.session import side_by_side, with_defaults
 from carelake.storage import files
 from carelake.storage.scratch import scratch_path
 
-# The markers in a merge's staging folder: its rows are all there, and they are no longer due.
+# The markers in a staging folder: its rows are all there, the table's earlier rows are gone,
+# and nothing more is due.
 READY = "_READY"
+CLEARED = "_CLEARED"
 CLOSED = "_CLOSED"
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# The partition for values that no folder can be named after: those that may be too long once
+# they are escaped, that hold control characters, or that are reserved.
+OVERFLOW = "__overflow__"
+MAX_PARTITION_BYTES = 64
+UNFIT_FOR_A_FOLDER = rf"\p{{Cntrl}}|\A(?:{OVERFLOW}|{NULL_PARTITION})\z"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -21,6 +32,8 @@ class Table:
 
     Set `many_partitions` if every task would otherwise write a sliver of a file into each
     partition. Rows are then shuffled by partition first, and Spark splits the large ones.
+    `free_text` names a partition column that can hold anything. Its unfit values share the
+    OVERFLOW partition, whose files keep them in the column `overflow_text`.
     """
 
     name: str
@@ -28,11 +41,36 @@ class Table:
     columns: dict[str, str]
     partition_by: tuple[str, ...] = ()
     many_partitions: bool = False
+    free_text: str | None = None
 
     @property
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    @property
+    def on_disk(self) -> Table:
+        """The table as its files and folders spell it."""
+        extra = {"overflow_text": "string"} if self.free_text else {}
+        return replace(self, columns=self.columns | extra, free_text=None)
+
+    def to_disk(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of `rows`, as rows of `on_disk`."""
+        rows = rows.select(*self.columns)
+        if not self.free_text:
+            return rows
+        text = F.col(self.free_text)
+        is_unfit = (F.octet_length(text) > MAX_PARTITION_BYTES) | text.rlike(UNFIT_FOR_A_FOLDER)
+        place = F.when(is_unfit, OVERFLOW).otherwise(text)
+        return rows.withColumns({self.free_text: place, "overflow_text": F.when(is_unfit, text)})
+
+    def from_disk(self, rows: DataFrame) -> DataFrame:
+        """Undo `to_disk`. As a union, it still lets a filter on the column skip partitions."""
+        if not self.free_text:
+            return rows
+        overflows = F.col(self.free_text).eqNullSafe(OVERFLOW)
+        restored = rows.where(overflows).withColumn(self.free_text, F.col("overflow_text"))
+        return rows.where(~overflows).union(restored).drop("overflow_text")
+
     def at(self, folder: str) -> Table:
         """A table of the same shape in another folder."""
         return replace(self, folder=folder)
@@ -66,20 +104,37 @@ class Lake:
         The declared schema keeps a partition value such as `01` from being read as a number.
         Null and empty partition values share one folder and both come back as null.
         """
-        return self.spark.read.schema(table.schema).parquet(self.path(table))
+        reader = self.spark.read.schema(table.on_disk.schema)
+        return table.from_disk(reader.parquet(self.path(table)))
 
     def read(self, table: Table) -> DataFrame:
         """The stored rows, with their columns in the declared order."""
         return self.scan(table).select(*table.columns)
 
+    def no_rows(self, table: Table) -> DataFrame:
+        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
+        return self.spark.range(0, numPartitions=1).select(*nulls)
+
     def write(self, table: Table, rows: DataFrame) -> None:
         """Replace the table's rows, so that a rerun doubles nothing.
 
-        An unfinished merge is called off, or it would later bring the old rows back.
+        The earlier rows stay readable, also for `rows` itself, until all new files are written.
+        An unfinished change is then called off, or it would later bring old rows back.
         """
-        for stage in self.unfinished_merges(table):
-            files.write_text(self.spark, f"{stage}/{CLOSED}")
-        self._overwrite(table, rows, "static")
+        if not (self.has(table) or self.open_stages(table)):
+            self.append(table, rows)
+            return
+        stage = files.OwnFolder(self.spark, self.staging_area(table), "write")
+        try:
+            self._writer(table, rows).parquet(f"{stage.path}/rows")
+        except Exception:
+            stage.remove()
+            raise
+        for earlier in self.open_stages(table):
+            self.mark(earlier, CLOSED)
+        self.mark(stage.path, READY)
+        self.move_in(table, stage.path)
+        stage.remove()
 
     def write_all(self, contents: dict[Table, DataFrame]) -> None:
         """Replace the rows of several tables side by side."""
@@ -91,32 +146,47 @@ class Lake:
         return self.read(table)
 
     def write_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in and leave the files of the others alone."""
-        self._overwrite(table, rows, "dynamic")
+        """Replace the partitions that `rows` fall in and leave the files of the others alone.
+
+        Spark swaps the partitions only once all their new files are written, so `rows` may be
+        read from the table itself.
+        """
+        writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self._writer(table, rows).mode("append").parquet(self.path(table))
 
     def staging_area(self, table: Table) -> str:
-        return f"{self.root}/staging/{table.name}"
+        return f"{self.root}/staging/{table.folder}"
 
-    def unfinished_merges(self, table: Table) -> list[str]:
+    def mark(self, stage: str, marker: str) -> None:
+        files.write_text(self.spark, f"{stage}/{marker}")
+
+    def open_stages(self, table: Table, kind: str = "") -> list[str]:
         """The staging folders whose rows are complete but may not have reached the table."""
         area = self.staging_area(table)
-        stages = (f"{area}/{name}" for name in files.names_in(self.spark, area))
+        names = (name for name in files.names_in(self.spark, area) if name.startswith(kind))
         return [
-            stage
-            for stage in stages
-            if {READY, CLOSED}.intersection(files.names_in(self.spark, stage)) == {READY}
+            f"{area}/{name}"
+            for name in names
+            if {READY, CLOSED}.intersection(files.names_in(self.spark, f"{area}/{name}")) == {READY}
         ]
 
-    def _overwrite(self, table: Table, rows: DataFrame, scope: str) -> None:
-        writer = self._writer(table, rows).option("partitionOverwriteMode", scope)
-        writer.mode("overwrite").parquet(self.path(table))
+    def move_in(self, table: Table, stage: str) -> None:
+        """Put a write's staged files in the place of the table's rows. It can be resumed."""
+        if not files.exists(self.spark, f"{stage}/{CLEARED}"):
+            writer = self._writer(table, self.no_rows(table)).mode("overwrite")
+            writer.option("partitionOverwriteMode", "static").parquet(self.path(table))
+            self.mark(stage, CLEARED)
+        for name in files.names_in(self.spark, f"{stage}/rows"):
+            if name != "_SUCCESS":
+                files.move(self.spark, f"{stage}/rows/{name}", f"{self.path(table)}/{name}")
+        self.mark(stage, CLOSED)
 
     @staticmethod
     def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(*table.columns)
+        rows = table.to_disk(rows)
         if table.many_partitions:
             rows = rows.hint("rebalance", *table.partition_by)
         return rows.write.partitionBy(*table.partition_by)

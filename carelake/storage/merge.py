@@ -1,126 +1,142 @@
 """Changing some rows of a stored table, safely under failure and retry.
 
-Spark cannot overwrite the files that it is reading, and a job that dies while overwriting
-would lose rows. So the new contents of the affected partitions are first written to a staging
-folder in the lake and then copied into place. If the copy is interrupted, the staged rows stay
-and the next merge finishes it before it reads the table.
+The change itself, which is its keys and their new rows, is first stored in a staging folder. The
+partitions that it touches are then written anew, once, and Spark swaps them in. Applying a change
+again gives the same table, so the next merge simply repeats one that was interrupted.
 """
 
 import json
-import operator
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.frames import is_small, union_all
 from carelake.operators.joins import lookup_join
 from carelake.storage import files
 from carelake.storage.lake import CLOSED, READY, Lake, Table
-from carelake.storage.scratch import materialize
+from carelake.storage.scratch import materialize, scratch_scope
 
-Partition = dict[str, str | int | None]
+# The folders in which Spark gathers new partitions before it swaps them into a table.
+SPARK_STAGING = ".spark-staging"
 
+Revision = Callable[[DataFrame], DataFrame]
 
-def merge_rows(
-    lake: Lake, table: Table, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Replace the stored rows that match `keys` by what `revise` makes of them.
+
+def merge_rows(lake: Lake, table: Table, keys: DataFrame, revise: Revision | None) -> None:
+    """Replace the stored rows that match `keys` by what `revise` makes of them, or by nothing.
 
     `keys` holds distinct values of some of the table's columns; null matches null. `revise`
-    may return rows for new keys and for any partition. Only the partitions that lose or gain
-    rows are rewritten.
+    may return rows for any of these keys and for any partition. Only the partitions that lose
+    or gain rows are rewritten.
     """
-    keys, matched = _match(lake, table, keys)
-    if table.partition_by:
-        # Both are read once to find the partitions that change, and again to change them.
-        matched = materialize(matched, "matched")
-        # An empty value is stored in the null partition, so that is the one that it changes.
-        revised = revise(matched).replace("", None, list(table.partition_by))
-        revised = materialize(revised.select(*table.columns), "revised")
-    else:
-        revised = revise(matched).select(*table.columns)
-    _swap(lake, table, keys, matched, revised)
+    finish_interrupted_merge(lake, table)
+    stage = files.OwnFolder(lake.spark, lake.staging_area(table), "merge")
+    staged = Lake(lake.spark, stage.path)
+    with scratch_scope():
+        # With the keys' size known, few keys shuffle no table.
+        keys = staged.publish(_part_of(table, "keys", keys.columns), keys)
+        stored, revised = lake.read(table), lake.no_rows(table)
+        matched = _matching(stored, keys, "left_semi")
+        if revise:
+            matched = materialize(matched, "matched")
+            revised = staged.publish(_part_of(table, "rows", table.columns), revise(matched))
+        if not table.partition_by:
+            lake.write(table, _matching(stored, keys, "left_anti").unionByName(revised))
+        elif remaining := _remaining_rows(table, stored, matched, revised):
+            plan = {"keys": keys.columns, "remaining": remaining}
+            plan["abandoned"] = swap_folders(lake.spark, lake.path(table))
+            files.write_text(lake.spark, f"{stage.path}/plan.json", json.dumps(plan))
+            lake.mark(stage.path, READY)
+            _apply(lake, table, stage.path)
+    stage.remove()
 
 
 def delete_rows(lake: Lake, table: Table, keys: DataFrame) -> None:
     """Remove the stored rows that match `keys`, rewriting only the partitions that hold some."""
-    keys, matched = _match(lake, table, keys)
-    if is_small(keys):
-        # The other rows then pass straight from file to file and stay laid out by partition.
-        table = replace(table, many_partitions=False)
-    _swap(lake, table, keys, matched, lake.read(table).where(F.lit(False)))
+    merge_rows(lake, table, keys, None)
 
 
 def finish_interrupted_merge(lake: Lake, table: Table) -> None:
-    """Complete a merge that was staged in full but died while copying into the table."""
-    for stage in lake.unfinished_merges(table):
+    """Complete a write or a merge that was staged in full but died before it was through."""
+    for stage in lake.open_stages(table, "write"):
+        lake.move_in(table, stage)
+    for stage in lake.open_stages(table, "merge"):
         _apply(lake, table, stage)
 
 
-def _match(lake: Lake, table: Table, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The keys and their stored rows. With the keys' size known, few keys shuffle no table."""
-    finish_interrupted_merge(lake, table)
-    keys = materialize(keys, "keys")
-    return keys, lookup_join(lake.read(table), keys, keys.columns, "left_semi", match_nulls=True)
+def swap_folders(spark: SparkSession, folder: str) -> list[str]:
+    """What jobs that died while replacing partitions have left in a table's folder."""
+    return [name for name in files.names_in(spark, folder) if name.startswith(SPARK_STAGING)]
 
 
-def _swap(
-    lake: Lake, table: Table, keys: DataFrame, leaving: DataFrame, entering: DataFrame
-) -> None:
-    affected, emptied = lake.read(table), []
-    if table.partition_by:
-        touched, emptied = _partition_changes(table, affected, leaving, entering)
-        if not touched:
-            return
-        affected = affected.where(reduce(operator.or_, map(_in_partition, touched)))
-    staying = lookup_join(affected, keys, keys.columns, "left_anti", match_nulls=True)
+def finish_swap(spark: SparkSession, folder: str, abandoned: list[str]) -> None:
+    """Move in a partition that a dying job had already removed but not yet replaced.
 
-    stage = files.OwnFolder(lake.spark, lake.staging_area(table), "merge")
-    Lake(lake.spark, stage.path).write(table.at("rows"), staying.unionByName(entering))
-    files.write_text(lake.spark, f"{stage.path}/emptied.json", json.dumps(emptied))
-    files.write_text(lake.spark, f"{stage.path}/{READY}")
-    _apply(lake, table, stage.path)
-    stage.remove()
+    `abandoned` are the `swap_folders` that were there before that job, and are out of date.
+    """
+    for name in set(swap_folders(spark, folder)) - set(abandoned):
+        paths = files.sizes_below(spark, f"{folder}/{name}")
+        for partition in {path.rpartition("/")[0] for path in paths if not files.is_hidden(path)}:
+            if not files.exists(spark, f"{folder}/{partition}"):
+                files.move(spark, f"{folder}/{name}/{partition}", f"{folder}/{partition}")
 
 
-def _partition_changes(
+def _part_of(table: Table, folder: str, columns: Iterable[str]) -> Table:
+    return Table(table.name, folder, {name: table.columns[name] for name in columns})
+
+
+def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return lookup_join(rows, keys, keys.columns, how, match_nulls=True)
+
+
+def _partition(table: Table) -> Column:
+    """The partition of a row of `table.on_disk`, as JSON. An empty value is stored as null."""
+    values = (F.nullif(F.col(name).cast("string"), F.lit("")) for name in table.partition_by)
+    return F.to_json(F.array(*values))
+
+
+def _remaining_rows(
     table: Table, stored: DataFrame, leaving: DataFrame, entering: DataFrame
-) -> tuple[list[Partition], list[Partition]]:
-    """The partitions that lose or gain rows, and those of them that end up without any."""
+) -> dict[str, int]:
+    """The partitions that lose or gain rows, with the number of rows that each ends up with."""
     movements = union_all(
-        rows.select(*table.partition_by, F.lit(change).alias("change"), F.lit(moves).alias("moves"))
+        table.to_disk(rows)
+        .select(*table.partition_by)
+        .withColumns({"change": F.lit(change), "moves": F.lit(moves)})
         for rows, change, moves in ((stored, 1, False), (leaving, -1, True), (entering, 1, True))
     )
     balances = (
-        movements.groupBy(F.struct(*table.partition_by).alias("partition"))
+        movements.replace("", None, list(table.partition_by))
+        .groupBy(*table.partition_by)
         .agg(F.sum("change").alias("remaining"), F.bool_or("moves").alias("touched"))
-        .where("touched")
-        .collect()
     )
-    touched = [balance.partition.asDict() for balance in balances]
-    emptied = [balance.partition.asDict() for balance in balances if balance.remaining == 0]
-    return touched, emptied
-
-
-def _in_partition(partition: Partition) -> Column:
-    matches = (F.col(column).eqNullSafe(value) for column, value in partition.items())
-    return reduce(operator.and_, matches)
+    return dict(balances.where("touched").select(_partition(table), "remaining").collect())
 
 
 def _apply(lake: Lake, table: Table, stage: str) -> None:
-    staged = Lake(lake.spark, stage).read(table.at("rows"))
-    # The staged files are laid out by partition already, so the copy needs no shuffle.
-    lake.write_partitions(replace(table, many_partitions=False), staged)
-    for partition in json.loads(files.read_text(lake.spark, f"{stage}/emptied.json")):
-        _overwrite_with_no_rows(lake, table, partition)
-    files.write_text(lake.spark, f"{stage}/{CLOSED}")
+    plan = json.loads(files.read_text(lake.spark, f"{stage}/plan.json"))
+    finish_swap(lake.spark, lake.path(table), plan["abandoned"])
+    staged, revised = Lake(lake.spark, stage), _part_of(table, "rows", table.columns)
+    keys = staged.read(_part_of(table, "keys", plan["keys"]))
+    touched = lake.read(table.on_disk).where(_partition(table).isin(list(plan["remaining"])))
+    rows = _matching(table.from_disk(touched), keys, "left_anti")
+    if staged.has(revised):
+        rows = rows.unionByName(staged.read(revised))
+    elif is_small(keys):
+        # The other rows then pass straight from file to file and stay laid out by partition.
+        table = replace(table, many_partitions=False)
+    lake.write_partitions(table, rows)
+    for partition, remaining in plan["remaining"].items():
+        if not remaining:
+            values = dict(zip(table.partition_by, json.loads(partition)))
+            _overwrite_with_no_rows(lake, table.on_disk, values)
+    lake.mark(stage, CLOSED)
 
 
-def _overwrite_with_no_rows(lake: Lake, table: Table, partition: Partition) -> None:
+def _overwrite_with_no_rows(lake: Lake, table: Table, partition: dict[str, str | None]) -> None:
     """A dynamic overwrite passes over a partition without new rows, so it has to be named."""
     view = f"{table.name}_{uuid.uuid4().hex}"
     # Spark can name the null partition only of a text column.

@@ -1,19 +1,20 @@
 """Row by row on the claim stream: enrichment, and dropping re-sent copies."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.marts.enrichment import enrich_claims, same_day_counts
 from carelake.marts.tables import CLAIMS_ENRICHED
+from carelake.operators.joins import lookup_join
 from carelake.quality.cleaning import CleanTables
-from carelake.sources.feeds import CLAIMS, Feeds, read_feeds
+from carelake.sources.feeds import CLAIMS, PATIENTS, PROBLEM_LIST, PROCEDURES, Feeds, read_feeds
+from carelake.storage.increments import AppendedTable
 from carelake.storage.lake import Lake, Table
 from carelake.storage.scratch import materialize
 from carelake.streaming.arrivals import replay
-from carelake.streaming.sinks import AppendedTable, drain, start
+from carelake.streaming.sinks import drain, start
 
 LIVE_ENRICHED = Table(
     "live_claims_enriched",
@@ -27,6 +28,7 @@ LIVE_ENRICHED = Table(
     },
     partition_by=CLAIMS_ENRICHED.partition_by,
     many_partitions=True,
+    free_text=CLAIMS_ENRICHED.free_text,
 )
 DISTINCT_CLAIMS = Table("distinct_claims", "live/distinct-claims", CLAIMS.fields)
 
@@ -49,18 +51,36 @@ def first_sightings(stream: DataFrame, key: Sequence[Column | str]) -> DataFrame
 def enrich_arrivals(lake: Lake, feeds: Feeds) -> DataFrame:
     """Append the arriving claims, enriched from the stored patients and procedures.
 
-    The procedures are counted once per run, however many batches it has, and not in an idle run.
+    A batch cleans only the patients, and counts only the days, that its own claims name.
     """
-    clean, output = CleanTables(feeds), AppendedTable(lake, LIVE_ENRICHED)
-    same_day = cache(lambda: materialize(same_day_counts(clean.procedures), "same-day"))
+    output = AppendedTable(lake, LIVE_ENRICHED)
 
     def write_batch(claims: DataFrame, batch_id: int) -> None:
-        output.append(enrich_claims(clean.patients, claims, same_day()), batch_id)
+        clean = CleanTables(concerning(claims, feeds))
+        same_day = same_day_counts(clean.procedures)
+        output.append(enrich_claims(clean.patients, claims, same_day), batch_id)
 
-    drain(start(clean.claims, lake, LIVE_ENRICHED.name, write_batch))
+    drain(start(CleanTables(feeds).claims, lake, LIVE_ENRICHED.name, write_batch))
     return output.read()
 
 
+def concerning(claims: DataFrame, feeds: Feeds) -> Feeds:
+    """The feeds with only the patients of some claims, and only the procedures of their days.
+
+    The keys are stored first, so that few keys are broadcast and shuffle none of the feeds.
+    """
+    days = claims.selectExpr("patient_id", "claim_date AS procedure_date").distinct()
+    days = materialize(days, "claim-days")
+    ids = days.select("patient_id")
+    matches = {PATIENTS: ids, PROBLEM_LIST: ids, PROCEDURES: days}
+    return feeds.replacing(
+        {
+            feed: lookup_join(feeds[feed], keys, keys.columns, "left_semi")
+            for feed, keys in matches.items()
+        }
+    )
+
+
 def drop_resent_claims(lake: Lake, feeds: Feeds) -> DataFrame:
     """Append each version of a claim when it first arrives.
 

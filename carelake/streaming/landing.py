@@ -11,10 +11,12 @@ from carelake.session import side_by_side
 from carelake.settings import RUN_DATE
 from carelake.sources.archive import read_archive, restore_files
 from carelake.sources.feeds import ALL_FEEDS, Feed
-from carelake.sources.landing import Landing, scan_lines
+from carelake.sources.folders import TextFolder
+from carelake.sources.landing import Landing
+from carelake.storage.increments import AppendedTable
 from carelake.storage.lake import Lake, Table
 from carelake.streaming.arrivals import STREAM_OPTIONS, new_inbox
-from carelake.streaming.sinks import AppendedTable, drain, start
+from carelake.streaming.sinks import checkpoints, drain, start
 
 # The folder of a lake in which the rows land. Any job can read it as a folder of feed tables.
 LANDED = "landed"
@@ -63,8 +65,10 @@ def land_new_files(lake: Lake, source: str, run_date: date = RUN_DATE) -> DataFr
 
 
 def _start_feed(lake: Lake, source: str, feed: Feed, run_date: date) -> StreamingQuery:
+    folder = TextFolder(lake.spark, source, feed.folder, f"{checkpoints(lake)}/copies/{feed.name}")
+
     def write_batch(lines: DataFrame, batch_id: int) -> None:
-        landing = Landing(lines, source, feed)
+        landing = Landing(lines, folder, feed)
         rows = landing.rows_with_paths().withColumn("delivery_date", F.lit(run_date))
         contents = {
             landed_rows(lake, feed): rows,
@@ -73,7 +77,7 @@ def _start_feed(lake: Lake, source: str, feed: Feed, run_date: date) -> Streamin
         }
         side_by_side(lake.spark, lambda table: table.append(contents[table], batch_id), contents)
 
-    lines = scan_lines(lake.spark.readStream.options(**STREAM_OPTIONS), source, feed)
+    lines = folder.lines(lake.spark.readStream.options(**STREAM_OPTIONS))
     return start(lines, lake, f"landing-{feed.name}", write_batch)
 
 
@@ -85,7 +89,6 @@ def stream_csv_ingest(
     source = new_inbox(lake)
     wave_of_file = F.width_bucket(F.crc32("file_path"), F.lit(0), F.lit(2**32), waves)
     for wave in range(1, waves + 1):
-        arrivals = archive.where(wave_of_file == wave)
-        side_by_side(spark, lambda feed: restore_files(arrivals, source, feed), ALL_FEEDS)
+        restore_files(archive.where(wave_of_file == wave), source, *ALL_FEEDS)
         landed = land_new_files(lake, source)
     return landed

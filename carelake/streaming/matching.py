@@ -2,21 +2,22 @@
 
 A stream-stream join would pair every claim of a busy day with every procedure, and hold all
 rows in state for ever. Here each batch is boiled down to one entry per claim and one count per
-day and stored. Only the days that a batch touches are then matched again.
+day, and stored by date of service. Only the dates that a batch touches are read and matched again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.functions.dates import in_years
-from carelake.operators.frames import union_all, years_of
+from carelake.functions.dates import week_start
+from carelake.operators.frames import union_all
 from carelake.operators.joins import lookup_join
 from carelake.quality.cleaning import CleanTables
 from carelake.sources.feeds import CLAIMS, PROCEDURES, Feeds, read_feeds
+from carelake.storage.increments import KeyedTable
 from carelake.storage.lake import Lake, Table
 from carelake.storage.scratch import materialize
 from carelake.streaming.arrivals import replay
-from carelake.streaming.sinks import AppendedTable, KeyedTable, drain, start
+from carelake.streaming.sinks import drain, start
 
 DAY = ["patient_id", "claim_date"]
 
@@ -33,13 +34,19 @@ MATCHES = Table(
 )
 
 # What has arrived: claims, and for procedures a count per day in an entry without a claim id.
-ARRIVALS = Table("same_day_arrivals", "state/same-day-arrivals", MATCHES.columns)
+# A folder per date would make hundreds of tiny files out of each batch's late rows, so a week
+# shares one and is sorted by date. A batch that is run again replaces its own folders.
+ARRIVALS = Table(
+    "same_day_arrivals",
+    "state/same-day-arrivals",
+    MATCHES.columns | {"week": "date", "batch": "bigint"},
+    partition_by=("week", "batch"),
+)
 
 
 def match_arrivals(lake: Lake, feeds: Feeds) -> DataFrame:
     """Update the claims that a same-day procedure supports, with the number of procedures."""
-    clean = CleanTables(feeds)
-    arrivals, matches = AppendedTable(lake, ARRIVALS), KeyedTable(lake, MATCHES, ["claim_id", *DAY])
+    clean, matches = CleanTables(feeds), KeyedTable(lake, MATCHES, ["claim_id", *DAY])
     events = union_all(
         [
             clean.claims.select(*DAY, "claim_id", "claim_amount"),
@@ -48,28 +55,39 @@ def match_arrivals(lake: Lake, feeds: Feeds) -> DataFrame:
     ).where("claim_date IS NOT NULL")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        arrivals.append(_entries(batch), batch_id)
-        new = arrivals.read_batches([batch_id])
-        matches.upsert(_matches_on_days_of(new, arrivals.read()), batch_id)
+        new = materialize(_entries(batch).withColumn("batch", F.lit(batch_id)), "arrivals")
+        in_order = new.hint("rebalance", "week").sortWithinPartitions("week", "batch", "claim_date")
+        lake.write_partitions(ARRIVALS, in_order)
+        matches.upsert(_matches_on_days_of(new, arrived_on_dates_of(lake, new)), batch_id)
 
     drain(start(events, lake, MATCHES.name, write_batch))
     return matches.read()
 
 
+def arrived_on_dates_of(lake: Lake, entries: DataFrame) -> DataFrame:
+    """All arrivals for the dates of some stored entries. No other week's folder is even listed."""
+    by_week = entries.groupBy(F.col("week").cast("string"))
+    weeks = dict(by_week.agg(F.collect_set(F.unix_date("claim_date"))).collect())
+    if not weeks:
+        return lake.no_rows(ARRIVALS)
+    reader = lake.spark.read.schema(ARRIVALS.schema).option("basePath", lake.path(ARRIVALS))
+    dates = ", ".join(f"date_from_unix_date({day})" for days in weeks.values() for day in days)
+    folders = (lake.path(ARRIVALS.partition(week)) for week in weeks)
+    return reader.parquet(*folders).where(f"claim_date IN ({dates})")
+
+
 def _entries(events: DataFrame) -> DataFrame:
-    """Sorted by date, so that a later search for some years skips most of each file."""
     return (
         events.groupBy(*DAY, "claim_id")
         .agg(
             F.max("claim_amount").alias("claim_amount"),
             F.count_if(F.isnull("claim_id")).alias("related_procedures"),
         )
-        .sortWithinPartitions("claim_date")
+        .withColumn("week", week_start("claim_date"))
     )
 
 
-def _matches_on_days_of(new: DataFrame, arrived: DataFrame) -> DataFrame:
-    nearby = arrived.where(in_years("claim_date", years_of(new, "claim_date")))
+def _matches_on_days_of(new: DataFrame, nearby: DataFrame) -> DataFrame:
     procedure_days = materialize(
         nearby.where("claim_id IS NULL")
         .join(new.select(*DAY).distinct(), DAY, "left_semi")

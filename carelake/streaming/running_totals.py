@@ -24,10 +24,11 @@ from carelake.operators.frames import union_all
 from carelake.quality.cleaning import CleanTables
 from carelake.quality.monitoring import ON_TIME_DAYS
 from carelake.sources.feeds import CLAIMS, PROCEDURES, Feeds, read_feeds
+from carelake.storage.increments import AppendedTable, KeyedTable
 from carelake.storage.lake import Lake, Table
 from carelake.streaming.arrivals import replay
 from carelake.streaming.claims import first_sightings
-from carelake.streaming.sinks import AppendedTable, KeyedTable, drain, start
+from carelake.streaming.sinks import drain, start
 
 LIVE_MONTHS = Table("live_months", "live/monthly-performance", MONTHLY_PERFORMANCE.columns)
 LIVE_PATIENTS = Table(

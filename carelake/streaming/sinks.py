@@ -1,95 +1,16 @@
-"""Lake tables that streams write to, with each micro-batch taking effect exactly once.
+"""Running a stream until it has caught up, with each micro-batch taking effect exactly once.
 
-A micro-batch owns the folder `batch=<id>` of a table. Spark records a batch as done only after
-its writes succeed, and runs it again with the same id and rows if they did not; that second
-run replaces the folder. A table and its stream's checkpoint belong together.
+Spark records a batch as done only after its writes succeed, and runs it again with the same id
+and rows if they did not. The tables that streams write to replace what such a batch had written.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carelake.operators.joins import null_safe_join
-from carelake.operators.ranking import top_ranks
-from carelake.storage import files
-from carelake.storage.lake import Lake, Table
-
-# A keyed table stores all its rows anew after this many batches, so that readers stay fast.
-BATCHES_PER_SNAPSHOT = 32
-
-
-class AppendedTable:
-    """A table to which each micro-batch adds rows."""
-
-    def __init__(self, lake: Lake, table: Table):
-        self.lake = lake
-        self.table = table
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        self.lake.write(self._batch(batch_id), rows)
-
-    def read(self) -> DataFrame:
-        return self.read_batches(self._batch_ids()).drop("batch")
-
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of some batches, with their `batch`."""
-        reader = self.lake.spark.read.schema(f"{self.table.schema}, batch bigint")
-        if batch_ids:
-            reader = reader.option("basePath", self.lake.path(self.table))
-        rows = reader.parquet(*(self.lake.path(self._batch(number)) for number in batch_ids))
-        return rows.select(*self.table.columns, "batch")
-
-    def _batch(self, batch_id: int) -> Table:
-        return self.table.at(f"{self.table.folder}/batch={batch_id}")
-
-    def _batch_ids(self) -> list[int]:
-        names = files.names_in(self.lake.spark, self.lake.path(self.table))
-        return sorted(int(name.removeprefix("batch=")) for name in names if "batch=" in name)
-
-
-class KeyedTable(AppendedTable):
-    """A table with one current row per key, which each micro-batch updates.
-
-    A batch stores only the rows that it changes, so its cost does not grow with the table, and
-    a reader takes each key's latest row.
-    """
-
-    def __init__(self, lake: Lake, table: Table, key: Sequence[str]):
-        super().__init__(lake, table)
-        self.key = key
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace `rows`, of which there is at most one per key."""
-        if _is_snapshot(batch_id):
-            changes = rows.select(*self.table.columns, F.lit(batch_id).alias("batch"))
-            rows = self._latest(self.read_batches(self._live_batches(batch_id)).union(changes))
-        self.append(rows, batch_id)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current before a given batch.
-
-        The oldest batch holds most rows, and is not shuffled as long as the later ones are small.
-        """
-        live = self._live_batches(before)
-        base, later = self.read_batches(live[:1]), self.read_batches(live[1:])
-        unchanged = null_safe_join(base, later.select(*self.key), self.key, "left_anti")
-        return unchanged.drop("batch").union(self._latest(later))
-
-    def _live_batches(self, before: int | None) -> list[int]:
-        batch_ids = [number for number in self._batch_ids() if before is None or number < before]
-        # The newest batch may still be in the making, so it is not trusted as a snapshot.
-        snapshot = max(filter(_is_snapshot, batch_ids[:-1]), default=0)
-        return [number for number in batch_ids if number >= snapshot]
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        latest = top_ranks(versions, self.key, [F.desc("batch")], 1, "recency")
-        return latest.select(*self.table.columns)
-
-
-def _is_snapshot(batch_id: int) -> bool:
-    return (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0
+from carelake.storage.lake import Lake
+from carelake.storage.scratch import scratch_scope
 
 
 def checkpoints(lake: Lake) -> str:
@@ -103,11 +24,16 @@ def start(
 
     Of a streaming aggregate, a batch holds the groups that it changed, with their new totals.
     """
+
+    def write_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            write_batch(batch, batch_id)
+
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoints(lake)}/{name}")
         .trigger(availableNow=True)
-        .foreachBatch(write_batch)
+        .foreachBatch(write_and_tidy_up)
         .start()
     )
 

@@ -1,5 +1,6 @@
 """The command line, driven as an operator would drive it."""
 
+import hmac
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -7,8 +8,10 @@ import pytest
 
 from carelake.cli import main
 from carelake.jobs import JOBS
+from carelake.marts.release import RELEASED_CLAIMS, WITHHELD
 from carelake.marts.tables import MONTHLY_PERFORMANCE, PATIENT_SUMMARY
-from carelake.sources.feeds import ALL_FEEDS
+from carelake.sources.feeds import ALL_FEEDS, CLAIMS, PATIENTS
+from carelake.sources.preflight import preflight_folder
 from carelake.streaming.claims import DISTINCT_CLAIMS
 from tests.compare import assert_same_rows
 from tests.rows import EARLY, LATE, claim, csv_lines, listing, patient, procedure, write_files
@@ -58,6 +61,53 @@ def test_landed_files_are_merged_night_by_night(lake, tmp_path):
     assert_same_rows(lake.read(MONTHLY_PERFORMANCE).select("total_revenue"), [(20_300.0,)])
 
 
+def test_a_preflight_names_the_feeds_that_are_not_ready(spark, tmp_path):
+    claims = csv_lines(CLAIMS, [*ROWS["claims"], claim("C3", "UNKNOWN")])
+    files = {
+        "raw-data/patients/a.csv": csv_lines(PATIENTS, ROWS["patients"]),
+        "raw-data/claims/a.csv": [*claims, "broken on purpose"],
+        "raw-data/claims/_resent/.a.csv": claims[:2],
+        "raw-data/procedures/wrong-header.csv": claims,
+    }
+    source = write_files(tmp_path / "in", files)
+    landed = set(Path(source).rglob("*"))
+    assert_same_rows(
+        preflight_folder(spark, source)[0],
+        [
+            ("patients", 1, 0, 3, 0, 0, 0, True),
+            ("claims", 2, 0, 5, 1, 1, 1, True),
+            ("procedures", 0, 1, 0, 0, 0, 0, False),
+            ("problem_list", 0, 0, 0, 0, 0, 0, False),
+        ],
+    )
+    with pytest.raises(SystemExit, match="not ready: problem_list, procedures"):
+        main(["preflight", f"--source={source}", f"--output={tmp_path}/files"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/files").select("file_path"), zip(files))
+    assert set(Path(source).rglob("*")) == landed
+
+
+def test_a_release_masks_what_too_few_patients_share(lake, tables, tmp_path):
+    people = [patient("A"), patient("B"), patient("C", city=""), patient("D", city=None)]
+    people += [patient("E", gender="M"), patient("F"), patient("F", state=None, delivery_date=LATE)]
+    people += [patient("OLD", age=90), patient("IDLE", age=90)]
+    claims = [claim(patient_id=each) for each in [*"ABCDEF", "OLD", "OLD"]]
+    # The key is made up, and longer than a block of the hash.
+    key = "k" * 70
+    (tmp_path / "key").write_text(key)
+    options = [f"--target={lake.root}", f"--key-file={tmp_path}/key", "--min-group=2"]
+    main(["release", f"--data={tables(patients=people, claims=claims)}", *options])
+    shown = {"AB": (0, "F", "VQ", "Kest"), "CD": (1, "F", "VQ", None), "EF": (2, None, None, None)}
+    assert_same_rows(
+        lake.read(RELEASED_CLAIMS).select("patient_token", "mask_level", "gender", "state", "city"),
+        [
+            (hmac.digest(key.encode(), each.encode(), "sha256").hex(), *attributes)
+            for ids, attributes in shown.items()
+            for each in ids
+        ],
+    )
+    assert_same_rows(lake.read(WITHHELD), [(1, 2)])
+
+
 def test_a_stream_takes_up_its_inbox(lake, tables):
     folder, target = tables(**ROWS), f"--target={lake.root}"
     claims = lake.spark.read.parquet(f"{folder}/insurance_claims.parquet")

@@ -1,19 +1,27 @@
 """Merges into stored tables: repeats, crashes, moved rows and untouched files."""
 
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
+from carelake.jobs import JOBS
 from carelake.marts import tables
-from carelake.plans.address_history import ADDRESS_HISTORY, load_addresses, merge_addresses
+from carelake.plans.address_history import (
+    ADDRESS_HISTORY,
+    load_addresses,
+    merge_addresses,
+    stored_addresses,
+)
 from carelake.plans.backfill import backfill_years
 from carelake.plans.current_claims import CURRENT_CLAIMS, load_claims, merge_claims
-from carelake.plans.incremental_summary import load_summary, update_summary
+from carelake.plans.incremental_summary import CARE_TOTALS, load_summary, update_summary
 from carelake.plans.refresh import Refresh
 from carelake.plans.restatement import restate_months
 from carelake.plans.retraction import PATIENT_LEVEL_OUTPUTS, REMOVAL_LOG, retract_patients
 from carelake.settings import CUTOFF
-from carelake.storage.lake import Lake, Table
+from carelake.storage.increments import AppendedTable
+from carelake.storage.lake import CLEARED, Lake, Table
 from carelake.storage.merge import delete_rows, finish_interrupted_merge, merge_rows
 from tests.compare import assert_same_rows
 from tests.faults import crash_after
@@ -29,10 +37,12 @@ from tests.rows import (
     procedure,
 )
 
-COLOURS = Table("colours", "colours", {"id": "int", "colour": "string"}, partition_by=("colour",))
+COLOURS = Table(
+    "colours", "colours", {"id": "int", "colour": "string"}, ("colour",), free_text="colour"
+)
 
 
-@pytest.mark.parametrize("colour", ["red", None, "01", "it's a/b=c"])
+@pytest.mark.parametrize("colour", ["red", None, "01", "it's a/b=c", "x" * 300])
 def test_a_partition_that_loses_its_last_row_is_emptied(spark, lake, colour):
     lake.write(COLOURS, frame(spark, [(1, colour), (2, "1")], COLOURS.schema))
     kept = {path for path in data_files(lake.path(COLOURS)) if path.startswith("colour=1/")}
@@ -94,7 +104,7 @@ def test_moving_back_opens_a_new_address_version(lake, feeds_of):
     for _ in range(2):
         merge_addresses(lake, feeds, CUTOFF)
     assert_same_rows(
-        lake.read(ADDRESS_HISTORY),
+        stored_addresses(lake).read(),
         [
             ("P1", 1, "Kest", "VQ", EARLY, LATE, False),
             ("P1", 2, None, "VQ", LATE, days[3], False),
@@ -119,7 +129,7 @@ def test_the_summary_is_updated_without_the_earlier_claims_and_only_once(lake, f
         **people,
     )
     load_summary(lake, earlier.delivered_through(CUTOFF))
-    with crash_after(Lake, "write_partitions"):
+    with crash_after(AppendedTable, "append"):
         update_summary(lake, later)
     update_summary(lake, later)
     assert_same_rows(
@@ -166,7 +176,7 @@ def test_a_retried_retraction_removes_and_logs_a_patient_once(lake, feeds_of):
     assert_same_rows(lake.read(REMOVAL_LOG), [("GONE", LATE, 2, 2, 120_000.0, 2)])
 
 
-def test_a_restatement_upserts_and_deletes_stored_months(lake, feeds_of):
+def test_a_retried_restatement_upserts_deletes_and_logs_months(lake, feeds_of):
     feeds = feeds_of(
         patients=[patient("P1"), patient("GONE")],
         claims=[
@@ -179,6 +189,8 @@ def test_a_restatement_upserts_and_deletes_stored_months(lake, feeds_of):
         problem_list=[listing("GONE", delivery_date=LATE)],
     )
     Refresh(lake, feeds.delivered_through(CUTOFF)).publish([tables.MONTHLY_PERFORMANCE])
+    with crash_after(Lake, "move_in"):
+        restate_months(lake, feeds)
     assert_same_rows(
         restate_months(lake, feeds).select("month", "change_type"),
         [("2024-01", "REMOVED"), ("2024-03", "SAME"), ("2024-09", "NEW"), (None, "RESTATED")],
@@ -187,3 +199,82 @@ def test_a_restatement_upserts_and_deletes_stored_months(lake, feeds_of):
         lake.read(tables.MONTHLY_PERFORMANCE).select("month", "total_claims"),
         [("2024-03", 1), ("2024-09", 1), (None, 2)],
     )
+    assert_same_rows(restate_months(lake, feeds).select("change_type"), [("SAME",)] * 3)
+
+
+def test_a_newly_listed_patient_leaves_the_address_history(lake, feeds_of):
+    feeds = feeds_of(
+        patients=[patient("P1"), patient("GONE"), patient("GONE", city="Ro", delivery_date=CUTOFF)],
+        problem_list=[listing("GONE", delivery_date=LATE)],
+    )
+    load_addresses(lake, feeds.delivered_through(CUTOFF))
+    merge_addresses(lake, feeds, CUTOFF)
+    assert_same_rows(stored_addresses(lake).read().select("patient_id"), [("P1",)])
+
+
+def test_merging_one_day_writes_little_more_than_it_changes(spark, lake, feeds_of):
+    days = [CUTOFF - timedelta(3 * n) for n in range(200)]
+    feeds = feeds_of(
+        patients=[patient(f"P{n}", delivery_date=day) for n, day in enumerate(days)]
+        + [patient("P7", city="Ro", delivery_date=LATE)],
+        claims=[claim(f"C{n}", f"P{n}", delivery_date=day) for n, day in enumerate(days)]
+        + [claim(each, claim_status="DENIED", delivery_date=LATE) for each in ("C1", "NEW")],
+    )
+    for load in (load_claims, load_addresses, load_summary):
+        load(lake, feeds.delivered_through(CUTOFF))
+    folders = [lake.path(table) for table in (CURRENT_CLAIMS, ADDRESS_HISTORY, CARE_TOTALS)]
+    before = {folder: data_files(folder) for folder in folders}
+    merge_claims(lake, feeds, CUTOFF)
+    merge_addresses(lake, feeds, CUTOFF)
+    update_summary(lake, feeds)
+    for folder, written_rows in zip(folders, (11, 2, 1)):
+        new = data_files(folder) - before[folder]
+        assert len(before[folder] - data_files(folder)) <= 0.1 * len(before[folder])
+        assert spark.read.parquet(*(f"{folder}/{path}" for path in new)).count() == written_rows
+
+
+def test_a_failed_write_leaves_the_earlier_rows(spark, lake):
+    lake.write(COLOURS, frame(spark, [(1, "red")], COLOURS.schema))
+    failing = spark.range(9).selectExpr("int(id)", "IF(id < 8, 'blue', raise_error('no')) colour")
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        lake.write(COLOURS, failing)
+    assert_same_rows(lake.read(COLOURS), [(1, "red")])
+
+
+def test_a_write_that_died_while_moving_in_is_finished_by_the_next_merge(spark, lake):
+    lake.write(COLOURS, frame(spark, [(1, "red")], COLOURS.schema))
+    with crash_after(Lake, "mark", when=lambda stage, marker: marker == CLEARED):
+        lake.write(COLOURS, frame(spark, [(2, "red"), (3, "blue")], COLOURS.schema))
+    delete_rows(lake, COLOURS, frame(spark, [(3,)], "id int"))
+    assert_same_rows(lake.read(COLOURS), [(2, "red")])
+
+
+def test_a_partition_is_not_lost_between_its_removal_and_its_replacement(spark, lake):
+    lake.write(COLOURS, frame(spark, [(1, "red"), (2, "red")], COLOURS.schema))
+    with crash_after(Lake, "write_partitions"):
+        delete_rows(lake, COLOURS, frame(spark, [(1,)], "id int"))
+    # This is how Spark leaves the folder if it is killed at that moment.
+    waiting = Path(lake.path(COLOURS), ".spark-staging-1")
+    waiting.mkdir()
+    Path(lake.path(COLOURS), "colour=red").rename(waiting / "colour=red")
+    finish_interrupted_merge(lake, COLOURS)
+    assert_same_rows(lake.read(COLOURS), [(2, "red")])
+
+
+@pytest.mark.parametrize(
+    "job, column",
+    [
+        ("claims_clean", "claim_status"),
+        ("claims_upsert", "claim_status"),
+        ("claims_enriched", "state"),
+        ("stream_claims_enriched", "state"),
+    ],
+)
+def test_any_text_comes_back_from_a_partition(spark, tables, job, column):
+    texts = ["X" * 300, "Y" * 300, "/" * 64, "A\0B", "__HIVE_DEFAULT_PARTITION__", "OK"]
+    days = [EARLY, LATE] * 3
+    folder = tables(
+        patients=[patient(text, state=text) for text in texts],
+        claims=[claim(t, t, claim_status=t, delivery_date=day) for t, day in zip(texts, days)],
+    )
+    assert_same_rows(JOBS[job](spark, folder).select(column), zip(texts))

@@ -1,18 +1,21 @@
 """The full refresh: failure, retry and the catalog."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from carelake.marts.tables import CLAIMS_CLEAN, CLAIMS_ENRICHED, OUTPUTS, PATIENTS_CLEAN
-from carelake.plans.refresh import Refresh
-from carelake.sources.feeds import read_feeds
+from carelake.operators import joins
+from carelake.plans.refresh import Refresh, lake_consistency_report, refresh_from_csv
+from carelake.sources.feeds import ALL_FEEDS, read_feeds
 from carelake.specs import spec_sql
 from carelake.storage import catalog
 from carelake.storage.lake import Lake
+from carelake.storage.scratch import materialize
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import crash_after
-from tests.rows import claim, data_files, patient
+from tests.rows import DAY, LATE, claim, csv_lines, data_files, patient, procedure, write_files
 
 
 def test_a_retry_finishes_a_failed_run_without_redoing_its_work(spark, lake, dirty_dir):
@@ -39,6 +42,52 @@ def test_a_retry_rewrites_what_another_run_has_replaced(lake, feeds_of):
     assert_same_rows(lake.read(PATIENTS_CLEAN).select("patient_id"), [("FIRST",)])
 
 
+def test_a_retry_on_a_later_day_keeps_to_the_first_attempts_inputs(lake, feeds_of):
+    first = Refresh(lake, feeds_of(patients=[patient()], claims=[claim()]), DAY + timedelta(9))
+    first.publish([CLAIMS_CLEAN])
+    later = feeds_of(patients=[patient()], claims=[claim(), claim("C2", delivery_date=LATE)])
+    Refresh(lake, later, LATE, first.run_id).publish()
+    assert_same_rows(lake.read(CLAIMS_ENRICHED).select("claim_id", "days_since_claim"), [("C1", 9)])
+
+
+def test_a_retry_from_csv_sees_no_newer_file(spark, lake, tmp_path):
+    def deliver(name, **rows):
+        files = {f"{f.folder}/{name}.csv": csv_lines(f, rows.get(f.name, [])) for f in ALL_FEEDS}
+        return write_files(tmp_path / "in", files)
+
+    source = deliver("first", patients=[patient()], claims=[claim()])
+    with crash_after(Lake, "write", when=lambda table, rows: table is CLAIMS_ENRICHED):
+        refresh_from_csv(spark, source, lake.root, DAY, "nightly")
+    deliver("second", claims=[claim("C2")])
+    refresh_from_csv(spark, source, lake.root, LATE, "nightly")
+    assert_same_rows(lake.read(CLAIMS_ENRICHED).select("claim_id", "days_since_claim"), [("C1", 0)])
+
+
+def test_a_refresh_probes_no_key_twice(spark, lake, dirty_dir, as_if_large, monkeypatch):
+    probes = []
+    monkeypatch.setattr(joins, "hot_key_slices", lambda *probe: probes.append(probe))
+    Refresh(lake, read_feeds(spark, dirty_dir)).publish()
+    assert len({(min(rows.inputFiles()), *keys) for rows, keys in probes}) == len(probes) <= 5
+
+
+def test_the_report_changes_nothing_and_notices_any_emptied_output(spark, lake, feeds_of):
+    feeds = feeds_of(patients=[patient()] * 2, claims=[claim()], procedures=[procedure()])
+    Refresh(lake, feeds).publish()
+
+    def disagreements() -> int:
+        stored = data_files(lake.root)
+        count = lake_consistency_report(spark, "unused", lake.root).where("NOT agrees").count()
+        assert data_files(lake.root) == stored
+        return count
+
+    assert not disagreements()
+    for table in OUTPUTS:
+        rows = materialize(lake.read(table), "saved")
+        lake.write(table, lake.no_rows(table))
+        assert disagreements(), table.name
+        lake.write(table, rows)
+
+
 def test_registering_again_shows_the_new_partitions(spark, lake, feeds_of):
     for statuses in (["PENDING"], ["01", None]):
         feeds = feeds_of(claims=[claim(claim_status=status) for status in statuses])

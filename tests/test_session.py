@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from carelake.session import side_by_side, with_defaults
-from carelake.storage.scratch import materialize, shared_folder
+from carelake.storage import files
+from carelake.storage.scratch import materialize, scratch_scope, shared_folder
 
 
 def test_a_chosen_setting_wins_over_the_default(spark, configure):
@@ -20,6 +21,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_scope_frees_its_tables_but_not_its_result(spark):
+    with scratch_scope() as scope:
+        (step,) = side_by_side(spark, lambda rows: materialize(spark.range(rows), "step"), [3])
+        result = scope.keep(step.where("id > 0"), "result")
+    assert result.count() == 2
+    assert not any(files.exists(spark, path) for path in step.inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

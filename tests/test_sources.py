@@ -6,14 +6,20 @@ from datetime import date
 import pytest
 from pyspark.errors import AnalysisException
 
-from carelake.sources import landing
-from carelake.sources.archive import read_archive, restore_files
+from carelake.sources.archive import audit_files, read_archive, restore_files
+from carelake.sources.audit import audit_folder
 from carelake.sources.csv_lines import parse_lines
-from carelake.sources.feeds import CLAIMS, PATIENTS, PROBLEM_LIST
+from carelake.sources.feeds import ALL_FEEDS, CLAIMS, PATIENTS, PROBLEM_LIST
 from carelake.sources.ingest import MALFORMED_LINES, REFUSED_FILES, ingest_feed
+from carelake.streaming.landing import land_new_files
 from tests.compare import assert_same_rows
 from tests.rows import claim, csv_lines, frame, write_files
 
+AWKWARD_PATHS = [
+    f"raw-data/claims/{path}.csv"
+    for path in ("a", "_b", ".d", "_late/c", ".old/_e", "_x=1/f", "deeply nested/" * 21 + "g")
+]
+
 
 def parse(spark, lines, feed):
     return parse_lines(frame(spark, [(line,) for line in lines], "line_text string"), feed)
@@ -56,12 +62,8 @@ def test_any_text_that_a_csv_writer_wrote_is_read_back(spark):
     assert_same_rows(parse(spark, lines[1:], PROBLEM_LIST).select(*PROBLEM_LIST.fields), rows)
 
 
-@pytest.mark.parametrize("max_listed", [landing.MAX_LISTED_FILES, 1])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_only_csv_files_that_start_with_the_header_are_loaded(
-    lake, tmp_path, monkeypatch, line_end, max_listed
-):
-    monkeypatch.setattr(landing, "MAX_LISTED_FILES", max_listed)
+def test_only_csv_files_that_start_with_the_header_are_loaded(lake, tmp_path, line_end):
     good = csv_lines(CLAIMS, [claim("GOOD")])
     files = {
         "raw-data/claims/2024/h 1/a+b.csv": [*good, "", "   ", "too,few", CLAIMS.header, good[1]],
@@ -110,3 +112,30 @@ def test_a_long_archived_file_is_restored_in_parts(spark, lake, tables, tmp_path
 def test_a_missing_feed_folder_is_an_error(lake, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         ingest_feed(lake, str(tmp_path), CLAIMS)
+
+
+@pytest.mark.parametrize("is_archived", [False, True])
+def test_hidden_names_and_long_paths_are_loaded(spark, lake, tables, tmp_path, is_archived):
+    files = {path: csv_lines(CLAIMS, [claim(path)]) for path in AWKWARD_PATHS}
+    source = write_files(tmp_path / "in", {} if is_archived else files)
+    if is_archived:
+        restore_files(read_archive(spark, tables(files=files)), source, *ALL_FEEDS)
+    assert_same_rows(ingest_feed(lake, source, CLAIMS).select("claim_id"), zip(AWKWARD_PATHS))
+    for _ in range(2):
+        landed = land_new_files(lake, source).select("file_path", "rows_landed")
+        assert_same_rows(landed, [(path, 1) for path in AWKWARD_PATHS])
+
+
+def test_a_real_folder_is_audited_like_its_archive(spark, tables, tmp_path):
+    good = csv_lines(CLAIMS, [claim()])
+    files = {path: [*good, " ", "broken"] for path in AWKWARD_PATHS} | {
+        "raw-data/claims/header-only.csv": good[:1],
+        "raw-data/claims/late-header.csv": ["", *good],
+        "raw-data/claims/_unfinished.csv.tmp": good,
+        "raw-data/patients/of-another-feed.csv": good,
+        "notes.csv": good,
+    }
+    source = write_files(tmp_path / "in", files | {"raw-data/claims/no-bytes.csv": []})
+    expected = audit_files(read_archive(spark, tables(files=files))).collect()
+    expected.append(("raw-data/claims/no-bytes.csv", "claims", 0, "BAD_HEADER"))
+    assert_same_rows(audit_folder(spark, source), expected)

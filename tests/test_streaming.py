@@ -2,27 +2,39 @@
 
 import os
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from carelake.sources.feeds import CLAIMS, PROCEDURES, read_feeds
 from carelake.specs import spec_sql
-from carelake.storage.lake import Table
-from carelake.streaming import sinks
+from carelake.storage import increments
+from carelake.storage.increments import AppendedTable, KeyedTable
+from carelake.storage.lake import Lake, Table
 from carelake.streaming.arrivals import arriving, replay
-from carelake.streaming.claims import drop_resent_claims, enrich_arrivals
+from carelake.streaming.claims import concerning, drop_resent_claims, enrich_arrivals
 from carelake.streaming.landing import LANDED, land_new_files, landed_malformed, landed_refused
-from carelake.streaming.matching import match_arrivals
+from carelake.streaming.matching import ARRIVALS, arrived_on_dates_of, match_arrivals
 from carelake.streaming.running_totals import (
     MISDATED_PROCEDURES,
     update_months,
     update_patients,
     update_volume,
 )
-from carelake.streaming.sinks import AppendedTable, KeyedTable
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of
 from tests.faults import crash_after
-from tests.rows import EARLY, LATE, claim, csv_lines, data_files, frame, procedure, write_files
+from tests.rows import (
+    DAY,
+    EARLY,
+    LATE,
+    claim,
+    csv_lines,
+    data_files,
+    frame,
+    patient,
+    procedure,
+    write_files,
+)
 
 STREAM_JOBS = {
     "stream_claims_enriched": (enrich_arrivals, [CLAIMS]),
@@ -114,7 +126,7 @@ def test_state_moves_on_even_if_no_patient_is_known(lake, feeds_of, job):
 
 
 def test_a_keyed_table_reads_no_batches_before_its_last_snapshot(spark, lake, monkeypatch):
-    monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(increments, "BATCHES_PER_SNAPSHOT", 2)
     table = Table("counts", "counts", {"key": "string", "count": "int"})
     keyed = KeyedTable(lake, table, ["key"])
     for batch_id, rows in enumerate([[("a", 1), ("b", 1), (None, 1)], [(None, 2)], [("b", 3)]]):
@@ -122,3 +134,45 @@ def test_a_keyed_table_reads_no_batches_before_its_last_snapshot(spark, lake, mo
     assert_same_rows(keyed.read(), [("a", 1), ("b", 3), (None, 2)])
     assert_same_rows(keyed.read(before=2), [("a", 1), ("b", 1), (None, 2)])
     assert not any("batch=0" in path for path in keyed.read().inputFiles())
+
+
+def test_a_reader_skips_a_batch_that_is_not_finished(spark, lake):
+    table = AppendedTable(lake, Table("numbers", "numbers", {"id": "bigint"}))
+    table.append(spark.range(2), 0)
+    with crash_after(Lake, "write"):
+        table.append(spark.range(5, 7), 1)
+    assert_same_rows(table.read(), [(0,), (1,)])
+
+
+def test_a_batch_reads_the_arrivals_of_its_own_dates_only(spark, lake, feeds_of, tmp_path):
+    old, inbox = date(2024, 1, 5), str(tmp_path / "inbox")
+
+    def run(**rows):
+        feeds = feeds_of(**rows)
+        for feed in (CLAIMS, PROCEDURES):
+            feeds[feed].write.parquet(feed.table_path(inbox), "append")
+        return match_arrivals(lake, arriving(spark, feeds, inbox, [CLAIMS, PROCEDURES]))
+
+    run(claims=[claim("OLD", claim_date=old), claim("OTHER")], procedures=[procedure()])
+    # Reading this deliberately corrupted file would fail.
+    (other,) = Path(lake.path(ARRIVALS)).glob(f"week={DAY}/*/*.parquet")
+    other.write_bytes(b"corrupted")
+    matches = run(
+        claims=[claim("NEW", claim_date=LATE)],
+        procedures=[procedure(procedure_date=day) for day in (old, LATE)],
+    )
+    assert_same_rows(matches.select("claim_id"), [("OLD",), ("OTHER",), ("NEW",)])
+    entries = lake.read(ARRIVALS).where("batch = 1")
+    assert "In(claim_date, [2024-01-05,2024-09-02])" in plan_of(arrived_on_dates_of(lake, entries))
+
+
+def test_a_few_claims_narrow_the_feeds_before_any_shuffle(feeds_of):
+    feeds = feeds_of(
+        patients=[patient("P1"), patient("P2")],
+        claims=[claim()],
+        procedures=[procedure(), procedure("R2", "P2"), procedure("R3", procedure_date=LATE)],
+    )
+    narrowed = concerning(feeds.claims, feeds)
+    assert "hashpartitioning" not in plan_of(narrowed.procedures)
+    assert_same_rows(narrowed.procedures.select("procedure_id"), [("R1",)])
+    assert_same_rows(narrowed.patients.select("patient_id"), [("P1",)])
