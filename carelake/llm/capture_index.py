@@ -64,7 +64,8 @@ def capture_histories(records: DataFrame, range_rows: int = RANGE_ROWS) -> DataF
     with scratch_scope() as scope:
         runs = materialize(entries, "captures")
         splitters = _splitters(runs, range_rows)
-        slices = scope.keep(runs.mapInArrow(lambda rows: _cut_runs(rows, splitters), SLICES), "runs")
+        slices = runs.mapInArrow(lambda batches: _cut_runs(batches, splitters), SLICES)
+        slices = scope.keep(slices, "runs")
     first_lines, earlier_captures = _range_starts(slices, splitters)
 
     def merge_ranges(batches: Batches) -> Batches:

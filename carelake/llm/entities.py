@@ -20,6 +20,7 @@ _HEX = "[0-9A-Fa-f]"
 _MAILBOX = r"[\p{L}\p{M}\p{N}._%+-]"
 _LABEL = r"[\p{L}\p{N}-]++"
 _SECRET_NAMES = "api[_-]?key|access[_-]?key|secret[_-]?key|secret|token|password|passwd|pwd"
+_COUNTRY_CODE = r"\+(?:\d{1,3}[ .-]|[17]|\d\d)"
 _NOT_IN_NUMBER, _NUMBER_ENDS = r"(?<!\d[.-])", r"(?![.-]?\d)"
 
 # Where several formats match at one place, the first counts.
@@ -46,7 +47,7 @@ FORMATS = (
     Format("card", "", r"\d{4}[ -](?:\d{4}[ -]\d{4}[ -]\d{4}|\d{6}[ -]\d{5})(?!\d)"),
     Format("national_id", "", rf"{_NOT_IN_NUMBER}\d{{3}}-\d{{2}}-\d{{4}}{_NUMBER_ENDS}"),
     Format("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"),
-    Format("phone", r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", rf"\(?\d(?:\)?[ .-]?\d){{6,12}}{_NUMBER_ENDS}"),
+    Format("phone", _COUNTRY_CODE, rf"\(?\d(?:\)?[ .-]?\d){{6,12}}{_NUMBER_ENDS}"),
 )
 
 # Common given names, by script and gender. They find people, and are their surrogates too.
@@ -114,7 +115,8 @@ def parsed(mention: Column, people: Column) -> Column:
     choices = []
     for kind, context, value in FORMATS:
         whole = rf"^({context}){value}\z"
-        choices.append(F.when(mention.rlike(whole), entity(kind, F.regexp_extract(mention, whole, 1))))
+        found = entity(kind, F.regexp_extract(mention, whole, 1))
+        choices.append(F.when(mention.rlike(whole), found))
     for gender in ("female", "male"):
         choices.append(F.when(mention.isin(given_names(gender)), entity(f"{gender}_name")))
     for gender in ("female", "male"):

@@ -9,6 +9,7 @@ within and across documents, and different entities stay different.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.hashing import hmac_sha256
 from carelake.llm import entities, surrogates
 from carelake.llm.frames import sized_join
 from carelake.operators.frames import union_all
@@ -61,8 +62,9 @@ def surrogate_table(mentions: DataFrame, key: str) -> DataFrame:
     waiting = materialize(mentions.select(kind, value).distinct(), "entities")
     taken = [waiting.where(~kind.endswith("_name")).select(kind, value.alias("surrogate"))]
     for attempt in range(MAX_ATTEMPTS):
+        seed = hmac_sha256(key, F.concat_ws(":", F.lit(attempt), kind, value))
         draws = (
-            waiting.withColumn("seed", surrogates.keyed_seed(key, F.lit(attempt), kind, value))
+            waiting.withColumn("seed", seed)
             .withColumn("surrogate", surrogates.drawn(key, kind, value, F.col("seed"), attempt))
             .withColumn("surrogate", surrogates.with_check_digits(kind, F.col("surrogate")))
         )

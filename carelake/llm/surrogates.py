@@ -1,6 +1,5 @@
 """Keyed surrogates that look like the values they replace, as Spark SQL expressions."""
 
-import hashlib
 import hmac
 import string
 from collections.abc import Callable, Sequence
@@ -26,7 +25,7 @@ ALPHABETS = {
 
 # Made-up surnames: syllables, masculine and feminine endings, and what marks a feminine one.
 SURNAMES = {
-    "Latin": ("bar bel cor dal fen gar hol kel lan mar nor ren sal tor val wes", "son", "son", "^$"),
+    "Latin": ("bar bel cor dal fen gar hol kel lan mar nor ren sal tor val", "son", "son", "^$"),
     "Cyrillic": ("бар вел гор дан жур зор кал лес мир нос рад сол тар фед", "ов", "ова", "[ая]$"),
     "Greek": ("βαρ γαλ δημ ζερ καλ λαμ μαρ νικ παπ ραλ σαμ τερ φιλ", "ίδης", "ίδου", "[^ς]$"),
 }
@@ -59,16 +58,8 @@ def interleaved(gaps: Column, fills: Column) -> Column:
     return F.array_join(F.zip_with(gaps, fills, lambda gap, fill: F.concat_ws("", gap, fill)), "")
 
 
-def keyed_seed(key: str, *parts: Column) -> Column:
-    """The HMAC-SHA-256 of the parts, from which all choices for one surrogate are drawn."""
-    block = hashlib.sha256(key.encode()).digest().ljust(64, b"\0")
-    inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
-    message = F.concat_ws(":", *parts).cast("binary")
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message), 256))), 256)
-
-
 def drawn(key: str, kind: Column, value: Column, seed: Column, attempt: int) -> Column:
-    """A surrogate for a canonical value, still without its check digits."""
+    """A surrogate for a canonical value, chosen by a secret seed and still without check digits."""
     growth = attempt // ATTEMPTS_PER_LENGTH
     head = F.when(kind == "iban", F.left(value, F.lit(2))).otherwise("")
     tail = F.when(kind == "email", F.regexp_extract(value, r"\.[^.]+$", 0)).otherwise("")
@@ -131,7 +122,8 @@ def _by_script(value: Column, make: Callable[[str], Column]) -> Column:
 def _surname(script: str, value: Column, seed: Column, attempt: int) -> Column:
     syllables, masculine, feminine, is_feminine = SURNAMES[script]
     stem = (_pick(syllables.split(), seed, turn) for turn in range(3 + attempt // 2))
-    return F.initcap(F.concat(*stem, F.when(value.rlike(is_feminine), feminine).otherwise(masculine)))
+    ending = F.when(value.rlike(is_feminine), feminine).otherwise(masculine)
+    return F.initcap(F.concat(*stem, ending))
 
 
 def _given_name(key: str, gender: str, value: Column, seed: Column, attempt: int) -> Column:

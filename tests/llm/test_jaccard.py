@@ -64,7 +64,8 @@ def test_crowds_chains_passages_and_odd_rows_give_the_exact_classes(spark, draw)
             words = [f"{shingles}.{missing}.{n}" for n in range(shingles + 4)]
             texts += [words, words[: shingles * 3 // 4 + 4 - missing]]
     long_text = prose(draw, 40_000)
-    texts += [long_text, edited(draw, long_text, 500), ["Few", "Words"], ["few\twords"], ["É"], ["é"]]
+    texts += [long_text, edited(draw, long_text, 500)]
+    texts += [["Few", "Words"], ["few\twords"], ["É"], ["é"]]
     draw.shuffle(texts)
     rows = [(n, " ".join(words)) for n, words in enumerate(texts)] + odd_rows(1000) + [(1000, "")]
     found = jaccard.jaccard_components(documents(spark, rows), block_shingles=8_000)
@@ -73,7 +74,7 @@ def test_crowds_chains_passages_and_odd_rows_give_the_exact_classes(spark, draw)
 
 def test_a_band_that_is_too_coarse_is_refined(spark, draw, monkeypatch):
     monkeypatch.setattr(partenum, "LOWEST_BAND_GROUPS", 2)
-    rows = [(n, " ".join(draw.sample("abcdefghijklmnop", draw.randrange(5, 13)))) for n in range(90)]
+    rows = [(n, " ".join(draw.sample("abcdefghijklmnop", 5 + n % 8))) for n in range(90)]
     found = jaccard.jaccard_components(documents(spark, rows), threshold=0.8, width=1)
     assert_same_rows(found, exhaustive(rows, percent=80, width=1))
 

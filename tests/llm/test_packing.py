@@ -65,7 +65,10 @@ def test_sequences_hold_each_id_of_odd_rows_once(spark, draw, tokenizer_path, li
 
 
 def test_the_sample_is_packed_without_gaps(spark, sample_dir, sample_documents, library):
-    ids = {d["doc_id"]: np.array([*library.encode(d["text"]).ids, 1], TOKEN) for d in sample_documents}
+    ids = {
+        row["doc_id"]: np.array([*library.encode(row["text"]).ids, 1], TOKEN)
+        for row in sample_documents
+    }
     pieces = queries.packed_pieces(spark, sample_dir).collect()
     covered, filled, windows = defaultdict(int), defaultdict(int), {}
     for piece in sorted(pieces):
