@@ -105,7 +105,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.5, wanted: list[str] | None = None
 ) -> DataFrame:
-    """The unchanged rows that reach `min_score` in a wanted language, by default in any learned."""
+    """The unchanged rows that reach `min_score` in a wanted language, by default in any learned.
+
+    A model that knows no language rejects only the texts without a letter.
+    """
+    if not model.languages and wanted is None:
+        return docs.where(whole_text().rlike(r"\p{L}"))
     found = _prediction(model)
     is_wanted = found["lang_pred"].isin(model.languages if wanted is None else wanted)
     return docs.where(is_wanted & (found["score"] >= min_score))

@@ -91,5 +91,7 @@ def test_a_tie_goes_to_the_first_language(spark, pieces_path):
 @pytest.mark.parametrize("rows", [[], [(1, "unlabelled", None)]])
 def test_without_labels_no_language_is_known(spark, pieces_path, rows):
     docs = documents(spark, rows, "lang")
-    found = language.identify_languages(docs, language.train_language_model(docs, pieces_path, 1))
+    model = language.train_language_model(docs, pieces_path, 1)
+    found = language.identify_languages(docs, model)
     assert_same_rows(found.select("lang_pred", "score"), [("und", 0.0)] * len(rows))
+    assert language.keep_identified(docs, model).count() == len(rows)
