@@ -17,7 +17,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages of `lang`, and keep the rows whose text is likely in one of them.
 
     Texts that are null or have no letter go. A row with a null `lang` is judged like any other,
-    but if no row has one, there is no known language and none stays.
+    and if no row has one, all texts with a letter stay.
     """
     model = language.train_language_model(docs, vocabulary_file(queries.LANGUAGE_PIECES))
     return language.keep_identified(docs, model)
