@@ -19,12 +19,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = edges.where("high <> low")
-    while True:
-        edges = materialize(edges.distinct(), "edges")
-        if _is_forest_of_stars(edges):
-            return edges.toDF("node", "root")
-        edges = _small_star(_large_star(edges), keyed_like=edges)
+    edges = materialize(edges.where("high <> low").distinct(), "edges")
+    while not _is_forest_of_stars(edges):
+        earlier = edges
+        edges = materialize(_small_star(_large_star(edges), keyed_like=edges).distinct(), "edges")
+        release(earlier)
+    return edges.toDF("node", "root")
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:

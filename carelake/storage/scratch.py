@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,6 +25,7 @@ class Scope:
 
 
 _current_scope: ContextVar[Scope | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 @contextmanager
@@ -68,6 +70,11 @@ def materialize(rows: DataFrame, purpose: str, schema: StructType | None = None)
     return _stored(rows, purpose, schema or rows.schema, _current_scope.get())
 
 
+def release(stored: DataFrame) -> None:
+    """Remove a materialized table that nothing will read again."""
+    _folders.pop(stored).remove()
+
+
 def _stored(rows: DataFrame, purpose: str, schema: StructType, scope: Scope | None) -> DataFrame:
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), f"carelake-{purpose}")
@@ -76,4 +83,6 @@ def _stored(rows: DataFrame, purpose: str, schema: StructType, scope: Scope | No
     else:
         scope.folders.append(folder)
     rows.write.parquet(folder.path, mode="append")
-    return spark.read.schema(schema).parquet(folder.path)
+    stored = spark.read.schema(schema).parquet(folder.path)
+    _folders[stored] = folder
+    return stored
