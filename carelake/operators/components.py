@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.operators.joins import lookup_join
-from carelake.storage.scratch import materialize
+from carelake.storage.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
