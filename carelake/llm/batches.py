@@ -44,12 +44,19 @@ def bounded_by(
                 held.append(batch[start:end])
                 room -= offsets[end] - offsets[start]
             if end < len(batch):
-                full, held, room = pa.concat_batches(held), [], capacity
-                yield full
+                yield _drained(held)
+                room = capacity
             start = end
     if held:
-        full, held = pa.concat_batches(held), []
-        yield full
+        yield _drained(held)
+
+
+def _drained(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Empty the list into one batch, and give back what Arrow still holds of earlier ones."""
+    batch = pa.concat_batches(held)
+    held.clear()
+    pa.default_memory_pool().release_unused()
+    return batch
 
 
 def in_slices(work: Callable[[pa.Array], pa.Array], column: pa.Array) -> pa.Array:
@@ -74,14 +81,13 @@ def whole_groups(batches: Batches, key: str) -> Batches:
     held = []
     for batch in bounded(batches):
         if held and held[-1][key][-1] != batch[key][0] == batch[key][-1]:
-            full, held = pa.concat_batches(held), []
-            yield full
+            yield _drained(held)
         if last := run_offsets(batch[key].to_numpy())[-2]:
-            full, held = pa.concat_batches([*held, batch[:last]]), []
-            yield full
+            held.append(batch[:last])
+            yield _drained(held)
         held.append(batch[last:])
     if held:
-        yield pa.concat_batches(held)
+        yield _drained(held)
 
 
 def unpacked(column: pa.Array, dtype=np.uint8) -> Ragged:

@@ -17,12 +17,19 @@ from carelake.llm.arrays import Ragged, from_blob, to_blob
 from carelake.llm.batches import Batches, bounded
 from carelake.llm.frames import cores, dealt, id_and_text, parts_for, text_bytes, total
 from carelake.llm.hits import BestHits, search_shards
-from carelake.llm.postings import OpenSegment, Saturation, Segment, count_terms, invert
+from carelake.llm.postings import (
+    OpenSegment,
+    Saturation,
+    Segment,
+    count_terms,
+    invert,
+    like_with_like,
+)
 from carelake.storage.scratch import materialize
 
 # Text per shard and per block of queries. A task holds one of each.
-SHARD_BYTES = 48 << 20
-BLOCK_BYTES = 16 << 20
+SHARD_BYTES = 32 << 20
+BLOCK_BYTES = 10 << 20
 
 SHARDS = """shard int, documents long, length long, terms array<string>, holders array<long>,
     segments array<binary>"""
@@ -114,10 +121,11 @@ def _query_blocks(queries: DataFrame, block_bytes: int) -> DataFrame:
     def build_blocks(batches: Batches) -> Batches:
         for number, rows in enumerate(bounded(batches, 2 * block_bytes)):
             terms, texts = count_terms(rows)
+            order = like_with_like(texts, np.flatnonzero(texts.sizes))
             block = {
                 "block": [number << 32 | rows["part"][0].as_py()],
                 "query_terms": _one_list(terms),
-                "queries": [to_blob([rows["query_id"].to_numpy(), *texts])],
+                "queries": [to_blob([rows["query_id"].to_numpy()[order], *texts.take(order)])],
             }
             yield pa.record_batch(block)
 

@@ -72,6 +72,7 @@ def search_shards(
     def search_pairs(batches: Batches) -> Batches:
         for batch in batches:
             for pair in batch.to_struct_array():
+                pa.default_memory_pool().release_unused()
                 yield search(pair).as_lists(pair["shard"].as_py() % LANES)
 
     lists = shards.join(blocks.hint("shuffle_replicate_nl")).mapInArrow(search_pairs, HIT_LISTS)

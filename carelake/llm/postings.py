@@ -25,15 +25,16 @@ from carelake.llm.arrays import Ragged, counted, narrowed, offsets_of, run_offse
 from carelake.llm.batches import Words, bounded
 from carelake.llm.hits import BestHits
 
-SEGMENT_DOCUMENTS = 1024
+SEGMENT_DOCUMENTS = 2048
 BLOCK_LENGTH_GROWTH = 1.04
 
 # A shard starts with this many documents of all kinds, to give every query a first threshold.
 OPENING_DOCUMENTS = 256
 
-# Lists that hold this share of a segment's documents are laid out densely and read by a product.
-DENSE_SHARE = 0.05
-QUERIES_PER_STEP = 256
+# Lists that hold this share of a segment's documents are also laid out densely. A step reads one
+# by a matrix product if the list touches PRODUCT_SHARE of its pairs of a query and a document.
+DENSE_SHARE, PRODUCT_SHARE = 0.03, 0.003
+QUERIES_PER_STEP = 128
 
 # Scores are rounded, so that ties do not hang on the order in which terms were added.
 SCORE_DECIMALS = 6
@@ -83,16 +84,20 @@ def _count_slice(texts: pa.Array) -> Words:
     return Words(terms, Ragged.from_owners(entries, keys >> 32, len(texts)))
 
 
+def like_with_like(texts: Ragged, rows: np.ndarray) -> np.ndarray:
+    """Non-empty rows by their commonest term, and so mostly by language, and then longest first."""
+    commonest = np.array([row["term"][row["count"].argmax()] for row in map(texts.row, rows)], int)
+    return rows[np.lexsort((-texts.sizes[rows], commonest))]
+
+
 def invert(doc_ids: np.ndarray, texts: Ragged) -> Iterator[Segment]:
     """The segments of a shard whose documents come in random order.
 
-    Documents with the same commonest term, and so mostly in one language, share segments, which
-    the queries of other languages can then skip.
+    Like documents share segments, in which unlike queries then have little or nothing to read.
     """
     lengths = texts.sums(texts.values["count"])
     opening, rest = np.split(np.flatnonzero(lengths), [OPENING_DOCUMENTS])
-    commonest = np.array([row["term"][row["count"].argmax()] for row in map(texts.row, rest)], int)
-    rest = rest[np.lexsort((-lengths[rest], commonest))]
+    rest = like_with_like(texts, rest)
     for members in [opening, *np.split(rest, range(0, len(rest), SEGMENT_DOCUMENTS))]:
         if len(members):
             members = members[np.argsort(lengths[members], kind="stable")]
@@ -127,19 +132,19 @@ class OpenSegment:
         self.maxima = np.append(np.maximum.reduceat(self.bounds, self.starts[:-1]), np.float32(0))
 
         dense = np.flatnonzero(self.sizes > DENSE_SHARE * len(self.doc_ids) + 8)
-        self.dense_row = np.full(len(self.sizes), -1, np.int32)
+        self.dense_row = np.full(len(self.sizes), len(dense))
         self.dense_row[dense] = np.arange(len(dense))
         postings = spans(self.starts[dense], self.sizes[dense])
         cells = self.docs[postings], np.repeat(np.arange(len(dense)), self.sizes[dense])
         self.dense_impacts = np.zeros((len(self.doc_ids), len(dense)))
-        self.dense_bounds = np.zeros(self.dense_impacts.shape, np.float32)
+        self.dense_bounds = np.zeros((len(dense), len(self.doc_ids)), np.float32)
         self.dense_impacts[cells] = self.impacts[postings]
-        self.dense_bounds[cells] = self.bounds[postings]
+        self.dense_bounds.T[cells] = self.bounds[postings]
 
     def search(self, queries: Ragged, weights: np.ndarray, best: BestHits) -> int:
         """Offer the pivots of queries, given as terms and their weights; returns their number."""
-        lists = self.list_of_term[queries.values]
-        reach = queries.sums(weights * self.maxima[lists])
+        lists = self.list_of_term.take(queries.values).astype(np.intp)
+        reach = queries.sums(weights * self.maxima.take(lists))
         # Bounds are added in single precision and scores are rounded, so thresholds give way.
         leeway = 1 + (queries.sizes + 4) * float(np.finfo(np.float32).eps)
 
@@ -158,9 +163,10 @@ class OpenSegment:
         for start in range(0, len(live), QUERIES_PER_STEP):
             rows = live[start : start + QUERIES_PER_STEP]
             taken, offsets = entries.take(rows)
-            step = _Step(self, Ragged(lists[taken], offsets), weights[taken])
+            step = _Step(self, Ragged(lists.take(taken), offsets), weights.take(taken))
             pivots = step.bounds >= thresholds(rows)[:, None]
-            crowded = np.flatnonzero(np.count_nonzero(pivots, axis=1) > 3 * best.k)
+            per_query = np.bincount(np.flatnonzero(pivots) // len(self.doc_ids))
+            crowded = np.flatnonzero(per_query > 3 * best.k)
             if len(crowded):
                 # The most promising pivots go first, and their scores rule out most others.
                 bounds, first = step.bounds[crowded], np.zeros_like(pivots)
@@ -175,31 +181,41 @@ class _Step:
     """Some queries in one segment. `bounds` has their sums of block maxima for each document."""
 
     def __init__(self, segment: OpenSegment, lists: Ragged, weights: np.ndarray):
-        rows, dense_rows = lists.owners, segment.dense_row[lists.values]
-        is_dense = dense_rows >= 0
-        self._dense_weights = np.zeros((lists.rows, segment.dense_bounds.shape[1]))
-        self._dense_weights[rows[is_dense], dense_rows[is_dense]] = weights[is_dense]
-        self.bounds = self._dense_weights.astype(np.float32) @ segment.dense_bounds.T
-
-        sparse = lists.values[~is_dense]
-        sizes = segment.sizes[sparse]
-        self._segment, self._postings = segment, spans(segment.starts[sparse], sizes)
-        self._weights = np.repeat(weights[~is_dense], sizes)
-        self._cells = np.repeat(rows[~is_dense] * len(segment.doc_ids), sizes)
-        self._cells += segment.docs[self._postings]
-        gains = self._weights.astype(np.float32) * segment.bounds[self._postings]
+        dense_lists, documents = segment.dense_bounds.shape
+        rows, sizes = lists.owners, segment.sizes.take(lists.values)
+        dense_rows = segment.dense_row.take(lists.values)
+        pairs = np.bincount(dense_rows, sizes, dense_lists + 1)[:-1]
+        self._multiplied = np.flatnonzero(pairs > PRODUCT_SHARE * lists.rows * documents)
+        # The weights of all other lists fall into one more column, which is then cut off.
+        columns = np.full(dense_lists + 1, len(self._multiplied))
+        columns[self._multiplied] = np.arange(len(self._multiplied))
+        columns, factors = columns.take(dense_rows), np.zeros((lists.rows, columns[-1] + 1))
+        factors.put(rows * factors.shape[1] + columns, weights)
+        self._factors = factors[:, :-1]
+        self.bounds = self._factors.astype(np.float32) @ segment.dense_bounds[self._multiplied]
+
+        walked = np.flatnonzero((columns == len(self._multiplied)) & (sizes > 0))
+        sizes, self._weights = sizes.take(walked), weights.take(walked)
+        self._segment, self._ends = segment, np.cumsum(sizes)
+        self._postings = spans(segment.starts.take(lists.values.take(walked)), sizes)
+        self._cells = np.repeat(rows.take(walked) * documents, sizes)
+        self._cells += segment.docs.take(self._postings)
+        gains = np.repeat(self._weights.astype(np.float32), sizes)
+        gains *= segment.bounds.take(self._postings)
         np.add.at(self.bounds.reshape(-1), self._cells, gains)
 
     def exact_scores(self, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query, the document and the BM25 score of each marked cell."""
         cells = np.flatnonzero(pivots)
         rows, docs = np.divmod(cells, pivots.shape[1])
+        distinct, places = np.unique(docs, return_inverse=True)
+        impacts = self._segment.dense_impacts[distinct].take(self._multiplied, axis=1)
         scores = np.zeros(len(cells))
         for start in range(0, len(cells), QUERIES_PER_STEP):
             part = slice(start, start + QUERIES_PER_STEP)
-            impacts = self._segment.dense_impacts[docs[part]]
-            scores[part] = np.vecdot(self._dense_weights[rows[part]], impacts)
-        met = np.flatnonzero(pivots.reshape(-1)[self._cells])
-        gains = self._weights[met] * self._segment.impacts[self._postings[met]]
+            scores[part] = np.vecdot(self._factors[rows[part]], impacts[places[part]])
+        met = np.flatnonzero(pivots.take(self._cells))
+        gains = self._segment.impacts[self._postings[met]]
+        gains *= self._weights[np.searchsorted(self._ends, met, side="right")]
         np.add.at(scores, np.searchsorted(cells, self._cells[met]), gains)
         return rows, docs, scores
