@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.batches import Batches, bounded, groups, in_slices, packed, unpacked
-from carelake.llm.frames import id_and_text
+from carelake.llm.frames import id_and_text, in_small_batches
 from carelake.llm.tokenizer import TOKEN, ByteBpe
-from carelake.operators.frames import shuffle_partitions
 
 LEAF_BYTES = 16 << 10
 
@@ -54,12 +53,11 @@ def encode_documents(
         joined = (rows for _, leaves in trees for rows in _joined_rows(tokenizer, leaves))
         return bounded(joined, column="ids")
 
-    texts, tasks = id_and_text(docs), shuffle_partitions(docs)
-    is_long = F.octet_length("text") > leaf_bytes
+    texts, is_long = id_and_text(docs), F.octet_length("text") > leaf_bytes
     trees = (
         texts.where(is_long)
         .mapInArrow(lambda batches: _leaves(batches, leaf_bytes), f"{LEAVES}, text string")
-        .repartition(tasks, "tree_high", "leaf")
+        .repartition("tree_high", "leaf")
         .mapInArrow(encode_leaves, f"{LEAVES}, ids binary")
         .repartition("tree_high")
         .sortWithinPartitions("tree_high", "tree_low", "leaf")
@@ -85,7 +83,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     def decode(ids: pa.Array) -> pa.Array:
         return in_slices(decode_slice, ids)
 
-    return encoded.withColumn("text", decode(F.coalesce("ids", F.lit(b""))))
+    return in_small_batches(encoded).withColumn("text", decode(F.coalesce("ids", F.lit(b""))))
 
 
 def halves(text: bytes, leaf_bytes: int) -> Iterator[bytes]:

@@ -6,12 +6,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.batches import ROW_BYTES
+from carelake.llm.batches import ROW_BYTES, SLICE_BYTES
 from carelake.operators.joins import lookup_join
+from carelake.session import with_defaults
 
 # The most that is broadcast, in bytes of a hash table.
 BROADCAST_BYTES = 64 << 20
 
+# Unless the session says otherwise, texts reach Python in batches of a slice's size.
+ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    with_defaults(rows.sparkSession, ARROW_DEFAULTS)
+    return rows
+
 
 def whole_text(column: str = "text") -> Column:
     """A text as tasks get it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -19,7 +28,7 @@ def whole_text(column: str = "text") -> Column:
 
 
 def id_and_text(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    return docs.select(F.col(key).cast("long"), whole_text().alias("text"))
+    return in_small_batches(docs).select(F.col(key).cast("long"), whole_text().alias("text"))
 
 
 def text_bytes() -> Column:
