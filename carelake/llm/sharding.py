@@ -8,6 +8,7 @@ the records of the edited slots change their shard. All work on records is Spark
 import json
 from bisect import bisect_left, insort
 from dataclasses import asdict, dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,9 @@ class SlotMap:
         key = F.when(text.isin(self.split_texts), F.xxhash64(text, "doc_id")).otherwise(text)
         return F.pmod(key, F.lit(len(self.shard_of_slot))).cast("int")
 
+    def shard(self) -> Column:
+        return _entry(self.shard_of_slot, self.virtual_slot()).cast("int")
+
 
 class SlotMapStore:
     """The versions of a map, as small files in a shared folder. Stored versions never change."""
@@ -86,16 +90,15 @@ def assign_shards(
     slot_map = replace(slot_map, shards=shards, split_texts=_oversized_texts(records, shards))
     records = records.withColumn("virtual_slot", slot_map.virtual_slot())
 
-    sizes, counts = [0] * slots, [0] * slots
-    loads = records.groupBy("virtual_slot").agg(F.sum("size"), F.count("*"))
-    for slot, size, rows in loads.collect():
-        sizes[slot], counts[slot] = size, rows
+    loads = dict(records.groupBy("virtual_slot").sum("size").collect())
+    sizes = [loads.get(slot, 0) for slot in range(slots)]
     edited = rebalanced(slot_map.shard_of_slot, sizes, shards, tolerance)
     slot_map = replace(slot_map, shard_of_slot=edited)
     if slot_map != earlier:
         slot_map = replace(slot_map, version=slot_map.version + 1)
         store.add(slot_map)
-    return _placed(records, slot_map, counts)
+    placed = records.withColumn("shard", slot_map.shard())
+    return _numbered(placed, shards, slots).withColumn("map_version", F.lit(slot_map.version))
 
 
 def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
@@ -103,8 +106,7 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
     rows = docs.drop("shard").select(
         F.struct("*").alias("row"), F.col("doc_id").cast("long"), _text_hash()
     )
-    shard = _by_slot(slot_map.shard_of_slot, slot_map.virtual_slot()).cast("int")
-    rows = rows.select("row.*", shard.alias("shard"))
+    rows = rows.select("row.*", slot_map.shard().alias("shard"))
     rows.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
 
 
@@ -176,23 +178,21 @@ def _oversized_texts(records: DataFrame, shards: int) -> list[int]:
     return sorted(text.text_hash for text in texts.collect())
 
 
-def _by_slot(values: list[int], slot: Column) -> Column:
+def _entry(values: list[int], place: Column) -> Column:
     """The entry of a list, which Spark folds into one array constant."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")[slot]
-
-
-def _placed(records: DataFrame, slot_map: SlotMap, counts: list[int]) -> DataFrame:
-    """Number the records slot by slot, so that no task has to sort a whole shard."""
-    starts, filled = [], [0] * slot_map.shards
-    for shard, rows in zip(slot_map.shard_of_slot, counts):
-        starts.append(filled[shard])
-        filled[shard] += rows
-    slot = F.col("virtual_slot")
-    within_slot = F.row_number().over(Window.partitionBy(slot).orderBy("text_hash", "doc_id"))
-    return records.withColumns(
-        {
-            "shard": _by_slot(slot_map.shard_of_slot, slot).cast("int"),
-            "position": _by_slot(starts, slot) + within_slot - 1,
-            "map_version": F.lit(slot_map.version),
-        }
-    ).drop("text_hash")
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")[place]
+
+
+def _numbered(records: DataFrame, shards: int, stripes: int) -> DataFrame:
+    """Number each shard's records in the order of a hash, which keeps copies apart.
+
+    They are sorted in even stripes, so that no task gets a whole shard or a whole group of copies.
+    """
+    per_shard, order = stripes // shards, F.xxhash64("doc_id", "text_hash")
+    stripe = (F.col("shard") * per_shard + F.pmod(order, F.lit(per_shard))).cast("int")
+    counts, starts = dict(records.groupBy(stripe).count().collect()), []
+    for first in range(0, shards * per_shard, per_shard):
+        sizes = (counts.get(number, 0) for number in range(first, first + per_shard - 1))
+        starts += accumulate(sizes, initial=0)
+    within_stripe = F.row_number().over(Window.partitionBy(stripe).orderBy(order, "doc_id")) - 1
+    return records.withColumn("position", _entry(starts, stripe) + within_stripe).drop("text_hash")
