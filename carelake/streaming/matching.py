@@ -73,7 +73,8 @@ def arrived_on_dates_of(lake: Lake, entries: DataFrame) -> DataFrame:
     reader = lake.spark.read.schema(ARRIVALS.schema).option("basePath", lake.path(ARRIVALS))
     dates = ", ".join(f"date_from_unix_date({day})" for days in weeks.values() for day in days)
     folders = (lake.path(ARRIVALS.partition(week)) for week in weeks)
-    return reader.parquet(*folders).where(f"claim_date IN ({dates})")
+    # On their way to the scan, Spark shifts the dates that the calendar reform left out.
+    return reader.parquet(*folders).where(f"claim_date IN ({dates}) OR claim_date < '1583-01-01'")
 
 
 def _entries(events: DataFrame) -> DataFrame:
