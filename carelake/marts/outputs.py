@@ -19,6 +19,7 @@ BUILT_ON = {
     tables.STATE_ANALYSIS: (tables.PATIENT_SUMMARY,),
     tables.RISK_ANALYSIS: (tables.PATIENT_SUMMARY,),
 }
+REUSED = {source for sources in BUILT_ON.values() for source in sources}
 
 
 def derive(table: Table, clean: CleanTables, stored: Mapping[Table, DataFrame]) -> DataFrame:

@@ -32,6 +32,11 @@ def years_of(rows: DataFrame, day: str) -> list[int | None]:
     return [year for (year,) in rows.select(F.year(day)).distinct().collect()]
 
 
+def column_origins(rows: DataFrame, columns: Iterable[str]) -> str:
+    """A name for some columns that stays the same through filters, projections and joins."""
+    return rows.select(*columns)._jdf.queryExecution().analyzed().output().mkString(",")
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the planner's size estimate lies within the session's broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -14,7 +14,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.operators.frames import is_small, shuffle_partitions, union_all
+from carelake.operators.frames import column_origins, is_small, shuffle_partitions, union_all
 
 SLICE = "_slice"
 
@@ -25,12 +25,12 @@ PROBE_FRACTION = 0.01
 # partitions at random, so only many small ones spread evenly.
 SLICES_PER_PARTITION = 16
 
-_probes: ContextVar[dict[int, Future] | None] = ContextVar("probes", default=None)
+_probes: ContextVar[dict[str, Future] | None] = ContextVar("probes", default=None)
 
 
 @contextmanager
 def shared_probes() -> Iterator[None]:
-    """Within the block, all joins of the same rows on the same key share one probe."""
+    """Within the block, all joins on the same key columns of one table share one probe."""
     token = _probes.set({})
     try:
         yield
@@ -141,7 +141,7 @@ def hot_key_slices(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 def _probe_once(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     probes, ours = _probes.get(), Future()
-    first = ours if probes is None else probes.setdefault(rows.select(*keys).semanticHash(), ours)
+    first = ours if probes is None else probes.setdefault(column_origins(rows, keys), ours)
     if first is ours:
         try:
             ours.set_result(hot_key_slices(rows, keys))

@@ -4,13 +4,12 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import cache
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.marts import tables
-from carelake.marts.outputs import BUILT_ON, derive
+from carelake.marts.outputs import BUILT_ON, REUSED, derive
 from carelake.operators.joins import shared_probes
 from carelake.plans import inventory
 from carelake.quality.cleaning import CleanTables
@@ -54,17 +53,20 @@ class Refresh:
         """
         clean = self._inputs_of_first_attempt()
         due = [table for table in tables.OUTPUTS if table in outputs and not self._wrote(table)]
-        ended, read = {table: Event() for table in due}, cache(self.lake.read)
+        ended = {table: Event() for table in due}
+        written = {table: self.lake.read(table) for table in REUSED if self._wrote(table)}
 
         def write(table: Table) -> None:
             try:
                 sources = BUILT_ON.get(table, ())
                 for source in ended.keys() & sources:
                     ended[source].wait()
-                stored = {source: read(source) for source in sources if self._wrote(source)}
+                stored = {source: written[source] for source in sources if source in written}
                 self.lake.write(table, derive(table, clean, stored))
                 files.write_text(self.lake.spark, self._stamp(table))
                 log.info("Run %s wrote %s", self.run_id, self.lake.path(table))
+                if table in REUSED:
+                    written[table] = self.lake.read(table)
             finally:
                 ended[table].set()
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from carelake.marts.publish import procedure_analytics
 from carelake.marts.tables import CLAIMS_CLEAN, CLAIMS_ENRICHED, OUTPUTS, PATIENTS_CLEAN
 from carelake.operators import joins
 from carelake.plans.refresh import Refresh, lake_consistency_report, refresh_from_csv
@@ -68,6 +69,9 @@ def test_a_refresh_probes_no_key_twice(spark, lake, dirty_dir, as_if_large, monk
     monkeypatch.setattr(joins, "hot_key_slices", lambda *probe: probes.append(probe))
     Refresh(lake, read_feeds(spark, dirty_dir)).publish()
     assert len({(min(rows.inputFiles()), *keys) for rows, keys in probes}) == len(probes) <= 5
+    probes.clear()
+    procedure_analytics(spark, dirty_dir)
+    assert len(probes) == 2
 
 
 def test_the_report_changes_nothing_and_notices_any_emptied_output(spark, lake, feeds_of):
