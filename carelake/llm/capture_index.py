@@ -88,6 +88,19 @@ def capture_histories(records: DataFrame, range_rows: int = RANGE_ROWS) -> DataF
     return index.select("record.*", "line", "capture_number")
 
 
+def write_index(histories: DataFrame, folder: str) -> None:
+    """Write `capture_histories` to a new folder as CDXJ files, which their names put in order."""
+    details = F.struct(
+        "url",
+        F.when(F.col("record_type") == "revisit", "warc/revisit").alias("mime"),
+        F.col("payload_digest").alias("digest"),
+        *(F.col(name).cast("string").alias(name) for name in ("length", "offset")),
+        F.substring_index("archive", "/", -1).alias("filename"),
+    )
+    line = F.concat_ws(" ", "url_key", _timestamp(), F.to_json(details))
+    histories.select(line).write.text(folder)
+
+
 def loser_tree_merge(runs: Sequence[Iterable]) -> Iterator[int]:
     """For each key of some sorted runs, from the smallest up, the number of its run.
 
@@ -114,11 +127,15 @@ def loser_tree_merge(runs: Sequence[Iterable]) -> Iterator[int]:
                 winner, losers[node] = losers[node], winner
 
 
+def _timestamp() -> Column:
+    return F.coalesce(F.regexp_replace("warc_date", r"\D", ""), F.lit(""))
+
+
 def _sort_key() -> Column:
     page = F.col("page_id").cast("long").bitwiseXOR(-(1 << 63))
     parts = (
         "url_key",
-        F.coalesce(F.regexp_replace("warc_date", r"\D", ""), F.lit("")),
+        _timestamp(),
         F.coalesce(F.lpad(F.hex(page), 16, "0"), F.lit("~")),
         F.hex(F.xxhash64("archive", "offset")),
     )

@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from carelake.llm import queries, warc
-from carelake.llm.capture_index import capture_histories, loser_tree_merge, url_key
+from carelake.llm.capture_index import capture_histories, loser_tree_merge, url_key, write_index
 from tests.compare import assert_same_rows
 from tests.llm.corpus import table
 
@@ -93,7 +93,12 @@ def test_the_index_is_ordered_across_ranges_despite_a_hot_url(spark, draw, tmp_p
     warc.write_archives(pages.repartition(5), str(tmp_path / "crawl"), time)
     records = warc.read_archives(spark, str(tmp_path / "crawl")).withColumn("line", F.lit("extra"))
     index = capture_histories(records, range_rows=60).withColumn("task", F.spark_partition_id())
+    write_index(index, str(tmp_path / "index"))
+    lines = "".join(map(Path.read_text, sorted(tmp_path.glob("index/part-*")))).splitlines()
+    assert lines[0].startswith("com,example)/0 1970") and '"url":"http://example.com/0"' in lines[0]
+
     index, seen = index.collect(), Counter()
+    assert [line.split()[0] for line in lines] == [row.url_key for row in index]
     assert index == sorted(index, key=lambda row: (row.url_key, row.warc_date, row.page_id))
     assert [row.line for row in index] == list(range(900))
     assert max(Counter(row.task for row in index).values()) < 150
