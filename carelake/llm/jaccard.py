@@ -36,6 +36,7 @@ from carelake.llm.frames import cores, id_and_text, parts_for, sized_join, total
 from carelake.llm.partenum import Scheme, Signatures, linked_classes
 from carelake.llm.shingles import shingle_sets
 from carelake.operators.components import connected_components
+from carelake.operators.frames import shuffle_partitions
 from carelake.operators.joins import lookup_join
 from carelake.storage.scratch import materialize, scratch_scope
 
@@ -45,8 +46,10 @@ CROWD_HOLDERS = 8
 # The most signatures of crowds that travel with the tasks; any others are shuffled as usual.
 CROWD_SIGNATURES = 1 << 18
 
-BUCKET_SIGNATURES = 3_000_000
-BLOCK_SHINGLES = 500_000
+BUCKET_SIGNATURES = 6_000_000
+
+# The most shingles in a block of a pool, and the fewest that it is cut down to for an even load.
+BLOCK_SHINGLES, MIN_BLOCK_SHINGLES = 500_000, 30_000
 
 PROFILES = """doc_id long, digest binary, size long, signatures long,
     bands array<struct<band long, spare long>>,
@@ -110,8 +113,9 @@ def _classes(docs: DataFrame, threshold: float, width: int, block_shingles: int)
     texts = id_and_text(docs).select("*", _digest("text")).select("*", _key())
     with scratch_scope() as scope:
         scheme, profiles = _profile(texts, Scheme.for_threshold(threshold), width)
-        offers = materialize(_offers(_matches(texts, profiles, scheme, width), profiles), "offers")
-        members = materialize(_pool_members(offers, profiles), "pool-members")
+        sets = materialize(profiles.select(_key(), "digest", "size", "bands").distinct(), "sets")
+        offers = materialize(_offers(_matches(texts, profiles, scheme, width), sets), "offers")
+        members = materialize(_pool_members(offers, sets), "pool-members")
         roots = _verify(members, texts, scheme, width, block_shingles)
 
         rows = profiles.select("doc_id", "digest", "size")
@@ -214,10 +218,11 @@ def _matches(texts: DataFrame, profiles: DataFrame, scheme: Scheme, width: int)
     buckets = max(parts_for(total(profiles, F.col("signatures")), BUCKET_SIGNATURES), cores(texts))
 
     def pack(batches: Batches) -> Batches:
-        for *_, signed, holders in _signed(batches, scheme, width):
+        for *_, signed, holders in _signed(_without_sent_copies(batches), scheme, width):
             values, owners = signed.values.values, signed.values.owners
             places = _places_in(crowds.signatures, values)
-            codes = np.maximum(values.astype(np.uint32), CROWD_SIGNATURES)
+            codes = values.astype(np.uint32)
+            codes[codes < CROWD_SIGNATURES] += CROWD_SIGNATURES
             homes = (values >> np.uint64(32)).astype(np.int64)
             in_crowd = np.flatnonzero(places >= 0)
             codes[in_crowd], homes[in_crowd] = places[in_crowd], holders[owners[in_crowd]] >> 32
@@ -231,6 +236,16 @@ def _matches(texts: DataFrame, profiles: DataFrame, scheme: Scheme, width: int)
     return packs.repartitionById(buckets, "bucket").mapInArrow(match, MATCHES)
 
 
+def _without_sent_copies(batches: Batches) -> Batches:
+    """Leave out further copies of the texts that were frequent in an earlier slice of the task."""
+    sent = np.zeros(0, np.int64)
+    for batch in bounded(batches):
+        batch = batch.filter(_places_in(sent, batch["key"]) < 0)
+        keys, copies = counted(batch["key"].to_numpy())
+        sent = np.append(sent, keys[copies >= CROWD_HOLDERS])
+        yield batch
+
+
 def _packs(buckets: np.ndarray, holders: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
     """One row per bucket: its codes, and their holders with the number of codes of each."""
     order = np.argsort(narrowed(buckets), kind="stable")
@@ -272,17 +287,17 @@ def _shared_in_bucket(packs: pa.RecordBatch, crowds: _Crowds) -> pa.RecordBatch:
     return pa.record_batch(columns, [*shared, "signatures"])
 
 
-def _offers(matches: DataFrame, profiles: DataFrame) -> DataFrame:
+def _offers(matches: DataFrame, sets: DataFrame) -> DataFrame:
     """The anchors of the shared signatures that each text offers, and their number for each."""
     holder = F.col("key").bitwiseOR(F.col("band").bitwiseAND(BAND_BITS))
-    spare = profiles.select(_key(), F.inline("bands")).select(holder.alias("holder"), "spare")
+    spare = sets.select("key", F.inline("bands")).select(holder.alias("holder"), "spare")
     # Signatures that tie in this order are held back only if all of them can be.
     commonest_first = Window.partitionBy("key", "holder").orderBy(
         F.desc_nulls_first("commonness"), "anchor"
     )
-    is_offered = F.sum("signatures").over(commonest_first) > F.max("spare").over(commonest_first)
+    is_offered = F.sum("signatures").over(commonest_first) > F.min("spare").over(commonest_first)
     return (
-        matches.unionByName(spare.distinct(), allowMissingColumns=True)
+        matches.unionByName(spare, allowMissingColumns=True)
         .withColumn("key", F.col("holder").bitwiseAND(~BAND_BITS))
         .repartition("key")
         .withColumn("is_offered", is_offered)
@@ -292,7 +307,7 @@ def _offers(matches: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def _pool_members(offers: DataFrame, profiles: DataFrame) -> DataFrame:
+def _pool_members(offers: DataFrame, sets: DataFrame) -> DataFrame:
     """The digest and size of each text in each pool.
 
     The texts that offer to one anchor form a pool. Near copies meet under many anchors, so an
@@ -303,7 +318,7 @@ def _pool_members(offers: DataFrame, profiles: DataFrame) -> DataFrame:
     homes = offers.groupBy("key").agg(strongest).toDF("anchor", "pool")
     pools = met.join(homes, "anchor", "left").selectExpr("anchor", "coalesce(pool, anchor) AS pool")
     members = lookup_join(offers, pools, ["anchor"]).select("key", "pool").distinct()
-    return members.join(profiles.select(_key(), "digest", "size").distinct(), "key").drop("key")
+    return members.join(sets, "key").select("pool", "digest", "size")
 
 
 def _verify(
@@ -316,6 +331,8 @@ def _verify(
     def links(tiled: DataFrame) -> DataFrame:
         return _links_in_tiles(tiled, texts, scheme, width)
 
+    fair_share = total(members, F.col("size")) // shuffle_partitions(members)
+    block_shingles = min(block_shingles, max(fair_share, MIN_BLOCK_SHINGLES))
     sizes = members.groupBy("pool").agg(F.ceil(F.sum("size") / block_shingles).alias("blocks"))
     large = materialize(sizes.where("blocks > 1"), "large-pools")
     roots = connected_components(links(_blocks(lookup_join(members, large, ["pool"], "left"))))
