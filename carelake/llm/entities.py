@@ -17,19 +17,20 @@ class Format(NamedTuple):
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]"
-_MAILBOX = r"[\p{L}\p{M}\p{N}._%+-]"
+_MAILBOX = r"[\p{LC}\p{M}\p{N}._%+-]"
 _LABEL = r"[\p{L}\p{N}-]++"
 _SECRET_NAMES = "api[_-]?key|access[_-]?key|secret[_-]?key|secret|token|password|passwd|pwd"
 _COUNTRY_CODE = r"\+(?:\d{1,3}[ .-]|[17]|\d\d)"
+_NO_YEARS = r"(?!(?:(?:19|20)\d\d[ -]){3})"
 _NOT_IN_NUMBER, _NUMBER_ENDS = r"(?<!\d[.-])", r"(?![.-]?\d)"
 
 # Where several formats match at one place, the first counts.
 FORMATS = (
-    Format("email", "", rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:{_LABEL}\.){{1,12}}\p{{L}}{{2,}}+"),
+    Format("email", "", rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:{_LABEL}\.){{1,12}}\p{{LC}}{{2,}}+"),
     Format(
         "secret",
         rf"""(?i:{_SECRET_NAMES})["']? {{0,3}}[:=] {{0,3}}["']""",
-        r"""[^\s"']{6,}+""",
+        r"""(?=[^\s"']*?[\p{L}\d])[^\s"']{6,}+""",
     ),
     Format(
         "secret",
@@ -44,7 +45,7 @@ FORMATS = (
     Format("device", "", rf"{_HEX}{{4}}(?::{_HEX}{{1,4}}){{0,5}}:(?::{_HEX}{{1,4}}){{1,6}}(?!\w)"),
     Format("device", "", rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}(?!\w)"),
     Format("card", "", rf"{_NOT_IN_NUMBER}\d{{14,19}}{_NUMBER_ENDS}"),
-    Format("card", "", r"\d{4}[ -](?:\d{4}[ -]\d{4}[ -]\d{4}|\d{6}[ -]\d{5})(?!\d)"),
+    Format("card", "", _NO_YEARS + r"\d{4}[ -](?:\d{4}[ -]\d{4}[ -]\d{4}|\d{6}[ -]\d{5})(?!\d)"),
     Format("national_id", "", rf"{_NOT_IN_NUMBER}\d{{3}}-\d{{2}}-\d{{4}}{_NUMBER_ENDS}"),
     Format("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"),
     Format("phone", _COUNTRY_CODE, rf"\(?\d(?:\)?[ .-]?\d){{6,12}}{_NUMBER_ENDS}"),
@@ -73,7 +74,8 @@ TITLES = {
     "either": r"(?:Dr|Prof)\.?",
 }
 
-_WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# Only letters that have a case join up into a word, as some other scripts put no spaces between.
+_WORD_START, _WORD_END = r"(?<![\p{LC}\p{N}])", r"(?![\p{LC}\p{N}])"
 _NAME = rf"(?:O'|Ma?c)?\p{{Lu}}\p{{Ll}}++(?:-\p{{Lu}}\p{{Ll}}++)?{_WORD_END}"
 _ANY_TITLE = "|".join(TITLES.values())
 _IDENTIFIER = "|".join(context + value for _, context, value in FORMATS)

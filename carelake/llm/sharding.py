@@ -77,8 +77,9 @@ def assign_shards(
     shards differ by more than `tolerance` of their mean size. Returns doc_id, size, text_crc32,
     virtual_slot, shard, `position` in the shard (gapless from 0) and map_version.
 
-    A null text counts as empty, and a text is never split, however long. Null ids and repeated
-    rows get positions of their own, other columns are ignored, and an empty table gives no row.
+    A null text counts as empty, and a text is never split, however long. A null id is kept, and
+    the copies of a repeated row get a position each in one shard. Other columns are ignored, and
+    an empty table gives no row.
     """
     store = SlotMapStore(docs.sparkSession, map_folder)
     earlier = store.latest()
