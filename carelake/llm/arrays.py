@@ -76,6 +76,12 @@ class Ragged(NamedTuple):
         """Rows from values that are ordered by `owners`, the numbers of their rows."""
         return cls(values, offsets_of(np.bincount(owners, minlength=rows)))
 
+    @classmethod
+    def gathered(cls, values: np.ndarray, owners: np.ndarray, rows: int) -> "Ragged":
+        """Each row's distinct values in rising order, from values in any order."""
+        owners, values = np.unique(np.column_stack([owners, values]), axis=0).T
+        return cls.from_owners(values, owners, rows)
+
     @property
     def rows(self) -> int:
         return len(self.offsets) - 1
@@ -93,10 +99,19 @@ class Ragged(NamedTuple):
         return self.values[self.offsets[number] : self.offsets[number + 1]]
 
     def take(self, rows: np.ndarray) -> "Ragged":
+        """The given rows. Neighbours in rising order are not copied."""
+        if len(rows) and (np.diff(rows) == 1).all():
+            offsets = self.offsets[rows[0] : rows[-1] + 2]
+            return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
         starts = self.offsets[rows]
         sizes = self.offsets[rows + 1] - starts
         return Ragged(self.values[spans(starts, sizes)], offsets_of(sizes))
 
+    def heads(self, rows: np.ndarray, most: int) -> "Ragged":
+        """The first values, up to `most`, of the given rows."""
+        sizes = np.minimum(self.offsets[rows + 1] - self.offsets[rows], most)
+        return Ragged(self.values[spans(self.offsets[rows], sizes)], offsets_of(sizes))
+
     def keep(self, wanted: np.ndarray) -> "Ragged":
         """The same rows with only the wanted values."""
         return Ragged(self.values[wanted], offsets_of(wanted)[self.offsets])

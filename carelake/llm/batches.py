@@ -52,13 +52,19 @@ def bounded_by(
 
 
 def _drained(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """Empty the list into one batch, and give back what Arrow still holds of earlier ones."""
+    """Empty the list into one batch."""
     batch = pa.concat_batches(held)
     held.clear()
-    pa.default_memory_pool().release_unused()
+    give_back_memory()
     return batch
 
 
+def give_back_memory() -> None:
+    """A worker outlives its batches, and its allocators would keep all that those have freed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def in_slices(work: Callable[[pa.Array], pa.Array], column: pa.Array) -> pa.Array:
     """Apply `work` to bounded slices of a string or binary column, and join the results."""
     slices = bounded([pa.record_batch({"text": column})])

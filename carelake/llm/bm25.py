@@ -2,7 +2,8 @@
 
 Shards are built and searched independently. Document frequencies and the mean length are those
 of the whole corpus, so a document scores the same in any shard, and merging the shards' top-k
-lists gives exactly the top k of the corpus.
+lists gives exactly the top k of the corpus. A few shards are searched first, and their k-th best
+scores are the thresholds that all others start from, so most shards have next to nothing to report.
 """
 
 from typing import NamedTuple
@@ -10,13 +11,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.arrays import Ragged, from_blob, to_blob
-from carelake.llm.batches import Batches, bounded
+from carelake.llm.arrays import Ragged, from_blob, narrowed, to_blob
+from carelake.llm.batches import Batches, bounded, hashes, packed, unpacked
 from carelake.llm.frames import cores, dealt, id_and_text, parts_for, text_bytes, total
-from carelake.llm.hits import BestHits, search_shards
+from carelake.llm.hits import BestHits, best_lists, hit_lists, ranked_hits
 from carelake.llm.postings import (
     OpenSegment,
     Saturation,
@@ -25,21 +26,25 @@ from carelake.llm.postings import (
     invert,
     like_with_like,
 )
-from carelake.storage.scratch import materialize
+from carelake.storage.scratch import materialize, scratch_scope
 
 # Text per shard and per block of queries. A task holds one of each.
 SHARD_BYTES = 32 << 20
-BLOCK_BYTES = 10 << 20
+BLOCK_BYTES = 12 << 20
+
+# One shard in this many is searched first.
+LEADING_STRIDE = 8
 
 SHARDS = """shard int, documents long, length long, terms array<string>, holders array<long>,
-    segments array<binary>"""
-BLOCKS = "block long, query_terms array<string>, queries binary"
+    vocabulary binary, segments array<binary>"""
+BLOCKS = "block long, part int, query_id array<long>, term array<string>, queries binary"
 
 
 class Bm25Index(NamedTuple):
-    """Stored shards, and the corpus's statistics: `frequencies` has `holders` per `term`."""
+    """`size` stored shards, and the corpus's statistics: `frequencies` has `holders` per `term`."""
 
     shards: DataFrame
+    size: int
     frequencies: DataFrame
     documents: int
     mean_length: float
@@ -50,20 +55,23 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Bm25Index:
 
     Terms are runs of letters, marks and digits, in lower case. A null or empty text counts as a
     document without terms, and a repeated row counts each time. Rows without an id take no
-    part, and other columns are ignored.
+    part, and other columns are ignored. Copies of a text share their postings within a shard.
     """
 
     def build_shards(batches: Batches) -> Batches:
         for rows in bounded(batches, 2 * shard_bytes):
-            terms, texts = count_terms(rows)
-            holders = np.bincount(texts.values["term"], minlength=len(terms))
-            segments = [to_blob(segment) for segment in invert(rows["doc_id"].to_numpy(), texts)]
+            _, firsts, text_of_row, copies = np.unique_all(hashes(rows["text"]))
+            ids = Ragged.gathered(rows["doc_id"].to_numpy(), text_of_row, len(firsts))
+            terms, texts = count_terms(rows.take(firsts))
+            holders = np.bincount(texts.values["term"], np.repeat(copies, texts.sizes), len(terms))
+            segments = [to_blob(segment) for segment in invert(ids, texts)]
             shard = {
                 "shard": rows["part"][:1],
                 "documents": [len(rows)],
-                "length": [int(texts.values["count"].sum())],
+                "length": [int(texts.sums(texts.values["count"]) @ copies)],
                 "terms": _one_list(terms),
-                "holders": _one_list(pa.array(holders)),
+                "holders": _one_list(pa.array(holders, pa.int64())),
+                "vocabulary": [to_blob(_spelled(terms))],
                 "segments": _one_list(pa.array(segments, pa.binary())),
             }
             yield pa.record_batch(shard)
@@ -77,7 +85,8 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Bm25Index:
         .groupBy(F.col("terms").alias("term"))
         .agg(F.sum("holders").alias("holders"))
     )
-    return Bm25Index(shards, frequencies, documents or 0, length / documents if length else 1.0)
+    mean_length = length / documents if length else 1.0
+    return Bm25Index(shards, count, frequencies, documents or 0, mean_length)
 
 
 def search(
@@ -101,20 +110,35 @@ def search(
     saturation = Saturation(k1, b, index.mean_length)
 
     def search_shard(pair: pa.StructScalar) -> BestHits:
-        query_ids, entries, offsets = from_blob(pair["queries"].as_py())
-        terms = pair["terms"].values
-        in_shard = pc.index_in(pair["query_terms"].values, terms).fill_null(-1).to_numpy()
-        entries, offsets = Ragged(entries, offsets).keep(in_shard[entries["term"]] >= 0)
-        weights = entries["count"] * pair["idf"].values.to_numpy()[entries["term"]]
-        block, best = Ragged(in_shard[entries["term"]], offsets), BestHits(query_ids, k)
+        query_ids, entries, counts, offsets, *spellings = from_blob(pair["queries"].as_py())
+        terms = packed(Ragged(*from_blob(pair["vocabulary"].as_py())))
+        in_shard = pc.index_in(packed(Ragged(*spellings)), terms).fill_null(len(terms)).to_numpy()
+        block = Ragged(in_shard.astype(np.intp).take(entries), offsets)
+        weights = counts * pair["idf"].values.to_numpy().take(entries)
+        best = BestHits(query_ids, k, pair["floor"].values.to_numpy())
         for blob in pair["segments"].values:
-            segment = OpenSegment(Segment(*from_blob(blob.as_py())), saturation, len(terms))
-            segment.search(block, weights, best)
+            segment = Segment(*from_blob(blob.as_py()))
+            OpenSegment(segment, saturation, len(terms) + 1).search(block, weights, best)
         return best
 
-    blocks = materialize(_with_idf(_query_blocks(queries, block_bytes), index), "weighted-queries")
-    shards = index.shards.select("shard", "terms", "segments")
-    return search_shards(shards, blocks, search_shard, k, "doc_id")
+    def searched(wanted: Column, floors: DataFrame) -> DataFrame:
+        shards = index.shards.where(wanted).select("shard", "vocabulary", "segments")
+        prepared = blocks.join(idf.hint("merge"), "block").join(floors.hint("merge"), "block")
+        prepared = prepared.repartitionById(blocks.count() or 1, "part")
+        prepared = materialize(prepared.select("queries", "idf", "floor"), "weighted-queries")
+        return hit_lists(shards, prepared, search_shard)
+
+    holders, is_leading = F.col("holders"), F.col("shard") < parts_for(index.size, LEADING_STRIDE)
+    rarity = F.log1p((index.documents - holders + 0.5) / (holders + 0.5)).alias("idf")
+    with scratch_scope() as scope:
+        blocks = _query_blocks(queries, block_bytes)
+        idf = materialize(_looked_up(blocks, index.frequencies.select("term", rarity)), "idf")
+        no_floors = blocks.select("block", F.transform("query_id", lambda _: F.lit(0.0)))
+        leading = best_lists(searched(is_leading, no_floors.toDF("block", "floor")), k)
+        leading = materialize(leading, "leading-hits")
+        floors = leading.select("query_id", (-F.get("hits", k - 1)["loss"]).alias("floor"))
+        others = searched(~is_leading, _looked_up(blocks, floors))
+        return scope.keep(ranked_hits(leading.union(others), k, "doc_id"), "hits")
 
 
 def _query_blocks(queries: DataFrame, block_bytes: int) -> DataFrame:
@@ -122,10 +146,14 @@ def _query_blocks(queries: DataFrame, block_bytes: int) -> DataFrame:
         for number, rows in enumerate(bounded(batches, 2 * block_bytes)):
             terms, texts = count_terms(rows)
             order = like_with_like(texts, np.flatnonzero(texts.sizes))
+            ids, (entries, offsets) = rows["query_id"].to_numpy()[order], texts.take(order)
+            arrays = ids, entries["term"], narrowed(entries["count"]), offsets, *_spelled(terms)
             block = {
                 "block": [number << 32 | rows["part"][0].as_py()],
-                "query_terms": _one_list(terms),
-                "queries": [to_blob([rows["query_id"].to_numpy()[order], *texts.take(order)])],
+                "part": rows["part"][:1],
+                "query_id": _one_list(pa.array(ids)),
+                "term": _one_list(terms),
+                "queries": [to_blob(arrays)],
             }
             yield pa.record_batch(block)
 
@@ -134,17 +162,22 @@ def _query_blocks(queries: DataFrame, block_bytes: int) -> DataFrame:
     return materialize(dealt(texts, count).mapInArrow(build_blocks, BLOCKS), "queries")
 
 
-def _with_idf(blocks: DataFrame, index: Bm25Index) -> DataFrame:
-    """Add the corpus-wide idf of each of a block's terms, in the order of those terms."""
-    holders = F.coalesce("holders", F.lit(0))
-    idf = F.log1p((index.documents - holders + 0.5) / (holders + 0.5)).alias("idf")
-    weights = (
-        blocks.select("block", F.posexplode("query_terms").alias("place", "term"))
-        .join(index.frequencies.hint("shuffle_merge"), "term", "left")
+def _looked_up(blocks: DataFrame, table: DataFrame) -> DataFrame:
+    """Per block, what a table of a key and a value says of each key in the block's list, or 0."""
+    key, value = table.columns
+    in_order = F.sort_array(F.collect_list(F.struct("place", value)))
+    return (
+        blocks.select("block", F.posexplode(key).alias("place", key))
+        .join(table, key, "left")
+        .fillna(0.0, [value])
         .groupBy("block")
-        .agg(F.sort_array(F.collect_list(F.struct("place", idf)))["idf"].alias("idf"))
+        .agg(in_order[value].alias(value))
     )
-    return blocks.join(weights.hint("shuffle_merge"), "block").drop("block")
+
+
+def _spelled(terms: pa.Array) -> Ragged:
+    values, offsets = unpacked(terms)
+    return Ragged(values, narrowed(offsets))
 
 
 def _one_list(values: pa.Array) -> pa.Array:

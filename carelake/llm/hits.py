@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.arrays import Ragged, counted, offsets_of, run_offsets
-from carelake.llm.batches import Batches, listed
+from carelake.llm.batches import Batches, give_back_memory, listed
 from carelake.operators.frames import LANES
 
 # A hit list is sorted as its entries are: by the negated score, then by the id.
@@ -16,16 +16,20 @@ HIT_LISTS = "query_id long, lane int, hits array<struct<loss double, id long>>"
 
 
 class BestHits:
-    """The k best distinct ids so far of each query of a block; ties go to the smaller id."""
+    """The k best distinct ids so far of each query of a block; ties go to the smaller id.
 
-    def __init__(self, query_ids: np.ndarray, k: int):
+    `needed` is the score that a further hit must reach. It starts at `floors`.
+    """
+
+    def __init__(self, query_ids: np.ndarray, k: int, floors: np.ndarray | float = -np.inf):
         self.query_ids, self.k = query_ids, k
+        self.needed = np.full(len(query_ids), floors)
         self.ids = np.zeros((len(query_ids), k), np.int64)
         self.scores = np.full((len(query_ids), k), -np.inf)
 
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Take in scored candidates; `queries` gives the place in the block of each one's query."""
-        good = scores >= self.scores[queries, -1]
+        good = scores >= self.needed[queries]
         touched, _ = counted(queries[good])
         queries = np.concatenate([queries[good], np.repeat(touched, self.k)])
         ids = np.concatenate([ids[good], self.ids[touched].ravel()])
@@ -41,6 +45,7 @@ class BestHits:
         self.scores[touched] = -np.inf
         self.scores[queries[kept], places[kept]] = scores[by_score[kept]]
         self.ids[queries[kept], places[kept]] = ids[by_score[kept]]
+        self.needed[touched] = np.maximum(self.needed[touched], self.scores[touched, -1])
 
     def as_lists(self, lane: int) -> pa.RecordBatch:
         found = self.scores > -np.inf
@@ -56,31 +61,35 @@ class BestHits:
 Search = Callable[[pa.StructScalar], BestHits]
 
 
-def search_shards(
-    shards: DataFrame, blocks: DataFrame, search: Search, k: int, hit: str
-) -> DataFrame:
-    """Run every block of queries against every shard: query_id, rank, the column `hit`, score.
+def hit_lists(shards: DataFrame, blocks: DataFrame, search: Search) -> DataFrame:
+    """Run every block of queries against every shard; gives HIT_LISTS.
 
     Both inputs are stored tables with one row of bounded size per shard or block, and `search`
     gets the Arrow values of one of each. A task reads its pair straight from the two tables, so
-    neither is shuffled or broadcast. A query's lists are merged by lane first, so that no task
-    gets one from every shard.
+    neither is shuffled or broadcast.
     """
-    if k < 1:
-        raise ValueError("A search returns at least one hit per query.")
 
     def search_pairs(batches: Batches) -> Batches:
         for batch in batches:
             for pair in batch.to_struct_array():
-                pa.default_memory_pool().release_unused()
+                give_back_memory()
                 yield search(pair).as_lists(pair["shard"].as_py() % LANES)
 
-    lists = shards.join(blocks.hint("shuffle_replicate_nl")).mapInArrow(search_pairs, HIT_LISTS)
-    return (
-        _merged(_merged(lists, ["query_id", "lane"], k), ["query_id"], k)
-        .select("query_id", F.posexplode("hits").alias("place", "hit"))
-        .selectExpr("query_id", "place + 1 AS rank", f"hit.id AS {hit}", "0 - hit.loss AS score")
-    )
+    return shards.join(blocks.hint("shuffle_replicate_nl")).mapInArrow(search_pairs, HIT_LISTS)
+
+
+def best_lists(lists: DataFrame, k: int) -> DataFrame:
+    """One list per query. Lanes are merged first, so that no task gets a list from every shard."""
+    if k < 1:
+        raise ValueError("A search returns at least one hit per query.")
+    per_lane = _merged(lists, ["query_id", "lane"], k)
+    return _merged(per_lane, ["query_id"], k).select("query_id", F.lit(0).alias("lane"), "hits")
+
+
+def ranked_hits(lists: DataFrame, k: int, hit: str) -> DataFrame:
+    """Each query's k best of all its lists: query_id, rank, the column `hit` and score."""
+    hits = best_lists(lists, k).select("query_id", F.posexplode("hits").alias("place", "hit"))
+    return hits.selectExpr("query_id", "place + 1 AS rank", f"hit.id {hit}", "0 - hit.loss score")
 
 
 def _merged(lists: DataFrame, group: list[str], k: int) -> DataFrame:

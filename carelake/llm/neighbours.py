@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from carelake.llm.arrays import Ragged, from_blob, spans, to_blob
 from carelake.llm.batches import Batches, bounded_by, groups
 from carelake.llm.frames import dealt, parts_for
-from carelake.llm.hits import BestHits, search_shards
+from carelake.llm.hits import BestHits, hit_lists, ranked_hits
 from carelake.storage.scratch import materialize
 
 # Vectors per shard and per block of queries. A task holds one of each.
@@ -99,7 +99,8 @@ def nearest_neighbours(
         return search_forest(forest, *from_blob(pair["queries"].as_py()), k, pair["visits"].as_py())
 
     blocks = _in_parts(queries, block_rows).mapInArrow(build_blocks, "queries binary")
-    return search_shards(forests, materialize(blocks, "queries"), search_shard, k, "vec_id")
+    blocks = materialize(blocks, "queries")
+    return ranked_hits(hit_lists(forests, blocks, search_shard), k, "vec_id")
 
 
 def grow_forest(

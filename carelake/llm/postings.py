@@ -28,9 +28,6 @@ from carelake.llm.hits import BestHits
 SEGMENT_DOCUMENTS = 2048
 BLOCK_LENGTH_GROWTH = 1.04
 
-# A shard starts with this many documents of all kinds, to give every query a first threshold.
-OPENING_DOCUMENTS = 256
-
 # Lists that hold this share of a segment's documents are also laid out densely. A step reads one
 # by a matrix product if the list touches PRODUCT_SHARE of its pairs of a query and a document.
 DENSE_SHARE, PRODUCT_SHARE = 0.03, 0.003
@@ -55,9 +52,13 @@ class Saturation(NamedTuple):
 
 
 class Segment(NamedTuple):
-    """The posting lists of some documents, ordered by term, frequency and document."""
+    """The posting lists of some documents, ordered by term, frequency and document.
+
+    A document stands for all copies of its text, whose ids lie in rising order in `doc_ids`.
+    """
 
     doc_ids: np.ndarray
+    id_offsets: np.ndarray
     lengths: np.ndarray
     terms: np.ndarray
     list_sizes: np.ndarray
@@ -90,91 +91,92 @@ def like_with_like(texts: Ragged, rows: np.ndarray) -> np.ndarray:
     return rows[np.lexsort((-texts.sizes[rows], commonest))]
 
 
-def invert(doc_ids: np.ndarray, texts: Ragged) -> Iterator[Segment]:
-    """The segments of a shard whose documents come in random order.
+def invert(doc_ids: Ragged, texts: Ragged) -> Iterator[Segment]:
+    """The segments of a shard.
 
     Like documents share segments, in which unlike queries then have little or nothing to read.
     """
     lengths = texts.sums(texts.values["count"])
-    opening, rest = np.split(np.flatnonzero(lengths), [OPENING_DOCUMENTS])
-    rest = like_with_like(texts, rest)
-    for members in [opening, *np.split(rest, range(0, len(rest), SEGMENT_DOCUMENTS))]:
-        if len(members):
-            members = members[np.argsort(lengths[members], kind="stable")]
-            yield _segment(doc_ids[members], lengths[members], texts.take(members))
+    order = like_with_like(texts, np.flatnonzero(lengths))
+    for start in range(0, len(order), SEGMENT_DOCUMENTS):
+        members = order[start : start + SEGMENT_DOCUMENTS]
+        members = members[np.argsort(lengths[members], kind="stable")]
+        yield _segment(doc_ids.take(members), lengths[members], texts.take(members))
 
 
-def _segment(doc_ids: np.ndarray, lengths: np.ndarray, texts: Ragged) -> Segment:
+def _segment(doc_ids: Ragged, lengths: np.ndarray, texts: Ragged) -> Segment:
     terms, counts = texts.values["term"], texts.values["count"]
     order = np.argsort(terms.astype(np.int64) << 32 | counts, kind="stable")
     terms, counts, docs = terms[order], counts[order], texts.owners[order]
     length_classes = (np.log(lengths) / np.log(BLOCK_LENGTH_GROWTH)).astype(int)
     lists, blocks = run_offsets(terms), run_offsets(terms, counts, length_classes[docs])
     sizes = map(narrowed, (np.diff(lists), np.diff(blocks), counts[blocks[:-1]], docs))
-    return Segment(doc_ids, lengths, terms[lists[:-1]], *sizes)
+    return Segment(*doc_ids, lengths, terms[lists[:-1]], *sizes)
 
 
 class OpenSegment:
     """A segment with the maxima of its blocks and lists under the corpus's statistics."""
 
     def __init__(self, segment: Segment, saturation: Saturation, shard_terms: int):
-        self.doc_ids, self.docs = segment.doc_ids, segment.docs
+        self.doc_ids, self.docs = Ragged(segment.doc_ids, segment.id_offsets), segment.docs
         counts = np.repeat(segment.block_counts, segment.block_sizes)
         self.impacts = saturation.of(counts, segment.lengths[self.docs])
         block_maxima = np.maximum.reduceat(self.impacts, offsets_of(segment.block_sizes)[:-1])
         self.bounds = np.repeat(block_maxima.astype(np.float32), segment.block_sizes)
 
-        # One more list, an empty one, stands for every term that the segment lacks.
+        # A term that the segment lacks gets a number past that of the last list.
         self.list_of_term = np.full(shard_terms, len(segment.terms), np.int32)
         self.list_of_term[segment.terms] = np.arange(len(segment.terms))
         self.starts = offsets_of(segment.list_sizes)
-        self.sizes = np.append(segment.list_sizes, 0).astype(np.int64)
-        self.maxima = np.append(np.maximum.reduceat(self.bounds, self.starts[:-1]), np.float32(0))
+        self.sizes = segment.list_sizes.astype(np.int64)
+        self.maxima = np.maximum.reduceat(self.bounds, self.starts[:-1])
 
-        dense = np.flatnonzero(self.sizes > DENSE_SHARE * len(self.doc_ids) + 8)
+        dense = np.flatnonzero(self.sizes > DENSE_SHARE * self.doc_ids.rows + 8)
         self.dense_row = np.full(len(self.sizes), len(dense))
         self.dense_row[dense] = np.arange(len(dense))
         postings = spans(self.starts[dense], self.sizes[dense])
         cells = self.docs[postings], np.repeat(np.arange(len(dense)), self.sizes[dense])
-        self.dense_impacts = np.zeros((len(self.doc_ids), len(dense)))
-        self.dense_bounds = np.zeros((len(dense), len(self.doc_ids)), np.float32)
+        self.dense_impacts = np.zeros((self.doc_ids.rows, len(dense)))
+        self.dense_bounds = np.zeros((len(dense), self.doc_ids.rows), np.float32)
         self.dense_impacts[cells] = self.impacts[postings]
         self.dense_bounds.T[cells] = self.bounds[postings]
 
     def search(self, queries: Ragged, weights: np.ndarray, best: BestHits) -> int:
         """Offer the pivots of queries, given as terms and their weights; returns their number."""
-        lists = self.list_of_term.take(queries.values).astype(np.intp)
-        reach = queries.sums(weights * self.maxima.take(lists))
+        lists = self.list_of_term.take(queries.values)
+        held = np.flatnonzero(lists < len(self.sizes))
+        queries = Ragged(lists.take(held).astype(np.intp), np.searchsorted(held, queries.offsets))
+        weighted = Ragged(weights.take(held), queries.offsets)
+        reach = queries.sums(weighted.values * self.maxima.take(queries.values))
         # Bounds are added in single precision and scores are rounded, so thresholds give way.
         leeway = 1 + (queries.sizes + 4) * float(np.finfo(np.float32).eps)
 
         def thresholds(rows: np.ndarray) -> np.ndarray:
-            needed = (best.scores[rows, -1] - 10.0**-SCORE_DECIMALS) / leeway[rows]
+            needed = (best.needed[rows] - 10.0**-SCORE_DECIMALS) / leeway[rows]
             return np.maximum(needed, np.finfo(np.float32).tiny).astype(np.float32)
 
-        def offer(rows: np.ndarray, step: _Step, pivots: np.ndarray) -> int:
+        def advance(rows: np.ndarray) -> int:
+            step, scored = _Step(self, queries.take(rows), weighted.take(rows).values), 0
+            pivots = step.pivots(thresholds(rows))
+            if len(pivots) > 3 * best.k * len(rows):
+                # The most promising pivots go first, and their scores rule out most others.
+                promising = np.partition(step.bounds, -best.k)[:, -best.k]
+                first = step.pivots(np.maximum(promising, thresholds(rows)))
+                scored += self._offer(step, first, rows, best)
+                pivots = step.pivots(thresholds(rows))
+            return scored + self._offer(step, pivots, rows, best)
+
+        live = np.flatnonzero(reach >= thresholds(np.arange(queries.rows)))
+        starts = range(0, len(live), QUERIES_PER_STEP)
+        return sum(advance(live[start : start + QUERIES_PER_STEP]) for start in starts)
+
+    def _offer(self, step: "_Step", pivots: np.ndarray, rows: np.ndarray, best: BestHits) -> int:
+        if len(pivots):
             row, doc, scores = step.exact_scores(pivots)
-            best.offer(rows[row], self.doc_ids[doc], scores.round(SCORE_DECIMALS))
+            ids = self.doc_ids.heads(doc, best.k)
+            best.offer(rows[row][ids.owners], ids.values, scores.round(SCORE_DECIMALS)[ids.owners])
             step.bounds[row, doc] = 0
-            return len(scores)
-
-        live, scored = np.flatnonzero(reach >= thresholds(np.arange(queries.rows))), 0
-        entries = Ragged(np.arange(len(lists)), queries.offsets)
-        for start in range(0, len(live), QUERIES_PER_STEP):
-            rows = live[start : start + QUERIES_PER_STEP]
-            taken, offsets = entries.take(rows)
-            step = _Step(self, Ragged(lists.take(taken), offsets), weights.take(taken))
-            pivots = step.bounds >= thresholds(rows)[:, None]
-            per_query = np.bincount(np.flatnonzero(pivots) // len(self.doc_ids))
-            crowded = np.flatnonzero(per_query > 3 * best.k)
-            if len(crowded):
-                # The most promising pivots go first, and their scores rule out most others.
-                bounds, first = step.bounds[crowded], np.zeros_like(pivots)
-                first[crowded] = bounds >= np.partition(bounds, -best.k)[:, -best.k, None]
-                scored += offer(rows, step, first)
-                pivots = step.bounds >= thresholds(rows)[:, None]
-            scored += offer(rows, step, pivots)
-        return scored
+        return len(pivots)
 
 
 class _Step:
@@ -194,7 +196,7 @@ class _Step:
         self._factors = factors[:, :-1]
         self.bounds = self._factors.astype(np.float32) @ segment.dense_bounds[self._multiplied]
 
-        walked = np.flatnonzero((columns == len(self._multiplied)) & (sizes > 0))
+        walked = np.flatnonzero(columns == len(self._multiplied))
         sizes, self._weights = sizes.take(walked), weights.take(walked)
         self._segment, self._ends = segment, np.cumsum(sizes)
         self._postings = spans(segment.starts.take(lists.values.take(walked)), sizes)
@@ -204,17 +206,22 @@ class _Step:
         gains *= segment.bounds.take(self._postings)
         np.add.at(self.bounds.reshape(-1), self._cells, gains)
 
-    def exact_scores(self, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query, the document and the BM25 score of each marked cell."""
-        cells = np.flatnonzero(pivots)
-        rows, docs = np.divmod(cells, pivots.shape[1])
+    def pivots(self, thresholds: np.ndarray) -> np.ndarray:
+        """The cells of `bounds` that reach their query's threshold."""
+        return np.flatnonzero(self.bounds >= thresholds[:, None])
+
+    def exact_scores(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query, the document and the BM25 score of each of some cells, in rising order."""
+        rows, docs = np.divmod(cells, self.bounds.shape[1])
         distinct, places = np.unique(docs, return_inverse=True)
         impacts = self._segment.dense_impacts[distinct].take(self._multiplied, axis=1)
         scores = np.zeros(len(cells))
         for start in range(0, len(cells), QUERIES_PER_STEP):
             part = slice(start, start + QUERIES_PER_STEP)
             scores[part] = np.vecdot(self._factors[rows[part]], impacts[places[part]])
-        met = np.flatnonzero(pivots.take(self._cells))
+        is_wanted = np.zeros(self.bounds.size, bool)
+        is_wanted[cells] = True
+        met = np.flatnonzero(is_wanted.take(self._cells))
         gains = self._segment.impacts[self._postings[met]]
         gains *= self._weights[np.searchsorted(self._ends, met, side="right")]
         np.add.at(scores, np.searchsorted(cells, self._cells[met]), gains)

@@ -72,7 +72,7 @@ def test_few_of_the_matching_documents_are_scored(draw, monkeypatch):
     asked = counts.take(np.arange(50))
     weights = np.log(4001 / np.bincount(counts.values["term"]))[asked.values["term"]]
     best, scored = BestHits(np.arange(50), 5), 0
-    for segment in postings.invert(np.arange(4000), counts):
+    for segment in postings.invert(Ragged(np.arange(4000), np.arange(4001)), counts):
         opened = postings.OpenSegment(segment, postings.Saturation(1.2, 0.75, 110), len(terms))
         scored += opened.search(Ragged(asked.values["term"], asked.offsets), weights, best)
     assert best.ids[:, 0].tolist() == list(range(50))
