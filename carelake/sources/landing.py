@@ -71,7 +71,7 @@ def _parse(lines: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _check_headers(parsed: DataFrame, feed: Feed) -> DataFrame:
-    """One row per CSV file, with the verdict on its first line."""
+    """One row per CSV file, and whether its first line is the header."""
     header_position = F.min(F.when(F.col("line_text") == feed.header, F.col("position")))
     return (
         parsed.where("position IS NOT NULL")
