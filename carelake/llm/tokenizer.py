@@ -7,9 +7,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from carelake.llm.arrays import Ragged, offsets_of
+from carelake.llm.arrays import Ragged, offsets_of, stacked
 from carelake.llm.batches import Words, byte_class, packed, unpacked
 
 # Token ids travel and are stored as little-endian unsigned 32-bit integers.
@@ -45,7 +46,7 @@ class ByteBpe:
         self.longest_marker = max(map(len, markers), default=0)
         self.spellings = _spellings(parts["model"]["vocab"] | markers)
         self._model: Tokenizer | None = None
-        self._known: dict[str, bytes] = {}
+        self._forget()
 
     def encode(self, text: str) -> np.ndarray:
         if self._model is None:
@@ -57,31 +58,33 @@ class ByteBpe:
         """The ids of each text. Only words that the task has not met reach the tokenizer."""
         data = unpacked(texts)
         words = Words.cut(data, _sure_token_starts(data.values))
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        self._learn([word for word in distinct if word not in self._known])
-        ids = pa.array(list(map(self._known.get, distinct)), pa.binary())
-        return words.texts.substitute(unpacked(ids, TOKEN))
+        if len(self._known_words) > CACHED_WORDS:
+            self._forget()
+        places = np.full(len(words.vocabulary), -1)
+        # The batch's words are the fewer, so it is they that go into a hash table.
+        met = pc.index_in(self._known_words, words.vocabulary)
+        places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+        new = words.vocabulary.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        self._known_words = pa.concat_arrays([self._known_words, new])
+        self._known_ids = stacked([self._known_ids, self._encode_words(new)])
+        return words.texts.substitute(self._known_ids.take(places))
 
     def spell(self, ids: np.ndarray) -> bytes:
         return self.spellings.take(ids).values.tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words; those that cannot merge with a neighbour go many to a call."""
-        chainable = []
-        for word in words:
-            if word[0] in BLANKS and not word[-1].isspace():
-                chainable.append(word)
-            else:
-                self._known[word] = self.encode(word).tobytes()
-        widths = self.spellings.sizes
-        for start in range(0, len(chainable), WORDS_PER_CALL):
-            chain = chainable[start : start + WORDS_PER_CALL]
-            ids = self.encode("".join(chain))
-            word_offsets = unpacked(pa.array(chain)).offsets
-            per_word = Ragged(ids, np.searchsorted(offsets_of(widths[ids]), word_offsets))
-            self._known.update(zip(chain, packed(per_word).to_numpy(zero_copy_only=False)))
+    def _forget(self) -> None:
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = Ragged(np.zeros(0, TOKEN), offsets_of([]))
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """The ids of each word. Neighbours that cannot merge go to the tokenizer as one text."""
+        data = unpacked(words)
+        is_cut = np.append(~_sure_token_starts(data.values), True)[data.offsets]
+        is_cut[::WORDS_PER_CALL] = True
+        chains = packed(Ragged(data.values, data.offsets[is_cut]), pa.string()).to_pylist()
+        ids = np.concatenate([np.zeros(0, TOKEN), *map(self.encode, chains)])
+        return Ragged(ids, np.searchsorted(offsets_of(self.spellings.sizes[ids]), data.offsets))
 
 
 def _single_threaded(definition: str) -> Tokenizer:
