@@ -12,6 +12,7 @@ the number grows until a sample of queries reaches the wanted recall against bru
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.arrays import Ragged, from_blob, spans, to_blob
+from carelake.llm.arrays import Ragged, from_blob, to_blob
 from carelake.llm.batches import Batches, bounded_by, groups
 from carelake.llm.frames import dealt, parts_for
 from carelake.llm.hits import BestHits, hit_lists, ranked_hits
@@ -31,6 +32,7 @@ BLOCK_ROWS = 4096
 
 CALIBRATION_QUERIES = 128
 QUERIES_PER_STEP = 256
+QUEUE_GROWTH = 128
 
 
 class Forest(NamedTuple):
@@ -54,7 +56,7 @@ def build_forests(
     k: int = 20,
     recall: float = 0.96,
     trees: int = 32,
-    leaf_size: int = 32,
+    leaf_size: int = 64,
     shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Index every `vec_id` and `embedding`: a stored table with one forest per row.
@@ -108,8 +110,7 @@ def grow_forest(
 ) -> Forest:
     """Equal vectors enter the trees once, so that a crowd of copies fills no leaf."""
     vectors, place = np.unique(matrix, axis=0, return_inverse=True)
-    size, holders = len(vectors), np.unique(np.column_stack([place, ids]), axis=0)
-    holders = Ragged.from_owners(holders[:, 1], holders[:, 0], size)
+    size, holders = len(vectors), Ragged.gathered(ids, place, len(vectors))
     points, random = _on_sphere(vectors), np.random.default_rng(seed)
     depth = max(0, math.ceil(math.log2(size / leaf_size)))
     poles = np.zeros((trees << depth, 2), np.int32)
@@ -164,28 +165,33 @@ def _candidates(
     directions = _unit(queries).astype(np.float32)
     met = np.zeros((len(queries), len(forest.vectors)), bool)
     to_visit = np.full(len(queries), min(visits, len(forest.leaves)))
+    visited = np.zeros((len(queries), to_visit[0]), int)
     nodes = np.tile(forest.roots, (len(queries), 1))
     priorities = np.full(nodes.shape, np.inf, np.float32)
     ends = np.full(len(queries), len(forest.roots))
     while len(rows := np.flatnonzero(to_visit)):
         if ends.max() == nodes.shape[1]:
-            nodes = np.pad(nodes, ((0, 0), (0, 256)))
-            priorities = np.pad(priorities, ((0, 0), (0, 256)), constant_values=-np.inf)
+            nodes = np.pad(nodes, ((0, 0), (0, QUEUE_GROWTH)))
+            priorities = np.pad(priorities, ((0, 0), (0, QUEUE_GROWTH)), constant_values=-np.inf)
         tops = priorities.argmax(axis=1)[rows]
         popped = nodes[rows, tops]
 
         at_leaf = popped >= len(normals)
-        met[rows[at_leaf, None], forest.leaves[popped[at_leaf] - len(normals)]] = True
-        priorities[rows[at_leaf], tops[at_leaf]] = -np.inf
-        to_visit[rows[at_leaf]] -= 1
+        arrived = rows[at_leaf]
+        to_visit[arrived] -= 1
+        visited[arrived, to_visit[arrived]] = popped[at_leaf] - len(normals)
+        priorities[arrived, tops[at_leaf]] = -np.inf
 
         rows, tops, popped = rows[~at_leaf], tops[~at_leaf], popped[~at_leaf]
-        margins = np.vecdot(directions[rows], normals[popped]) - forest.medians[popped]
+        heights = np.vecdot(directions.take(rows, axis=0), normals.take(popped, axis=0))
+        margins = heights - forest.medians[popped]
         inherited, nearer = priorities[rows, tops], 2 * popped + (margins > 0)
         nodes[rows, tops], nodes[rows, ends[rows]] = nearer, nearer ^ 1
         priorities[rows, tops] = np.minimum(inherited, np.abs(margins))
         priorities[rows, ends[rows]] = np.minimum(inherited, -np.abs(margins))
         ends[rows] += 1
+    for marks, leaves in zip(met, visited):
+        marks.put(forest.leaves.take(leaves, axis=0), True)
     return met
 
 
@@ -198,15 +204,14 @@ def _rank(
     wanted, shortlists = best.k + 1, []
     for row, marks in zip(rows, met):
         found = np.flatnonzero(marks)
-        scores = np.einsum("ij,j->i", forest.vectors[found], queries[row])
-        good = scores >= np.sort(scores)[-min(wanted, len(scores))]
+        scores = np.einsum("ij,j->i", forest.vectors.take(found, axis=0), queries[row])
+        last = max(len(scores) - wanted, 0)
+        good = scores >= np.partition(scores, last)[last]
         shortlists.append((np.full(np.count_nonzero(good), row), found[good], scores[good]))
     rows, found, scores = map(np.concatenate, zip(*shortlists))
-    copies = np.minimum(np.diff(forest.id_offsets)[found], wanted)
-    ids = forest.ids[spans(forest.id_offsets[found], copies)]
-    rows, scores = np.repeat(rows, copies), np.repeat(scores, copies)
-    other = ids != best.query_ids[rows]
-    best.offer(rows[other], ids[other], scores[other])
+    ids = Ragged(forest.ids, forest.id_offsets).heads(found, wanted)
+    ids = ids.keep(ids.values != best.query_ids[rows[ids.owners]])
+    best.offer(rows[ids.owners], ids.values, scores[ids.owners])
 
 
 def _calibrate(
@@ -262,7 +267,7 @@ def _in_parts(vectors: DataFrame, part_rows: int) -> DataFrame:
     )
 
 
-def _matrices(batches: Batches, part_rows: int):
+def _matrices(batches: Batches, part_rows: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The part, ids and vectors of each run of one dimension, cut at twice `part_rows`."""
     for (part, dimension), runs in groups(batches, "part", "dimension"):
         for rows in bounded_by(runs, 2 * part_rows, lambda batch: np.ones(len(batch), int)):
