@@ -75,9 +75,9 @@ def train_quality_model(
         examples = sized_join(id_and_text(docs), known, ["doc_id"], "inner")
         counts = _class_counts(examples)
         affordable = sample_features * examples.count() // max(1, counts.sum())
-        features, signs = _sample(examples, min(sample_rows, max(1, int(affordable))))
-    ratios = log_count_ratios(counts, min_documents)
-    weights, bias = fit_hinge(features.keep(ratios[features.values] != 0), ratios, signs, cost)
+        ratios = log_count_ratios(counts, min_documents)
+        features, signs = _sample(examples, min(sample_rows, max(1, int(affordable))), ratios != 0)
+    weights, bias = fit_hinge(features, ratios, signs, cost)
     return QualityModel((weights * ratios).astype(np.float32), bias)
 
 
@@ -138,7 +138,6 @@ def fit_hinge(
     aside, and the descent ends when a pass over all rows finds no slope above `tolerance`.
     """
     weights, bias, duals = np.zeros(len(scales)), 0.0, np.zeros(features.rows)
-    curvatures = features.sums(scales[features.values] ** 2) + 1
     random, active = np.random.default_rng(0), np.arange(features.rows)
     for _ in range(max_passes):
         steepest, moving = 0.0, []
@@ -146,7 +145,7 @@ def fit_hinge(
             present = features.row(row)
             values = signs[row] * scales[present]
             slope = weights[present] @ values + signs[row] * bias - 1
-            step = min(max(duals[row] - slope / curvatures[row], 0), cost) - duals[row]
+            step = min(max(duals[row] - slope / (values @ values + 1), 0), cost) - duals[row]
             if step:
                 duals[row] += step
                 weights[present] += step * values
@@ -220,12 +219,16 @@ def _class_counts(examples: DataFrame) -> np.ndarray:
     return counts.reshape(2, FEATURES)
 
 
-def _sample(examples: DataFrame, rows: int) -> tuple[Ragged, np.ndarray]:
-    """The features and the labels, as -1 and 1, of the rows whose ids have the smallest hashes."""
+def _sample(examples: DataFrame, rows: int, is_used: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """The used features and the labels, as -1 and 1, of the rows whose ids hash lowest."""
+
+    def used_features(texts: pa.Array) -> pa.Array:
+        found = indicators(texts)
+        return packed(found.keep(is_used[found.values]))
 
     @F.arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:
-        return in_slices(lambda part: packed(indicators(part)), texts)
+        return in_slices(used_features, texts)
 
     examples = examples.withColumn("draw", F.xxhash64("doc_id"))
     last = examples.select("draw").orderBy("draw").limit(rows).agg(F.max("draw")).first()[0]
