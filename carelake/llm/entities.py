@@ -80,6 +80,9 @@ _NAME = rf"(?:O'|Ma?c)?\p{{Lu}}\p{{Ll}}++(?:-\p{{Lu}}\p{{Ll}}++)?{_WORD_END}"
 _ANY_TITLE = "|".join(TITLES.values())
 _IDENTIFIER = "|".join(context + value for _, context, value in FORMATS)
 
+# Most words look like this, and no mention does, so they are spared the formats.
+_PLAIN_WORD = r"\p{Ll}++[.,]?\s[^\s:=]"
+
 
 def given_names(gender: str) -> list[str]:
     lists = (names for (_, of), names in GIVEN_NAMES.items() if of == gender)
@@ -103,7 +106,7 @@ def mention_pattern(people: Column) -> Column:
     # In falling order a double name comes before its first half.
     words = F.array_join(F.sort_array(F.array_distinct(words), asc=False), "|")
     names = F.when(people != "", F.concat(F.lit("|(?:"), words, F.lit(f"){_WORD_END}")))
-    opening = rf"{_WORD_START}(?:{_IDENTIFIER}"
+    opening = rf"{_WORD_START}(?!{_PLAIN_WORD})(?:{_IDENTIFIER}"
     return F.concat_ws("", F.lit(opening), names, F.lit(")"))
 
 
