@@ -15,7 +15,7 @@ from carelake.llm.arrays import Ragged, offsets_of, run_offsets
 Batches = Iterable[pa.RecordBatch]
 
 # Text that is worked on at once. The arrays made from it are some twenty times as large.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 # What a row counts for besides its text, so that a batch of empty texts is bounded too.
 ROW_BYTES = 64

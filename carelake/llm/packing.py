@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.arrays import Ragged, offsets_of, spans, stacked
+from carelake.llm.arrays import Ragged, offsets_of, stacked
 from carelake.llm.batches import Batches, bounded, groups, listed, packed
 from carelake.llm.frames import cores, dealt, id_and_text, parts_for, text_bytes, total
 from carelake.llm.tokenizer import TOKEN, ByteBpe
@@ -81,7 +81,7 @@ def pack_documents(
         for (part,), rows in groups(batches, "part"):
             sequence_ids, step_ids = count(part << 32), count(part << 32)
             for pool in bounded(rows, 2 * pool_bytes):
-                ids = _with_end(_encoded(tokenizer, pool), end_id)
+                ids = _encoded(tokenizer, pool, end_id)
                 steps = balanced_steps(fill_tiers(ids.sizes.tolist(), windows), windows, ranks)
                 places = [
                     (next(sequence_ids), step_id, rank, pack)
@@ -164,8 +164,9 @@ def _dealt_to_ranks(packs: Sequence[Pack], ranks: int) -> list[tuple[int, Pack]]
     return step
 
 
-def _encoded(tokenizer: ByteBpe, pool: pa.RecordBatch) -> Ragged:
-    return stacked(tokenizer.encode_all(batch["text"]) for batch in bounded([pool]))
+def _encoded(tokenizer: ByteBpe, pool: pa.RecordBatch, end_id: int) -> Ragged:
+    slices = (tokenizer.encode_all(batch["text"]) for batch in bounded([pool]))
+    return stacked(_with_end(ids, end_id) for ids in slices)
 
 
 def _with_end(ids: Ragged, end_id: int) -> Ragged:
@@ -179,6 +180,8 @@ def _sequences(places: list[tuple], ids: Ragged, doc_ids: pa.Array) -> pa.Record
     pieces = Ragged(docs, offsets_of([len(pack.pieces) for pack in packs]))
     positions = offsets_of(lengths)
     bounds = positions[pieces.offsets]
+    firsts = (ids.offsets[docs] + starts).tolist()
+    laid_out = np.concatenate([ids.values[first:][:size] for first, size in zip(firsts, lengths)])
     details = {
         "doc_id": doc_ids.take(docs),
         "start": starts,
@@ -192,7 +195,7 @@ def _sequences(places: list[tuple], ids: Ragged, doc_ids: pa.Array) -> pa.Record
             "window": pa.array([pack.window for pack in packs], pa.int32()),
             "step": pa.array(steps, pa.int64()),
             "rank": pa.array(ranks, pa.int32()),
-            "ids": packed(Ragged(ids.values[spans(ids.offsets[docs] + starts, lengths)], bounds)),
+            "ids": packed(Ragged(laid_out, bounds)),
             "pieces": listed(Ragged(pa.record_batch(details).to_struct_array(), pieces.offsets)),
         }
     )

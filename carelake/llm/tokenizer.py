@@ -1,5 +1,6 @@
 """A byte-level BPE tokenizer, read from its public file and applied to batches of texts."""
 
+import gc
 import json
 import os
 import string
@@ -88,6 +89,8 @@ class ByteBpe:
 
 
 def _single_threaded(definition: str) -> Tokenizer:
+    # Earlier tasks of this worker may have left their models in reference cycles.
+    gc.collect()
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     model = Tokenizer.from_str(definition)
     model.no_truncation()
