@@ -28,7 +28,7 @@ from carelake.llm.batches import (
     packed,
     unpacked,
 )
-from carelake.llm.frames import whole_text
+from carelake.llm.frames import in_small_batches, whole_text
 from carelake.llm.lattice import Lattice, Trie, read_pieces
 from carelake.storage.scratch import materialize, scratch_scope
 
@@ -78,7 +78,7 @@ def train_language_model(
     Repeated rows count each time, null and empty texts count towards the priors only, and other
     columns are ignored. Without any labelled row, the model knows no language.
     """
-    trie = Trie.of(read_pieces(pieces_path))
+    docs, trie = in_small_batches(docs), Trie.of(read_pieces(pieces_path))
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
     documents = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
     if len(documents) > MAX_LANGUAGES:
@@ -98,7 +98,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets `und` and 0, as all do if the model knows no
     language. A tie goes to the language that sorts first. All rows and other columns are kept.
     """
-    found = _prediction(model)
+    docs, found = in_small_batches(docs), _prediction(model)
     return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
 
 
@@ -111,7 +111,7 @@ def keep_identified(
     """
     if not model.languages and wanted is None:
         return docs.where(whole_text().rlike(r"\p{L}"))
-    found = _prediction(model)
+    docs, found = in_small_batches(docs), _prediction(model)
     is_wanted = found["lang_pred"].isin(model.languages if wanted is None else wanted)
     return docs.where(is_wanted & (found["score"] >= min_score))
 

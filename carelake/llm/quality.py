@@ -27,7 +27,7 @@ from carelake.llm.batches import (
     packed,
     unpacked,
 )
-from carelake.llm.frames import id_and_text, sized_join, whole_text
+from carelake.llm.frames import id_and_text, in_small_batches, sized_join, whole_text
 from carelake.llm.shingles import as_sets, ngrams
 from carelake.storage.scratch import materialize, scratch_scope
 
@@ -87,13 +87,13 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     Only the whole `text` counts. A null or empty text has no features, so the bias scores it.
     All rows and all other columns are kept.
     """
-    scored = docs.withColumn("score", _score(model))
+    scored = in_small_batches(docs).withColumn("score", _score(model))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
     """The unchanged rows whose text scores at least `min_score`."""
-    return docs.where(_score(model) >= min_score)
+    return in_small_batches(docs).where(_score(model) >= min_score)
 
 
 def indicators(texts: pa.Array) -> Ragged:

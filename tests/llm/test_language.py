@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from carelake.llm import language, queries
+from carelake.llm import frames, language, queries
 from carelake.llm.batches import unpacked
 from carelake.llm.lattice import Lattice, Trie
 from carelake.llm.tokenizer import vocabulary_file
@@ -82,6 +82,18 @@ def test_odd_rows_are_judged_by_their_whole_text_alone(spark, pieces_path):
     assert_same_rows(kept.select("text", "score"), [("THE FRIENDS!!! 123", "extra")] * 2)
 
 
+def test_texts_reach_python_in_small_batches(spark, pieces_path):
+    ((setting, size),) = frames.ARROW_DEFAULTS.items()
+    docs = documents(spark, [(1, LESSONS["en"], "en")], "lang")
+    spark.conf.unset(setting)
+    model = language.train_language_model(docs, pieces_path, 1)
+    assert spark.conf.get(setting) == size
+    for apply in (language.identify_languages, language.keep_identified):
+        spark.conf.unset(setting)
+        apply(docs, model)
+        assert spark.conf.get(setting) == size
+
+
 def test_a_tie_goes_to_the_first_language(spark, pieces_path):
     docs = documents(spark, [(1, "same", "b"), (2, "same", "a")], "lang")
     found = language.identify_languages(docs, language.train_language_model(docs, pieces_path, 1))
