@@ -23,7 +23,8 @@ VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # No token reaches from a visible character into one of BLANKS, nor from a letter into MARKS.
 BLANKS, MARKS = " \n", ".,"
 
-CACHED_WORDS = 500_000
+# A task that knows more words than this forgets the half that it has met least often.
+CACHED_WORDS = 200_000
 WORDS_PER_CALL = 256
 
 
@@ -47,7 +48,9 @@ class ByteBpe:
         self.longest_marker = max(map(len, markers), default=0)
         self.spellings = _spellings(parts["model"]["vocab"] | markers)
         self._model: Tokenizer | None = None
-        self._forget()
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = Ragged(np.zeros(0, TOKEN), offsets_of([]))
+        self._times_met = np.zeros(0, np.int32)
 
     def encode(self, text: str) -> np.ndarray:
         if self._model is None:
@@ -60,7 +63,7 @@ class ByteBpe:
         data = unpacked(texts)
         words = Words.cut(data, _sure_token_starts(data.values))
         if len(self._known_words) > CACHED_WORDS:
-            self._forget()
+            self._forget_rare_words()
         places = np.full(len(words.vocabulary), -1)
         # The batch's words are the fewer, so it is they that go into a hash table.
         met = pc.index_in(self._known_words, words.vocabulary)
@@ -69,14 +72,18 @@ class ByteBpe:
         places[places < 0] = len(self._known_words) + np.arange(len(new))
         self._known_words = pa.concat_arrays([self._known_words, new])
         self._known_ids = stacked([self._known_ids, self._encode_words(new)])
+        self._times_met = np.pad(self._times_met, (0, len(new)))
+        self._times_met[places] += 1
         return words.texts.substitute(self._known_ids.take(places))
 
     def spell(self, ids: np.ndarray) -> bytes:
         return self.spellings.take(ids).values.tobytes()
 
-    def _forget(self) -> None:
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = Ragged(np.zeros(0, TOKEN), offsets_of([]))
+    def _forget_rare_words(self) -> None:
+        kept = np.argsort(self._times_met, kind="stable")[-(CACHED_WORDS // 2) :]
+        self._known_words = self._known_words.take(kept)
+        self._known_ids = self._known_ids.take(kept)
+        self._times_met = self._times_met[kept]
 
     def _encode_words(self, words: pa.Array) -> Ragged:
         """The ids of each word. Neighbours that cannot merge go to the tokenizer as one text."""

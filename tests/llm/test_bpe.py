@@ -40,6 +40,14 @@ def test_encoding_distinct_words_once_changes_nothing(tokenizer, library, texts)
     assert [ids.row(n).tolist() for n in range(ids.rows)] == [ids_of(library, t) for t in texts]
 
 
+def test_forgetting_rare_words_changes_nothing(draw, tokenizer_path, library, monkeypatch):
+    monkeypatch.setattr("carelake.llm.tokenizer.CACHED_WORDS", 100)
+    forgetful = ByteBpe(tokenizer_path)
+    for _ in range(20):
+        text = " ".join(prose(draw, 300))
+        assert forgetful.encode_all(pa.array([text])).values.tolist() == ids_of(library, text)
+
+
 def test_odd_and_long_rows_make_the_round_trip(spark, draw, tokenizer_path, library):
     long_texts = [
         " ".join(prose(draw, 30_000)),
