@@ -77,18 +77,21 @@ def pack_documents(
         raise ValueError("Packing needs at least one window and one rank.")
     tokenizer = ByteBpe(tokenizer_path)
 
+    def pack_pool(pool: pa.RecordBatch, sequence_ids: count, step_ids: count) -> pa.RecordBatch:
+        ids = _encoded(tokenizer, pool, end_id)
+        steps = balanced_steps(fill_tiers(ids.sizes.tolist(), windows), windows, ranks)
+        places = [
+            (next(sequence_ids), step_id, rank, pack)
+            for step, step_id in zip(steps, step_ids)
+            for rank, pack in step
+        ]
+        return _sequences(places, ids, pool["doc_id"])
+
     def pack_pools(batches: Batches) -> Batches:
         for (part,), rows in groups(batches, "part"):
             sequence_ids, step_ids = count(part << 32), count(part << 32)
             for pool in bounded(rows, 2 * pool_bytes):
-                ids = _encoded(tokenizer, pool, end_id)
-                steps = balanced_steps(fill_tiers(ids.sizes.tolist(), windows), windows, ranks)
-                places = [
-                    (next(sequence_ids), step_id, rank, pack)
-                    for step, step_id in zip(steps, step_ids)
-                    for rank, pack in step
-                ]
-                yield _sequences(places, ids, pool["doc_id"])
+                yield pack_pool(pool, sequence_ids, step_ids)
 
     texts = id_and_text(docs)
     pools = parts_for(total(texts, text_bytes()), pool_bytes)
