@@ -2,24 +2,25 @@
 
 Shards are built and searched independently. Document frequencies and the mean length are those
 of the whole corpus, so a document scores the same in any shard, and merging the shards' top-k
-lists gives exactly the top k of the corpus. A few shards are searched first, and their k-th best
-scores are the thresholds that all others start from, so most shards have next to nothing to report.
+lists gives exactly the top k of the corpus. Shards are searched in growing waves, and the k-th best
+scores so far are the thresholds that a wave starts from, so most shards have next to nothing to
+report. Across shards and queries, a term is known by its 64-bit hash.
 """
 
+import itertools
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.arrays import Ragged, from_blob, narrowed, to_blob
-from carelake.llm.batches import Batches, bounded, hashes, packed, unpacked
+from carelake.llm.batches import Batches, bounded, give_back_memory, hashes
 from carelake.llm.frames import cores, dealt, id_and_text, parts_for, text_bytes, total
 from carelake.llm.hits import BestHits, best_lists, hit_lists, ranked_hits
 from carelake.llm.postings import (
-    OpenSegment,
+    OpenShard,
     Saturation,
     Segment,
     count_terms,
@@ -32,16 +33,20 @@ from carelake.storage.scratch import materialize, scratch_scope
 SHARD_BYTES = 32 << 20
 BLOCK_BYTES = 12 << 20
 
-# One shard in this many is searched first.
-LEADING_STRIDE = 8
+# A task opens a shard once for up to this many blocks, which Spark holds in memory meanwhile.
+BLOCKS_PER_TASK = 8
 
-SHARDS = """shard int, documents long, length long, terms array<string>, holders array<long>,
-    vocabulary binary, segments array<binary>"""
-BLOCKS = "block long, part int, query_id array<long>, term array<string>, queries binary"
+# Each wave multiplies the number of searched shards by this.
+WAVE_GROWTH = 8
+
+# A shard that was dealt far more than its share of text is stored in several pieces.
+SHARDS = """shard int, piece long, documents long, length long, terms array<long>,
+    holders array<long>, vocabulary binary, segments array<binary>"""
+BLOCKS = "block long, part int, query_id array<long>, term array<long>, queries binary"
 
 
 class Bm25Index(NamedTuple):
-    """`size` stored shards, and the corpus's statistics: `frequencies` has `holders` per `term`."""
+    """`size` stored shards and their statistics: `frequencies` has `holders` per hashed `term`."""
 
     shards: DataFrame
     size: int
@@ -59,19 +64,26 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Bm25Index:
     """
 
     def build_shards(batches: Batches) -> Batches:
+        pieces = itertools.count()
         for rows in bounded(batches, 2 * shard_bytes):
-            _, firsts, text_of_row, copies = np.unique_all(hashes(rows["text"]))
+            _, firsts, text_of_row, copies = np.unique_all(_hashed(rows["text"]))
             ids = Ragged.gathered(rows["doc_id"].to_numpy(), text_of_row, len(firsts))
-            terms, texts = count_terms(rows.take(firsts))
+            part, rows = rows["part"][:1], rows.take(firsts)
+            give_back_memory()
+            terms, texts = count_terms(rows)
+            terms = _hashed(terms)
+            del rows
+            give_back_memory()
             holders = np.bincount(texts.values["term"], np.repeat(copies, texts.sizes), len(terms))
             segments = [to_blob(segment) for segment in invert(ids, texts)]
             shard = {
-                "shard": rows["part"][:1],
-                "documents": [len(rows)],
+                "shard": part,
+                "piece": [next(pieces)],
+                "documents": [int(copies.sum())],
                 "length": [int(texts.sums(texts.values["count"]) @ copies)],
-                "terms": _one_list(terms),
+                "terms": _one_list(pa.array(terms)),
                 "holders": _one_list(pa.array(holders, pa.int64())),
-                "vocabulary": [to_blob(_spelled(terms))],
+                "vocabulary": [to_blob([terms])],
                 "segments": _one_list(pa.array(segments, pa.binary())),
             }
             yield pa.record_batch(shard)
@@ -109,51 +121,80 @@ def search(
         raise ValueError("BM25 needs k1 of at least 0 and b from 0 to 1.")
     saturation = Saturation(k1, b, index.mean_length)
 
-    def search_shard(pair: pa.StructScalar) -> BestHits:
-        query_ids, entries, counts, offsets, *spellings = from_blob(pair["queries"].as_py())
-        terms = packed(Ragged(*from_blob(pair["vocabulary"].as_py())))
-        in_shard = pc.index_in(packed(Ragged(*spellings)), terms).fill_null(len(terms)).to_numpy()
-        block = Ragged(in_shard.astype(np.intp).take(entries), offsets)
-        weights = counts * pair["idf"].values.to_numpy().take(entries)
-        best = BestHits(query_ids, k, pair["floor"].values.to_numpy())
-        for blob in pair["segments"].values:
-            segment = Segment(*from_blob(blob.as_py()))
-            OpenSegment(segment, saturation, len(terms) + 1).search(block, weights, best)
-        return best
-
-    def searched(wanted: Column, floors: DataFrame) -> DataFrame:
-        shards = index.shards.where(wanted).select("shard", "vocabulary", "segments")
+    def searched(first: int, end: int, floors: DataFrame) -> DataFrame:
+        shards = index.shards.where(F.col("shard").between(first, end - 1))
         prepared = blocks.join(idf.hint("merge"), "block").join(floors.hint("merge"), "block")
-        prepared = prepared.repartitionById(blocks.count() or 1, "part")
+        prepared = prepared.repartitionById(block_count or 1, "part")
         prepared = materialize(prepared.select("queries", "idf", "floor"), "weighted-queries")
-        return hit_lists(shards, prepared, search_shard)
+        tasks = parts_for(block_count, BLOCKS_PER_TASK), parts_for(2 * cores(shards), end - first)
+        shards = shards.select("shard", "piece", "vocabulary", "segments")
+        return hit_lists(shards, prepared.coalesce(max(tasks)), ShardSearch(saturation, k))
 
-    holders, is_leading = F.col("holders"), F.col("shard") < parts_for(index.size, LEADING_STRIDE)
+    holders, waves = F.col("holders"), _waves(index.size)
     rarity = F.log1p((index.documents - holders + 0.5) / (holders + 0.5)).alias("idf")
     with scratch_scope() as scope:
         blocks = _query_blocks(queries, block_bytes)
+        block_count = blocks.count()
         idf = materialize(_looked_up(blocks, index.frequencies.select("term", rarity)), "idf")
         no_floors = blocks.select("block", F.transform("query_id", lambda _: F.lit(0.0)))
-        leading = best_lists(searched(is_leading, no_floors.toDF("block", "floor")), k)
-        leading = materialize(leading, "leading-hits")
-        floors = leading.select("query_id", (-F.get("hits", k - 1)["loss"]).alias("floor"))
-        others = searched(~is_leading, _looked_up(blocks, floors))
-        return scope.keep(ranked_hits(leading.union(others), k, "doc_id"), "hits")
+        found = searched(*waves[0], no_floors.toDF("block", "floor"))
+        for first, end in waves[1:]:
+            found = materialize(best_lists(found, k), "leading-hits")
+            floors = found.select("query_id", (-F.get("hits", k - 1)["loss"]).alias("floor"))
+            found = found.union(searched(first, end, _looked_up(blocks, floors)))
+        return scope.keep(ranked_hits(found, k, "doc_id"), "hits")
+
+
+class ShardSearch:
+    """Searches pairs of a shard and a block of queries; a shard stays open until another comes."""
+
+    def __init__(self, saturation: Saturation, k: int):
+        self._saturation, self._k = saturation, k
+        self._open: dict[tuple[int, int], OpenShard] = {}
+
+    def __call__(self, pair: pa.StructScalar) -> BestHits:
+        shard = self._opened(pair)
+        query_ids, entries, counts, offsets, terms = from_blob(pair["queries"].as_py())
+        block = Ragged(shard.numbers(terms).take(entries), offsets)
+        weights = pair["idf"].values.to_numpy().take(entries)
+        weights *= counts
+        best = BestHits(query_ids, self._k, pair["floor"].values.to_numpy())
+        shard.search(block, weights, best)
+        return best
+
+    def _opened(self, pair: pa.StructScalar) -> OpenShard:
+        key = pair["shard"].as_py(), pair["piece"].as_py()
+        if key not in self._open:
+            self._open.clear()
+            (terms,) = from_blob(pair["vocabulary"].as_py())
+            segments = (Segment(*from_blob(blob.as_py())) for blob in pair["segments"].values)
+            self._open[key] = OpenShard(terms, segments, self._saturation)
+            give_back_memory()
+        return self._open[key]
+
+
+def _waves(shards: int) -> list[tuple[int, int]]:
+    """The first shard of each wave, and the one past its last."""
+    ends = {0, shards, leading := parts_for(shards, WAVE_GROWTH)}
+    while leading > WAVE_GROWTH:
+        ends.add(leading := parts_for(leading, WAVE_GROWTH))
+    return list(itertools.pairwise(sorted(ends)))
 
 
 def _query_blocks(queries: DataFrame, block_bytes: int) -> DataFrame:
     def build_blocks(batches: Batches) -> Batches:
         for number, rows in enumerate(bounded(batches, 2 * block_bytes)):
             terms, texts = count_terms(rows)
-            order = like_with_like(texts, np.flatnonzero(texts.sizes))
+            terms, numbers = np.unique(_hashed(terms), return_inverse=True)
+            order = like_with_like(texts, np.flatnonzero(texts.sizes)).values
             ids, (entries, offsets) = rows["query_id"].to_numpy()[order], texts.take(order)
-            arrays = ids, entries["term"], narrowed(entries["count"]), offsets, *_spelled(terms)
+            asked, counts = narrowed(numbers[entries["term"]]), narrowed(entries["count"])
             block = {
                 "block": [number << 32 | rows["part"][0].as_py()],
                 "part": rows["part"][:1],
                 "query_id": _one_list(pa.array(ids)),
-                "term": _one_list(terms),
-                "queries": [to_blob(arrays)],
+                "term": _one_list(pa.array(terms)),
+                "queries": [to_blob([ids, asked, counts, offsets, terms])],
             }
             yield pa.record_batch(block)
 
@@ -175,9 +216,10 @@ def _looked_up(blocks: DataFrame, table: DataFrame) -> DataFrame:
     )
 
 
-def _spelled(terms: pa.Array) -> Ragged:
-    values, offsets = unpacked(terms)
-    return Ragged(values, narrowed(offsets))
+def _hashed(strings: pa.Array) -> np.ndarray:
+    slices = bounded([pa.record_batch({"text": strings})])
+    parts = [hashes(part["text"]).view(np.int64) for part in slices]
+    return np.concatenate([np.empty(0, np.int64), *parts])
 
 
 def _one_list(values: pa.Array) -> pa.Array:

@@ -13,9 +13,13 @@ at a time, so that each step is an array operation:
 Whole texts as queries have hundreds of terms, so bounds must be tight to prune at all. Lists are
 therefore split by term frequency, documents are numbered by length, and a block ends where the
 length has grown by a few per cent (Kane and Tompa, 2018; Mallia et al., 2017).
+
+Nearly all the work lies in adding up bounds. Long lists keep theirs as rows of one byte per
+document, which are added many documents at a time; only short lists are walked posting by posting.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,14 +29,21 @@ from carelake.llm.arrays import Ragged, counted, narrowed, offsets_of, run_offse
 from carelake.llm.batches import Words, bounded
 from carelake.llm.hits import BestHits
 
-SEGMENT_DOCUMENTS = 2048
+SEGMENT_DOCUMENTS = 8192
+SEGMENT_POSTINGS = 1 << 20
 BLOCK_LENGTH_GROWTH = 1.04
 
+# Kinds of fewer texts than this are taken together as one.
+SMALLEST_KIND = 128
+
 # Lists that hold this share of a segment's documents are also laid out densely. A step reads one
-# by a matrix product if the list touches PRODUCT_SHARE of its pairs of a query and a document.
-DENSE_SHARE, PRODUCT_SHARE = 0.03, 0.003
+# by a matrix product if its queries ask for the term PRODUCT_SHARE times each on average.
+DENSE_SHARE, PRODUCT_SHARE = 0.016, 0.12
 QUERIES_PER_STEP = 128
 
+# What is added up at once: dense rows that fit the processor's cache, and walked postings.
+GATHERED_BYTES, WALKED_POSTINGS = 1 << 19, 1 << 14
+
 # Scores are rounded, so that ties do not hang on the order in which terms were added.
 SCORE_DECIMALS = 6
 
@@ -85,10 +96,19 @@ def _count_slice(texts: pa.Array) -> Words:
     return Words(terms, Ragged.from_owners(entries, keys >> 32, len(texts)))
 
 
-def like_with_like(texts: Ragged, rows: np.ndarray) -> np.ndarray:
-    """Non-empty rows by their commonest term, and so mostly by language, and then longest first."""
-    commonest = np.array([row["term"][row["count"].argmax()] for row in map(texts.row, rows)], int)
-    return rows[np.lexsort((-texts.sizes[rows], commonest))]
+def like_with_like(texts: Ragged, rows: np.ndarray) -> Ragged:
+    """Non-empty rows by kind, and so mostly by language, and within a kind longest first.
+
+    Each text votes for its commonest term. Its kind is the term with most votes times occurrences.
+    """
+    entries = list(map(texts.row, rows))
+    commonest = np.array([row["term"][row["count"].argmax()] for row in entries], int)
+    votes = np.bincount(commonest, minlength=texts.values["term"].max(initial=0) + 1)
+    kinds = [row["term"][(row["count"] * votes[row["term"]]).argmax()] for row in entries]
+    _, kinds, sizes = np.unique(np.array(kinds, int), return_inverse=True, return_counts=True)
+    kinds[sizes[kinds] < SMALLEST_KIND] = len(sizes)
+    order = np.lexsort((-texts.sizes[rows], kinds))
+    return Ragged(rows[order], run_offsets(kinds[order]))
 
 
 def invert(doc_ids: Ragged, texts: Ragged) -> Iterator[Segment]:
@@ -97,11 +117,20 @@ def invert(doc_ids: Ragged, texts: Ragged) -> Iterator[Segment]:
     Like documents share segments, in which unlike queries then have little or nothing to read.
     """
     lengths = texts.sums(texts.values["count"])
-    order = like_with_like(texts, np.flatnonzero(lengths))
-    for start in range(0, len(order), SEGMENT_DOCUMENTS):
-        members = order[start : start + SEGMENT_DOCUMENTS]
-        members = members[np.argsort(lengths[members], kind="stable")]
-        yield _segment(doc_ids.take(members), lengths[members], texts.take(members))
+    kinds = like_with_like(texts, np.flatnonzero(lengths))
+    for kind in map(kinds.row, range(kinds.rows)):
+        for portion in _portions(texts.sizes[kind], SEGMENT_POSTINGS):
+            for start in range(portion.start, portion.stop, SEGMENT_DOCUMENTS):
+                members = kind[start : min(start + SEGMENT_DOCUMENTS, portion.stop)]
+                members = members[np.argsort(lengths[members], kind="stable")]
+                yield _segment(doc_ids.take(members), lengths[members], texts.take(members))
+
+
+def _portions(sizes: np.ndarray, capacity: int) -> list[slice]:
+    """Runs of neighbours whose sizes, but for the last of each, add up to less than `capacity`."""
+    offsets = offsets_of(sizes)
+    cuts = np.append(offsets.searchsorted(np.arange(0, offsets[-1], capacity)), len(sizes))
+    return [slice(*ends) for ends in pairwise(np.unique(cuts).tolist())]
 
 
 def _segment(doc_ids: Ragged, lengths: np.ndarray, texts: Ragged) -> Segment:
@@ -114,115 +143,207 @@ def _segment(doc_ids: Ragged, lengths: np.ndarray, texts: Ragged) -> Segment:
     return Segment(*doc_ids, lengths, terms[lists[:-1]], *sizes)
 
 
+class OpenShard:
+    """The open segments of a shard, whose terms are numbered by their places in `term_hashes`."""
+
+    def __init__(
+        self, term_hashes: np.ndarray, segments: Iterable[Segment], saturation: Saturation
+    ):
+        self._by_hash = np.argsort(term_hashes).astype(np.int32)
+        self._hashes = term_hashes[self._by_hash]
+        self._segments = [OpenSegment(part, saturation, len(term_hashes) + 1) for part in segments]
+
+    def numbers(self, term_hashes: np.ndarray) -> np.ndarray:
+        """The number of each term, or one past the last for a term that the shard lacks."""
+        places = self._hashes.searchsorted(term_hashes)
+        inside = np.flatnonzero(places < len(self._hashes))
+        held = inside[self._hashes[places[inside]] == term_hashes[inside]]
+        numbers = np.full(len(term_hashes), len(self._hashes))
+        numbers[held] = self._by_hash[places[held]]
+        return numbers
+
+    def search(self, queries: Ragged, weights: np.ndarray, best: BestHits) -> None:
+        for segment in self._segments:
+            segment.search(queries, weights, best)
+
+
 class OpenSegment:
-    """A segment with the maxima of its blocks and lists under the corpus's statistics."""
+    """A segment with the maxima of its blocks and lists under the corpus's statistics.
+
+    It can be searched for any number of blocks of queries, each in steps of bounded memory.
+    """
 
     def __init__(self, segment: Segment, saturation: Saturation, shard_terms: int):
         self.doc_ids, self.docs = Ragged(segment.doc_ids, segment.id_offsets), segment.docs
-        counts = np.repeat(segment.block_counts, segment.block_sizes)
-        self.impacts = saturation.of(counts, segment.lengths[self.docs])
-        block_maxima = np.maximum.reduceat(self.impacts, offsets_of(segment.block_sizes)[:-1])
-        self.bounds = np.repeat(block_maxima.astype(np.float32), segment.block_sizes)
+        self.starts, self.sizes = offsets_of(segment.list_sizes), segment.list_sizes
+        self._saturation, self._lengths = saturation, segment.lengths
+
+        # A block has one frequency, so its first and shortest document scores best.
+        shortest = segment.lengths[self.docs[offsets_of(segment.block_sizes)[:-1]]]
+        block_maxima = saturation.of(segment.block_counts, shortest).astype(np.float32)
+        self.bounds = np.repeat(block_maxima, segment.block_sizes)
+        self._maxima = np.maximum.reduceat(self.bounds, self.starts[:-1])
 
         # A term that the segment lacks gets a number past that of the last list.
-        self.list_of_term = np.full(shard_terms, len(segment.terms), np.int32)
-        self.list_of_term[segment.terms] = np.arange(len(segment.terms))
-        self.starts = offsets_of(segment.list_sizes)
-        self.sizes = segment.list_sizes.astype(np.int64)
-        self.maxima = np.maximum.reduceat(self.bounds, self.starts[:-1])
-
-        dense = np.flatnonzero(self.sizes > DENSE_SHARE * self.doc_ids.rows + 8)
-        self.dense_row = np.full(len(self.sizes), len(dense))
-        self.dense_row[dense] = np.arange(len(dense))
-        postings = spans(self.starts[dense], self.sizes[dense])
-        cells = self.docs[postings], np.repeat(np.arange(len(dense)), self.sizes[dense])
-        self.dense_impacts = np.zeros((self.doc_ids.rows, len(dense)))
-        self.dense_bounds = np.zeros((len(dense), self.doc_ids.rows), np.float32)
-        self.dense_impacts[cells] = self.impacts[postings]
-        self.dense_bounds.T[cells] = self.bounds[postings]
+        numbers = np.arange(len(segment.terms), dtype=np.int32)
+        self._list_of_term = np.full(shard_terms, len(numbers), np.int32)
+        self._list_of_term[segment.terms] = numbers
+
+        # Pivots are scored from the same postings in the order of their documents.
+        by_doc = np.argsort(self.docs, kind="stable")
+        lists = np.repeat(numbers, self.sizes).take(by_doc)
+        self._doc_lists = Ragged.from_owners(lists, self.docs, self.doc_ids.rows)
+        self._doc_counts = np.repeat(segment.block_counts, segment.block_sizes).take(by_doc)
+        self._impacts: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self._asked = np.zeros(len(numbers))
+        self._dense: _DenseLists | None = None
 
     def search(self, queries: Ragged, weights: np.ndarray, best: BestHits) -> int:
         """Offer the pivots of queries, given as terms and their weights; returns their number."""
-        lists = self.list_of_term.take(queries.values)
-        held = np.flatnonzero(lists < len(self.sizes))
-        queries = Ragged(lists.take(held).astype(np.intp), np.searchsorted(held, queries.offsets))
-        weighted = Ragged(weights.take(held), queries.offsets)
-        reach = queries.sums(weighted.values * self.maxima.take(queries.values))
-        # Bounds are added in single precision and scores are rounded, so thresholds give way.
-        leeway = 1 + (queries.sizes + 4) * float(np.finfo(np.float32).eps)
-
-        def thresholds(rows: np.ndarray) -> np.ndarray:
-            needed = (best.needed[rows] - 10.0**-SCORE_DECIMALS) / leeway[rows]
-            return np.maximum(needed, np.finfo(np.float32).tiny).astype(np.float32)
-
-        def advance(rows: np.ndarray) -> int:
-            step, scored = _Step(self, queries.take(rows), weighted.take(rows).values), 0
-            pivots = step.pivots(thresholds(rows))
-            if len(pivots) > 3 * best.k * len(rows):
-                # The most promising pivots go first, and their scores rule out most others.
-                promising = np.partition(step.bounds, -best.k)[:, -best.k]
-                first = step.pivots(np.maximum(promising, thresholds(rows)))
-                scored += self._offer(step, first, rows, best)
-                pivots = step.pivots(thresholds(rows))
-            return scored + self._offer(step, pivots, rows, best)
-
-        live = np.flatnonzero(reach >= thresholds(np.arange(queries.rows)))
-        starts = range(0, len(live), QUERIES_PER_STEP)
-        return sum(advance(live[start : start + QUERIES_PER_STEP]) for start in starts)
-
-    def _offer(self, step: "_Step", pivots: np.ndarray, rows: np.ndarray, best: BestHits) -> int:
+        if self._dense is None:
+            least = np.full(len(self.sizes), np.inf)
+            for step in self._steps(queries, weights):
+                np.minimum.at(least, step.lists.values, step.weights)
+            self._dense = _DenseLists(self, least)
+        scored = 0
+        for step in self._steps(queries, weights):
+            reach = step.lists.sums(step.weights * self._maxima.take(step.lists.values))
+            live = np.flatnonzero(reach >= step.thresholds(best))
+            if len(live):
+                scored += self._advance(step.take(live), best)
+        return scored
+
+    def _steps(self, queries: Ragged, weights: np.ndarray) -> Iterator["_Step"]:
+        for start in range(0, queries.rows, QUERIES_PER_STEP):
+            offsets = queries.offsets[start : start + QUERIES_PER_STEP + 1]
+            lists = self._list_of_term.take(queries.values[offsets[0] : offsets[-1]])
+            held = np.flatnonzero(lists < len(self.sizes))
+            held_offsets = held.searchsorted(offsets - offsets[0])
+            lists = Ragged(lists.take(held).astype(np.intp), held_offsets)
+            yield _Step(start + np.arange(lists.rows), lists, weights[offsets[0] :].take(held))
+
+    def _advance(self, step: "_Step", best: BestHits) -> int:
+        bounds, scored = self._summed_bounds(step), 0
+        pivots = np.flatnonzero(bounds >= step.thresholds(best)[:, None])
+        if len(pivots) > 2 * best.k * len(step.rows):
+            # The most promising pivots go first, and their scores rule out most others.
+            promising = np.partition(bounds, -best.k)[:, -best.k]
+            is_first = bounds.take(pivots) >= promising[pivots // bounds.shape[1]]
+            scored += self._offer(step, pivots[is_first], best)
+            pivots = pivots[~is_first]
+            pivots = pivots[bounds.take(pivots) >= step.thresholds(best)[pivots // bounds.shape[1]]]
+        return scored + self._offer(step, pivots, best)
+
+    def _summed_bounds(self, step: "_Step") -> np.ndarray:
+        """The sum of the block maxima for each query of a step and each document."""
+        places, owners = self._dense.place_of_list.take(step.lists.values), step.lists.owners
+        dense, walked = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        places, weights = places.take(dense).astype(np.intp), step.weights.take(dense)
+        bounds = self._dense.sums(len(step.rows), owners.take(dense), places, weights)
+        lists, first_cells = step.lists.values.take(walked), owners.take(walked) * bounds.shape[1]
+        starts, sizes = self.starts.take(lists), self.sizes.take(lists).astype(np.intp)
+        weights = step.weights.take(walked).astype(np.float32)
+        for part in _portions(sizes, WALKED_POSTINGS):
+            entries = np.repeat(np.arange(part.stop - part.start), sizes[part])
+            postings = (starts[part] - offsets_of(sizes[part])[:-1]).take(entries)
+            postings += np.arange(len(postings))
+            cells, gains = first_cells[part].take(entries), weights[part].take(entries)
+            cells += self.docs.take(postings)
+            gains *= self.bounds.take(postings)
+            np.add.at(bounds.reshape(-1), cells, gains)
+        return bounds
+
+    def _offer(self, step: "_Step", pivots: np.ndarray, best: BestHits) -> int:
         if len(pivots):
-            row, doc, scores = step.exact_scores(pivots)
-            ids = self.doc_ids.heads(doc, best.k)
-            best.offer(rows[row][ids.owners], ids.values, scores.round(SCORE_DECIMALS)[ids.owners])
-            step.bounds[row, doc] = 0
+            rows, docs = np.divmod(pivots, self.doc_ids.rows)
+            scores = np.fromiter(self._scores(step, rows, docs), float).round(SCORE_DECIMALS)
+            ids = self.doc_ids.heads(docs, best.k)
+            best.offer(step.rows[rows][ids.owners], ids.values, scores[ids.owners])
         return len(pivots)
 
+    def _scores(self, step: "_Step", rows: np.ndarray, docs: np.ndarray) -> Iterator[float]:
+        """The exact BM25 score of each document for its query; `rows` are in rising order."""
+        for start, end in pairwise(run_offsets(rows).tolist()):
+            asked = slice(step.lists.offsets[rows[start]], step.lists.offsets[rows[start] + 1])
+            self._asked[step.lists.values[asked]] = step.weights[asked]
+            for lists, impacts in map(self._impacts_of, docs[start:end].tolist()):
+                yield self._asked.take(lists).dot(impacts)
+            self._asked[step.lists.values[asked]] = 0
+
+    def _impacts_of(self, doc: int) -> tuple[np.ndarray, np.ndarray]:
+        """A document's lists and its exact impact in each. Most documents are never asked for."""
+        if doc not in self._impacts:
+            counts = Ragged(self._doc_counts, self._doc_lists.offsets).row(doc)
+            impacts = self._saturation.of(counts, self._lengths[doc])
+            self._impacts[doc] = self._doc_lists.row(doc), impacts
+        return self._impacts[doc]
+
+
+class _Step(NamedTuple):
+    """Some queries in one segment: their places in the block, their lists and a weight for each."""
+
+    rows: np.ndarray
+    lists: Ragged
+    weights: np.ndarray
+
+    def take(self, queries: np.ndarray) -> "_Step":
+        weights = Ragged(self.weights, self.lists.offsets).take(queries).values
+        return _Step(self.rows[queries], self.lists.take(queries), weights)
+
+    def thresholds(self, best: BestHits) -> np.ndarray:
+        """The bound that a document must reach to be a pivot of each query."""
+        # Bounds are added in single precision and scores are rounded, so thresholds give way.
+        leeway = 1 + (self.lists.sizes + 8) * float(np.finfo(np.float32).eps)
+        needed = (best.needed[self.rows] - 10.0**-SCORE_DECIMALS) / leeway
+        return np.maximum(needed, np.finfo(np.float32).tiny).astype(np.float32)
+
+
+class _DenseLists:
+    """The weighted block maxima of long lists, rounded up to a byte in each document's own unit.
+
+    `weights` has what one occurrence in a query is expected to weigh, or infinity for a list that
+    is not expected at all. Bounds hold for any weight, and are tight for multiples of these.
+    """
 
-class _Step:
-    """Some queries in one segment. `bounds` has their sums of block maxima for each document."""
-
-    def __init__(self, segment: OpenSegment, lists: Ragged, weights: np.ndarray):
-        dense_lists, documents = segment.dense_bounds.shape
-        rows, sizes = lists.owners, segment.sizes.take(lists.values)
-        dense_rows = segment.dense_row.take(lists.values)
-        pairs = np.bincount(dense_rows, sizes, dense_lists + 1)[:-1]
-        self._multiplied = np.flatnonzero(pairs > PRODUCT_SHARE * lists.rows * documents)
-        # The weights of all other lists fall into one more column, which is then cut off.
-        columns = np.full(dense_lists + 1, len(self._multiplied))
-        columns[self._multiplied] = np.arange(len(self._multiplied))
-        columns, factors = columns.take(dense_rows), np.zeros((lists.rows, columns[-1] + 1))
-        factors.put(rows * factors.shape[1] + columns, weights)
-        self._factors = factors[:, :-1]
-        self.bounds = self._factors.astype(np.float32) @ segment.dense_bounds[self._multiplied]
-
-        walked = np.flatnonzero(columns == len(self._multiplied))
-        sizes, self._weights = sizes.take(walked), weights.take(walked)
-        self._segment, self._ends = segment, np.cumsum(sizes)
-        self._postings = spans(segment.starts.take(lists.values.take(walked)), sizes)
-        self._cells = np.repeat(rows.take(walked) * documents, sizes)
-        self._cells += segment.docs.take(self._postings)
-        gains = np.repeat(self._weights.astype(np.float32), sizes)
-        gains *= segment.bounds.take(self._postings)
-        np.add.at(self.bounds.reshape(-1), self._cells, gains)
-
-    def pivots(self, thresholds: np.ndarray) -> np.ndarray:
-        """The cells of `bounds` that reach their query's threshold."""
-        return np.flatnonzero(self.bounds >= thresholds[:, None])
-
-    def exact_scores(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query, the document and the BM25 score of each of some cells, in rising order."""
-        rows, docs = np.divmod(cells, self.bounds.shape[1])
-        distinct, places = np.unique(docs, return_inverse=True)
-        impacts = self._segment.dense_impacts[distinct].take(self._multiplied, axis=1)
-        scores = np.zeros(len(cells))
-        for start in range(0, len(cells), QUERIES_PER_STEP):
-            part = slice(start, start + QUERIES_PER_STEP)
-            scores[part] = np.vecdot(self._factors[rows[part]], impacts[places[part]])
-        is_wanted = np.zeros(self.bounds.size, bool)
-        is_wanted[cells] = True
-        met = np.flatnonzero(is_wanted.take(self._cells))
-        gains = self._segment.impacts[self._postings[met]]
-        gains *= self._weights[np.searchsorted(self._ends, met, side="right")]
-        np.add.at(scores, np.searchsorted(cells, self._cells[met]), gains)
-        return rows, docs, scores
+    def __init__(self, segment: OpenSegment, weights: np.ndarray):
+        documents = segment.doc_ids.rows
+        is_long = segment.sizes > DENSE_SHARE * documents + 2
+        lists = np.flatnonzero(is_long & (weights > 0) & (weights < np.inf))
+        self.place_of_list = np.full(len(segment.sizes), -1, np.int32)
+        self.place_of_list[lists] = np.arange(len(lists))
+        self._weights, sizes = weights[lists], segment.sizes[lists]
+
+        is_dense = np.repeat(self.place_of_list >= 0, segment.sizes)
+        docs = segment.docs[is_dense].astype(np.intp)
+        gains = segment.bounds[is_dense] * np.repeat(self._weights.astype(np.float32), sizes)
+        self._units = np.zeros(documents, np.float32)
+        np.maximum.at(self._units, docs, gains / 254)
+        gains = np.ceil(gains / self._units.take(docs)).astype(np.uint8)
+        docs += np.repeat(np.arange(len(lists)) * documents, sizes)
+        self._levels = np.zeros((len(lists), documents), np.uint8)
+        self._levels.put(docs, gains)
+
+    def sums(
+        self, queries: int, owners: np.ndarray, places: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
+        """Bounds per query and document. Query `owners[i]`, in rising order, reads `places[i]`."""
+        lists, documents = self._levels.shape
+        times = (weights / self._weights.take(places)).astype(np.float32)
+        is_multiplied = np.bincount(places, times, lists) > PRODUCT_SHARE * queries + 4
+        is_common = is_multiplied.take(places)
+        common, rare = np.flatnonzero(is_common), np.flatnonzero(~is_common)
+        factors = np.zeros((queries, is_multiplied.sum()), np.float32)
+        columns = (np.cumsum(is_multiplied) - 1).take(places.take(common))
+        factors.put(owners.take(common) * factors.shape[1] + columns, times.take(common))
+        sums = factors @ self._levels[is_multiplied].astype(np.float32)
+
+        rare = np.repeat(rare, np.ceil(times.take(rare)).astype(np.intp))
+        added = Ragged.from_owners(places.take(rare), owners.take(rare), queries)
+        # Up to 257 bytes add up within 16 bits.
+        at_once = min(257, 1 + GATHERED_BYTES // documents)
+        for total, (first, end) in zip(sums, pairwise(added.offsets.tolist())):
+            for start in range(first, end, at_once):
+                rows = self._levels.take(added.values[start : min(start + at_once, end)], axis=0)
+                total += np.add.reduce(rows, dtype=np.uint16)
+        sums *= self._units
+        return sums

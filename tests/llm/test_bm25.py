@@ -1,6 +1,7 @@
 """BM25 search against scoring every pair."""
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -79,6 +80,55 @@ def test_few_of_the_matching_documents_are_scored(draw, monkeypatch):
     assert scored < 0.02 * 50 * 4000
 
 
+def test_working_memory_does_not_grow_with_the_block_of_queries(draw):
+    texts = [" ".join(prose(draw, 200)) for _ in range(256)]
+    terms, counts = postings.count_terms(pa.record_batch({"text": texts}))
+    rarity = np.log(257 / np.bincount(counts.values["term"]))
+    segment = next(postings.invert(Ragged(np.arange(256), np.arange(257)), counts))
+
+    def peak_bytes(questions):
+        entries, offsets = counts.take(np.arange(questions) % 256)
+        weights, best = rarity[entries["term"]], BestHits(np.arange(questions), 1)
+        opened = postings.OpenSegment(segment, postings.Saturation(1.2, 0.75, 200), len(terms))
+        tracemalloc.start()
+        try:
+            opened.search(Ragged(entries["term"], offsets), weights, best)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(8192) < 1.5 * peak_bytes(256)
+
+
+def test_an_open_segment_stays_exact_for_other_terms_and_weights(draw):
+    texts = [" ".join(prose(draw, draw.randrange(5, 400))) for _ in range(400)]
+    terms, counts = postings.count_terms(pa.record_batch({"text": texts}))
+    saturation, held = postings.Saturation(1.2, 0.75, 200), np.zeros((400, len(terms)))
+    held[counts.owners, counts.values["term"]] = counts.values["count"]
+    impacts = saturation.of(held, held.sum(axis=1, keepdims=True))
+    segments = postings.invert(Ragged(np.arange(400), np.arange(401)), counts)
+    segments = [postings.OpenSegment(segment, saturation, len(terms)) for segment in segments]
+    for rows, scale in ((np.arange(3), 10), (np.arange(150), 0.1), (np.arange(150, 300), 1000)):
+        asked = counts.take(rows)
+        weights = np.array([scale * draw.uniform(0.1, 3) for _ in asked.values])
+        best, factors = BestHits(rows, 5), np.zeros((len(rows), len(terms)))
+        for segment in segments:
+            segment.search(Ragged(asked.values["term"], asked.offsets), weights, best)
+        factors[asked.owners, asked.values["term"]] = weights
+        expected = np.argsort(-(factors @ impacts.T).round(6), kind="stable")[:, :5]
+        assert best.ids.tolist() == expected.tolist()
+
+
+def test_several_waves_over_shards_in_pieces_give_the_top_k(spark, draw, monkeypatch):
+    monkeypatch.setattr(bm25, "WAVE_GROWTH", 2)
+    rows = [(n, " ".join(prose(draw, draw.randrange(1, 80)))) for n in range(300)]
+    rows += [(500, " ".join(prose(draw, 80)))] * 200
+    index = bm25.build_index(documents(spark, rows), shard_bytes=20_000)
+    assert 4 < index.size < index.shards.count()
+    found = bm25.search(index, as_queries(spark, rows[:60]), 4, block_bytes=3_000)
+    assert_same_rows(found, exhaustive(rows, rows[:60], 4))
+
+
 @pytest.mark.parametrize("docs, questions", [([], [(1, "a")]), ([(1, None)], [(1, "a"), (2, "")])])
 def test_nothing_to_find_gives_no_hit(spark, docs, questions):
     index = bm25.build_index(documents(spark, docs))
