@@ -1,10 +1,28 @@
-"""Exact frequent itemsets by Spark's parallel FP-growth, which needs no list of candidates."""
+"""Exact frequent itemsets, found size by size (Apriori) and counted on bitmaps of the baskets.
 
-from pyspark.ml.fpm import FPGrowth
+Baskets are cut into blocks, in which each frequent item has one bit per basket. A set's count is
+the number of bits that its items share, so the work per basket depends on the number of candidate
+sets alone and not on how many subsets the basket has. Candidates and results stay in tables.
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators.frames import shuffle_partitions
+from carelake.operators.frames import union_all
+from carelake.operators.joins import lookup_join
+from carelake.storage.scratch import materialize, scratch_scope
+
+# The words of 64 baskets each that make a block.
+BLOCK_WORDS = 512
+
+# Candidates that meet a block in one row, and those of them whose bits are held at once.
+CHUNK_CANDIDATES, STEP_CANDIDATES = 8192, 128
 
 
 def frequent_itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
@@ -13,8 +31,83 @@ def frequent_itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
     `baskets` has a column `items` of distinct strings. The result has the sorted `items` and
     their `freq`.
     """
-    # FP-growth takes a share and raises it to the next whole count.
-    share = (min_count - 0.5) / max(baskets.count(), min_count)
-    miner = FPGrowth(itemsCol="items", minSupport=share, numPartitions=shuffle_partitions(baskets))
-    found = miner.fit(baskets).freqItemsets.where(F.col("freq") >= min_count)
-    return found.where("size(items) > 1").withColumn("items", F.sort_array("items"))
+    if min_count < 1:
+        raise ValueError("A frequent set lies in at least one basket.")
+    is_frequent = F.col("freq") >= min_count
+    with scratch_scope() as scope:
+        # The numbers are stored, so that a task that is run again sets the same bits.
+        numbered = baskets.select(F.monotonically_increasing_id().alias("basket"), "items")
+        held = materialize(numbered, "baskets").select("basket", F.explode("items").alias("item"))
+        items = held.groupBy("item").agg(F.count("*").alias("freq")).where(is_frequent)
+        items = materialize(items, "frequent-items")
+        blocks = materialize(_bitmaps(lookup_join(held, items, ["item"], "left_semi")), "bitmaps")
+        levels = [items.select(F.array("item").alias("items"), "freq")]
+        while True:
+            candidates = materialize(_extended(levels[-1]), "candidate-sets")
+            if not (chunks := math.ceil(candidates.count() / CHUNK_CANDIDATES)):
+                return scope.keep(union_all(levels).where("size(items) > 1"), "frequent-sets")
+            frequent = _counted(candidates, chunks, blocks).where(is_frequent)
+            levels.append(materialize(frequent, "frequent-sets"))
+
+
+def _bitmaps(held: DataFrame) -> DataFrame:
+    """One row per block of baskets: its `items`, and BLOCK_WORDS words of `bits` for each."""
+
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in batch["words"]):
+            items, places, words = block.values.flatten()
+            items = items.dictionary_encode()
+            bits = np.zeros((len(items.dictionary), BLOCK_WORDS), np.int64)
+            bits[items.indices.to_numpy(), places.to_numpy() % BLOCK_WORDS] = words.to_numpy()
+            listed = pa.ListArray.from_arrays([0, len(bits)], items.dictionary)
+            yield pa.record_batch({"items": listed, "bits": [bits.tobytes()]})
+
+    return (
+        held.groupBy(F.expr("basket div 64 AS place"), "item")
+        .agg(F.expr("bit_or(shiftleft(1L, int(basket % 64))) AS word"))
+        .groupBy(F.expr(f"place div {BLOCK_WORDS} AS block"))
+        .agg(F.collect_list(F.struct("item", "place", "word")).alias("words"))
+        .mapInArrow(lay_out, "items array<string>, bits binary")
+    )
+
+
+def _extended(frequent: DataFrame) -> DataFrame:
+    """The unions of two sets that differ in the last item only, if frequent without the first."""
+    sets = frequent.select("items", F.expr("slice(items, 1, size(items) - 1) AS stem"))
+    ends = sets.select("stem", F.element_at("items", -1).alias("added"))
+    return (
+        sets.join(ends, "stem")
+        .where(F.element_at("items", -1) < F.col("added"))
+        .select(F.concat("items", F.array("added")).alias("items"))
+        .withColumn("rest", F.expr("slice(items, 2, size(items))"))
+        .join(frequent.select(F.col("items").alias("rest")), "rest", "left_semi")
+        .select("items")
+    )
+
+
+def _counted(candidates: DataFrame, chunks: int, blocks: DataFrame) -> DataFrame:
+    """The `freq` of candidates of one size. Those that no basket contains are left out."""
+    chunked = (
+        candidates.withColumn("chunk", F.pmod(F.hash("items"), F.lit(chunks)))
+        .repartitionById(chunks, "chunk")
+        .groupBy("chunk")
+        .agg(F.collect_list("items").alias("candidates"))
+    )
+    pairs = blocks.join(chunked.hint("shuffle_replicate_nl"))
+    counts = pairs.mapInArrow(_count_in_blocks, "items array<string>, freq bigint")
+    return counts.groupBy("items").agg(F.sum("freq").alias("freq"))
+
+
+def _count_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pair in (pair for batch in batches for pair in batch.to_struct_array()):
+        items, candidates = pair["items"].values, pair["candidates"].values
+        bits = np.frombuffer(pair["bits"].as_py(), np.uint64).reshape(len(items), BLOCK_WORDS)
+        members = pc.index_in(candidates.flatten(), items).fill_null(-1).to_numpy()
+        members = members.reshape(len(candidates), -1)
+        possible = np.flatnonzero(members.min(axis=1) >= 0)
+        counts = np.zeros(len(members), np.int64)
+        for start in range(0, len(possible), STEP_CANDIDATES):
+            step = possible[start : start + STEP_CANDIDATES]
+            shared = np.bitwise_and.reduce(bits.take(members[step].T, axis=0))
+            counts[step] = np.bitwise_count(shared).sum(axis=1)
+        yield pa.record_batch({"items": candidates, "freq": counts}).filter(counts > 0)

@@ -3,12 +3,13 @@
 import random
 from collections import Counter
 from datetime import timedelta
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
+from threading import Timer
 
 import pytest
 from pyspark.sql import functions as F
 
-from carelake.operators import joins
+from carelake.operators import itemsets, joins
 from carelake.operators.components import connected_components
 from carelake.operators.cooccurrence import cooccurrences
 from carelake.operators.itemsets import frequent_itemsets
@@ -160,3 +161,30 @@ def test_frequent_itemsets_are_exact(spark, draw):
     assert max(map(len, expected)) >= 4
     found = frequent_itemsets(rows, 12).collect()
     assert {tuple(itemset): count for itemset, count in found} == expected
+
+
+def test_itemset_counts_add_up_over_blocks_and_chunks(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "CHUNK_CANDIDATES", 4)
+    divisors = "filter(array('2', '3', '5', '7'), divisor -> id % int(divisor) = 0)"
+    late = "if(id >= 66000, array('late'), array())"
+    rows = spark.range(70_000, numPartitions=2).selectExpr(f"concat({divisors}, {late}) AS items")
+    baskets = [{item for item in "2357" if n % int(item) == 0} for n in range(70_000)]
+    for basket in baskets[66_000:]:
+        basket.add("late")
+    expected = [(list(items), count) for items, count in itemset_counts(baskets, 600).items()]
+    assert_same_rows(frequent_itemsets(rows, 600), expected)
+
+
+def test_many_long_and_unlike_baskets_are_mined_within_a_minute(spark):
+    chance = "filter(sequence(1, 400), item -> pmod(xxhash64(id, item), 4) = 0)"
+    planted = "if(id % 5 = 0, array('a', 'b', 'c'), array())"
+    items = f"concat(cast({chance} AS array<string>), {planted}) AS items"
+    deadline = Timer(60, spark.sparkContext.cancelAllJobs)
+    deadline.start()
+    try:
+        found = frequent_itemsets(spark.range(20_000).selectExpr(items), 4000).collect()
+        assert deadline.is_alive()
+    finally:
+        deadline.cancel()
+    expected = [(list(items), 4000) for size in (2, 3) for items in combinations("abc", size)]
+    assert sorted(map(tuple, found)) == sorted(expected)
